@@ -7,73 +7,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.operators.skew import per_key
-from waystation.sources.scratch import materialize
+from waystation.sources.scratch import materialize, materialize_counting
 
 _STEPS_PER_CYCLE = 10
+_PLAIN_STEPS = 2
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
 ) -> DataFrame:
     """A ``score`` per ``node``, given distinct edges as from, to and weight. Scores sum to 1.
 
     With ``M`` the damped flow along the edges, scores are proportional to the solution of
     ``x = 1 + M x``; scaling them at the end accounts for nodes without outgoing edges. The solver
-    stops when that equation is off by at most ``tolerance`` at every node.
+    stops when that equation is off by at most ``tolerance`` at every node, which bounds the
+    relative error of every ``x`` by the same amount.
 
     Each cycle pushes the remaining error along the edges a few times and then takes the mix of
-    those steps that leaves the least error (restarted GMRES). That needs about a third of the
-    shuffles of plain iteration. Only a small matrix of sums is collected.
+    those steps that leaves the least error (restarted GMRES). That needs under half the shuffles
+    of plain iteration. Only a small matrix of sums is collected.
     """
     edges = edges.toDF("node", "next", "weight")
     outflow = per_key(edges, ["node"], F.expr("sum(weight) AS total"))
-    flows = materialize(
+    arcs = materialize(
         edges.join(outflow, "node")
         .selectExpr("node", "next", f"{damping}D * weight / total AS share", "false AS stays")
-        .union(nodes.toDF("node").selectExpr("node", "node", "0D", "true"))
+        .union(nodes.toDF("node").selectExpr("node", "node", "1D", "true"))
     )
-    state = flows.where("stays").selectExpr("node", "0D AS x", "1D AS error_0")
-    errors = [f"error_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
+    estimate = arcs.where("stays").selectExpr("node", "0D AS x", "1D AS error")
     while True:
-        for previous, current in zip(errors, errors[1:]):
-            state = _push(state, flows, previous, current)
-        state = materialize(state)
-        products = ", ".join(f"sum({a} * {b})" for a in errors for b in errors)
-        summary = state.selectExpr(
-            f"array({products}) AS products", f"max(abs({errors[-1]})) AS worst"
-        ).first()
-        if summary.worst is None or summary.worst <= tolerance:
-            solved = state.selectExpr("node", f"{' + '.join(['x', *errors])} AS x")
+        cycle, n_unsettled = materialize_counting(
+            _push_errors(estimate, arcs), f"abs(element_at(errors, -1)) > {tolerance}"
+        )
+        if not n_unsettled:
+            solved = cycle.selectExpr("node", f"x + {_mix(np.ones(_STEPS_PER_CYCLE + 1))} AS x")
             total = solved.select(F.sum("x")).scalar()
             return solved.select("node", (F.col("x") / total).alias("score"))
-        weights = _least_error_mix(np.reshape(summary.products, (len(errors), len(errors))))
+        weights = _least_error_mix(cycle)
         # After k plain steps x has gained the first k errors, and the next one is what is left.
         gains = 1 - np.cumsum(weights)
-        state = state.selectExpr(
-            "node", f"x + {_mix(gains, errors)} AS x", f"{_mix(weights, errors)} AS error_0"
-        )
+        estimate = cycle.selectExpr("node", f"x + {_mix(gains)} AS x", f"{_mix(weights)} AS error")
 
 
-def _push(state: DataFrame, flows: DataFrame, previous: str, current: str) -> DataFrame:
-    kept = (F.expr(f"sum(IF(stays, {name}, 0D)) AS {name}") for name in state.columns[1:])
-    pushed = F.expr(f"sum(share * {previous}) AS {current}")
-    return per_key(state.join(flows, "node"), ["next"], *kept, pushed).withColumnRenamed(
-        "next", "node"
+def _push_errors(estimate: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Each node's ``x``, and its ``errors`` before and after each plain step of one cycle."""
+    values = estimate.selectExpr("node", "stack(2, 1, x, 0, error) AS (age, value)")
+    for _ in range(_STEPS_PER_CYCLE):
+        values = (
+            values.join(arcs, "node")
+            .where("age = 0 OR stays")
+            .groupBy(F.expr("next AS node"), F.expr("IF(stays, age + 1, 0) AS age"))
+            .agg(F.expr("sum(share * value) AS value"))
+        )
+    x, *errors = (f"sum(IF(age = {age}, value, 0))" for age in range(_STEPS_PER_CYCLE + 1, -1, -1))
+    return values.groupBy("node").agg(
+        F.expr(f"{x} AS x"), F.expr(f"array({', '.join(errors)}) AS errors")
     )
 
 
-def _least_error_mix(products: np.ndarray) -> np.ndarray:
+def _least_error_mix(cycle: DataFrame) -> np.ndarray:
     """Weights that sum to 1 and minimise the norm of the mixed errors.
 
-    The first half of the steps gets no weight, so each cycle includes some plain steps and
-    cannot stall.
+    The first errors get no weight, so every cycle includes some plain steps and cannot stall.
     """
-    skipped = len(products) // 4
-    scale = 1 / np.sqrt(np.diag(products)[skipped:])
-    scaled = products[skipped:, skipped:] * np.outer(scale, scale)
-    weights = scale * np.linalg.solve(scaled + 1e-12 * np.eye(len(scale)), scale)
-    return np.concatenate([np.zeros(skipped), weights / weights.sum()])
+    sums = (
+        cycle.selectExpr(f"slice(errors, {_PLAIN_STEPS + 1}, size(errors)) AS errors")
+        .selectExpr("errors", "posexplode(errors) AS (row, a)")
+        .selectExpr("row", "a", "posexplode(errors) AS (column, b)")
+        .groupBy("row", "column")
+        .agg(F.expr("sum(a * b)"))
+        .collect()
+    )
+    size = _STEPS_PER_CYCLE + 1 - _PLAIN_STEPS
+    products = np.reshape([total for _, _, total in sorted(sums)], (size, size))
+    scale = 1 / np.sqrt(np.diag(products))
+    scaled = products * np.outer(scale, scale) + 1e-13 * np.eye(size)
+    weights = scale * np.linalg.solve(scaled, scale)
+    return np.concatenate([np.zeros(_PLAIN_STEPS), weights / weights.sum()])
 
 
-def _mix(weights: np.ndarray, columns: list[str]) -> str:
-    return " + ".join(f"({weight:.17e}) * {column}" for weight, column in zip(weights, columns))
+def _mix(weights: np.ndarray) -> str:
+    return " + ".join(f"({weight:.17e}) * errors[{step}]" for step, weight in enumerate(weights))

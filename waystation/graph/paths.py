@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.graph.iteration import settle, with_loops
+from waystation.graph.two_ended import TwoEndedSearch
 from waystation.operators.skew import per_key
-from waystation.sources.scratch import materialize, materialize_counting
-
-# One end of a search waits while its next step would cost this many times the other end's.
-_PATIENCE = 4
+from waystation.sources.scratch import materialize
 
 
 def hops_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -32,67 +28,11 @@ def hops_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def hops_between(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """The fewest ``hops`` from ``origin`` to ``target``, for the distinct pairs that have a path.
-
-    Each pair is searched from both ends until they meet or one runs dry. An end that has come to
-    a hub waits for the other end to arrive, so the hub's edges are not walked for every pair.
-    """
-    pair = ["origin", "target"]
-    moves = edges.toDF("a", "b").selectExpr(
-        "stack(2, true, a, b, false, b, a) AS (forward, node, next)"
-    )
-    degrees = per_key(moves, ["forward", "node"], F.expr("count(*) AS cost"))
-    moves = materialize(
-        moves.join(degrees.withColumnRenamed("node", "next"), ["forward", "next"], "left")
-    )
-    # A row is a node that one end has reached. Its cost is its number of edges still to be walked.
-    reached = (
-        pairs.toDF(*pair)
-        .selectExpr("*", "stack(2, true, origin, false, target) AS (forward, node)", "0 AS hops")
-        .join(degrees, ["forward", "node"], "left")
-    )
-    nodes = materialize(_merge_ends(reached, pair))
-    answers = []
-    while True:
-        searches = per_key(
-            nodes,
-            pair,
-            F.expr("min(ahead.hops + behind.hops) AS hops"),
-            F.expr("sum(ahead.cost) AS cost_ahead"),
-            F.expr("sum(behind.cost) AS cost_behind"),
-        )
-        is_open = "hops IS NULL AND cost_ahead > 0 AND cost_behind > 0"
-        searches, n_open = materialize_counting(searches, is_open)
-        answers.append(searches.where("hops IS NOT NULL").select(*pair, "hops"))
-        if not n_open:
-            return reduce(DataFrame.union, answers)
-        reached = (
-            nodes.join(searches.where(is_open), pair)
-            .selectExpr(
-                *pair,
-                "node",
-                f"""stack(2, true, ahead, cost_ahead <= {_PATIENCE} * cost_behind,
-                            false, behind, cost_behind <= {_PATIENCE} * cost_ahead)
-                    AS (forward, side, advances)""",
-            )
-            .selectExpr("* EXCEPT (side)", "side.*")
-            .where("hops IS NOT NULL")
+    """The fewest ``hops`` from ``origin`` to ``target``, for the distinct pairs that have a path."""
+    searches = materialize(
+        pairs.toDF("origin", "target").selectExpr(
+            "*", "0L AS ready", "0L AS deadline", "monotonically_increasing_id() AS search"
         )
-        further = (
-            reached.where("advances AND cost > 0")
-            .drop("cost")
-            .join(moves, ["forward", "node"])
-            .selectExpr(*pair, "next AS node", "forward", "hops + 1 AS hops", "cost")
-        )
-        kept = reached.selectExpr(*pair, "node", "forward", "hops", "IF(advances, 0, cost) AS cost")
-        nodes = materialize(_merge_ends(kept.unionByName(further), pair))
-
-
-def _merge_ends(reached: DataFrame, pair: list[str]) -> DataFrame:
-    """One row per pair and node, with its hops and cost as seen from either end."""
-
-    def side(name: str, rows: str):
-        hops, cost = (f"min({column}) FILTER (WHERE {rows})" for column in ("hops", "cost"))
-        return F.expr(f"named_struct('hops', {hops}, 'cost', {cost}) AS {name}")
-
-    return reached.groupBy(*pair, "node").agg(side("ahead", "forward"), side("behind", "!forward"))
+    )
+    found = TwoEndedSearch(searches, edges.toDF("tail", "head")).hops()
+    return searches.join(found, "search").select("origin", "target", "hops")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +34,9 @@ def cluster_stations(feed: Feed, n_clusters: int = 4, seed: int = 7) -> DataFram
     """Each station's k-means ``cluster``, and its ``distance`` from that cluster's mean profile."""
     profiles, n_stations = materialize_counting(day_profiles(feed))
     if n_stations:
-        means = KMeans(
-            k=n_clusters, seed=seed, maxIter=50, featuresCol="profile", predictionCol="cluster"
-        )
-        profiles = means.fit(profiles).transform(profiles)
+        means = KMeans(k=n_clusters, seed=seed, maxIter=50, predictionCol="cluster")
+        points = profiles.withColumn("features", array_to_vector("profile"))
+        profiles = means.fit(points).transform(points)
     else:
         profiles = profiles.withColumn("cluster", F.lit(0))
     mean = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)

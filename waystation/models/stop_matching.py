@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,11 +49,10 @@ def score_stop_pairs(feed: Feed) -> DataFrame:
     """
     label = F.when(~is_held_out("stop_a"), F.expr("double(same_place)"))
     pairs = materialize(candidate_pairs(feed).withColumn("label", label))
-    pairs = pairs.withColumn("features", array_to_vector("features"))
-    training, wanted = pairs.where("label IS NOT NULL"), pairs.where("label IS NULL")
+    training = pairs.where("label IS NOT NULL").withColumn("features", array_to_vector("features"))
+    score = "double(same_station)"
     if training.select("label").distinct().count() == 2:
         model = LogisticRegression(regParam=1e-3, maxIter=30).fit(training)
-        scored = model.transform(wanted).withColumn("score", vector_to_array("probability")[1])
-    else:
-        scored = wanted.withColumn("score", F.expr("double(same_station)"))
-    return scored.select("stop_a", "stop_b", "same_place", "score")
+        terms = (f"({weight:.17e}) * features[{n}]" for n, weight in enumerate(model.coefficients))
+        score = f"1 / (1 + exp(-({model.intercept:.17e} + {' + '.join(terms)})))"
+    return pairs.where("label IS NULL").selectExpr("stop_a", "stop_b", "same_place", f"{score} score")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waystation.functions.clock import calendar_date
 from waystation.schemas import WEEKDAYS
+from waystation.sources.scratch import materialize
 
 
 def running_dates(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
@@ -51,22 +52,26 @@ def for_each_date(
     """Apply ``summarize`` to ``rows`` repeated for each ``service_date`` of their service.
 
     Most dates run exactly the same services as some other date. Only the first of such dates is
-    worked out, and its results are copied to the rest. ``summarize`` must treat dates apart and
-    keep the ``service_date`` column.
+    worked out, and its results are copied to the rest. Any further columns of ``running``, such as
+    a route, are compared apart: a single route has far fewer kinds of day than the network.
+    ``summarize`` must group by these columns and by ``service_date``.
     """
-    # Two sums of hashes make a 128-bit fingerprint of a date's services without gathering them.
-    fingerprint = ", ".join(
-        f"sum(CAST(xxhash64({seed}, service_id) AS DECIMAL(38, 0)))" for seed in (1, 2)
+    owner = [column for column in running.columns if column not in ("service_id", "service_date")]
+    day = [*owner, "service_date"]
+    # Two combined hashes make a 128-bit fingerprint of a date's services without gathering them.
+    fingerprint = ", ".join(f"bit_xor(xxhash64({seed}, service_id))" for seed in (1, 2))
+    days = materialize(
+        running.groupBy(*day)
+        .agg(F.expr(f"struct({fingerprint}) AS services"))
+        .groupBy(*owner, "services")
+        .agg(F.expr("min(service_date) AS service_date"), F.expr("collect_list(service_date) alike"))
+        .drop("services")
     )
-    dates = (
-        running.groupBy("service_date")
-        .agg(F.expr(f"array({fingerprint}) AS services"))
-        .selectExpr(
-            "service_date AS alike_date",
-            "min(service_date) OVER (PARTITION BY services) AS service_date",
-        )
-    )
-    first_dates = running.join(dates, "service_date", "left_semi")
-    summary = summarize(rows.join(first_dates, "service_id"))
-    copies = summary.join(dates, "service_date").withColumn("service_date", F.col("alike_date"))
+    summary = summarize(rows.join(running.join(days, day, "left_semi"), [*owner, "service_id"]))
+    copies = summary.join(days, day).withColumn("service_date", F.explode("alike"))
     return copies.select(*summary.columns)
+
+
+def running_dates_by(column: str, trips: DataFrame, running: DataFrame) -> DataFrame:
+    """The running dates of the services that each value of a column of ``trips`` uses."""
+    return trips.select(column, "service_id").distinct().join(running, "service_id")

@@ -15,9 +15,14 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The steps of an iterative job generate the same code, which is then compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+
 
 def cluster_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session whose master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
@@ -32,9 +37,13 @@ def local_session(
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(256 * 1024),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # One JVM plans and runs the queries, so it need not compile their code twice.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.buffer.pageSize": "4m",
         "spark.ui.showConsoleProgress": "false",
     }
     return cluster_session(local | (settings or {}))
