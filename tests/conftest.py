@@ -34,6 +34,17 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def compiling_spark(spark):
+    """A session that plans and compiles as in production, for the sample tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "true")
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
+    session.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of the sample tables."""
@@ -46,6 +57,12 @@ def larger_sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_sample_dir() -> str:
+    """Sample tables with enough routes and requests to tell a gain from chance."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """A small made-up network with every kind of dirt."""

@@ -45,11 +45,12 @@ def test_ride_times_ignore_held_out_arrivals(spark, odd_dir):
     assert before and all(0 <= secs == after[hop] for hop, secs in before.items())
 
 
-def test_route_modes_beat_the_most_common_mode(spark, larger_sample_dir):
-    found = learning.route_mode_model(spark, larger_sample_dir).collect()
+def test_route_modes_beat_the_most_common_mode(compiling_spark, largest_sample_dir):
+    found = learning.route_mode_model(compiling_spark, largest_sample_dir).collect()
     assert all((route.split == "unlabelled") == (route.route_type is None) for route in found)
     held_out = [route for route in found if route.split == "held_out"]
     gains = [(r.predicted_type == r.route_type) - (r.route_type == 3) for r in held_out]
+    assert len(gains) >= 100
     assert np.mean(gains) >= 0.15
 
 
@@ -99,14 +100,15 @@ def test_station_clusters(spark, larger_sample_dir):
     assert (own**2).sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_forecast_beats_the_mean_and_last_week(spark, larger_sample_dir):
-    asked = select(larger_sample_dir, "SELECT start_stop, CAST(asked_at AS DATE) FROM journeys")
+def test_forecast_beats_the_mean_and_last_week(compiling_spark, largest_sample_dir):
+    asked = select(largest_sample_dir, "SELECT start_stop, CAST(asked_at AS DATE) FROM journeys")
     counts = defaultdict(int)
     for name_and_day in asked:
         counts[name_and_day] += 1
     training_days = [date(2025, 3, 3) + timedelta(n) for n in range(21)]
     errors = np.zeros(3)
-    for name, day, actual, forecast in rows(learning.request_demand_forecast(spark, larger_sample_dir)):
+    found = learning.request_demand_forecast(compiling_spark, largest_sample_dir)
+    for name, day, actual, forecast in rows(found):
         assert actual == counts[name, day]
         mean = np.mean([counts[name, earlier] for earlier in training_days])
         errors += (np.array([forecast, mean, counts[name, day - timedelta(7)]]) - actual) ** 2

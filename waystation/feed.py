@@ -161,7 +161,7 @@ class Feed:
 
     def at_stations(self, stations: DataFrame) -> Feed:
         """The feed with only the stops of the stations in a one-column table."""
-        wanted = stations.toDF("stop_name_normal").distinct()
+        wanted = per_key(stations.toDF("stop_name_normal"), ["stop_name_normal"])
         return self.replacing(stops=self.stops.join(wanted, "stop_name_normal", "left_semi"))
 
     def through_stations(self, stations: DataFrame) -> Feed:

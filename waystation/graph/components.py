@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waystation.graph.iteration import STEPS_PER_TABLE, settle, with_loops
 from waystation.operators.skew import per_key
-from waystation.sources.scratch import materialize, materialize_counting
+from waystation.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     while True:
         both_ways = edges.where("a != b").selectExpr("stack(2, a, b, b, a)")
-        arcs, n_arcs = materialize_counting(with_loops(both_ways))
-        if not n_arcs:
+        arcs = materialize(with_loops(both_ways))
+        if arcs.isEmpty():
             break
         clusters = _ranked(arcs.where("stays").select("node"), seed=len(levels))
         for _ in range(STEPS_PER_TABLE):
@@ -50,8 +50,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     edges = relabel(edges, clusters)
     found = []
     while True:
-        arcs, n_arcs = materialize_counting(with_loops(edges.where("a != b")))
-        if not n_arcs:
+        arcs = materialize(with_loops(edges.where("a != b")))
+        if arcs.isEmpty():
             break
         ends = _lowest_both_ways(arcs, seed=len(found))
         found.append(ends.where("upstream = downstream").selectExpr("node", "upstream AS label"))

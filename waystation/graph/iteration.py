@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from waystation.sources.scratch import materialize_counting
+from waystation.sources.scratch import materialize
 
 STEPS_PER_TABLE = 4
 
@@ -32,6 +32,6 @@ def settle(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFram
     while True:
         for _ in range(STEPS_PER_TABLE):
             state = step(state)
-        state, n_new = materialize_counting(state, "is_new")
-        if not n_new:
+        state = materialize(state)
+        if state.where("is_new").isEmpty():
             return state.drop("is_new")

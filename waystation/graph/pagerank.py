@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.operators.skew import per_key
-from waystation.sources.scratch import materialize, materialize_counting
+from waystation.sources.scratch import materialize
 
-_STEPS_PER_CYCLE = 10
+_STEPS_PER_CYCLE = 14
 _PLAIN_STEPS = 2
 
 
@@ -24,7 +24,7 @@ def pagerank(
     relative error of every ``x`` by the same amount.
 
     Each cycle pushes the remaining error along the edges a few times and then takes the mix of
-    those steps that leaves the least error (restarted GMRES). That needs under half the shuffles
+    those steps that leaves the least error (restarted GMRES). That needs about half the shuffles
     of plain iteration. Only a small matrix of sums is collected.
     """
     edges = edges.toDF("node", "next", "weight")
@@ -36,10 +36,8 @@ def pagerank(
     )
     estimate = arcs.where("stays").selectExpr("node", "0D AS x", "1D AS error")
     while True:
-        cycle, n_unsettled = materialize_counting(
-            _push_errors(estimate, arcs), f"abs(element_at(errors, -1)) > {tolerance}"
-        )
-        if not n_unsettled:
+        cycle = materialize(_push_errors(estimate, arcs))
+        if cycle.where(f"abs(element_at(errors, -1)) > {tolerance}").isEmpty():
             solved = cycle.selectExpr("node", f"x + {_mix(np.ones(_STEPS_PER_CYCLE + 1))} AS x")
             total = solved.select(F.sum("x")).scalar()
             return solved.select("node", (F.col("x") / total).alias("score"))

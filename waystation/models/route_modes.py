@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from waystation.feed import Feed, rows_by_trip
 from waystation.functions.geo import distance_m
 from waystation.models.holdout import is_held_out
+from waystation.operators.skew import gather
 from waystation.operators.stations import positioned
-from waystation.sources.scratch import materialize_counting
+from waystation.sources.scratch import materialize
 
 # Trees can split on this value, so that a missing measure is itself a clue.
 _MISSING = -1
@@ -25,8 +26,7 @@ def route_features(feed: Feed) -> DataFrame:
     """
     halt = ["stop_id", "arrival_secs", "departure_secs", "shape_dist_traveled AS m"]
     links = (
-        rows_by_trip(feed.stop_times, *halt)
-        .join(feed.trips, "trip_id")
+        gather(rows_by_trip(feed.stop_times, *halt).join(feed.trips, "trip_id"), "route_id")
         .selectExpr("*", "posexplode(halts) AS (place, here)")
         .selectExpr("*", "get(halts, place + 1) AS next")
         .selectExpr("*", "next.arrival_secs - here.departure_secs AS secs")
@@ -60,15 +60,14 @@ def route_features(feed: Feed) -> DataFrame:
 def predict_route_modes(feed: Feed, seed: int = 7) -> DataFrame:
     """A random forest's ``predicted_type`` for each route that is ``unlabelled`` or ``held_out``."""
     split = F.when(F.isnull("route_type"), "unlabelled").when(is_held_out("route_id"), "held_out")
-    routes, n_training = materialize_counting(
+    routes = materialize(
         route_features(feed)
         .join(feed.routes.select("route_id", "route_type"), "route_id")
-        .withColumn("split", split),
-        "split IS NULL",
+        .withColumn("split", split)
     )
     routes = routes.withColumn("features", array_to_vector("features"))
     training, wanted = routes.where("split IS NULL"), routes.where("split IS NOT NULL")
-    if n_training:
+    if not training.isEmpty():
         classes = StringIndexer(inputCol="route_type", outputCol="label").fit(training)
         forest = RandomForestClassifier(numTrees=40, maxDepth=7, seed=seed)
         scored = forest.fit(classes.transform(training)).transform(wanted)

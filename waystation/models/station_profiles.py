@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
-from waystation.sources.scratch import materialize_counting
+from waystation.sources.scratch import materialize
 
 _HOURS = range(24)
 
@@ -32,8 +32,8 @@ def day_profiles(feed: Feed, min_departures: int = 20) -> DataFrame:
 
 def cluster_stations(feed: Feed, n_clusters: int = 4, seed: int = 7) -> DataFrame:
     """Each station's k-means ``cluster``, and its ``distance`` from that cluster's mean profile."""
-    profiles, n_stations = materialize_counting(day_profiles(feed))
-    if n_stations:
+    profiles = materialize(day_profiles(feed))
+    if not profiles.isEmpty():
         means = KMeans(k=n_clusters, seed=seed, maxIter=50, predictionCol="cluster")
         points = profiles.withColumn("features", array_to_vector("profile"))
         profiles = means.fit(points).transform(points)

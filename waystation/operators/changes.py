@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waystation.functions.clock import clock_secs, clock_text
 from waystation.sources import releases
 from waystation.sources.releases import RELEASE, accepted_records, complete_releases, usable_files
-from waystation.sources.scratch import materialize, materialize_counting
+from waystation.sources.scratch import materialize
 from waystation.sources.stored import StoredTables
 
 _RELEASE_ORDER = "PARTITION BY feed_id ORDER BY release_no"
@@ -123,20 +123,18 @@ class History:
         number = self._store.next_batch()
         new = complete_releases(usable_files(files)).select(*RELEASE)
         if number:
-            new = new.join(self._store.read("releases"), RELEASE, "left_anti")
-            new, n_new = materialize_counting(new)
-            if not n_new:
+            new = materialize(new.join(self._store.read("releases"), RELEASE, "left_anti"))
+            if new.isEmpty():
                 return
         with self._store.batch(number) as batch:
-            batch.write("releases", new)
-            known = batch.read("releases")
-            new = known if batch.is_first else new
+            known = new = batch.write("releases", new)
             pieces = self._read_records(files, new).selectExpr(
                 *self._key, "release_no AS from_release", "release_no AS to_release", *self._values
             )
             if not batch.is_first:
-                known = known.join(new, "feed_id", "left_semi")
-                pieces = pieces.unionByName(_cut_around(batch.read("runs"), known, new))
+                known = batch.read("releases").join(new, "feed_id", "left_semi")
+                stored = batch.read("runs").drop("is_current")
+                pieces = pieces.unionByName(_cut_around(stored, known, new))
             batch.write("runs", self._join_up(pieces, known))
 
     def _join_up(self, pieces: DataFrame, known: DataFrame) -> DataFrame:
@@ -167,7 +165,7 @@ class History:
 
 def _cut_around(runs: DataFrame, known: DataFrame, new: DataFrame) -> DataFrame:
     """The stored runs of the feeds in ``known``, split wherever a new release falls inside one."""
-    stretches = (
+    stretches = materialize(
         known.join(new.selectExpr("*", "true AS is_new"), RELEASE, "left")
         .selectExpr("*", f"count(is_new) OVER ({_RELEASE_ORDER}) AS stretch")
         .where("is_new IS NULL")

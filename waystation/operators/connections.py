@@ -17,7 +17,7 @@ from waystation.feed import Feed, rows_by_trip
 from waystation.functions.hours import admits_hour, collect_hours, merge_hours
 from waystation.functions.modes import mode_name
 from waystation.operators.requests import distinct_requests
-from waystation.operators.skew import per_key, spread
+from waystation.operators.skew import gather, per_key, spread
 from waystation.sources.csv_feed import FeedSource, as_feed
 from waystation.sources.scratch import materialize
 
@@ -43,7 +43,9 @@ def transfer_connections(feed: FeedSource, requests: DataFrame) -> DataFrame:
     They are listed even where a direct route exists. ``transfer_station`` is spelt as at the
     stop where the first leg ends.
     """
-    found = _transfer_routes(materialize(legs(as_feed(feed))), _journeys(requests))
+    journeys = _journeys(requests)
+    offers = _change_offers(materialize(legs(as_feed(feed))), journeys).where("kind = 'transfer'")
+    found = journeys.join(offers, PAIR).where(admits_hour("hours", "hour_filter"))
     return found.select("request_id", *TRANSFER_COLUMNS)
 
 
@@ -57,21 +59,37 @@ def connections(feed: FeedSource, requests: DataFrame, prefer: str = "direct") -
     """
     if prefer not in ("direct", "transfer"):
         raise ValueError(f"prefer must be 'direct' or 'transfer', not {prefer!r}")
-    all_legs = materialize(legs(as_feed(feed)))
-    decided = materialize(_decide(all_legs, _journeys(requests), prefer))
-    direct = direct_routes(all_legs, decided.where("status IN ('direct', 'fallback_direct')"))
-    transfer = _transfer_routes(
-        all_legs, decided.where("status IN ('transfer', 'fallback_transfer')")
+    journeys, all_legs = _journeys(requests), materialize(legs(as_feed(feed)))
+    direct = _direct_offers(all_legs).selectExpr(
+        "from_station AS start_stop",
+        "to_station AS end_stop",
+        "'direct' AS kind",
+        "mode",
+        "route_number AS first_route",
+        "destination AS first_route_destination",
+        "hours",
     )
-    unanswered = decided.where("status IN ('none', 'same_route_only')")
-    return (
-        direct.withColumnsRenamed(
-            {"route_number": "first_route", "destination": "first_route_destination"}
+    offers = materialize(
+        direct.join(per_key(requests, PAIR), PAIR, "left_semi").unionByName(
+            _change_offers(all_legs, journeys), allowMissingColumns=True
         )
-        .unionByName(transfer, allowMissingColumns=True)
-        .unionByName(unanswered, allowMissingColumns=True)
-        .select("request_id", "status", "mode", *TRANSFER_COLUMNS)
     )
+    on_offer = per_key(
+        offers,
+        PAIR,
+        merge_hours("hours", where="kind = 'direct'").alias("direct"),
+        merge_hours("hours", where="kind = 'transfer'").alias("transfer"),
+        merge_hours("hours", where="kind != 'direct'").alias("meeting"),
+    )
+    decided = journeys.join(on_offer, PAIR, "left").select(
+        "request_id", *PAIR, "hour_filter", _status(prefer).alias("status")
+    )
+    is_answer = F.expr(
+        """asked.start_stop = offer.start_stop AND asked.end_stop = offer.end_stop
+           AND replace(status, 'fallback_') = kind"""
+    ) & (F.expr("status != kind") | admits_hour("hours", "hour_filter"))
+    answered = decided.alias("asked").join(offers.alias("offer"), is_answer, "left")
+    return answered.select("request_id", "status", "mode", *TRANSFER_COLUMNS)
 
 
 def legs(feed: Feed) -> DataFrame:
@@ -83,7 +101,7 @@ def legs(feed: Feed) -> DataFrame:
     """
     trips = rows_by_trip(feed.stop_times.where("stop_id IS NOT NULL"), "stop_id", "departure_hour")
     boardings = (
-        trips.join(feed.trips, "trip_id")
+        gather(trips.join(feed.trips, "trip_id"), "route_id")
         .selectExpr("route_id", "trip_headsign AS destination", "halts.stop_id AS stops", "halts")
         .selectExpr("*", "posexplode(halts.departure_hour) AS (place, hour)")
         .groupBy("route_id", "destination", "stops", "place")
@@ -106,11 +124,9 @@ def legs(feed: Feed) -> DataFrame:
 
 def direct_routes(all_legs: DataFrame, journeys: DataFrame, how: str = "inner") -> DataFrame:
     """Join distinct journey requests to the routes and headsigns of `legs` that serve them."""
-    offers = all_legs.groupBy(
-        "from_station", "to_station", "route_id", "route_number", "mode", "destination"
-    ).agg(merge_hours("hours").alias("hours"))
     same_ends = F.expr("start_stop = from_station AND end_stop = to_station")
-    return journeys.join(offers, same_ends & admits_hour("hours", "hour_filter"), how)
+    serves = same_ends & admits_hour("hours", "hour_filter")
+    return journeys.join(_direct_offers(all_legs), serves, how)
 
 
 def change_candidates(pairs: DataFrame, rides: DataFrame) -> DataFrame:
@@ -124,20 +140,21 @@ def change_candidates(pairs: DataFrame, rides: DataFrame) -> DataFrame:
         """stack(2, from_station, true, to_station, to_station, false, from_station)
            AS (station, outward, via)"""
     ).distinct()
-    counts = per_key(
-        neighbours,
-        ["station"],
-        F.expr("struct(count_if(outward) AS outward, count_if(NOT outward) AS inward) AS n"),
-    )
-    anchored = (
-        pairs.join(counts.toDF("start_stop", "at_start"), "start_stop")
-        .join(counts.toDF("end_stop", "at_end"), "end_stop")
-        .selectExpr(*pairs.columns, "at_start.outward <= at_end.inward AS outward")
-        .selectExpr("*", "IF(outward, start_stop, end_stop) AS station")
+    anchored = with_ride_counts(pairs, rides).selectExpr(
+        *pairs.columns,
+        "n_outward <= n_inward AS outward",
+        "IF(outward, start_stop, end_stop) AS station",
     )
     return anchored.join(neighbours, ["station", "outward"]).select(*pairs.columns, "via")
 
 
+def with_ride_counts(pairs: DataFrame, rides: DataFrame) -> DataFrame:
+    """The pairs with rides out of their start (``n_outward``) and into their end (``n_inward``)."""
+    outward = per_key(rides, ["from_station"], F.count("*")).toDF("start_stop", "n_outward")
+    inward = per_key(rides, ["to_station"], F.count("*")).toDF("end_stop", "n_inward")
+    return pairs.join(outward, "start_stop").join(inward, "end_stop")
+
+
 def asked_pairs(journeys: DataFrame) -> DataFrame:
     """The distinct pairs of start and end, dealt out for the searches that multiply them."""
     return spread(journeys.select(*PAIR).distinct(), *PAIR)
@@ -147,8 +164,16 @@ def _journeys(requests: DataFrame) -> DataFrame:
     return distinct_requests(requests, *PAIR, "hour_filter")
 
 
-def _meeting_legs(all_legs: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Every first leg and second leg that meet between an asked pair, even on one route."""
+def _direct_offers(all_legs: DataFrame) -> DataFrame:
+    shown = ["from_station", "to_station", "route_id", "route_number", "mode", "destination"]
+    return all_legs.groupBy(*shown).agg(merge_hours("hours").alias("hours"))
+
+
+def _change_offers(all_legs: DataFrame, journeys: DataFrame) -> DataFrame:
+    """The first and second legs that meet between each asked pair, and in which ``hours``.
+
+    Their ``kind`` is ``transfer``, or ``same_route`` if both legs belong to one route.
+    """
     first = all_legs.selectExpr(
         "from_station AS start_stop",
         "to_station AS via",
@@ -164,44 +189,15 @@ def _meeting_legs(all_legs: DataFrame, journeys: DataFrame) -> DataFrame:
         "route_id AS second_route_id",
         "route_number AS second_route",
         "destination AS second_route_destination",
-    ).distinct()
+    )
+    kind = F.expr("IF(first_route_id = second_route_id, 'same_route', 'transfer') AS kind")
     return (
         change_candidates(asked_pairs(journeys), all_legs)
         .join(first, ["start_stop", "via"])
         .join(second, ["via", "end_stop"])
-    )
-
-
-def _transfer_routes(all_legs: DataFrame, journeys: DataFrame) -> DataFrame:
-    offers = (
-        _meeting_legs(all_legs, journeys)
-        .where("first_route_id != second_route_id")
-        .groupBy(*PAIR, *TRANSFER_COLUMNS)
+        .groupBy(*PAIR, kind, *TRANSFER_COLUMNS)
         .agg(merge_hours("hours").alias("hours"))
     )
-    return journeys.join(offers, PAIR).where(admits_hour("hours", "hour_filter"))
-
-
-def _decide(all_legs: DataFrame, journeys: DataFrame, prefer: str) -> DataFrame:
-    """Give each request its ``status``, and clear its hour if the answer is a fallback."""
-    direct = per_key(all_legs, ["from_station", "to_station"], merge_hours("hours"))
-    changes = per_key(
-        _meeting_legs(all_legs, journeys),
-        PAIR,
-        merge_hours("hours").alias("meeting"),
-        merge_hours("hours", where="first_route_id != second_route_id").alias("transfer"),
-    )
-    return (
-        journeys.join(direct.toDF(*PAIR, "direct"), PAIR, "left")
-        .join(changes, PAIR, "left")
-        .withColumn("status", _status(prefer))
-        .selectExpr(
-            "request_id",
-            *PAIR,
-            "status",
-            "IF(startswith(status, 'fallback'), NULL, hour_filter) AS hour_filter",
-        )
-    )
 
 
 def _status(prefer: str) -> Column:

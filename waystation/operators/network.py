@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from waystation.feed import Feed
 from waystation.operators.patterns import hops, patterns, visits
-from waystation.operators.skew import per_key, salted_join
+from waystation.operators.skew import gather, per_key, salted_join
 from waystation.sources.scratch import materialize
 
 LINK = ["from_station", "to_station"]
 
 
+def trips_by_route(feed: Feed) -> DataFrame:
+    """Trips with their timed ``halts``, laid out so that a route's rides merge within a task."""
+    return gather(feed.trip_calls("arrival_secs", "departure_secs"), "route_id")
+
+
 def station_links(feed: Feed) -> DataFrame:
     """The directed links between consecutive stations, with their traffic and ride times."""
     steps = (
-        feed.trip_calls("arrival_secs", "departure_secs")
+        trips_by_route(feed)
         .selectExpr("route_id", "halts", "posexplode(halts) AS (place, here)")
         .selectExpr("route_id", "here", "get(halts, place + 1) AS next")
         .where("here.station != next.station")
@@ -50,7 +55,7 @@ def direct_reach_matrix(feed: Feed) -> DataFrame:
         'is_last', NOT loops
                    OR array_position(reverse(stations), halt.station) = size(stations) - place))"""
     pairs = (
-        feed.trip_calls("arrival_secs", "departure_secs")
+        trips_by_route(feed)
         .selectExpr("route_id", "halts", "halts.station AS stations")
         .selectExpr("*", "size(array_distinct(stations)) < size(stations) AS loops")
         .selectExpr("route_id", f"{marked} AS halts")

@@ -153,16 +153,25 @@ def _travel_order(stations: str, predecessors: str) -> Column:
 
     @F.udf("array<int>", useArrow=True)
     def order(names, after):
-        waiting = {index: set(earlier) for index, earlier in enumerate(after)}
-        placed, unblocked = [], []
-        while waiting:
-            free = unblocked or [index for index, earlier in waiting.items() if not earlier]
-            placed.append(min(free or waiting))
-            del waiting[placed[-1]]
-            name = names[placed[-1]]
-            unblocked = [index for index, earlier in waiting.items() if earlier == {name}]
-            for earlier in waiting.values():
-                earlier.discard(name)
-        return placed
+        index_of = {name: index for index, name in enumerate(names)}
+        n_waiting = [len(earlier) for earlier in after]
+        followers = [[] for _ in names]
+        for index, earlier in enumerate(after):
+            for name in earlier:
+                followers[index_of[name]].append(index)
+        # A stack follows one branch to its end. Below the free stations lie all others, which
+        # come up only when a cycle blocks the way.
+        backwards = range(len(names) - 1, -1, -1)
+        stack = [*backwards, *(index for index in backwards if not n_waiting[index])]
+        placed = {}
+        while stack:
+            if (index := stack.pop()) in placed:
+                continue
+            placed[index] = True
+            for follower in reversed(followers[index]):
+                n_waiting[follower] -= 1
+                if not n_waiting[follower]:
+                    stack.append(follower)
+        return list(placed)
 
     return order(stations, predecessors)

@@ -33,6 +33,14 @@ def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFra
     return marked.groupBy(*key, "key_hash").agg(*aggregates).drop("key_hash")
 
 
+def gather(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows that share a value together, splitting values too large for one task.
+
+    Done ahead of a step that multiplies rows, it lets their results merge before the next shuffle.
+    """
+    return rows.withColumn("bucket", F.hash(column)).hint("rebalance", "bucket").drop("bucket")
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal rows out to all shuffle partitions ahead of a step that multiplies them.
 

@@ -11,8 +11,7 @@ import tempfile
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from waystation.sources import storage
 
@@ -31,17 +30,31 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, store it and return it as read back."""
-    spark = table.sparkSession
-    path = scratch_path(spark, "table")
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _store(table, scratch_path(table.sparkSession, "table"))
+
+
+class Series:
+    """The tables that the steps of a loop store, which can afterwards be read in one scan."""
+
+    def __init__(self, first: DataFrame):
+        self._spark = first.sparkSession
+        self._folder = scratch_path(self._spark, "series")
+        self._n_tables = 0
+        self.add(first)
 
+    def add(self, table: DataFrame) -> None:
+        """Store a table with the same columns as the first, and make it the ``last``."""
+        self.last = _store(table, f"{self._folder}/step-{self._n_tables}")
+        self._n_tables += 1
 
-def materialize_counting(table: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
-    """`materialize`, counting the rows that satisfy ``where`` in the same pass."""
-    seen = Observation()
-    stored = materialize(table.observe(seen, F.expr(f"count_if({where}) AS n_rows")))
-    return stored, seen.get["n_rows"]
+    def all(self) -> DataFrame:
+        reader = self._spark.read.schema(self.last.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._folder)
+
+
+def _store(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
