@@ -2,10 +2,9 @@
 
 from collections import defaultdict
 
-from tests.support import assert_same_rows, input_table, rows, select
-from waystation import Feed
-from waystation.operators.patterns import master_stop_lists
-from waystation.plans import network
+from tests.support import assert_same_rows, input_table, select
+from waystation import Feed, read_feed
+from waystation.operators.master_lists import master_stop_lists
 
 # The patterns of each line, one letter per station, and the list that they should give.
 LINES = {
@@ -50,4 +49,6 @@ def test_every_served_station_is_listed_once(spark, odd_dir):
                  FROM calls GROUP BY ALL) USING (route_number, direction_id)
            GROUP BY route_number, direction_id, station""",
     )
-    assert_same_rows(rows(network.route_master_stop_list(spark, odd_dir).drop("position")), expected)
+    # With so low a bar, some of the lines are ordered the way that very large ones are.
+    found = master_stop_lists(read_feed(spark, odd_dir), small_line=3)
+    assert_same_rows(found.drop("position"), expected)

@@ -2,13 +2,15 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows, run_sql
 from waystation import read_feed
 from waystation.operators import schedule
 from waystation.operators.connections import change_candidates
-from waystation.operators.skew import number_hot_rows, per_key, salted_join
+from waystation.operators.route_pairs import route_interchange_counts
+from waystation.operators.skew import number_large_groups, per_key, salted_join, unfold_copies
 from waystation.plans import plain_sql
 from waystation.plans.inputs import read_lookups
 
@@ -29,10 +31,25 @@ def test_timetables_of_crowded_stations(spark, odd_dir):
         assert_same_rows(result, run_sql(odd_dir, plain_sql(job))[1])
 
 
+@pytest.mark.parametrize("hub_routes", [0, 2])
+def test_routes_met_at_several_hubs_count_once(spark, odd_dir, hub_routes):
+    found = route_interchange_counts(read_feed(spark, odd_dir), hub_routes)
+    assert_same_rows(found, run_sql(odd_dir, plain_sql("route_interchange_counts"))[1])
+
+
+def test_counted_copies_are_unfolded_by_several_tasks(spark):
+    counted = session_with(spark, shuffle_partitions=8).range(1)
+    unfolded = unfold_copies(counted.selectExpr("45000 AS n_copies", "45002 AS last_position"))
+    found = rows(unfolded.select("position", F.spark_partition_id()))
+    assert sorted(position for position, _ in found) == list(range(3, 45_003))
+    assert len({task for _, task in found}) > 2
+
+
 def test_many_copies_of_one_row_are_numbered_by_several_tasks(spark):
     copies = session_with(spark, shuffle_partitions=8).range(45_000)
     copies = copies.selectExpr("'hub' AS station", "IF(id < 5, 60, NULL) AS secs")
-    found = rows(number_hot_rows(copies, ["station"], ["secs"]).select("*", F.spark_partition_id()))
+    numbered = number_large_groups(copies, ["station"], [F.asc_nulls_last("secs")])
+    found = rows(numbered.select("*", F.spark_partition_id()))
     assert sorted((row[2], row[1]) for row in found) == [
         (position, 60 if position <= 5 else None) for position in range(1, 45_001)
     ]

@@ -12,6 +12,7 @@ from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waystation.feed import Feed
 from waystation.operators import activity, frequency, schedule
@@ -104,17 +105,29 @@ def _question(feed: Feed, layout: Layout, **arguments: object) -> DataFrame:
     return feed.spark.sql(f"VALUES ({values}) AS question({', '.join(arguments)})", arguments)
 
 
+def _at(feed: Feed, *stations: str) -> Feed:
+    stops = feed.stops.where(F.col("stop_name_normal").isin(*stations))
+    return feed.with_stop_times_of(stops.select("stop_id"))
+
+
 def _look_up(operator: _Operator, source: FeedSource, **arguments: object) -> DataFrame:
+    """Answer from the stop times of the asked station, or else of the asked route number."""
     feed = as_feed(source)
-    return operator(feed, _question(feed, LOOKUP_REQUESTS, **arguments)).drop("request_id")
+    if "stop_name" in arguments:
+        part = _at(feed, arguments["stop_name"])
+    else:
+        trips = feed.routed_trips.where(F.col("route_short_name") == str(arguments["route_number"]))
+        part = feed.with_stop_times_of(trips.select("trip_id"))
+    return operator(part, _question(feed, LOOKUP_REQUESTS, **arguments)).drop("request_id")
 
 
 def _search(
     operator: _Operator, source: FeedSource, start_stop: str, end_stop: str, hour: int | None
 ) -> DataFrame:
+    """Answer from the trips that call at either end."""
     feed = as_feed(source)
+    part = feed.with_stop_times_of(_at(feed, start_stop, end_stop).stop_times.select("trip_id"))
     question = _question(
         feed, JOURNEY_REQUESTS, start_stop=start_stop, end_stop=end_stop, hour_filter=hour
     )
-    ends = question.selectExpr("explode(array(start_stop, end_stop))")
-    return operator(feed.through_stations(ends), question).drop("request_id")
+    return operator(part, question).drop("request_id")

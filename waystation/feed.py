@@ -26,6 +26,7 @@ from waystation.functions.names import normalize_name
 from waystation.operators.calendar import running_dates
 from waystation.operators.skew import per_key
 from waystation.schemas import FeedError, Layout
+from waystation.sources.scratch import materialize
 
 
 def rows_by_trip(rows: DataFrame, *columns: str) -> DataFrame:
@@ -164,14 +165,13 @@ class Feed:
         wanted = per_key(stations.toDF("stop_name_normal"), ["stop_name_normal"])
         return self.replacing(stops=self.stops.join(wanted, "stop_name_normal", "left_semi"))
 
-    def through_stations(self, stations: DataFrame) -> Feed:
-        """The feed with only the stop times of trips that call at one of these stations.
+    def with_stop_times_of(self, ids: DataFrame) -> Feed:
+        """The feed with only the stop times whose ``stop_id`` or ``trip_id`` is in a table of such.
 
-        This costs one more scan and pays when few stations of a large network are asked about.
+        The ids are stored first. If they are few, Spark then filters while it scans.
         """
-        touching = self.stop_times.join(self.at_stations(stations).stops, "stop_id", "left_semi")
-        trips = touching.select("trip_id").distinct()
-        return self.replacing(stop_times=self.stop_times.join(trips, "trip_id", "left_semi"))
+        wanted = materialize(ids.distinct())
+        return self.replacing(stop_times=self.stop_times.join(wanted, ids.columns, "left_semi"))
 
     def _table(self, layout: Layout) -> DataFrame:
         if layout.name not in self._tables:

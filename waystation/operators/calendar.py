@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.functions.clock import calendar_date
+from waystation.functions.sets import fingerprint
 from waystation.schemas import WEEKDAYS
 from waystation.sources.scratch import materialize
 
@@ -58,11 +59,9 @@ def for_each_date(
     """
     owner = [column for column in running.columns if column not in ("service_id", "service_date")]
     day = [*owner, "service_date"]
-    # Two combined hashes make a 128-bit fingerprint of a date's services without gathering them.
-    fingerprint = ", ".join(f"bit_xor(xxhash64({seed}, service_id))" for seed in (1, 2))
     days = materialize(
         running.groupBy(*day)
-        .agg(F.expr(f"struct({fingerprint}) AS services"))
+        .agg(fingerprint("service_id").alias("services"))
         .groupBy(*owner, "services")
         .agg(F.expr("min(service_date) AS service_date"), F.expr("collect_list(service_date) alike"))
         .drop("services")

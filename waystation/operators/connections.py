@@ -33,7 +33,7 @@ TRANSFER_COLUMNS = [
 
 def direct_connections(feed: FeedSource, requests: DataFrame) -> DataFrame:
     """One row per request, route and headsign that goes from start to end without a change."""
-    found = direct_routes(legs(as_feed(feed)), _journeys(requests))
+    found = direct_routes(direct_offers(legs(as_feed(feed))), _journeys(requests))
     return found.select("request_id", "route_number", "mode", "destination")
 
 
@@ -60,7 +60,7 @@ def connections(feed: FeedSource, requests: DataFrame, prefer: str = "direct") -
     if prefer not in ("direct", "transfer"):
         raise ValueError(f"prefer must be 'direct' or 'transfer', not {prefer!r}")
     journeys, all_legs = _journeys(requests), materialize(legs(as_feed(feed)))
-    direct = _direct_offers(all_legs).selectExpr(
+    direct = direct_offers(all_legs).selectExpr(
         "from_station AS start_stop",
         "to_station AS end_stop",
         "'direct' AS kind",
@@ -122,11 +122,16 @@ def legs(feed: Feed) -> DataFrame:
     )
 
 
-def direct_routes(all_legs: DataFrame, journeys: DataFrame, how: str = "inner") -> DataFrame:
-    """Join distinct journey requests to the routes and headsigns of `legs` that serve them."""
+def direct_offers(all_legs: DataFrame) -> DataFrame:
+    """The `legs` regardless of how the station at their end is spelt."""
+    shown = ["from_station", "to_station", "route_id", "route_number", "mode", "destination"]
+    return all_legs.groupBy(*shown).agg(merge_hours("hours").alias("hours"))
+
+
+def direct_routes(offers: DataFrame, journeys: DataFrame, how: str = "inner") -> DataFrame:
+    """Join distinct journey requests to the `direct_offers` that serve them."""
     same_ends = F.expr("start_stop = from_station AND end_stop = to_station")
-    serves = same_ends & admits_hour("hours", "hour_filter")
-    return journeys.join(_direct_offers(all_legs), serves, how)
+    return journeys.join(offers, same_ends & admits_hour("hours", "hour_filter"), how)
 
 
 def change_candidates(pairs: DataFrame, rides: DataFrame) -> DataFrame:
@@ -157,18 +162,13 @@ def with_ride_counts(pairs: DataFrame, rides: DataFrame) -> DataFrame:
 
 def asked_pairs(journeys: DataFrame) -> DataFrame:
     """The distinct pairs of start and end, dealt out for the searches that multiply them."""
-    return spread(journeys.select(*PAIR).distinct(), *PAIR)
+    return spread(journeys.select(*PAIR).distinct(), F.xxhash64(*PAIR))
 
 
 def _journeys(requests: DataFrame) -> DataFrame:
     return distinct_requests(requests, *PAIR, "hour_filter")
 
 
-def _direct_offers(all_legs: DataFrame) -> DataFrame:
-    shown = ["from_station", "to_station", "route_id", "route_number", "mode", "destination"]
-    return all_legs.groupBy(*shown).agg(merge_hours("hours").alias("hours"))
-
-
 def _change_offers(all_legs: DataFrame, journeys: DataFrame) -> DataFrame:
     """The first and second legs that meet between each asked pair, and in which ``hours``.
 

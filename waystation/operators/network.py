@@ -1,4 +1,4 @@
-"""How stations are linked, and how routes relate to each other."""
+"""Which stations trips link, and how fast."""
 
 from __future__ import annotations
 
@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
-from waystation.operators.patterns import hops, patterns, visits
-from waystation.operators.skew import gather, per_key, salted_join
-from waystation.sources.scratch import materialize
+from waystation.operators.skew import gather
 
 LINK = ["from_station", "to_station"]
 
@@ -75,101 +73,6 @@ def direct_reach_matrix(feed: Feed) -> DataFrame:
     )
 
 
-def route_overlap(feed: Feed) -> DataFrame:
-    """The pairs of routes that share directed links, and what share of each route's links."""
-    links = hops(patterns(feed)).select("route_id", *LINK).distinct()
-    links = materialize(links.selectExpr("*", "count(*) OVER (PARTITION BY route_id) AS n_links"))
-    return (
-        salted_join(links.toDF("route_a", *LINK, "n_a"), links.toDF("route_b", *LINK, "n_b"), LINK)
-        .where("route_a < route_b")
-        .groupBy("route_a", "route_b")
-        .agg(
-            F.expr("count(*) AS n_shared"),
-            F.expr("count(*) / max(n_a) AS share_a"),
-            F.expr("count(*) / max(n_b) AS share_b"),
-        )
-    )
-
-
-def route_interchange_counts(feed: Feed) -> DataFrame:
-    """For each route: its stations, those shared with others, and exactly how many routes it meets.
-
-    Routes are never paired. Two routes are counted at the busiest station that they share, which
-    depends only on the still busier stations that each of them calls at. The routes at a station
-    fall into few classes by that list, at a hub into a single one, so classes are compared instead.
-    """
-    stops = materialize(
-        _stations_by_traffic(feed)
-        .selectExpr("*", "posexplode(stations) AS (place, station)")
-        .selectExpr(
-            "route_id",
-            "station",
-            "n_routes[place] > 1 AS is_interchange",
-            "slice(stations, place + 2, size(stations)) AS busier",
-        )
-    )
-    classes = stops.groupBy("station", "busier").agg(F.expr("count(*) AS n_routes"))
-    meetings = salted_join(
-        classes.drop("n_routes"), classes.withColumnRenamed("busier", "theirs"), ["station"]
-    ).where("NOT arrays_overlap(busier, theirs)")
-    met = per_key(meetings, ["station", "busier"], F.expr("sum(n_routes) AS n_met"))
-    return (
-        stops.join(met, ["station", "busier"], "left")
-        .groupBy("route_id")
-        .agg(
-            F.expr("count(*) AS n_stations"),
-            F.expr("count_if(is_interchange) AS n_interchanges"),
-            F.expr("sum(n_met) - 1 AS n_routes_met"),
-        )
-    )
-
-
-def similar_routes(feed: Feed, threshold: float = 0.6) -> DataFrame:
-    """The pairs of routes whose sets of stations have a Jaccard similarity of ``threshold`` or more.
-
-    No pair is missed. Sets that alike must share one of their quietest few stations (prefix
-    filtering), so only those are joined on and a hub brings no candidates. Routes with equal sets
-    are compared as one.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    routes = materialize(_stations_by_traffic(feed).select("route_id", "stations"))
-    n_quietest = f"int(size(stations) - ceil({threshold} * size(stations)) + 1)"
-    probes = (
-        routes.select("stations")
-        .distinct()
-        .selectExpr("stations", f"explode(slice(stations, 1, {n_quietest})) AS station")
-    )
-    alike_sets = (
-        salted_join(probes.toDF("set_a", "station"), probes.toDF("set_b", "station"), ["station"])
-        .where("set_a <= set_b")
-        .selectExpr("*", "array_intersect(set_a, set_b) AS shared")
-        .where("station = shared[0]")
-        .selectExpr("*", "size(shared) / (size(set_a) + size(set_b) - size(shared)) AS similarity")
-        .where(F.col("similarity") >= threshold)
-    )
-    halves = alike_sets.join(routes.toDF("one", "set_a"), "set_a").selectExpr(
-        "one", "set_b", "similarity"
-    )
-    return (
-        salted_join(materialize(halves), routes.toDF("other", "set_b"), ["set_b"])
-        .where("similarity < 1 OR one < other")
-        .selectExpr("least(one, other) AS route_a", "greatest(one, other) AS route_b", "similarity")
-    )
-
-
-def _stations_by_traffic(feed: Feed) -> DataFrame:
-    """Each route's distinct ``stations``, quietest first, and the ``n_routes`` at each."""
-    served = materialize(visits(patterns(feed)).select("route_id", "station").distinct())
-    traffic = per_key(served, ["station"], F.expr("count(*) AS n_routes"))
-    return (
-        served.join(traffic, "station")
-        .groupBy("route_id")
-        .agg(F.expr("sort_array(collect_list(struct(n_routes, station))) AS ranked"))
-        .selectExpr("route_id", "ranked.station AS stations", "ranked.n_routes AS n_routes")
-    )
-
-
 def _ride_secs(start: str, end: str) -> str:
     secs = f"{end}.arrival_secs - {start}.departure_secs"
     return f"IF({secs} >= 0, {secs}, NULL)"

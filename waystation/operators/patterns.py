@@ -5,13 +5,12 @@ A network has far fewer patterns than trips, so every job that ignores times sta
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed, rows_by_trip
-from waystation.operators.schedule import numbered_trips
-
-_LINE = ["route_number", "direction_id"]
+from waystation.operators.schedule import LINE, numbered_trips
+from waystation.operators.skew import number_large_groups, per_key
 
 
 def patterns(feed: Feed) -> DataFrame:
@@ -68,15 +67,18 @@ def rides(rows: DataFrame) -> DataFrame:
 
 def route_patterns(feed: Feed) -> DataFrame:
     """Each route and direction's patterns, most used first, with their share of its trips."""
-    variant = "PARTITION BY route_id, direction_id"
-    return patterns(feed).selectExpr(
-        "route_id",
-        "direction_id",
-        f"row_number() OVER ({variant} ORDER BY n_trips DESC, first_trip) AS pattern_no",
+    variant = ["route_id", "direction_id"]
+    numbered = number_large_groups(
+        patterns(feed), variant, [F.desc("n_trips"), F.asc("first_trip")]
+    ).withColumn("variant", F.struct(*variant))
+    totals = per_key(numbered, ["variant"], F.expr("sum(n_trips) AS n_all"))
+    return numbered.join(totals, "variant").selectExpr(
+        *variant,
+        "int(position) AS pattern_no",
         "array_join(stations, ' > ') AS stations",
         "size(stations) AS n_calls",
         "n_trips",
-        f"n_trips / sum(n_trips) OVER ({variant}) AS share",
+        "n_trips / n_all AS share",
         "first_trip.trip_id AS first_trip_id",
     )
 
@@ -85,12 +87,12 @@ def representative_trip_audit(feed: Feed) -> DataFrame:
     """How many of a route number's stations its stop list misses, and which trip shows most."""
     lines = (
         numbered_trips(feed)
-        .groupBy(*_LINE)
+        .groupBy(*LINE)
         .agg(F.expr("count(*) AS n_trips"), F.expr("min_by(trip_id, trip_ord) AS trip_id"))
     )
     served = (
         visits(patterns(feed).selectExpr("*", "size(array_distinct(stations)) AS n_stations"))
-        .groupBy(*_LINE)
+        .groupBy(*LINE)
         .agg(
             F.expr("count(DISTINCT station) AS n_served"),
             F.expr("min(struct(first_trip, n_stations)) AS earliest"),
@@ -98,8 +100,8 @@ def representative_trip_audit(feed: Feed) -> DataFrame:
         )
     )
     n_listed = "IF(earliest.first_trip.trip_id = trip_id, earliest.n_stations, 0L)"
-    return lines.join(served, _LINE, "left").selectExpr(
-        *_LINE,
+    return lines.join(served, LINE, "left").selectExpr(
+        *LINE,
         "n_trips",
         "trip_id",
         f"{n_listed} AS n_listed",
@@ -107,71 +109,3 @@ def representative_trip_audit(feed: Feed) -> DataFrame:
         f"nvl(n_served, 0) - {n_listed} AS n_missed",
         "nvl(fullest, trip_id) AS fullest_trip_id",
     )
-
-
-def master_stop_lists(feed: Feed) -> DataFrame:
-    """One ordered list per route number and direction that shows each station it serves once.
-
-    The list agrees with the order of every pattern wherever the patterns agree with each other,
-    and keeps a branch's stations together. A loop's station stands at its first visit. ``share``
-    is the fraction of the line's trips that call at the station.
-    """
-    line = f"PARTITION BY {', '.join(_LINE)}"
-    steps = (
-        patterns(feed)
-        .where("route_number IS NOT NULL AND direction_id IS NOT NULL")
-        .selectExpr(*_LINE, "n_trips", "array_distinct(stations) AS stations")
-        .selectExpr("*", "posexplode(stations) AS (place, station)")
-    )
-    stations = steps.groupBy(*_LINE, "station").agg(
-        F.expr("sum(n_trips) AS n_trips"),
-        F.expr("sum(IF(place = 0, n_trips, 0)) AS n_starts"),
-        F.expr("sum(n_trips * (1000 * place DIV size(stations))) / sum(n_trips) AS progress"),
-        F.expr("collect_set(get(stations, place - 1)) AS after"),
-    )
-    lists = (
-        stations.selectExpr("*", f"n_trips / sum(n_starts) OVER ({line}) AS share")
-        .groupBy(*_LINE)
-        .agg(F.expr("sort_array(collect_list(struct(progress, station, after, n_trips, share))) s"))
-        .select("*", _travel_order("s.station", "s.after").alias("ordering"))
-    )
-    return lists.selectExpr("*", "posexplode(ordering) AS (place, pick)").selectExpr(
-        *_LINE,
-        "place + 1 AS position",
-        "s[pick].station AS stop_name_normal",
-        "s[pick].n_trips AS n_trips",
-        "s[pick].share AS share",
-    )
-
-
-def _travel_order(stations: str, predecessors: str) -> Column:
-    """The indexes of a line's stations, sorted so that each follows its predecessors.
-
-    Stations come sorted by how far along their trips they lie on average. That order settles
-    free choices and breaks the cycles of patterns that contradict each other.
-    """
-
-    @F.udf("array<int>", useArrow=True)
-    def order(names, after):
-        index_of = {name: index for index, name in enumerate(names)}
-        n_waiting = [len(earlier) for earlier in after]
-        followers = [[] for _ in names]
-        for index, earlier in enumerate(after):
-            for name in earlier:
-                followers[index_of[name]].append(index)
-        # A stack follows one branch to its end. Below the free stations lie all others, which
-        # come up only when a cycle blocks the way.
-        backwards = range(len(names) - 1, -1, -1)
-        stack = [*backwards, *(index for index in backwards if not n_waiting[index])]
-        placed = {}
-        while stack:
-            if (index := stack.pop()) in placed:
-                continue
-            placed[index] = True
-            for follower in reversed(followers[index]):
-                n_waiting[follower] -= 1
-                if not n_waiting[follower]:
-                    stack.append(follower)
-        return list(placed)
-
-    return order(stations, predecessors)

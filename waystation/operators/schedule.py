@@ -8,15 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
 from waystation.functions.clock import clock_text
 from waystation.functions.modes import mode_name
 from waystation.operators.requests import distinct_requests, match_at_station
-from waystation.operators.skew import hot_keys, number_hot_rows, number_rows, unfold_copies
+from waystation.operators.skew import hot_keys, number_large_groups, per_key, unfold_copies
 from waystation.sources.csv_feed import FeedSource, as_feed
+from waystation.sources.scratch import materialize
+
+# What a rider means by a route: all routes with one number, in one direction.
+LINE = ["route_number", "direction_id"]
 
 # A station with more stop times than this has its timetable numbered by many tasks.
 HOT_STATION_ROWS = 250_000
@@ -98,7 +102,7 @@ def representative_trips(feed: Feed) -> DataFrame:
     """The ``trip_id`` listed first in the file for each ``route_number`` and ``direction_id``."""
     return (
         numbered_trips(feed)
-        .groupBy("route_number", "direction_id")
+        .groupBy(*LINE)
         .agg(F.expr("min_by(trip_id, trip_ord) AS trip_id"))
     )
 
@@ -112,7 +116,7 @@ def numbered_trips(feed: Feed) -> DataFrame:
 def route_stops_network(feed: FeedSource) -> DataFrame:
     """The stops of each route number and direction, as its first trip in the file makes them.
 
-    That trip is used even if it is a short run; `patterns.master_stop_lists` shows all stations.
+    That trip is used even if it is a short run; `master_stop_lists` shows all stations.
     """
     feed = as_feed(feed)
     return _stop_lists(feed, representative_trips(feed))
@@ -121,10 +125,9 @@ def route_stops_network(feed: FeedSource) -> DataFrame:
 def route_stops(feed: FeedSource, requests: DataFrame) -> DataFrame:
     """The stop list for each request's ``route_number`` and ``direction_id`` (null means 0)."""
     feed = as_feed(feed)
-    line = ["route_number", "direction_id"]
     asked = line_requests(requests)
-    lists = _stop_lists(feed, representative_trips(feed).join(asked, line, "left_semi"))
-    return asked.join(lists, line).select("request_id", "position", "stop_sequence", "stop_name")
+    lists = _stop_lists(feed, representative_trips(feed).join(per_key(asked, LINE), LINE))
+    return asked.join(lists, LINE).select("request_id", "position", "stop_sequence", "stop_name")
 
 
 def line_requests(requests: DataFrame) -> DataFrame:
@@ -155,15 +158,18 @@ def _numbered_departures(
         .groupBy("stop_name_normal")
         .agg(F.expr("sum(count) AS n_rows"))
     )
-    crowded = hot_keys(sizes, hot_rows)
-    quiet_part, crowded_part = (
-        departures(feed.replacing(stops=feed.stops.join(crowded, "stop_name_normal", how)))
-        for how in ("left_anti", "left_semi")
-    )
-    order = ["departure_secs", "route_short_name", "trip_headsign"]
-    numbered = number_rows(quiet_part, [key], order).unionByName(
-        number_hot_rows(crowded_part, [key], order)
-    )
+    crowded = materialize(hot_keys(sizes, hot_rows))
+    shown = ["departure_secs", "route_short_name", "trip_headsign"]
+    order = [F.asc_nulls_last(column) for column in shown]
+
+    def part(how: str) -> DataFrame:
+        stops = feed.stops.join(crowded, "stop_name_normal", how)
+        return departures(feed.replacing(stops=stops)).select(key, *shown)
+
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
+    numbered = part("left_anti").withColumn("position", position)
+    if not crowded.isEmpty():
+        numbered = numbered.unionByName(number_large_groups(part("left_semi"), [key], order))
     return numbered.select(
         key,
         "position",
@@ -174,9 +180,9 @@ def _numbered_departures(
 
 
 def _stop_lists(feed: Feed, trips: DataFrame) -> DataFrame:
-    shown = ["route_number", "direction_id", "trip_id", "stop_sequence"]
+    shown = [*LINE, "trip_id", "stop_sequence"]
     halts = (
-        feed.stop_times.join(trips, "trip_id")
+        feed.stop_times.join(materialize(trips), "trip_id")
         .groupBy(*shown, "stop_id")
         .agg(F.expr("count(*) AS n_copies"))
         .join(feed.stops, "stop_id")
@@ -188,10 +194,5 @@ def _stop_lists(feed: Feed, trips: DataFrame) -> DataFrame:
         )
     )
     return unfold_copies(halts).selectExpr(
-        "route_number",
-        "direction_id",
-        "int(position) AS position",
-        "trip_id",
-        "stop_sequence",
-        "stop_name",
+        *LINE, "int(position) AS position", "trip_id", "stop_sequence", "stop_name"
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waystation.sources.scratch import materialize
+
 # At most this many keys get special treatment. Any other key holds under a ten-thousandth of
 # the rows and takes the ordinary path, with the same result.
 HOT_KEY_LIMIT = 10_000
@@ -41,7 +43,7 @@ def gather(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("bucket", F.hash(column)).hint("rebalance", "bucket").drop("bucket")
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """Deal rows out to all shuffle partitions ahead of a step that multiplies them.
 
     Spark sizes tasks by the bytes that go in, and would give such a step too few.
@@ -75,38 +77,26 @@ def salted_join(
     return spread(dealt, *key, "share").join(unbroadcast(copied), [*key, "share"]).drop("share")
 
 
-def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``position``, from 1 within each key by ``order``, nulls last. One task sorts a key."""
-    return rows.selectExpr(*key, *order, f"bigint(row_number() {_over(key, order)}) AS position")
-
+def number_large_groups(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add ``position``, from 1 within each key by ``order``, without giving one task a whole key.
 
-def number_hot_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """`number_rows` for keys too large for one task.
-
-    A key is cut into one slice per value of the first ``order`` column, which must have a bounded
-    number of values. Slices are numbered apart and shifted by the rows that come before them.
+    The table is sorted by range, so a key spans as many tasks as its size calls for, even if its
+    rows are all equal. Each task numbers its own piece, which is then shifted by the key's rows
+    in earlier pieces. Both numberings are stored at once, so retries cannot change them.
     """
-    slice_key = [*key, order[0]]
-    counted = rows.groupBy(*key, *order).agg(F.expr("count(*) AS n_copies"))
-    offsets = (
-        counted.groupBy(*slice_key)
-        .agg(F.expr("sum(n_copies) AS n_rows"))
-        .selectExpr(
-            f"struct({', '.join(slice_key)}) AS slice",
-            f"sum(n_rows) {_over(key, order[:1])} - n_rows AS n_before",
+    tagged = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = materialize(
+        tagged.orderBy(*key, *order, "serial").withColumns(
+            {"serial": F.monotonically_increasing_id(), "task": F.spark_partition_id()}
         )
+    ).withColumn("piece", F.struct(F.struct(*key).alias("key"), "task"))
+    n_before = "sum(n_rows) OVER (PARTITION BY piece.key ORDER BY piece.task) - n_rows"
+    shifts = (
+        ranked.groupBy("piece")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("min(serial) AS first_serial"))
+        .selectExpr("piece", f"{n_before} + 1 - first_serial AS shift")
     )
-    placed = (
-        counted.withColumn("slice", F.struct(*slice_key))
-        .join(offsets, "slice")
-        .selectExpr(
-            *key,
-            *order,
-            "n_copies",
-            f"n_before + sum(n_copies) {_over(['slice'], order)} AS last_position",
-        )
-    )
-    return unfold_copies(placed)
+    return ranked.join(shifts, "piece").selectExpr(*rows.columns, "serial + shift AS position")
 
 
 def unfold_copies(rows: DataFrame) -> DataFrame:
@@ -128,10 +118,5 @@ def unfold_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def _over(key: Sequence[str], order: Sequence[str]) -> str:
-    ordering = ", ".join(f"{column} NULLS LAST" for column in order)
-    return f"OVER (PARTITION BY {', '.join(key)} ORDER BY {ordering})"
-
-
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waystation.operators import network, patterns, reachability, sketches
+from waystation.operators import (
+    master_lists,
+    network,
+    patterns,
+    reachability,
+    route_pairs,
+    sketches,
+)
 from waystation.sources.table_folder import read_feed
 
 
@@ -20,7 +27,7 @@ def representative_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_master_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered list of all stations for each route number and direction."""
-    return patterns.master_stop_lists(read_feed(spark, data_dir))
+    return master_lists.master_stop_lists(read_feed(spark, data_dir))
 
 
 def station_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +42,17 @@ def direct_reach_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of routes that run along the same corridor."""
-    return network.route_overlap(read_feed(spark, data_dir))
+    return route_pairs.route_overlap(read_feed(spark, data_dir))
 
 
 def route_interchange_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many other routes each route meets, and at how many stations."""
-    return network.route_interchange_counts(read_feed(spark, data_dir))
+    return route_pairs.route_interchange_counts(read_feed(spark, data_dir))
 
 
 def approx_similar_routes(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
     """The pairs of routes that serve nearly the same stations."""
-    return network.similar_routes(read_feed(spark, data_dir), threshold)
+    return route_pairs.similar_routes(read_feed(spark, data_dir), threshold)
 
 
 def approx_one_change_reach(spark: SparkSession, data_dir: str) -> DataFrame:

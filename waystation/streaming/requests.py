@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
-from waystation.operators.connections import PAIR, direct_routes, legs
+from waystation.operators.connections import PAIR, direct_offers, direct_routes, legs
 from waystation.operators.skew import per_key
 from waystation.schemas import JOURNEY_REQUESTS
 from waystation.sources.scratch import materialize
@@ -27,14 +27,14 @@ class ConnectionAnswers(StreamingJob):
         self._feed = feed
 
     @cached_property
-    def _legs(self) -> DataFrame:
-        return materialize(legs(self._feed))
+    def _offers(self) -> DataFrame:
+        return materialize(direct_offers(legs(self._feed)))
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         return arriving.select("request_id", *PAIR, "hour_filter").dropDuplicates(["request_id"])
 
     def store(self, changes: DataFrame, batch: Batch) -> None:
-        answers = direct_routes(self._legs, materialize(changes), how="left").selectExpr(
+        answers = direct_routes(self._offers, self.staged(changes), how="left").selectExpr(
             "request_id",
             "IF(route_id IS NULL, 'no_direct', 'direct') AS status",
             "route_id",

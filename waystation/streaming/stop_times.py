@@ -33,7 +33,7 @@ class StationTotals(StreamingJob):
     def store(self, changes: DataFrame, batch: Batch) -> None:
         station_route = ["stop_name_normal", "route_id"]
         calls = (
-            materialize(changes)
+            self.staged(changes)
             .join(self._feed.named_stops, "stop_id")
             .join(self._feed.routed_trips, "trip_id")
             .selectExpr(
