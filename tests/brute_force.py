@@ -45,7 +45,10 @@ def arrivals_by_legs(
             (ride.end, ride.arrival)
             for ride in rides
             if ride.departure >= best.get(ride.start, math.inf) + CHANGE_SECS
-        ] + [(b, best[a] + CHANGE_SECS + secs) for (a, b), secs in (walks or {}).items() if a in best]
+        ]
+        for (a, b), secs in (walks or {}).items():
+            if a in best:
+                offers.append((b, best[a] + CHANGE_SECS + secs))
         better = dict(best)
         for station, arrival in offers:
             better[station] = min(arrival, better.get(station, math.inf))

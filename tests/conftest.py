@@ -28,7 +28,8 @@ QUICK_START = {
 @pytest.fixture(scope="session")
 def spark():
     # Clocks change in this zone on 2025-03-09, which exposes any conversion of wall-clock times.
-    session = local_session(4, "4g", QUICK_START | {"spark.sql.session.timeZone": "America/Chicago"})
+    zone = {"spark.sql.session.timeZone": "America/Chicago"}
+    session = local_session(4, "4g", QUICK_START | zone)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -29,7 +29,7 @@ def links(odd_dir):
 
 
 def graph(spark, nodes, edges):
-    return table(spark, "node int", [(node,) for node in nodes]), table(spark, "a int, b int", edges)
+    return table(spark, "node int", zip(nodes)), table(spark, "a int, b int", edges)
 
 
 def test_fewest_rides_from_a_given_origin(spark, odd_dir, stations, reach):

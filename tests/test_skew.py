@@ -57,7 +57,8 @@ def test_many_copies_of_one_row_are_numbered_by_several_tasks(spark):
 
 
 def test_salted_join_spreads_a_hot_key(spark):
-    side = session_with(spark, shuffle_partitions=8).range(300).selectExpr("IF(id < 200, 0, id) k", "id")
+    session = session_with(spark, shuffle_partitions=8)
+    side = session.range(300).selectExpr("IF(id < 200, 0, id) AS k", "id")
     joined = salted_join(side, side.toDF("k", "other"), ["k"], rows_per_share=5)
     found = rows(joined.select("id", "other", F.spark_partition_id()))
     assert len(found) == len({row[:2] for row in found}) == 200 * 200 + 100

@@ -17,7 +17,8 @@ def expected_complexes(stops):
     links = []
     for (a, station_a, parent_a, at_a), (b, station_b, parent_b, at_b) in combinations(stops, 2):
         limit = 500 if station_a is not None and station_a == station_b else 100
-        if (parent_a and parent_a == parent_b) or (at_a and at_b and distance_m(at_a, at_b) <= limit):
+        is_near = at_a and at_b and distance_m(at_a, at_b) <= limit
+        if is_near or (parent_a and parent_a == parent_b):
             links.append((a, b))
     found = groups([stop[0] for stop in stops], links)
     return [(stop_id, min(group), len(group)) for stop_id, group in found.items()]
@@ -58,8 +59,8 @@ def test_no_close_pair_is_missed_at_any_length(spark):
 def test_suggestions(spark, odd_dir):
     names = [name for (name,) in select(odd_dir, "SELECT * FROM stations")]
     texts = select(odd_dir, "SELECT unnest([start_stop, end_stop]) FROM journeys")
-    expected = []
-    for asked, n_asked in Counter(search_key(text) for (text,) in texts if text is not None).items():
+    counts, expected = Counter(search_key(text) for (text,) in texts if text is not None), []
+    for asked, n_asked in counts.items():
         closest = sorted((edit_distance(asked, name), name) for name in names)[:3]
         expected += [
             (asked, position, name, edits, n_asked)

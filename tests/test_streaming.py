@@ -1,5 +1,7 @@
 """Streams end with the batch result, whatever the batching, redelivery and stops on the way."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -64,7 +66,8 @@ def test_an_older_release_never_replaces_a_newer_one(spark, odd_dir, tmp_path):
     files = pq.read_table(f"{odd_dir}/feed_files.parquet").sort_by([("release_no", "descending")])
     job, inbox = FeedIngest(spark, str(tmp_path / "tables")), tmp_path / "inbox"
     inbox.mkdir()
-    for name, part in {"newer": files[: len(files) // 2], "older": files[len(files) // 2 :]}.items():
-        pq.write_table(part, inbox / f"{name}.parquet")
+    pq.write_table(files[len(files) // 2 :], inbox / "lower.parquet")
+    pq.write_table(files[: len(files) // 2], inbox / "higher.parquet")
+    os.utime(inbox / "higher.parquet", (1_000_000, 1_000_000))
     result = job.catch_up(str(inbox), files_per_batch=1)
     assert_same_rows(result, run_sql(odd_dir, plain_sql("stream_feed_ingest"))[1])

@@ -28,7 +28,7 @@ def hops_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def hops_between(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """The fewest ``hops`` from ``origin`` to ``target``, for the distinct pairs that have a path."""
+    """The fewest ``hops`` from ``origin`` to ``target``, for each distinct pair with a path."""
     searches = materialize(
         pairs.toDF("origin", "target").selectExpr(
             "*", "0L AS ready", "0L AS deadline", "monotonically_increasing_id() AS search"

@@ -17,7 +17,7 @@ _LENGTH_BAND = "int(floor(log2(metres) / 2)) AS band"
 
 
 def timed_hops(feed: Feed) -> DataFrame:
-    """Steps between consecutive stop times, with their ``secs``, ``metres`` and departure ``hour``."""
+    """Steps between consecutive stop times: their ``secs``, ``metres`` and departure ``hour``."""
     return (
         rows_by_trip(feed.stop_times, "arrival_secs", "departure_secs", "shape_dist_traveled")
         .join(feed.routed_trips, "trip_id")
@@ -65,7 +65,8 @@ class RideTimeModel:
     def predict(self, hops: DataFrame) -> DataFrame:
         """Add ``predicted_secs`` from ``route_type``, ``metres`` and ``hour``."""
         known = _with_pace(hops, self.paces).join(self.congestion, "hour", "left")
-        return known.selectExpr(*hops.columns, "metres * pace * nvl(congestion, 1) predicted_secs")
+        prediction = "metres * pace * nvl(congestion, 1)"
+        return known.selectExpr(*hops.columns, f"{prediction} AS predicted_secs")
 
 
 def held_out_ride_times(feed: Feed) -> DataFrame:

@@ -58,7 +58,7 @@ def route_features(feed: Feed) -> DataFrame:
 
 
 def predict_route_modes(feed: Feed, seed: int = 7) -> DataFrame:
-    """A random forest's ``predicted_type`` for each route that is ``unlabelled`` or ``held_out``."""
+    """A random forest's ``predicted_type`` for each ``unlabelled`` or ``held_out`` route."""
     split = F.when(F.isnull("route_type"), "unlabelled").when(is_held_out("route_id"), "held_out")
     routes = materialize(
         route_features(feed)

@@ -55,4 +55,5 @@ def score_stop_pairs(feed: Feed) -> DataFrame:
         model = LogisticRegression(regParam=1e-3, maxIter=30).fit(training)
         terms = (f"({weight:.17e}) * features[{n}]" for n, weight in enumerate(model.coefficients))
         score = f"1 / (1 + exp(-({model.intercept:.17e} + {' + '.join(terms)})))"
-    return pairs.where("label IS NULL").selectExpr("stop_a", "stop_b", "same_place", f"{score} score")
+    wanted = pairs.where("label IS NULL")
+    return wanted.selectExpr("stop_a", "stop_b", "same_place", f"{score} AS score")

@@ -63,8 +63,8 @@ def for_each_date(
         running.groupBy(*day)
         .agg(fingerprint("service_id").alias("services"))
         .groupBy(*owner, "services")
-        .agg(F.expr("min(service_date) AS service_date"), F.expr("collect_list(service_date) alike"))
-        .drop("services")
+        .agg(F.expr("collect_list(service_date) AS alike"))
+        .selectExpr(*owner, "array_min(alike) AS service_date", "alike")
     )
     summary = summarize(rows.join(running.join(days, day, "left_semi"), [*owner, "service_id"]))
     copies = summary.join(days, day).withColumn("service_date", F.explode("alike"))

@@ -24,11 +24,16 @@ def release_diff(files: DataFrame) -> DataFrame:
     """
     order = materialize(_in_order(complete_releases(usable_files(files))))
     trip = [*RELEASE, "trip_id"]
+    halts = "sort_array(collect_list(struct(stop_sequence, stop_id, departure_secs)))"
     schedules = (
         _timed_records(files, order)
         .groupBy(*trip)
-        .agg(F.expr("sort_array(collect_list(struct(stop_sequence, stop_id, departure_secs))) h"))
-        .selectExpr(*trip, "struct(h.stop_sequence, h.stop_id) AS path", "h.departure_secs AS times")
+        .agg(F.expr(f"{halts} AS halts"))
+        .selectExpr(
+            *trip,
+            "struct(halts.stop_sequence, halts.stop_id) AS path",
+            "halts.departure_secs AS times",
+        )
     )
     trip_order = "PARTITION BY feed_id, trip_id ORDER BY release_no"
     versions = (

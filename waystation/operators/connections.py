@@ -107,7 +107,7 @@ def legs(feed: Feed) -> DataFrame:
         .groupBy("route_id", "destination", "stops", "place")
         .agg(collect_hours("hour").alias("hours"))
     )
-    origins = feed.named_stops.selectExpr("stop_id AS from_stop", "stop_name_normal AS from_station")
+    origins = feed.named_stops.toDF("from_stop", "from_name", "from_station")
     targets = feed.named_stops.toDF("to_stop", "to_name", "to_station")
     routes = feed.routes.select(
         "route_id", F.expr("route_short_name AS route_number"), mode_name().alias("mode")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waystation.feed import Feed, rows_by_trip
 from waystation.operators.skew import per_key
 
-_EARLIER_ROWS = "PARTITION BY trip_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALONG_TRIP = "PARTITION BY trip_id ORDER BY place"
 
 
 def integrity_report(feed: Feed) -> DataFrame:
@@ -42,7 +42,7 @@ def time_faults(feed: Feed) -> DataFrame:
     rows = rows.selectExpr(
         "*",
         "departure_secs IS NULL AND place IN (0, n_rows - 1) AS untimed_end",
-        f"departure_secs < last(departure_secs, true) OVER ({_EARLIER_ROWS}) AS backwards",
+        f"departure_secs < lag(departure_secs) IGNORE NULLS OVER ({_ALONG_TRIP}) AS backwards",
     )
     faults = ["unreadable", "unpadded", "untimed_end", "leaves_early", "backwards"]
     found = rows.unpivot(["trip_id", "stop_sequence"], faults, "fault", "applies")
@@ -55,7 +55,6 @@ def fill_missing_times(feed: Feed) -> DataFrame:
     That is ``given``; ``estimated``, spaced evenly between the timed rows around it; or ``unknown``
     where a side has no timed row or time runs backwards between them.
     """
-    trip = "PARTITION BY trip_id ORDER BY place"
     rows = (
         _in_trip_order(feed.stop_times, "departure_secs")
         .selectExpr(
@@ -63,8 +62,8 @@ def fill_missing_times(feed: Feed) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"lag(timed) IGNORE NULLS OVER ({trip}) AS before",
-            f"lead(timed) IGNORE NULLS OVER ({trip}) AS after",
+            f"lag(timed) IGNORE NULLS OVER ({_ALONG_TRIP}) AS before",
+            f"lead(timed) IGNORE NULLS OVER ({_ALONG_TRIP}) AS after",
         )
     )
     elapsed = "bigint(after.secs - before.secs) * (place - before.place)"
@@ -114,7 +113,8 @@ def _in_trip_order(rows: DataFrame, *columns: str) -> DataFrame:
 def _broken(rows: DataFrame, identity: str, **rules: str) -> DataFrame:
     """Findings from SQL that gives each rule's number of offending rows, or true for one."""
     cases = ", ".join(f"'{rule}', {identity}, bigint({test})" for rule, test in rules.items())
-    return rows.selectExpr(f"stack({len(rules)}, {cases}) AS (rule, id, n_rows)").where("n_rows > 0")
+    checked = rows.selectExpr(f"stack({len(rules)}, {cases}) AS (rule, id, n_rows)")
+    return checked.where("n_rows > 0")
 
 
 def _look_up(rows: DataFrame, column: str, table: DataFrame, key: str, flag: str) -> DataFrame:

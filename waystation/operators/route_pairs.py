@@ -98,8 +98,9 @@ def similar_routes(feed: Feed, threshold: float = 0.6) -> DataFrame:
         .where(f"n_quieter <= size - ceil({threshold} * size)")
     )
     probes = members.join(quiet_levels, ["set", "size", "level"]).select("set", "size", "station")
+    left, right = probes.toDF("a", "n_a", "station"), probes.toDF("b", "n_b", "station")
     candidates = (
-        salted_join(probes.toDF("a", "n_a", "station"), probes.toDF("b", "n_b", "station"), ["station"])
+        salted_join(left, right, ["station"])
         .where(f"a <= b AND least(n_a, n_b) >= {threshold} * greatest(n_a, n_b)")
         .drop("station")
         .distinct()
@@ -121,7 +122,8 @@ def similar_routes(feed: Feed, threshold: float = 0.6) -> DataFrame:
 
 
 def _route_stations(feed: Feed) -> DataFrame:
-    return materialize(feed.call_counts().selectExpr("route_id", "stop_name_normal AS station").distinct())
+    served = feed.call_counts().selectExpr("route_id", "stop_name_normal AS station")
+    return materialize(served.distinct())
 
 
 def _met_at_hubs(routes: DataFrame) -> DataFrame:
@@ -136,7 +138,8 @@ def _met_at_hubs(routes: DataFrame) -> DataFrame:
         "route_id", "hub", "slice(hubs, place + 2, size(hubs)) AS busier"
     )
     classes = calls.groupBy(*kind).agg(F.expr("count(*) AS n_routes"))
-    meetings = salted_join(classes.select(*kind), classes.toDF("hub", "theirs", "n_routes"), ["hub"])
+    others = classes.withColumnRenamed("busier", "theirs")
+    meetings = salted_join(classes.select(*kind), others, ["hub"])
     first_meetings = meetings.where("NOT arrays_overlap(busier, theirs)")
     met = per_key(first_meetings, kind, F.expr("sum(n_routes) AS n_met"))
     return calls.join(met, kind).select("route_id", "n_met")

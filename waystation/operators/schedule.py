@@ -66,7 +66,7 @@ def stop_modes_network(feed: FeedSource) -> DataFrame:
 
 
 def stop_modes(feed: FeedSource, requests: DataFrame) -> DataFrame:
-    """The routes that call at each request's ``stop_name``, in its ``hour_filter`` if it has one."""
+    """The routes that call at each request's ``stop_name``, within any ``hour_filter``."""
     asked = distinct_requests(requests, "stop_name AS stop_name_normal", "hour_filter")
     served = as_feed(feed).call_counts("departure_hour")
     matched = match_at_station(served, asked, {"hour_filter": "departure_hour"})

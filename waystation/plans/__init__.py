@@ -25,7 +25,18 @@ from waystation.plans import (
     streams,
 )
 
-_AREAS = (lookups, service, journeys, network, stations, demand, quality, releases, streams, learning)
+_AREAS = (
+    lookups,
+    service,
+    journeys,
+    network,
+    stations,
+    demand,
+    quality,
+    releases,
+    streams,
+    learning,
+)
 _SQL = resources.files(__name__) / "sql"
 
 

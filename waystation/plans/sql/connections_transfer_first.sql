@@ -1,7 +1,8 @@
 WITH decided AS (
     SELECT request_id,
-           CASE WHEN request_id IN (SELECT request_id FROM leg_pairs WHERE routes_differ AND in_hour)
-                    THEN 'transfer'
+           CASE WHEN request_id IN (
+                    SELECT request_id FROM leg_pairs WHERE routes_differ AND in_hour
+                ) THEN 'transfer'
                 WHEN request_id NOT IN (SELECT request_id FROM leg_pairs WHERE in_hour) THEN 'none'
                 WHEN request_id IN (SELECT request_id FROM direct_rows) THEN 'fallback_direct'
                 WHEN request_id IN (SELECT request_id FROM leg_pairs WHERE routes_differ)

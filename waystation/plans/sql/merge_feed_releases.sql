@@ -1,6 +1,7 @@
 WITH rows_in_runs AS (
     SELECT *, step - row_number() OVER (
-                  PARTITION BY feed_id, trip_id, stop_sequence, stop_id, departure_time ORDER BY step
+                  PARTITION BY feed_id, trip_id, stop_sequence, stop_id, departure_time
+                  ORDER BY step
               ) AS run
     FROM release_stop_times JOIN complete USING (feed_id, release_no)
 )

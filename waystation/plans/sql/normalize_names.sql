@@ -1,4 +1,5 @@
-SELECT *, lower(regexp_replace(strip_accents(name), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS name_normal
+SELECT *, lower(regexp_replace(strip_accents(name), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+              AS name_normal
 FROM (
     SELECT 'stops' AS source_table, stop_id AS id, stop_name AS name FROM stops
     UNION ALL SELECT 'routes', route_id, route_desc FROM routes

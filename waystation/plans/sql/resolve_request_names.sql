@@ -6,7 +6,7 @@ SELECT request_id, a.station AS start_station, b.station AS end_station,
             ELSE 'ok'
        END AS status
 FROM journeys
-LEFT JOIN stations AS a
-  ON a.station = lower(regexp_replace(strip_accents(start_stop), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
-LEFT JOIN stations AS b
-  ON b.station = lower(regexp_replace(strip_accents(end_stop), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+LEFT JOIN stations AS a ON a.station =
+    lower(regexp_replace(strip_accents(start_stop), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+LEFT JOIN stations AS b ON b.station =
+    lower(regexp_replace(strip_accents(end_stop), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))

@@ -1,5 +1,6 @@
 WITH trip_patterns AS (
-    SELECT route_id, direction_id, trip_id, trip_ord, list(station ORDER BY stop_sequence) AS pattern
+    SELECT route_id, direction_id, trip_id, trip_ord,
+           list(station ORDER BY stop_sequence) AS pattern
     FROM calls GROUP BY ALL
 )
 SELECT route_id, direction_id,

@@ -5,7 +5,8 @@ WITH marked AS (
     WINDOW in_order AS (PARTITION BY rider_id ORDER BY asked_at, request_id)
 ),
 numbered AS (
-    SELECT *, count_if(opens) OVER (PARTITION BY rider_id ORDER BY asked_at, request_id) AS session_no
+    SELECT *,
+           count_if(opens) OVER (PARTITION BY rider_id ORDER BY asked_at, request_id) AS session_no
     FROM marked
 )
 SELECT rider_id, min(asked_at) AS session_start, max(asked_at) AS session_end,

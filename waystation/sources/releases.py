@@ -59,7 +59,8 @@ def audit_files(files: DataFrame) -> DataFrame:
         .distinct()
     )
     names = ", ".join(f"'{layout.file_name}'" for layout in LAYOUTS)
-    expected = files.select(*RELEASE).distinct().selectExpr("*", f"explode(array({names})) file_name")
+    releases = files.select(*RELEASE).distinct()
+    expected = releases.selectExpr("*", f"explode(array({names})) AS file_name")
     status = """CASE WHEN is_empty IS NULL THEN 'missing'
                      WHEN is_empty THEN 'empty'
                      WHEN size(absent) > 0 THEN 'missing_columns'
@@ -116,14 +117,15 @@ def judged_records(files: DataFrame, layout: Layout) -> DataFrame:
     The reason is ``malformed``, ``empty_key``, ``bad_integer``, ``repeated_key`` or null.
     """
     files = usable_files(files.where(F.col("file_name") == layout.file_name)).dropDuplicates(FILE)
-    places = ", ".join(f"'{name}', int(array_position(header, '{name}'))" for name in layout.columns)
+    columns = layout.columns
+    places = ", ".join(f"'{name}', int(array_position(header, '{name}'))" for name in columns)
     texts = ", ".join(
-        f"'{name}', {field_value(f'get(fields, place.{name} - 1)')}" for name in layout.columns
+        f"'{name}', {field_value(f'get(fields, place.{name} - 1)')}" for name in columns
     )
     empty_key = " OR ".join(f"text.{name} IS NULL" for name in layout.key)
     bad_integer = " OR ".join(
         rf"text.{name} NOT RLIKE r'\A[0-9]{{1,9}}\z'"
-        for name, kind in layout.columns.items()
+        for name, kind in columns.items()
         if kind == "int"
     )
     same_key = f"PARTITION BY {', '.join([*FILE, *layout.key])}"
@@ -138,7 +140,7 @@ def judged_records(files: DataFrame, layout: Layout) -> DataFrame:
             *FILE,
             "offset + 1 AS line_no",
             "line",
-            *(f"try_cast(text.{name} AS {kind}) AS {name}" for name, kind in layout.columns.items()),
+            *(f"try_cast(text.{name} AS {kind}) AS {name}" for name, kind in columns.items()),
             f"""CASE WHEN fields IS NULL OR size(fields) != width THEN 'malformed'
                      WHEN {empty_key} THEN 'empty_key'
                      WHEN {bad_integer or 'false'} THEN 'bad_integer'
@@ -153,15 +155,16 @@ def judged_records(files: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """The rows of the four files, with their ``header`` and the needed columns that are ``absent``."""
+    """The rows of the four files, with their ``header`` and their ``absent`` needed columns."""
     needed = " ".join(
         f"WHEN '{layout.file_name}' THEN array({', '.join(map(repr, sorted(layout.needed)))})"
         for layout in LAYOUTS
     )
+    names = F.expr(f"transform(nvl(header, array()), raw -> {field_value('raw')})")
     return (
         files.where(F.col("file_name").isin([layout.file_name for layout in LAYOUTS]))
         .withColumn("header", header_line("content"))
         .withColumn("header", raw_fields("header"))
-        .withColumn("header", F.expr(f"transform(nvl(header, array()), raw -> {field_value('raw')})"))
+        .withColumn("header", names)
         .withColumn("absent", F.expr(f"array_except(CASE file_name {needed} END, header)"))
     )

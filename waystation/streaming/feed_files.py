@@ -36,7 +36,8 @@ class FeedIngest(StreamingJob):
         newest = (
             complete_releases(files if batch.is_first else files.join(touched, RELEASE))
             .groupBy("feed_id")
-            .agg(F.expr("max(release_no) release_no"), F.expr("max_by(ready_at, release_no) ready_at"))
+            .agg(F.expr("max(struct(release_no, ready_at)) AS newest"))
+            .select("feed_id", "newest.*")
         )
         if not batch.is_first:
             current = batch.read("feeds").selectExpr("feed_id", "release_no AS current_release")

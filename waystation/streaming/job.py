@@ -15,7 +15,7 @@ from waystation.sources.stored import Batch, StoredTables
 
 
 class StreamingJob(ABC):
-    """Reads Parquet files of one ``layout`` as they arrive and changes the tables under ``root``."""
+    """Reads arriving Parquet files of one ``layout`` and changes the tables under ``root``."""
 
     layout: ClassVar[Layout]
     table_keys: ClassVar[Mapping[str, Sequence[str]]]

@@ -52,8 +52,8 @@ class StationTotals(StreamingJob):
         if not batch.is_first:
             before = batch.read("totals").join(added, "stop_name_normal", "left_semi")
             parts = parts.unionByName(before, allowMissingColumns=True)
-        totals = parts.groupBy("stop_name_normal").agg(*_sum_up(), F.expr("sum(n_routes) n_routes"))
-        batch.write("totals", totals)
+        n_routes = F.expr("sum(n_routes) AS n_routes")
+        batch.write("totals", parts.groupBy("stop_name_normal").agg(*_sum_up(), n_routes))
 
     def result(self) -> DataFrame:
         return self.tables.read("totals").select(
