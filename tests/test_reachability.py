@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, rows, select, table
 from waystation.graph.betweenness import betweenness
 from waystation.graph.components import connected_components, name_groups, strong_components
+from waystation.graph.pagerank import pagerank
 from waystation.plans import journeys, network
 
 
@@ -86,6 +87,12 @@ def test_station_rank(spark, odd_dir, stations, links):
     assert found == pytest.approx(dict(zip(stations, scores)), rel=2e-7)
 
 
+def test_rank_without_any_cycle(spark):
+    nodes, edges = graph(spark, range(3), [(0, 1)])
+    found = dict(rows(pagerank(nodes, edges.selectExpr("*", "1"))))
+    assert found == pytest.approx({0: 1 / 3.85, 1: 1.85 / 3.85, 2: 1 / 3.85})
+
+
 def test_betweenness_is_exact_when_every_station_is_a_source(spark, odd_dir, stations, links):
     expected = brute_force.betweenness(stations, list(links))
     found = dict(rows(network.approx_station_betweenness(spark, odd_dir)))

@@ -35,16 +35,14 @@ def pagerank(
         .union(nodes.toDF("node").selectExpr("node", "node", "1D", "true"))
     )
     estimate = arcs.where("stays").selectExpr("node", "0D AS x", "1D AS error")
-    while True:
+    while not estimate.where(f"abs(error) > {tolerance}").isEmpty():
         cycle = materialize(_push_errors(estimate, arcs))
-        if cycle.where(f"abs(element_at(errors, -1)) > {tolerance}").isEmpty():
-            solved = cycle.selectExpr("node", f"x + {_mix(np.ones(_STEPS_PER_CYCLE + 1))} AS x")
-            total = solved.select(F.sum("x")).scalar()
-            return solved.select("node", (F.col("x") / total).alias("score"))
         weights = _least_error_mix(cycle)
         # After k plain steps x has gained the first k errors, and the next one is what is left.
         gains = 1 - np.cumsum(weights)
         estimate = cycle.selectExpr("node", f"x + {_mix(gains)} AS x", f"{_mix(weights)} AS error")
+    total = estimate.select(F.sum("x")).scalar()
+    return estimate.select("node", (F.col("x") / total).alias("score"))
 
 
 def _push_errors(estimate: DataFrame, arcs: DataFrame) -> DataFrame:
@@ -78,6 +76,8 @@ def _least_error_mix(cycle: DataFrame) -> np.ndarray:
     )
     size = _STEPS_PER_CYCLE + 1 - _PLAIN_STEPS
     products = np.reshape([total for _, _, total in sorted(sums)], (size, size))
+    if not products[-1, -1]:
+        return np.eye(_STEPS_PER_CYCLE + 1)[-1]
     scale = 1 / np.sqrt(np.diag(products))
     scaled = products * np.outer(scale, scale) + 1e-13 * np.eye(size)
     weights = scale * np.linalg.solve(scaled, scale)

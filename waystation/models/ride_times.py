@@ -16,7 +16,7 @@ _DEFAULT_PACE = 0.2
 _LENGTH_BAND = "int(floor(log2(metres) / 2)) AS band"
 
 
-def timed_hops(feed: Feed) -> DataFrame:
+def measured_hops(feed: Feed) -> DataFrame:
     """Steps between consecutive stop times: their ``secs``, ``metres`` and departure ``hour``."""
     return (
         rows_by_trip(feed.stop_times, "arrival_secs", "departure_secs", "shape_dist_traveled")
@@ -71,7 +71,7 @@ class RideTimeModel:
 
 def held_out_ride_times(feed: Feed) -> DataFrame:
     """Train on most routes and predict the hops of the held-out ones, beside their real times."""
-    hops = materialize(timed_hops(feed))
+    hops = materialize(measured_hops(feed))
     model = RideTimeModel.fit(hops.where(~is_held_out("route_id")))
     return model.predict(hops.where(is_held_out("route_id"))).selectExpr(
         "trip_id", "stop_sequence", "secs AS actual_secs", "predicted_secs"

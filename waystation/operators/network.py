@@ -16,20 +16,28 @@ def trips_by_route(feed: Feed) -> DataFrame:
     return gather(feed.trip_calls("arrival_secs", "departure_secs"), "route_id")
 
 
-def station_links(feed: Feed) -> DataFrame:
-    """The directed links between consecutive stations, with their traffic and ride times."""
-    steps = (
+def timed_hops(feed: Feed) -> DataFrame:
+    """Each trip's steps between different stations, with their ``departure`` and ``arrival``."""
+    return (
         trips_by_route(feed)
-        .selectExpr("route_id", "halts", "posexplode(halts) AS (place, here)")
-        .selectExpr("route_id", "here", "get(halts, place + 1) AS next")
+        .selectExpr("*", "posexplode(halts) AS (place, here)")
+        .selectExpr("*", "get(halts, place + 1) AS next")
         .where("here.station != next.station")
         .selectExpr(
+            "trip_id",
+            "route_id",
+            "service_id",
             "here.station AS from_station",
             "next.station AS to_station",
-            "route_id",
-            f"{_ride_secs('here', 'next')} AS secs",
+            "here.departure_secs AS departure",
+            "next.arrival_secs AS arrival",
         )
     )
+
+
+def station_links(feed: Feed) -> DataFrame:
+    """The directed links between consecutive stations, with their traffic and ride times."""
+    steps = timed_hops(feed).selectExpr("*", f"{_ride_secs('departure', 'arrival')} AS secs")
     # The median is exact, yet holds only one counter per distinct ride time.
     tallies = steps.groupBy(*LINK, "route_id", "secs").agg(F.expr("count(*) AS n_hops"))
     return tallies.groupBy(*LINK).agg(
@@ -64,7 +72,7 @@ def direct_reach_matrix(feed: Feed) -> DataFrame:
         F.expr("here.station AS from_station"), F.expr("there.station AS to_station"), "route_id"
     ).agg(
         F.expr("count_if(here.is_first AND there.is_last) AS n_trips"),
-        F.expr(f"min({_ride_secs('here', 'there')}) AS fastest_secs"),
+        F.expr(f"min({_ride_secs('here.departure_secs', 'there.arrival_secs')}) AS fastest_secs"),
     )
     return by_route.groupBy(*LINK).agg(
         F.expr("sum(n_trips) AS n_trips"),
@@ -73,6 +81,5 @@ def direct_reach_matrix(feed: Feed) -> DataFrame:
     )
 
 
-def _ride_secs(start: str, end: str) -> str:
-    secs = f"{end}.arrival_secs - {start}.departure_secs"
-    return f"IF({secs} >= 0, {secs}, NULL)"
+def _ride_secs(departure: str, arrival: str) -> str:
+    return f"IF({arrival} >= {departure}, {arrival} - {departure}, NULL)"
