@@ -107,3 +107,10 @@ def test_betweenness_from_a_sample(spark):
     assert found == pytest.approx(expected, abs=0.05)
     assert sum(found.values()) == pytest.approx(sum(expected.values()), rel=0.15)
     assert all(found[leaf] == 0 for leaf in range(31, 61))
+
+
+def test_betweenness_of_a_hub_whose_edges_are_split(spark):
+    spokes = [(0, n) for n in range(1, 1201)]
+    star = graph(spark, range(1201), spokes + [(b, a) for a, b in spokes])
+    found = dict(rows(betweenness(*star, n_sources=4)))
+    assert found == pytest.approx({0: 1201 / 1200} | dict.fromkeys(range(1, 1201), 0))

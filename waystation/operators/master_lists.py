@@ -51,7 +51,7 @@ def master_stop_lists(feed: Feed, small_line: int = SMALL_LINE_STATIONS) -> Data
         .groupBy(*LINE, "n_all")
         .agg(F.expr("sort_array(collect_list(struct(progress, station, after, n_trips))) AS stops"))
         .select("*", _travel_order("stops.station", "stops.after").alias("ordering"))
-        .selectExpr("*", "posexplode(ordering) AS (place, pick)")
+        .selectExpr("*", "posexplode_outer(ordering) AS (place, pick)")
         .selectExpr("*", "place + 1 AS position", "inline(array(stops[pick]))")
         .select(*shown)
     )

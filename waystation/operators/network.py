@@ -65,7 +65,7 @@ def direct_reach_matrix(feed: Feed) -> DataFrame:
         .selectExpr("route_id", "halts", "halts.station AS stations")
         .selectExpr("*", "size(array_distinct(stations)) < size(stations) AS loops")
         .selectExpr("route_id", f"{marked} AS halts")
-        .selectExpr("*", "posexplode(halts) AS (place, here)")
+        .selectExpr("*", "posexplode_outer(halts) AS (place, here)")
         .selectExpr("route_id", "here", "explode(slice(halts, place + 2, size(halts))) AS there")
     )
     by_route = pairs.groupBy(

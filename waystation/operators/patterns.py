@@ -27,9 +27,10 @@ def patterns(feed: Feed) -> DataFrame:
         .agg(F.expr("count(*) AS n_trips"), F.expr("min(struct(trip_ord, trip_id)) AS first_trip"))
     )
     named = (
-        by_stops.selectExpr("*", "posexplode(stops) AS (place, stop_id)")
+        by_stops.selectExpr("*", "sha2(to_json(stops), 256) AS digest")
+        .selectExpr("*", "posexplode(stops) AS (place, stop_id)")
         .join(feed.named_stops.selectExpr("stop_id", "stop_name_normal AS station"), "stop_id")
-        .groupBy(*variant, "stops")
+        .groupBy(*variant, "digest")
         .agg(
             F.expr("sort_array(collect_list(struct(place, station))).station AS stations"),
             F.expr("first(n_trips) AS n_trips"),

@@ -7,10 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waystation.schemas import JOURNEY_REQUESTS, LOOKUP_REQUESTS
+
 
 def distinct_requests(requests: DataFrame, *arguments: str) -> DataFrame:
-    """``request_id`` and the given SQL expressions, once per request however often it was sent."""
-    return requests.selectExpr("request_id", *arguments).distinct()
+    """``request_id`` and the given SQL expressions, once per request however often it was sent.
+
+    An optional column that the table lacks reads as null.
+    """
+    optional = JOURNEY_REQUESTS.optional | LOOKUP_REQUESTS.optional
+    absent = sorted(optional.keys() - set(requests.columns))
+    nulls = (f"CAST(NULL AS {optional[name]}) AS {name}" for name in absent)
+    return requests.selectExpr("*", *nulls).selectExpr("request_id", *arguments).distinct()
 
 
 def match_at_station(rows: DataFrame, asked: DataFrame, filters: Mapping[str, str]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation import schemas
+from waystation.functions.clock import clock_secs, clock_text
 from waystation.functions.csv_text import (
     count_records,
     field_value,
@@ -26,6 +27,7 @@ from waystation.functions.csv_text import (
     lines,
     raw_fields,
 )
+from waystation.functions.names import normalize_name
 from waystation.schemas import Layout
 
 RELEASE = ["feed_id", "release_no"]
@@ -100,6 +102,16 @@ def accepted_records(files: DataFrame, releases: DataFrame, layout: Layout) -> D
     return records.where("reason IS NULL").select(*RELEASE, *layout.columns)
 
 
+def typed_tables(files: DataFrame, releases: DataFrame) -> dict[str, DataFrame]:
+    """The `accepted_records` by table name, with stations and with times in seconds."""
+    tables = {layout.name: accepted_records(files, releases, layout) for layout in LAYOUTS}
+    timed = tables["stop_times"].withColumn("departure_secs", clock_secs("departure_time"))
+    return tables | {
+        "stops": tables["stops"].withColumn("stop_name_normal", normalize_name("stop_name")),
+        "stop_times": timed.withColumn("departure_time", clock_text("departure_secs")),
+    }
+
+
 def rejected_records(files: DataFrame) -> DataFrame:
     """Every record of a usable file that is not accepted, with its place, ``reason`` and text."""
     rejected = (

@@ -18,14 +18,17 @@ from waystation.sources import storage
 _run_folders: dict[str, str] = {}
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path that all executors can reach and that lasts until the application ends."""
+def run_folder(spark: SparkSession) -> str:
+    """This application's own folder, which all executors can reach and which ends with it."""
     shared = _shared_folder(spark)
     if shared not in _run_folders:
-        folder = f"{shared.rstrip('/')}/waystation-{uuid4().hex}"
-        storage.create_temporary_folder(spark, folder)
-        _run_folders[shared] = folder
-    return f"{_run_folders[shared]}/{label}-{uuid4().hex}"
+        _run_folders[shared] = storage.create_run_folder(spark, shared)
+    return _run_folders[shared]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path within the `run_folder`."""
+    return f"{run_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(table: DataFrame) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -10,11 +14,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
-    return files.exists(location)
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.getFileStatus(location).isDirectory()
@@ -47,10 +46,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed again when the application ends."""
+def create_run_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a fresh name, which is removed again when the application ends."""
+    path = f"{parent.rstrip('/')}/waystation-{uuid4().hex}"
     files, location = _locate(spark, path)
-    if files.exists(location):
-        raise FileExistsError(path)
     files.mkdirs(location)
     files.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh name, which is removed again when the block ends."""
+    path = f"{parent}/temporary-{uuid4().hex}"
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    try:
+        yield path
+    finally:
+        files.delete(location, True)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from typing import NamedTuple, TypeVar
 from uuid import uuid4
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from waystation.operators.skew import per_key
 from waystation.sources import storage
-from waystation.sources.scratch import materialize
+from waystation.sources.scratch import run_folder
 
 _Result = TypeVar("_Result")
 
@@ -44,6 +45,10 @@ def _committed(spark: SparkSession, root: str) -> list[_Version]:
     return [_Version.parse(name) for name in storage.list_names(spark, f"{root}/_commits")]
 
 
+def _next_number(versions: list[_Version]) -> int:
+    return versions[-1].number + 1 if versions else 0
+
+
 def _commit(spark: SparkSession, root: str, version: _Version) -> None:
     storage.create_file(spark, f"{root}/_commits/{version.name}")
 
@@ -51,8 +56,7 @@ def _commit(spark: SparkSession, root: str, version: _Version) -> None:
 @contextmanager
 def publishing(spark: SparkSession, root: str) -> Iterator[str]:
     """Yield an empty folder that replaces what ``root`` shows once the block ends without error."""
-    earlier = _committed(spark, root)
-    version = _Version(earlier[-1].number + 1 if earlier else 0, uuid4().hex, is_whole=True)
+    version = _Version(_next_number(_committed(spark, root)), uuid4().hex, is_whole=True)
     yield f"{root}/{version.name}"
     _commit(spark, root, version)
 
@@ -92,80 +96,93 @@ class StoredTables:
         keys: Mapping[str, Sequence[str]],
         fold_after: int = 32,
     ):
-        self.spark = spark
+        self._spark = spark
         self.root = root
-        self._keys = keys
+        self._tables = {name: _Table(spark, f"{root}/{name}", key) for name, key in keys.items()}
         self._fold_after = fold_after
 
     def next_batch(self) -> int:
         """The lowest batch number that has not been committed."""
-        versions = _committed(self.spark, self.root)
-        return versions[-1].number + 1 if versions else 0
+        return _next_number(_committed(self._spark, self.root))
 
     def read(self, name: str) -> DataFrame:
         """A table as of the last committed batch."""
-        versions = _committed(self.spark, self.root)
+        versions = _committed(self._spark, self.root)
         if not versions:
             raise FileNotFoundError(f"no batch has been committed under {self.root}")
-        return self._read(name, versions)
+        return self._tables[name].read(versions)
 
     @contextmanager
     def batch(self, number: int) -> Iterator[Batch]:
         """Yield a batch that is committed once the block has written every table."""
-        earlier = _committed(self.spark, self.root)
+        earlier = _committed(self._spark, self.root)
         folds = not earlier or len(_since_whole(earlier)) >= self._fold_after
-        batch = Batch(self, earlier, _Version(number, uuid4().hex, folds))
-        yield batch
-        if unwritten := set(self._keys) - batch.written:
+        version = _Version(number, uuid4().hex, folds)
+        with storage.temporary_folder(self._spark, run_folder(self._spark)) as workspace:
+            batch = Batch(self._spark, self._tables, earlier, version, workspace)
+            yield batch
+        if unwritten := self._tables.keys() - batch.written:
             raise ValueError(f"the batch did not write {', '.join(sorted(unwritten))}")
-        _commit(self.spark, self.root, batch.version)
-
-    def _folder(self, name: str, version: _Version) -> str:
-        return f"{self.root}/{name}/batch={version.number}/attempt={version.attempt}"
-
-    def _read(self, name: str, versions: list[_Version]) -> DataFrame:
-        key = self._keys[name]
-        versions = _since_whole(versions) if key else versions
-        rows = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(
-            *(self._folder(name, version) for version in versions)
-        )
-        if key and len(versions) > 1:
-            newest = per_key(rows, key, F.max("batch").alias("batch"))
-            rows = _match(rows, newest, [*key, "batch"], "left_semi")
-        return rows.drop("batch", "attempt")
+        _commit(self._spark, self.root, version)
 
 
+@dataclass
 class Batch:
     """One uncommitted change to `StoredTables`."""
 
-    def __init__(self, tables: StoredTables, earlier: list[_Version], version: _Version):
-        self._tables = tables
-        self._earlier = earlier
-        self.version = version
-        self.written: set[str] = set()
+    _spark: SparkSession
+    _tables: Mapping[str, _Table]
+    _earlier: list[_Version]
+    _version: _Version
+    _workspace: str
+    written: set[str] = field(default_factory=set)
 
     @property
     def is_first(self) -> bool:
         return not self._earlier
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and keep them until the batch ends."""
+        return self._store(rows, f"{self._workspace}/{uuid4().hex}")
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Append or upsert rows, once per table and batch, and return them as stored."""
-        key = self._tables._keys[name]
-        folder = self._tables._folder(name, self.version)
-        if key and self.version.is_whole and self._earlier:
-            stored = materialize(rows)
-            kept = _match(self.read(name), stored, key, "left_anti")
-            kept.unionByName(stored).write.parquet(folder)
+        table = self._tables[name]
+        if table.key and self._version.is_whole and self._earlier:
+            stored = self.stage(rows)
+            kept = _match(self.read(name), stored, table.key, "left_anti")
+            self._store(kept.unionByName(stored), table.folder(self._version))
         else:
-            rows.write.parquet(folder)
-            stored = self._tables.spark.read.schema(rows.schema).parquet(folder)
+            stored = self._store(rows, table.folder(self._version))
         self.written.add(name)
         return stored
 
     def read(self, name: str) -> DataFrame:
         """A table including whatever this batch has written to it."""
-        own = [self.version] if name in self.written else []
-        return self._tables._read(name, self._earlier + own)
+        own = [self._version] if name in self.written else []
+        return self._tables[name].read(self._earlier + own)
+
+    def _store(self, rows: DataFrame, folder: str) -> DataFrame:
+        rows.write.parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+
+@dataclass(frozen=True)
+class _Table:
+    spark: SparkSession
+    path: str
+    key: Sequence[str]
+
+    def folder(self, version: _Version) -> str:
+        return f"{self.path}/batch={version.number}/attempt={version.attempt}"
+
+    def read(self, versions: list[_Version]) -> DataFrame:
+        versions = _since_whole(versions) if self.key else versions
+        rows = self.spark.read.option("basePath", self.path).parquet(*map(self.folder, versions))
+        if self.key and len(versions) > 1:
+            newest = per_key(rows, self.key, F.max("batch").alias("batch"))
+            rows = _match(rows, newest, [*self.key, "batch"], "left_semi")
+        return rows.drop("batch", "attempt")
 
 
 def _since_whole(versions: list[_Version]) -> list[_Version]:

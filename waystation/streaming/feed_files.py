@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.schemas import FEED_FILES
-from waystation.sources.releases import LAYOUTS, RELEASE, complete_releases, usable_files
-from waystation.sources.scratch import materialize
-from waystation.sources.sinks import typed_tables
+from waystation.sources.releases import (
+    LAYOUTS,
+    RELEASE,
+    complete_releases,
+    typed_tables,
+    usable_files,
+)
 from waystation.sources.stored import Batch, write_side_by_side
 from waystation.streaming.job import StreamingJob
 
@@ -23,19 +27,29 @@ class FeedIngest(StreamingJob):
     """
 
     layout = FEED_FILES
-    table_keys = {"files": [], "feeds": ["feed_id"]} | {
-        layout.name: ["feed_id"] for layout in LAYOUTS
+    table_keys = {
+        "waiting": RELEASE,
+        "feeds": ["feed_id"],
+        **{table.name: ["feed_id"] for table in LAYOUTS},
     }
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         return usable_files(arriving)
 
     def store(self, changes: DataFrame, batch: Batch) -> None:
-        touched = batch.write("files", changes).select(*RELEASE).distinct()
-        files = batch.read("files")
+        files = batch.stage(changes)
+        if not batch.is_first:
+            waiting = batch.read("waiting").where("content IS NOT NULL")
+            files = files.unionByName(batch.stage(waiting.join(files, RELEASE, "left_semi")))
+        complete = batch.stage(complete_releases(files))
+        # The files of a complete release stay listed, but their content is no longer kept.
+        listed = files.join(complete, RELEASE, "left").selectExpr(
+            "* EXCEPT (content, ready_at)", "IF(ready_at IS NULL, content, NULL) AS content"
+        )
+        batch.write("waiting", listed)
+
         newest = (
-            complete_releases(files if batch.is_first else files.join(touched, RELEASE))
-            .groupBy("feed_id")
+            complete.groupBy("feed_id")
             .agg(F.expr("max(struct(release_no, ready_at)) AS newest"))
             .select("feed_id", "newest.*")
         )
@@ -44,7 +58,9 @@ class FeedIngest(StreamingJob):
             newest = newest.join(current, "feed_id", "left").where(
                 "current_release IS NULL OR release_no > current_release"
             )
-        switches = materialize(newest.select(*RELEASE, "ready_at"))
+        self._switch(batch.stage(newest.select(*RELEASE, "ready_at")), files, batch)
+
+    def _switch(self, switches: DataFrame, files: DataFrame, batch: Batch) -> None:
         written = write_side_by_side(typed_tables(files, switches), batch.write)
         records = reduce(
             DataFrame.union,

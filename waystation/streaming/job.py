@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waystation.schemas import Layout
-from waystation.sources.scratch import scratch_path
 from waystation.sources.stored import Batch, StoredTables
 
 
@@ -30,7 +29,11 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def store(self, changes: DataFrame, batch: Batch) -> None:
-        """Write one batch of changes to every table."""
+        """Write one batch of changes to every table.
+
+        The changes should be written or staged before they are joined: that computes them once,
+        and gives an ordinary table whose joins Spark adapts to size and skew.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -59,12 +62,6 @@ class StreamingJob(ABC):
         self.start(source, files_per_batch, every=None).awaitTermination()
         return self.result()
 
-    def staged(self, changes: DataFrame) -> DataFrame:
-        """A batch's changes as an ordinary table, whose joins Spark adapts to size and skew."""
-        path = scratch_path(self.spark, "changes")
-        changes.write.parquet(path)
-        return self.spark.read.schema(changes.schema).parquet(path)
-
     def _commit(self, changes: DataFrame, number: int) -> None:
         if number < self.tables.next_batch():
             # The tables took this batch just before a stop. Only Spark's own state still needs it.

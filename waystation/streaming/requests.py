@@ -34,7 +34,7 @@ class ConnectionAnswers(StreamingJob):
         return arriving.select("request_id", *PAIR, "hour_filter").dropDuplicates(["request_id"])
 
     def store(self, changes: DataFrame, batch: Batch) -> None:
-        answers = direct_routes(self._offers, self.staged(changes), how="left").selectExpr(
+        answers = direct_routes(self._offers, batch.stage(changes), how="left").selectExpr(
             "request_id",
             "IF(route_id IS NULL, 'no_direct', 'direct') AS status",
             "route_id",

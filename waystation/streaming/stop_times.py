@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from waystation.feed import Feed, rows_by_trip
 from waystation.functions.clock import clock_secs, clock_text
 from waystation.schemas import STOP_TIMES
-from waystation.sources.scratch import materialize
 from waystation.sources.stored import Batch
 from waystation.streaming.job import StreamingJob
 
@@ -33,7 +32,7 @@ class StationTotals(StreamingJob):
     def store(self, changes: DataFrame, batch: Batch) -> None:
         station_route = ["stop_name_normal", "route_id"]
         calls = (
-            self.staged(changes)
+            batch.stage(changes)
             .join(self._feed.named_stops, "stop_id")
             .join(self._feed.routed_trips, "trip_id")
             .selectExpr(
@@ -43,7 +42,7 @@ class StationTotals(StreamingJob):
                 "departure_secs AS last_secs",
             )
         )
-        added = materialize(calls.groupBy(*station_route).agg(*_sum_up()))
+        added = batch.stage(calls.groupBy(*station_route).agg(*_sum_up()))
         routes = added.select(*station_route)
         if not batch.is_first:
             routes = routes.join(batch.read("station_routes"), station_route, "left_anti")
