@@ -227,8 +227,12 @@ def _journeys(random: Random) -> list[dict]:
 
 
 def _lookups(random: Random) -> list[dict]:
+    around_midnight = [
+        {"request_id": 1000 + n, "kind": "timetable", "stop_name": HUB, "asked_at": moment}
+        for n, moment in enumerate([datetime(2025, 3, 9), datetime(2025, 3, 9, 23, 59, 59, 500)])
+    ]
     kinds = ["modes", "timetable", "timetable", "route_stops", "frequency", "frequency", "span"]
-    return [
+    return around_midnight + [
         _asked(random, request_id)
         | {
             "kind": _mostly(random, random.choice(kinds), "help", None),

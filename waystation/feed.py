@@ -145,6 +145,11 @@ class Feed:
         by_trip = rows_by_trip(self.stop_times.join(stations, "stop_id"), "station", *columns)
         return by_trip.join(self.routed_trips, "trip_id")
 
+    def distinct_calls(self, *columns: str) -> DataFrame:
+        """Calls without repeats: their trip and route, ``stop_name_normal`` and ``columns``."""
+        calls = self.trip_calls(*columns).selectExpr("* EXCEPT (halts)", "inline(halts)")
+        return calls.withColumnRenamed("station", "stop_name_normal")
+
     def replacing(self, **tables: DataFrame) -> Feed:
         """The same feed with some tables exchanged."""
         return Feed(ChainMap(tables, self._tables))

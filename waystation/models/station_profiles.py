@@ -16,10 +16,9 @@ _HOURS = range(24)
 def day_profiles(feed: Feed, min_departures: int = 20) -> DataFrame:
     """Each busy enough station's ``profile``: the fraction of its departures in each clock hour."""
     counts = (
-        feed.trip_calls("departure_hour")
-        .selectExpr("inline(halts)")
+        feed.distinct_calls("departure_hour")
         .where("departure_hour IS NOT NULL")
-        .groupBy(F.expr("station AS stop_name_normal"), F.expr("departure_hour % 24 AS hour"))
+        .groupBy("stop_name_normal", F.expr("departure_hour % 24 AS hour"))
         .count()
     )
     fractions = ", ".join(f"sum(IF(hour = {hour}, count, 0)) / sum(count)" for hour in _HOURS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed, rows_by_trip
-from waystation.operators.schedule import LINE, numbered_trips
+from waystation.operators.schedule import LINE, first_in_file, numbered_trips
 from waystation.operators.skew import number_large_groups, per_key
 
 
@@ -89,7 +89,7 @@ def representative_trip_audit(feed: Feed) -> DataFrame:
     lines = (
         numbered_trips(feed)
         .groupBy(*LINE)
-        .agg(F.expr("count(*) AS n_trips"), F.expr("min_by(trip_id, trip_ord) AS trip_id"))
+        .agg(F.expr("count(*) AS n_trips"), first_in_file().alias("trip_id"))
     )
     served = (
         visits(patterns(feed).selectExpr("*", "size(array_distinct(stations)) AS n_stations"))

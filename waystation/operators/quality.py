@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed, rows_by_trip
+from waystation.operators.schedule import first_in_file
 from waystation.operators.skew import per_key
 
 _ALONG_TRIP = "PARTITION BY trip_id ORDER BY place"
@@ -89,10 +90,7 @@ def duplicate_trips(feed: Feed) -> DataFrame:
         .selectExpr("trip_id", "route_id", "trip_ord", f"unhex(sha2(to_json({run}), 256)) AS run")
     )
     groups = per_key(
-        runs,
-        ["run"],
-        F.expr("min(struct(trip_ord, trip_id)).trip_id AS kept_trip_id"),
-        F.expr("count(*) AS group_size"),
+        runs, ["run"], first_in_file().alias("kept_trip_id"), F.expr("count(*) AS group_size")
     )
     return (
         runs.join(groups.where("group_size > 1"), "run")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
@@ -26,6 +26,11 @@ LINE = ["route_number", "direction_id"]
 HOT_STATION_ROWS = 250_000
 
 
+def first_in_file() -> Column:
+    """Aggregate: the id of the trip with the lowest ``trip_ord``, or without that the lowest id."""
+    return F.expr("min(struct(trip_ord, trip_id)).trip_id")
+
+
 def joined_stop_times(feed: FeedSource) -> DataFrame:
     """The feed as one flat table: every stop time whose trip, route and stop exist.
 
@@ -34,7 +39,7 @@ def joined_stop_times(feed: FeedSource) -> DataFrame:
     feed = as_feed(feed)
     first_trips = (
         feed.trips.groupBy("route_id", "direction_id")
-        .agg(F.expr("min_by(trip_id, trip_ord) AS trip_id"))
+        .agg(first_in_file().alias("trip_id"))
         .selectExpr("trip_id", "true AS is_first")
     )
     return (
@@ -103,7 +108,7 @@ def representative_trips(feed: Feed) -> DataFrame:
     return (
         numbered_trips(feed)
         .groupBy(*LINE)
-        .agg(F.expr("min_by(trip_id, trip_ord) AS trip_id"))
+        .agg(first_in_file().alias("trip_id"))
     )
 
 

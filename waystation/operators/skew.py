@@ -51,11 +51,6 @@ def spread(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *columns)
 
 
-def unbroadcast(rows: DataFrame) -> DataFrame:
-    """Keep exploded rows from being broadcast, as Spark estimates their size before the explode."""
-    return rows.hint("merge")
-
-
 def salted_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_share: int = 256
 ) -> DataFrame:
@@ -74,7 +69,8 @@ def salted_join(
     copied = right.join(hot, key, "left").selectExpr(
         *right.columns, "explode(sequence(0, nvl(n_shares, 1) - 1)) AS share"
     )
-    return spread(dealt, *key, "share").join(unbroadcast(copied), [*key, "share"]).drop("share")
+    # Such sides are often exploded, which Spark's size estimate misses, so they are not broadcast.
+    return spread(dealt, *key, "share").join(copied.hint("merge"), [*key, "share"]).drop("share")
 
 
 def number_large_groups(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -119,4 +115,7 @@ def unfold_copies(rows: DataFrame) -> DataFrame:
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's setting, or one partition per core where it has not been tuned."""
+    spark = rows.sparkSession
+    tuned = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(tuned or spark.sparkContext.defaultParallelism)

@@ -1,3 +1,3 @@
 SELECT feed_id, release_no, file_name, line_no, reason, line
-FROM judged_records
+FROM parsed_records
 WHERE reason IS NOT NULL

@@ -192,7 +192,7 @@ checked_records AS (
     FROM split_lines JOIN headers USING (feed_id, release_no, file_name)
     WHERE len(absent) = 0 AND line_no > 1 AND line <> ''
 ),
-judged_records AS (
+parsed_records AS (
     SELECT *, coalesce(fault, IF(row_number() OVER same_key > 1, 'repeated_key', NULL)) AS reason
     FROM checked_records
     WINDOW same_key AS (
@@ -202,7 +202,7 @@ judged_records AS (
     )
 ),
 accepted AS (
-    SELECT * FROM judged_records JOIN complete USING (feed_id, release_no) WHERE reason IS NULL
+    SELECT * FROM parsed_records JOIN complete USING (feed_id, release_no) WHERE reason IS NULL
 ),
 release_routes AS (
     SELECT feed_id, release_no, route_id, route_number, number AS route_type

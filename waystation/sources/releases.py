@@ -98,7 +98,7 @@ def complete_releases(usable: DataFrame) -> DataFrame:
 
 def accepted_records(files: DataFrame, releases: DataFrame, layout: Layout) -> DataFrame:
     """The typed, accepted records of one kind of file in the given complete releases."""
-    records = judged_records(files.join(releases, RELEASE, "left_semi"), layout)
+    records = parsed_records(files.join(releases, RELEASE, "left_semi"), layout)
     return records.where("reason IS NULL").select(*RELEASE, *layout.columns)
 
 
@@ -115,7 +115,7 @@ def typed_tables(files: DataFrame, releases: DataFrame) -> dict[str, DataFrame]:
 def rejected_records(files: DataFrame) -> DataFrame:
     """Every record of a usable file that is not accepted, with its place, ``reason`` and text."""
     rejected = (
-        judged_records(files, layout)
+        parsed_records(files, layout)
         .where("reason IS NOT NULL")
         .select(*FILE, "line_no", "reason", "line")
         for layout in LAYOUTS
@@ -123,7 +123,7 @@ def rejected_records(files: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, rejected)
 
 
-def judged_records(files: DataFrame, layout: Layout) -> DataFrame:
+def parsed_records(files: DataFrame, layout: Layout) -> DataFrame:
     """All records of the usable files of one kind, typed, with the ``reason`` to reject them.
 
     The reason is ``malformed``, ``empty_key``, ``bad_integer``, ``repeated_key`` or null.

@@ -15,6 +15,8 @@ from waystation.sources.scratch import materialize
 from waystation.sources.stored import Batch
 from waystation.streaming.job import StreamingJob
 
+SESSION_PAUSE = "30 minutes"
+
 
 class ConnectionAnswers(StreamingJob):
     """Appends each request's direct routes to a table, or one ``no_direct`` row."""
@@ -83,12 +85,12 @@ class StationDemand(StreamingJob):
 class SearchSessions(StreamingJob):
     """Groups each rider's requests into sessions that end after a pause of over 30 minutes.
 
-    A late request can join two sessions, so the sessions of a rider with new requests are worked
-    out again from the stored requests. Open sessions are in the table too.
+    Open sessions are in the table too. A late request can join two sessions, so those that a
+    rider's new requests could touch are withdrawn and worked out again from the stored requests.
     """
 
     layout = JOURNEY_REQUESTS
-    table_keys = {"requests": [], "sessions": ["rider_id"]}
+    table_keys = {"requests": [], "sessions": ["rider_id", "session_start"]}
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         known = arriving.where("rider_id IS NOT NULL")
@@ -98,14 +100,27 @@ class SearchSessions(StreamingJob):
 
     def store(self, changes: DataFrame, batch: Batch) -> None:
         new = batch.write("requests", changes)
-        theirs = batch.read("requests").join(per_key(new, ["rider_id"]), "rider_id")
-        batch.write("sessions", search_sessions(new if batch.is_first else theirs))
+        if batch.is_first:
+            batch.write("sessions", search_sessions(new))
+            return
+        riders = per_key(new, ["rider_id"], F.expr("min(asked_at) AS since"))
+        withdrawn = batch.stage(
+            batch.read("sessions")
+            .join(riders, "rider_id")
+            .where(f"session_end >= since - INTERVAL {SESSION_PAUSE}")
+            .select("rider_id", "session_start")
+        )
+        reopened = per_key(riders.union(withdrawn), ["rider_id"], F.expr("min(since) AS since"))
+        again = batch.read("requests").join(reopened, "rider_id").where("asked_at >= since")
+        # A row that holds only its key takes the place of a withdrawn session.
+        sessions = search_sessions(batch.stage(again))
+        batch.write("sessions", sessions.unionByName(withdrawn, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
-        return self.tables.read("sessions")
+        return self.tables.read("sessions").where("session_end IS NOT NULL")
 
 
-def search_sessions(requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
+def search_sessions(requests: DataFrame) -> DataFrame:
     """The sessions in a table of distinct requests.
 
     A kiosk may ask a large share of all questions, so a rider's requests are never sorted. They
@@ -113,9 +128,9 @@ def search_sessions(requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
     are sorted, and their number is bounded by the time that has passed.
     """
     slot = ["rider_id", "slot"]
-    slotted = requests.withColumn("slot", F.window("asked_at", f"{pause_minutes} minutes").start)
+    slotted = requests.withColumn("slot", F.window("asked_at", SESSION_PAUSE).start)
     in_order = "PARTITION BY rider_id ORDER BY slot"
-    continues = f"earliest - lag(latest) OVER ({in_order}) <= INTERVAL {pause_minutes} MINUTES"
+    continues = f"earliest - lag(latest) OVER ({in_order}) <= INTERVAL {SESSION_PAUSE}"
     starts = (
         slotted.groupBy(*slot)
         .agg(F.expr("min(asked_at) AS earliest"), F.expr("max(asked_at) AS latest"))
