@@ -1,12 +1,13 @@
 """Streams end with the batch result, whatever the batching, redelivery and stops on the way."""
 
 import os
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, run_sql, select
+from tests.support import arrow_table, assert_same_rows, run_sql, select
 from waystation import read_feed
 from waystation.plans import plain_sql
 from waystation.sources import storage
@@ -62,6 +63,31 @@ def test_result_after_stops_and_redelivery(spark, odd_dir, tmp_path, name):
         assert_same_rows(stops, select(odd_dir, f"FROM release_stops {newest}"))
 
 
+def test_a_late_request_joins_two_sessions_while_the_job_runs(spark, tmp_path):
+    def deliver(*minutes):
+        asked = [{"request_id": n, "rider_id": 7, "asked_at": at(n)} for n in minutes]
+        pq.write_table(arrow_table("journey_requests", asked), tmp_path / "next")
+        (tmp_path / "next").rename(inbox / f"{minutes[0]}.parquet")
+        # A listing that began just before the file came can end the first wait without it.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return job.result().select("session_start", "session_end", "n_requests")
+
+    def at(minutes):
+        return datetime(2025, 3, 12) + timedelta(minutes=minutes)
+
+    job, inbox = SearchSessions(spark, str(tmp_path / "tables")), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(str(inbox), every="100 milliseconds")
+    try:
+        assert_same_rows(deliver(0, 100, 160), [(at(n), at(n), 1) for n in (0, 100, 160)])
+        assert_same_rows(deliver(130), [(at(0), at(0), 1), (at(100), at(160), 3)])
+    finally:
+        query.stop()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert any((tmp_path / "tables" / "_checkpoint" / "state").rglob("*.changelog"))
+
+
 def test_an_older_release_never_replaces_a_newer_one(spark, odd_dir, tmp_path):
     files = pq.read_table(f"{odd_dir}/feed_files.parquet").sort_by([("release_no", "descending")])
     job, inbox = FeedIngest(spark, str(tmp_path / "tables")), tmp_path / "inbox"

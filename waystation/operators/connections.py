@@ -69,9 +69,10 @@ def connections(feed: FeedSource, requests: DataFrame, prefer: str = "direct") -
         "destination AS first_route_destination",
         "hours",
     )
+    may_change = direct_routes(all_legs, journeys, "left_anti") if prefer == "direct" else journeys
     offers = materialize(
         direct.join(per_key(requests, PAIR), PAIR, "left_semi").unionByName(
-            _change_offers(all_legs, journeys), allowMissingColumns=True
+            _change_offers(all_legs, may_change), allowMissingColumns=True
         )
     )
     on_offer = per_key(

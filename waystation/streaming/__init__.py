@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current while input files arrive.
 
-No job drops late or far-apart rows, so none uses a watermark; run them with the RocksDB state
-store, as `waystation.session` does. Each job keeps its checkpoint beside its tables under one
-root, and carries on from there when it is started again.
+No job drops late or far-apart rows, so none uses a watermark, and state is kept in RocksDB unless
+the session names another store. Each job keeps its checkpoint beside its tables under one root,
+and carries on from there when it is started again.
 """

@@ -10,8 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waystation.schemas import Layout
+from waystation.session import defaults
 from waystation.sources.stored import Batch, StoredTables
 
+# The jobs remember every key that they have seen, which would outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """Reads arriving Parquet files of one ``layout`` and changes the tables under ``root``."""
@@ -48,14 +57,16 @@ class StreamingJob(ABC):
         reader = reader.option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return (
+        writer = (
             self.changes(reader.parquet(source))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.tables.root}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._commit)
-            .start()
         )
+        n_cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with defaults(self.spark, _STATE_ON_DISK | n_cores):
+            return writer.start()
 
     def catch_up(self, source: str, files_per_batch: int | None = None) -> DataFrame:
         """Take in every file that has arrived so far, and return the `result`."""
