@@ -8,13 +8,21 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waystation.session import defaults
 from waystation.sources import storage
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a table is written, nothing reads the shuffles that led to it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _run_folders: dict[str, str] = {}
 
 
@@ -36,6 +44,26 @@ def materialize(table: DataFrame) -> DataFrame:
     return _store(table, scratch_path(table.sparkSession, "table"))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` whose tables are removed when the block ends."""
+    with storage.temporary_folder(spark, run_folder(spark)) as folder:
+        yield lambda table: _store(table, f"{folder}/table-{uuid4().hex}")
+
+
+class Latest:
+    """A `materialize` for the state of a loop, which removes each table once the next is stored."""
+
+    def __init__(self):
+        self._held = ExitStack()
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        with self._held.pop_all():
+            path, remove = storage.create_folder(table.sparkSession, run_folder(table.sparkSession))
+            self._held.callback(remove)
+            return _store(table, f"{path}/table")
+
+
 class Series:
     """The tables that the steps of a loop store, which can afterwards be read in one scan."""
 
@@ -56,7 +84,8 @@ class Series:
 
 
 def _store(table: DataFrame, path: str) -> DataFrame:
-    table.write.parquet(path)
+    with defaults(table.sparkSession, _FREE_SHUFFLES):
+        table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

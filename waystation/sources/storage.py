@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -55,13 +55,19 @@ def create_run_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder with a fresh name, which is removed again when the block ends."""
+def create_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], object]]:
+    """Make a folder with a fresh name. Returns its path and the function that removes it."""
     path = f"{parent}/temporary-{uuid4().hex}"
     files, location = _locate(spark, path)
     files.mkdirs(location)
+    return path, lambda: files.delete(location, True)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh name, which is removed again when the block ends."""
+    path, remove = create_folder(spark, parent)
     try:
         yield path
     finally:
-        files.delete(location, True)
+        remove()
