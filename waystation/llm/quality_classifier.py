@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waystation.llm.arrays import changes, owners
+from waystation.llm.arrays import owners
 from waystation.llm.texts import (
     Texts,
     byte_classes,
@@ -28,6 +29,8 @@ _WORDS_AND_MARKS = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[^\x20\x09-\x0D]")
 
 _INDEX_ENTRIES = 4
 _POOLED_AT_ONCE = 4096
+# Each word is compared with this many that follow it, which shows stuttering text.
+_LAGS = 2
 _WEIGHT_DECAY = 1e-3
 
 
@@ -90,11 +93,12 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
 
 
 def random_index(docs: DataFrame, n_buckets: int = 1 << 15, n_dimensions: int = 48) -> np.ndarray:
-    """A unit vector per hash bucket of words, close for words that have similar neighbours.
+    """A vector per hash bucket of words, close for words that have similar neighbours.
 
     Each bucket has two sparse random index vectors, one for either side of a word. A word's vector
     sums those of its neighbours over the whole corpus. Tasks add up tables of a fixed size, and
-    the sums are integers, so they do not depend on the partitioning.
+    the sums are integers, so they do not depend on the partitioning. A vector is given as its
+    direction and, in one more column, its size, which says how common the word is.
     """
     names = [f"sum_{dimension}" for dimension in range(n_dimensions)]
 
@@ -107,11 +111,13 @@ def random_index(docs: DataFrame, n_buckets: int = 1 << 15, n_dimensions: int =
     columns = ", ".join(f"{name} long" for name in ["bucket", *names])
     per_task = docs.select("text").mapInArrow(sum_contexts, columns)
     totals = per_task.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    contexts = _unit(np.column_stack([totals[name].to_numpy() for name in names]))
-    vectors = np.zeros((n_buckets, n_dimensions), np.float32)
+    contexts = np.column_stack([totals[name].to_numpy() for name in names])
+    sizes = np.log1p(np.linalg.norm(contexts, axis=1))
     # All words stand next to the most frequent ones, and that common direction tells nothing.
-    common = contexts.sum(axis=0) / max(len(contexts), 1)
-    vectors[totals["bucket"].to_numpy()] = _unit(contexts - common)
+    directions = _unit(_unit(contexts) - _unit(contexts).sum(axis=0) / max(len(contexts), 1))
+    vectors = np.zeros((n_buckets, n_dimensions + 1), np.float32)
+    seen = totals["bucket"].to_numpy()
+    vectors[seen] = np.column_stack((directions, sizes / sizes.max(initial=1) / 3))
     return vectors
 
 
@@ -155,10 +161,10 @@ def fit_network(features: np.ndarray, labels: np.ndarray, n_hidden: int) -> Netw
 
 
 def _word_buckets(block: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's bucket, and the number of its text."""
+    """Each word's bucket, and the offsets of the texts' words."""
     texts = Texts.of(block)
     words = split(texts, _WORDS_AND_MARKS)
-    return (token_hashes(texts, words) % n_buckets).view(np.int64), owners(words.offsets)
+    return (token_hashes(texts, words) % n_buckets).view(np.int64), words.offsets
 
 
 def _context_sums(blocks: Iterator[pa.Array], n_buckets: int, n_dimensions: int) -> np.ndarray:
@@ -166,8 +172,8 @@ def _context_sums(blocks: Iterator[pa.Array], n_buckets: int, n_dimensions: int)
     index_entries = np.random.default_rng(0).integers(n_dimensions, size=shape, dtype=np.int16)
     sums = np.zeros(n_buckets * n_dimensions, np.int64)
     for block in blocks:
-        buckets, doc = _word_buckets(block, n_buckets)
-        adjacent = np.flatnonzero(doc[1:] == doc[:-1])
+        buckets, offsets = _word_buckets(block, n_buckets)
+        adjacent = np.flatnonzero(np.diff(owners(offsets)) == 0)
         pair = buckets[adjacent], buckets[adjacent + 1]
         for word, neighbour, side in zip(pair, reversed(pair), index_entries):
             row = word * n_dimensions
@@ -177,18 +183,19 @@ def _context_sums(blocks: Iterator[pa.Array], n_buckets: int, n_dimensions: int)
 
 
 def _pool(block: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text: the mean vector, how alike adjacent vectors are, the mean's norm and the length."""
-    buckets, doc = _word_buckets(block, len(vectors))
-    sums, likeness = np.zeros((len(block), vectors.shape[1])), np.zeros(len(block))
-    heads = np.flatnonzero(changes(doc))
-    for head, end in zip(heads, [*heads[1:], len(doc)]):
+    """Per text: the mean vector, its norm, how alike nearby words' vectors are, and the length."""
+    buckets, offsets = _word_buckets(block, len(vectors))
+    sums, likeness = np.zeros((len(block), vectors.shape[1])), np.zeros((len(block), _LAGS))
+    for doc, (head, end) in enumerate(pairwise(offsets)):
         for first in range(head, end, _POOLED_AT_ONCE):
-            piece = vectors.take(buckets[first : min(end, first + _POOLED_AT_ONCE + 1)], axis=0)
-            sums[doc[head]] += piece[:_POOLED_AT_ONCE].sum(axis=0)
-            likeness[doc[head]] += np.vdot(piece[1:], piece[:-1])
-    n_words = np.bincount(doc, minlength=len(block))
-    means = np.column_stack((sums, likeness)) / np.maximum(n_words, 1)[:, None]
-    return np.column_stack((means, np.linalg.norm(means[:, :-1], axis=1), np.log1p(n_words)))
+            piece = vectors.take(buckets[first : min(end, first + _POOLED_AT_ONCE + _LAGS)], axis=0)
+            sums[doc] += piece[:_POOLED_AT_ONCE].sum(axis=0)
+            for lag in range(_LAGS):
+                later = piece[lag + 1 :][:_POOLED_AT_ONCE]
+                likeness[doc, lag] += np.vdot(later, piece[: len(later)])
+    n_words = np.diff(offsets)[:, None]
+    means, likeness = sums / np.maximum(n_words, 1), likeness / np.maximum(n_words, 1)
+    return np.column_stack((means, np.linalg.norm(means, axis=1), likeness, np.log1p(n_words)))
 
 
 def _score(block: pa.Array, model: QualityModel) -> pa.Array:
