@@ -10,7 +10,8 @@ Searching every document in every shard would be quadratic. Instead each window
 
 A home with more text than fits a shard is dealt to several. Each settles its own repeats, and the
 few windows that remain go through the steps again with longer anchors. Hashes only decide where
-text goes, so a collision costs some work but never changes the result.
+text goes, so a collision costs some work but never changes the result. Tables of arrays are
+joined by merging, because Spark guesses their size far too low to decide on a broadcast.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def add_repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         .groupBy(*identity)
         .agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
     )
-    marked = look_up(docs, spans, **identity)
+    marked = look_up(docs, spans.hint("merge"), **identity)
     return marked.withColumn("removed_spans", merged(F.col("removed_spans")))
 
 
@@ -127,7 +128,6 @@ def _route(passages: DataFrame, search: RepeatSearch, store: Store) -> DataFrame
         .groupBy(*_PASSAGE)
         .agg(F.expr("sort_array(collect_set(struct(first, n_windows, home))) AS stretches"))
     )
-    # Arrays compress so well that the stored size says too little to allow a broadcast.
     return store(
         passages.join(wanted.hint("merge"), _PASSAGE).mapInArrow(
             cut_stretches, f"{_PASSAGE_TYPES}, content binary, home long, size long"
