@@ -1,7 +1,14 @@
-"""Each corpus operator as a job: a function of ``(spark, data_dir)`` over a whole table."""
+"""Each corpus operator as a job: a function of ``(spark, data_dir)`` over a whole table.
+
+Where plain SQL can state a job's result, ``sql/<job>.sql`` does so in DuckDB's dialect, and the
+tests hold the job to it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +59,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         F.size(words_of(F.col("text"))).cast("long").alias("n_words"),
         words_of(F.col("kept_text")).alias("kept"),
-        "removed_spans",
     ).selectExpr(
         "doc_id",
         "n_words",
         "n_words - size(kept) AS n_removed",
         "sha2(concat_ws(' ', kept), 256) AS kept_sha256",
-        "removed_spans",
     )
 
 
@@ -69,8 +74,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("bigint(nvl(octet_length(text), 0)) AS n_bytes"),
         total_length(F.col("removed_spans")).alias("n_removed"),
         F.expr("bigint(size(removed_spans)) AS n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
-        "removed_spans",
+        F.sha2(F.coalesce("kept_bytes", F.lit(b"")), 256).alias("kept_sha256"),
     )
 
 
@@ -129,3 +133,9 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed_lines)) AS n_lines_removed",
         "share_left",
     )
+
+
+def plain_sql(job: Callable[..., DataFrame]) -> str | None:
+    """One SQL statement over the tables that gives a job's result, if there is one."""
+    statement = resources.files(__package__) / "sql" / f"{job.__name__}.sql"
+    return statement.read_text("utf-8") if statement.is_file() else None
