@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,23 +141,38 @@ def _count_equal_neighbours(values: Column) -> Column:
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together, and each adds the words that no earlier one covers."""
+    """Sorting the windows' hashes rules out most of them, and the rest are compared by words.
 
-    def window(_: Column, start: Column) -> Column:
-        spelled = F.concat_ws(" ", F.slice(words, start + 1, _REPEAT_WORDS))
-        return F.struct(spelled.alias("words"), start.alias("start"))
+    The last two windows are short, and so equal no other.
+    """
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return window["words"].isin(*(F.get(windows, i + step)["words"] for step in (-1, 1)))
+    def hash_and_start(word: Column, start: Column) -> Column:
+        later = (F.get(words, start + step) for step in range(1, _REPEAT_WORDS))
+        return F.shiftleft(F.xxhash64(word, *later), 32).bitwiseOR(start.cast("long"))
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, _REPEAT_WORDS))
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    def covered(starts: Column) -> Column:
+    def n_covered(starts: Column) -> Column:
         fresh = F.transform(
             starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(_REPEAT_WORDS))
         )
         return F.aggregate(fresh, F.lit(0), lambda total, n: total + n)
 
-    # The last two windows are short, and so equal no other.
-    return let(let(F.sort_array(F.transform(words, window)), repeated_starts), covered)
+    suspects = _twins(F.transform(words, hash_and_start), lambda packed: F.shiftright(packed, 32))
+    repeated = _twins(F.transform(suspects, spelled), lambda window: window["words"])
+    return let(F.sort_array(repeated["start"]), n_covered)
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key, by which they sort first, is also that of another."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(value: Column, i: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), among)
