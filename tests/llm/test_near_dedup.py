@@ -12,7 +12,12 @@ from tests.llm.corpus import collect, documents, odd_rows, prose
 from tests.support import assert_same_rows
 from waystation.llm import near_dedup
 from waystation.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
-from waystation.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from waystation.llm.probminhash import (
+    differences,
+    probability_jaccard,
+    signatures,
+    weighted_shingles,
+)
 
 
 def shingles(text, width=5):
@@ -61,6 +66,20 @@ def test_signatures_estimate_the_exact_similarity():
     assert (alone == registers[-1]).all()
 
 
+def test_alike_texts_share_enough_of_their_differences_from_any_pivot():
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("abcdefgh", k=draw.randint(1, 14))) for _ in range(9000)]
+    of_text = weighted_shingles(pa.array(texts), 1).of_text
+    for first in range(0, len(texts), 3):
+        x, y, pivot = map(of_text, range(first, first + 3))
+        if alike := probability_jaccard(x, y):
+            own, other = (differences(text, pivot, 1 / alike - 1) for text in (x, y))
+            mine, theirs = np.isin(own.hashes, other.hashes), np.isin(other.hashes, own.hashes)
+            assert 2 * own.weights[mine].sum() >= own.need + other.need - 1e-9
+            odds = 1 / own.shares[mine].sum() + 1 / other.shares[theirs].sum() - 2
+            assert odds <= 1 / alike - 1 + 1e-9
+
+
 def test_classes_of_odd_rows_chains_and_borderline_pairs(spark):
     words = prose(1, 400).split()
     chain = [(30 - n, " ".join(words[8 * n : 8 * n + 100])) for n in range(12)]

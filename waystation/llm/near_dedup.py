@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -13,13 +15,20 @@ from pyspark.sql import functions as F
 from waystation.graph.components import connected_components
 from waystation.llm.arrays import hash_pairs, offsets_of
 from waystation.llm.frames import look_up
-from waystation.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from waystation.llm.probminhash import (
+    Bag,
+    differences,
+    probability_jaccard,
+    signatures,
+    weighted_shingles,
+)
 from waystation.llm.texts import lists, per_block, records
 from waystation.operators.skew import per_key
 from waystation.sources.scratch import Store, materialize, workspace
 
 _ROUNDING = 1e-9
 _FIRST_PIVOTS = 16
+_IS_DIVIDED = "min(label) < max(label) AS is_divided"
 
 
 class Similarity(NamedTuple):
@@ -37,7 +46,7 @@ class Similarity(NamedTuple):
     @property
     def max_odds(self) -> float:
         """The most weight that two duplicates may have outside what they share, per unit shared."""
-        return 1 / (self.threshold - _ROUNDING) - 1
+        return 1 / (self.threshold - 2 * _ROUNDING) - 1
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -79,105 +88,141 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         others = members.where("doc_id != pivot")
         labels = _label(store(_verify(others, texts, similarity)), store)
-        divided = _divided(others.withColumn("odds", F.lit(0.0)), labels, similarity)
-        undecided = store(texts.join(divided.select("doc_id").distinct(), "doc_id"))
-        labels = _link_the_rest(undecided, labels, similarity, store)
+        labels = _link_the_rest(store(_families(others, labels)), texts, labels, similarity, store)
 
-        firsts = per_key(labels, ["label"], F.min("doc_id").alias("class_id"))
-        classes = distinct.join(labels.join(firsts, "label"), "doc_id", "left").selectExpr(
-            "digest", "nvl(class_id, doc_id) AS class_id"
-        )
-        later = sketches.join(classes, "digest").where("class_id < doc_id")
-        return materialize(later.groupBy("doc_id").agg(F.min("class_id").alias("class_id")))
+        classes = _with_labels(distinct, labels).select("digest", "label")
+        later = sketches.join(classes, "digest").where("label < doc_id")
+        return materialize(later.groupBy("doc_id").agg(F.min("label").alias("class_id")))
+
+
+def _families(others: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that span classes, each beside the first of its pivot's class."""
+    buckets = per_key(_with_labels(others, labels), ["group"], F.expr(_IS_DIVIDED))
+    divided = others.join(buckets.where("is_divided"), "group")
+    by_pivot = _with_labels(divided.selectExpr("pivot AS doc_id", "doc_id AS member"), labels)
+    return by_pivot.select("label", "member").distinct()
 
 
 def _link_the_rest(
-    texts: DataFrame, labels: DataFrame, similarity: Similarity, store: Store
+    families: DataFrame, texts: DataFrame, labels: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
-    """The labels once every link among the texts is found, by an exact prefix filter.
+    """The labels once no link is missing within any family.
 
-    Texts are grouped by their rarest shingles, which sets apart those that only share boilerplate.
-    In each group that spans classes, a few pivots meet the members of other classes and leave,
-    until one class is left. Taking pivots both inside and outside the central class lets a large
-    family absorb its strays and shed its outliers without ever being compared with itself.
+    Members are grouped by how they differ from the family's first text, which rules out nearly all
+    pairs that are no links. In each group a few members then meet those of other classes and leave,
+    until one class remains. Taking them both inside and outside the central class lets a large
+    class absorb its strays and shed its outliers without ever being compared with itself.
     """
-    if texts.isEmpty():
+    if families.isEmpty():
         return labels
-    members, n_pivots = store(_rarest_shingles(texts, similarity, store)), _FIRST_PIVOTS
-    turn = F.row_number().over(Window.partitionBy("group", "is_central").orderBy("odds", "doc_id"))
-    while not (members := store(_divided(members, labels, similarity))).isEmpty():
+    members, n_pivots = _shared_differences(families, texts, similarity, store), _FIRST_PIVOTS
+    turn = F.row_number().over(Window.partitionBy("group", "is_central").orderBy("need", "doc_id"))
+    may_link = f"""label != its.label AND odds + its.odds <= {similarity.max_odds}
+                   AND offer >= its.need AND its.offer >= need"""
+    while (members := _prune(members, labels, similarity, store)) is not None:
         pivots = store(members.withColumn("turn", turn).where(f"turn <= {n_pivots}"))
-        pairs = members.join(
-            pivots.selectExpr("group", "doc_id pivot", "label pivot_label", "odds pivot_odds"),
-            "group",
-        ).where(f"label != pivot_label AND odds + pivot_odds <= {similarity.max_odds}")
-        links = store(_verify(pairs, texts, similarity))
+        theirs = pivots.selectExpr("group", "doc_id pivot", "struct(label, odds, need, offer) its")
+        links = store(_verify(members.join(theirs, "group").where(may_link), texts, similarity))
         if not links.isEmpty():
             labels = _label(links.union(labels), store)
         members, n_pivots = members.join(pivots, ["group", "doc_id"], "left_anti"), 4 * n_pivots
     return labels
 
 
-def _rarest_shingles(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Each shingle, as ``group``, that could be the rarest one a text shares with a duplicate.
+def _shared_differences(
+    families: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """An exact prefix filter: one ``group`` for the members that share some `differences`.
 
-    ``odds`` is the weight of the text's rarer shingles against that of the rest. Two texts whose
-    rarest shared shingle has odds a and b are at most 1 / (1 + a + b) alike.
+    Suppose a group holds the rarest differences that two duplicates share. Then each one's
+    ``offer`` there reaches the other's ``need``, which being edits of one original is not enough
+    for, and their ``odds`` add up to little, which shared boilerplate is not enough for.
     """
-    kernel = partial(_shingle_lists, width=similarity.shingle_words)
-    listed = per_block(kernel, "array<struct<group: long, weight: long>>", "text")
-    shingles = store(texts.select("doc_id", F.hash("text").alias("version"), F.inline(listed)))
-    frequencies = per_key(shingles, ["group"], F.expr("count(*) AS n_texts"))
-    text = Window.partitionBy("doc_id", "version")
-    rest = text.orderBy(F.desc("n_texts"), "group").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        shingles.join(frequencies, "group")
-        .withColumn("odds", F.sum("weight").over(text) / F.sum("weight").over(rest) - 1)
-        .where(f"n_texts > 1 AND odds <= {similarity.max_odds}")
-        .select("group", "doc_id", "odds")
+    kernel = partial(_differences, similarity=similarity)
+    fields = "array<struct<shingle: long, weight: long, share: double, need: double>>"
+    found = store(
+        _with_texts(families, texts)
+        .selectExpr("b AS doc_id", "xxhash64(text_a, text_b) AS member", "text_a", "text_b")
+        .select("doc_id", "member", F.inline(per_block(kernel, fields, "text_a", "text_b")))
+    )
+    holders = per_key(found, ["shingle"], F.expr("count(*) size"), F.expr("bit_xor(member) group"))
+    from_here_on = Window.partitionBy("doc_id", "member").orderBy(F.desc("size"), "group")
+    return store(
+        found.join(holders.where("size > 1"), "shingle")
+        .groupBy("doc_id", "member", "need", "size", "group")
+        .agg(F.sum("weight").alias("weight"), F.sum("share").alias("share"))
+        .withColumns({name: F.sum(name).over(from_here_on) for name in ("weight", "share")})
+        .selectExpr(
+            "group",
+            "doc_id",
+            "need",
+            "2 * weight - need AS offer",
+            "try_divide(1, share) - 1 AS odds",
+            "false AS is_central",
+        )
+        .where(f"odds <= {similarity.max_odds}")
     )
 
 
-def _divided(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members, with their ``label``, that could still link two classes in their group.
+def _prune(
+    members: DataFrame, labels: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame | None:
+    """The members, with their ``label``, that could still link two classes; None if there are none.
 
-    ``is_central`` marks the class of the member with the lowest odds.
+    ``is_central`` marks the class of the member with the least need in a group. Dropping members
+    raises the bar for the others, so this is repeated for as long as it pays.
     """
-    labelled = (
-        members.select("group", "doc_id", "odds")
-        .join(labels, "doc_id", "left")
-        .withColumn("label", F.coalesce("label", "doc_id"))
-    )
-    groups = per_key(
-        labelled,
-        ["group"],
-        F.expr("min(label) < max(label) AS is_divided"),
-        F.expr("min(odds) AS least_odds"),
-        F.expr("min_by(label, odds) AS centre"),
-    )
-    return (
-        labelled.join(groups.where("is_divided"), "group")
-        .where(f"odds + least_odds <= {similarity.max_odds}")
-        .selectExpr("group", "doc_id", "odds", "label", "label = centre AS is_central")
-    )
+    n_before = math.inf
+    while True:
+        labelled = _with_labels(members.drop("label"), labels)
+        groups = per_key(
+            labelled,
+            ["group"],
+            F.expr(_IS_DIVIDED),
+            F.expr("min(odds) AS least_odds"),
+            F.expr("min(need) AS least_need"),
+            F.expr("min(need) FILTER (WHERE NOT is_central) AS least_need_outside"),
+            F.expr("min_by(label, need) AS centre"),
+        )
+        members = store(
+            labelled.join(groups.where("is_divided"), "group")
+            .where(f"odds + least_odds <= {similarity.max_odds}")
+            .where("offer >= IF(is_central, least_need_outside, least_need)")
+            .withColumn("is_central", F.col("label") == F.col("centre"))
+            .select(labelled.columns)
+        )
+        n_left = members.count()
+        if n_left == 0 or n_left > 0.75 * n_before:
+            return members if n_left else None
+        n_before = n_left
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``doc_id`` and ``pivot`` whose texts reach the threshold, as ``a`` and ``b``."""
     kernel = partial(_similarities, width=similarity.shingle_words)
+    is_link = per_block(kernel, "double", "text_a", "text_b") >= similarity.threshold - _ROUNDING
     ordered = pairs.selectExpr("least(doc_id, pivot) AS a", "greatest(doc_id, pivot) AS b")
+    return _with_texts(per_key(ordered, ["a", "b"]), texts).where(is_link).select("a", "b")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     # Copies compress so well that the stored size of their texts must not allow a broadcast.
     return (
-        per_key(ordered, ["a", "b"])
+        pairs.toDF("a", "b")
         .join(texts.toDF("b", "text_b").hint("merge"), "b")
         .join(texts.toDF("a", "text_a").hint("merge"), "a")
-        .where(per_block(kernel, "double", "text_a", "text_b") >= similarity.threshold - _ROUNDING)
-        .select("a", "b")
     )
 
 
 def _label(links: DataFrame, store: Store) -> DataFrame:
-    return store(connected_components(links).toDF("doc_id", "label"))
+    """Each linked ``doc_id`` with a ``label``: the smallest id that its links lead to."""
+    components = connected_components(links)
+    firsts = per_key(components, ["label"], F.min("node").alias("first"))
+    return store(components.join(firsts, "label").selectExpr("node AS doc_id", "first AS label"))
+
+
+def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return rows.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
 
 
 def _band_keys(block: pa.Array, similarity: Similarity) -> pa.Array:
@@ -189,13 +234,25 @@ def _band_keys(block: pa.Array, similarity: Similarity) -> pa.Array:
     return lists(offsets_of(has_words * similarity.n_bands), keys.ravel().view(np.int64))
 
 
-def _shingle_lists(block: pa.Array, width: int) -> pa.Array:
-    hashes, weights, offsets = weighted_shingles(block, width)
-    return lists(offsets, records(group=hashes.view(np.int64), weight=weights))
+def _shingle_pairs(first: pa.Array, second: pa.Array, width: int) -> Iterator[tuple[Bag, Bag]]:
+    texts = pa.concat_arrays([first, second]).dictionary_encode()
+    of_text = weighted_shingles(texts.dictionary, width).of_text
+    return ((of_text(a), of_text(b)) for a, b in texts.indices.to_numpy().reshape(2, -1).T)
 
 
 def _similarities(first: pa.Array, second: pa.Array, width: int) -> pa.Array:
-    texts = pa.concat_arrays([first, second]).dictionary_encode()
-    of_text = weighted_shingles(texts.dictionary, width).of_text
-    pairs = texts.indices.to_numpy().reshape(2, -1).T
-    return pa.array([probability_jaccard(of_text(a), of_text(b)) for a, b in pairs])
+    return pa.array([probability_jaccard(*pair) for pair in _shingle_pairs(first, second, width)])
+
+
+def _differences(pivots: pa.Array, texts: pa.Array, similarity: Similarity) -> pa.Array:
+    pairs = _shingle_pairs(texts, pivots, similarity.shingle_words)
+    found = (differences(*pair, similarity.max_odds) for pair in pairs)
+    hashes, weights, shares, needs = zip(*found)
+    sizes = list(map(len, hashes))
+    listed = records(
+        shingle=np.concatenate(hashes).view(np.int64),
+        weight=np.concatenate(weights),
+        share=np.concatenate(shares),
+        need=np.repeat(needs, sizes),
+    )
+    return lists(offsets_of(sizes), listed)

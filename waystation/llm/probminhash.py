@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 from waystation.llm.arrays import changes, mix, offsets_of, owners, ranges, window_hashes
 from waystation.llm.texts import NON_SPACE, Texts, split, token_hashes
 
+# One text's sorted shingle hashes and their weights.
+Bag = tuple[np.ndarray, np.ndarray]
+
 _ARRIVALS_AT_ONCE = 1 << 16
 
 
@@ -25,7 +28,7 @@ class Shingles(NamedTuple):
     weights: np.ndarray
     offsets: np.ndarray
 
-    def of_text(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def of_text(self, number: int) -> Bag:
         own = slice(self.offsets[number], self.offsets[number + 1])
         return self.hashes[own], self.weights[own]
 
@@ -79,9 +82,7 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
     return winners.reshape(n_texts, size)
 
 
-def probability_jaccard(
-    first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]
-) -> float:
+def probability_jaccard(first: Bag, second: Bag) -> float:
     """The sum over shared shingles i of 1 / sum over all j of max(x[j] / x[i], y[j] / y[i]).
 
     It equals the Jaccard index where no shingle repeats. With the shingles ordered by x / y, the
@@ -97,3 +98,39 @@ def probability_jaccard(
     x, y = x[by_ratio], y[by_ratio]
     x_after, y_so_far = weights.sum() - x.cumsum(), other_weights.sum() - y.sum() + y.cumsum()
     return float((1 / (x_after / x + y_so_far / y)).sum())
+
+
+class Differences(NamedTuple):
+    """The shingles that only a text or only its pivot has, and one entry for all that both have.
+
+    Their ``hashes`` differ from pivot to pivot. Their ``weights`` are their counts in the pivot, or
+    else 1, and their ``shares`` are their parts of the text's whole weight. If two texts are as
+    alike as the threshold, the differences that they have in common weigh at least the mean of
+    their ``need``.
+    """
+
+    hashes: np.ndarray
+    weights: np.ndarray
+    shares: np.ndarray
+    need: float
+
+
+def differences(text: Bag, pivot: Bag, max_odds: float) -> Differences:
+    """How a text differs from a pivot, for a threshold of 1 / (1 + ``max_odds``).
+
+    Two texts that alike have odds, of unshared against shared weight, that add up to at most
+    ``max_odds``. That bounds how far apart they are as sets, with some leeway for each text's own
+    weights being more or less than assumed, and taking both from one pivot keeps that distance.
+    """
+    (hashes, weights), (pivot_hashes, pivot_weights) = text, pivot
+    places = np.searchsorted(pivot_hashes[:-1], hashes)
+    shared = pivot_hashes[places] == hashes
+    lacking = np.delete(np.arange(len(pivot_hashes)), places[shared])
+    assumed = np.where(shared, pivot_weights[places], 1)
+    more, less = np.maximum(weights - assumed, 0).sum(), np.maximum(assumed - weights, 0).sum()
+    leeway = (max_odds * (assumed.sum() + 2 * more) + 2 * less) / (2 + max_odds)
+    apart = np.concatenate((assumed[~shared], pivot_weights[lacking], [0]))
+    own = np.concatenate((weights[~shared], np.zeros(len(lacking)), [weights[shared].sum()]))
+    listed = np.concatenate((hashes[~shared], pivot_hashes[lacking], [np.uint64(0)]))
+    pivot_mark = mix(pivot_hashes + pivot_weights.view(np.uint64)).sum()
+    return Differences(listed + pivot_mark, apart, own / weights.sum(), apart.sum() - leeway)
