@@ -39,7 +39,7 @@ _LEAST_EVIDENCE = 5.0
 
 class ToxicityModel(NamedTuple):
     tagger: Tagger
-    # The logistic weights that turn the sums of a document's marginals into its score.
+    # The logistic weights that turn the marginals of a document's worst passage into its score.
     calibration: np.ndarray
 
 
@@ -112,25 +112,24 @@ def calibrate(tagger: Tagger, examples: DataFrame) -> ToxicityModel:
     """Learn document scores from a bounded table of examples with ``text`` and ``label``."""
     table = _share_weights(examples, tagger)
 
-    def summarise(block: pa.Array) -> pa.Array:
+    def peaks(block: pa.Array) -> pa.Array:
         _, words, marginals = _tag(block, table.value, tagger.transitions)
-        sums = _summary(marginals, words.offsets)
-        return lists(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
+        return pa.array(_sums(marginals, words.offsets)[1])
 
-    found = examples.select("label", per_block(summarise, "array<double>", "text")).toArrow()
-    labels = found["label"].to_numpy()
+    found = examples.select("label", per_block(peaks, "double", "text")).toArrow()
+    labels, peak = (column.to_numpy() for column in found.columns)
     if labels.sum() in (0, len(labels)):
-        return ToxicityModel(tagger, np.array([-20.0, 0, 0, 0]))
-    sums = found[1].combine_chunks().flatten().to_numpy().reshape(len(labels), -1)
-    return ToxicityModel(tagger, fit_logistic(sums, soft_targets(labels), ridge=0.1).round(6))
+        return ToxicityModel(tagger, np.array([-20.0, 0]))
+    calibration = fit_logistic(_score_inputs(peak), soft_targets(labels))
+    return ToxicityModel(tagger, calibration.round(6))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``score``, ``predicted`` (1 from the threshold), ``toxic_words`` and ``toxic_spans``.
 
     ``toxic_words`` is the sum of the words' marginals. ``toxic_spans`` are the runs of words whose
-    marginals reach 0.5, in characters. The score weighs that sum, the largest such sum over any
-    hundred words, and the length, so one toxic passage shows even in a long text.
+    marginals reach 0.5, in characters. The score follows the largest such sum over any hundred
+    words, so no amount of clean text hides a toxic passage.
 
     The result depends on the whole text and nothing else, so equal texts tie. A null text, or one
     without words, scores 0 and has no spans. No rows give no rows.
@@ -212,24 +211,27 @@ def _tag(
     return texts, words, pair_marginals(scores, words.offsets, transitions)[:, 1].sum(axis=0)
 
 
-def _summary(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text: 1, and the logarithms of its toxic words, their peak, and all its words."""
+def _sums(marginals: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the expected number of toxic words in all of it and in its worst passage."""
     doc, running = owners(offsets), np.append(0, np.cumsum(marginals))
     passage_ends = np.minimum(np.arange(len(doc)) + _PASSAGE_WORDS, offsets[1:][doc])
-    densest = np.zeros(len(offsets) - 1)
-    np.maximum.at(densest, doc, running[passage_ends] - running[:-1])
-    sums = np.log1p([np.diff(running[offsets]), densest, np.diff(offsets)])
-    return np.column_stack((np.ones(len(densest)), *sums))
+    peak = np.zeros(len(offsets) - 1)
+    np.maximum.at(peak, doc, running[passage_ends] - running[:-1])
+    return np.diff(running[offsets]), peak
+
+
+def _score_inputs(peak: np.ndarray) -> np.ndarray:
+    return np.column_stack((np.ones(len(peak)), np.sqrt(peak)))
 
 
 def _judge(
     block: pa.Array, weight_table: np.ndarray, transitions: np.ndarray, calibration: np.ndarray
 ) -> pa.Array:
     texts, words, marginals = _tag(block, weight_table, transitions)
-    sums = _summary(marginals, words.offsets)
+    total, peak = _sums(marginals, words.offsets)
     # Running sums differ in their last digits with a text's place in the block.
     return records(
-        score=sigmoid(sums @ calibration).round(6) * (np.diff(words.offsets) > 0),
-        toxic_words=np.expm1(sums[:, 1]).round(6),
+        score=sigmoid(_score_inputs(peak) @ calibration).round(6) * (np.diff(words.offsets) > 0),
+        toxic_words=total.round(6),
         toxic_spans=_spans(texts, words, marginals >= 0.5),
     )
