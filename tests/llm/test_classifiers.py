@@ -115,7 +115,8 @@ def test_marginals_are_those_of_all_taggings():
         words = np.arange(first, first + length)
         for tags in product((0, 1), repeat=length) if length else ():
             before = (0, *tags[:-1])
-            expected[before, tags, words] += np.exp(transitions[before, tags].sum() + scores[words] @ tags)
+            total = transitions[before, tags].sum() + scores[words] @ tags
+            expected[before, tags, words] += np.exp(total)
     found = pair_marginals(scores, offsets, transitions)
     assert found == pytest.approx(expected / expected.sum(axis=(0, 1)))
 

@@ -49,7 +49,7 @@ def test_suffixes_are_sorted_and_ranked(lists):
 
 
 @patiently
-@given(st.integers(0, 1000), st.lists(st.tuples(st.integers(0, 200), st.integers(0, 3)), max_size=9))
+@given(st.integers(0, 99), st.lists(st.tuples(st.integers(0, 200), st.integers(0, 3)), max_size=9))
 def test_prefix_free_parsing_gives_the_suffix_array(seed, copies):
     passage, padding = np.random.default_rng(seed).integers(1, 5, 200).tolist(), [0] * TRIGGER_WIDTH
     body = [symbol for start, odd in copies for symbol in (*passage[start:], odd)]

@@ -55,7 +55,8 @@ def edited(text, seed, n_edits):
 
 
 def test_signatures_estimate_the_exact_similarity():
-    texts = ["a b c d", "a a a a a a b c e", "a b b b c d d", "a", "z", prose(1, 900), prose(2, 700)]
+    texts = ["a b c d", "a a a a a a b c e", "a b b b c d d", "a", "z"]
+    texts += [prose(1, 900), prose(2, 700)]
     bags = weighted_shingles(pa.array(texts), 1)
     registers = signatures(bags, 4096)
     for a, b in combinations(range(len(texts)), 2):

@@ -83,7 +83,7 @@ def test_tables_round_trip(spark, model, library, given_rows):
 
 def test_decoding_odd_ids(spark, model, library):
     word, half = library.piece_to_id("▁word"), library.piece_to_id("<0xC3>")
-    cases = [(None, ""), ([1, word, 2], "word"), ([half], "\ufffd"), ([None, 10**6], " ⁇  ⁇ "[1:])]
+    cases = [(None, ""), ([1, word, 2], "word"), ([half], "\ufffd"), ([None, 10**6], "⁇  ⁇ ")]
     decoded = decode(spark.createDataFrame(cases, "token_ids array<int>, wanted string"), model)
     assert all(text == wanted for _, wanted, text in rows(decoded))
 

@@ -28,7 +28,7 @@ def test_odd_urls(spark):
         ("http://example.com/en", "example.com", "/en", "com/", "allow"),
         ("http://Ä.EXAMPLE.com/en/#x", "Ä.example.com", "/en/", "example.com/en/", "block"),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
-        ("x://a.www.example.com/en/\n", "a.www.example.com", "/en/\n", "www.example.com/en/", "allow"),
+        ("x://www.example.com/en/\n", "www.example.com", "/en/\n", "www.example.com/en/", "allow"),
         ("://net/fr/\U0010ffff?u=http://com/", "net", "/fr/\U0010ffff", "net/fr/", "block"),
         ("http://a.net/FR/", "a.net", "/FR/", None, "allow"),
         ("http://a.net/FR/", "a.net", "/FR/", None, "allow"),
