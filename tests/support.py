@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from waystation import Feed
 from waystation.plans import with_shared_terms
-from waystation.schemas import LAYOUTS
+from waystation.schemas import LAYOUTS, WEEKDAYS
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -41,6 +42,36 @@ def table(spark: SparkSession, ddl: str, values: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, schema), ddl)
 
 
+def feed_of(spark: SparkSession, trips: Mapping[str, str], **tables: Iterable[Mapping]) -> Feed:
+    """A feed from trips written as ``{"route/trip": "a@08:00 b@08:05-08:06 c"}``.
+
+    Each word is a stop, with its time or its arrival and departure. Stops are named by their ids
+    and routes numbered by theirs. All trips run daily in March 2025. ``tables`` replace any table.
+    """
+    stop_times = []
+    for trip_id, calls in trips.items():
+        for sequence, call in enumerate(calls.split()):
+            stop_id, _, times = call.partition("@")
+            shown = [time + ":00" * (len(time) == 5) or None for time in times.split("-")]
+            halt = {"stop_id": stop_id, "arrival_time": shown[0], "departure_time": shown[-1]}
+            stop_times.append({"trip_id": trip_id, "stop_sequence": sequence} | halt)
+    routes = {trip_id: trip_id.split("/")[0] for trip_id in trips}
+    daily = {"service_id": "daily", "start_date": "20250301", "end_date": "20250331"}
+    made = {
+        "routes": [{"route_id": name, "route_short_name": name} for name in set(routes.values())],
+        "stops": [
+            {"stop_id": name, "stop_name": name} for name in {row["stop_id"] for row in stop_times}
+        ],
+        "trips": [
+            daily | {"trip_id": trip_id, "route_id": route, "direction_id": 0, "trip_ord": n}
+            for n, (trip_id, route) in enumerate(routes.items())
+        ],
+        "stop_times": stop_times,
+        "calendar": [daily | dict.fromkeys(WEEKDAYS, 1)],
+    }
+    return Feed({name: input_table(spark, name, rows) for name, rows in (made | tables).items()})
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     for name, records in tables.items():
         pq.write_table(arrow_table(name, records), folder / f"{name}.parquet")

@@ -1,9 +1,14 @@
 """Merging a line's stopping patterns into one list."""
 
+import random
 from collections import defaultdict
+from itertools import pairwise
 
-from tests.support import assert_same_rows, input_table, select
-from waystation import Feed, read_feed
+import pytest
+
+from tests.brute_force import groups
+from tests.support import assert_same_rows, feed_of, select
+from waystation import read_feed
 from waystation.operators.master_lists import master_stop_lists
 
 # The patterns of each line, one letter per station, and the list that they should give.
@@ -11,32 +16,50 @@ LINES = {
     "short turns": (["cde", "abc", "bcd"], "abcde"),
     "skipped stops": (["ad", "ad", "acd", "abd", "bc"], "abcd"),
     "branches": (["abcxyz", "abcxyz", "abcpq"], "abcxyzpq"),
+    "detour": (["abxyef", "abxyef", "abpqef"], "abxypqef"),
     "loop": (["abca", "bc"], "abc"),
     "contradiction": (["abcd", "abcd", "acbd"], "abcd"),
+    "busy shuttle": (["abcdef", *["ef"] * 6], "abcdef"),
+    "contradiction before a shuttle": (["abcdef", "acbdef", *["ef"] * 6], "abcdef"),
 }
 
 
-def test_order_of_stations(spark):
-    runs = [(line, run) for line, (patterns, _) in LINES.items() for run in patterns]
-    tables = {
-        "routes": [{"route_id": line, "route_short_name": line} for line in LINES],
-        "stops": [{"stop_id": letter, "stop_name": letter} for letter in "abcdepqxyz"],
-        "trips": [
-            {"trip_id": str(n), "route_id": line, "direction_id": 0, "trip_ord": n}
-            for n, (line, _) in enumerate(runs)
-        ],
-        "stop_times": [
-            {"trip_id": str(n), "stop_id": letter, "stop_sequence": place}
-            for n, (_, run) in enumerate(runs)
-            for place, letter in enumerate(run)
-        ],
-    }
-    feed = Feed({name: input_table(spark, name, records) for name, records in tables.items()})
-    lists = defaultdict(str)
-    for stop in sorted(master_stop_lists(feed).collect()):
-        lists[stop.route_number] += stop.stop_name_normal
-        assert stop.position == len(lists[stop.route_number])
-    assert lists == {line: merged for line, (_, merged) in LINES.items()}
+def random_patterns(seed):
+    draw, patterns = random.Random(seed), []
+    for _ in range(draw.randint(2, 6)):
+        stations = sorted(draw.sample("abcdefghijkl", draw.randint(2, 7)))
+        if draw.random() < 0.4:
+            at = draw.randrange(len(stations))
+            stations[at : at + 3] = reversed(stations[at : at + 3])
+        patterns += ["".join(stations)] * draw.randint(1, 5)
+    return patterns
+
+
+RANDOM_LINES = {str(seed): random_patterns(seed) for seed in range(40)}
+
+
+@pytest.fixture(scope="module")
+def lists(spark):
+    lines = {line: patterns for line, (patterns, _) in LINES.items()} | RANDOM_LINES
+    trips = {f"{line}/{n}": " ".join(run) for line in lines for n, run in enumerate(lines[line])}
+    found = defaultdict(str)
+    for stop in sorted(master_stop_lists(feed_of(spark, trips)).collect()):
+        found[stop.route_number] += stop.stop_name_normal
+        assert stop.position == len(found[stop.route_number])
+    return found
+
+
+def test_order_of_stations(lists):
+    assert {line: lists[line] for line in LINES} == {line: LINES[line][1] for line in LINES}
+
+
+def test_every_link_outside_a_cycle_is_kept(lists):
+    for line, patterns in RANDOM_LINES.items():
+        links, position = {link for run in patterns for link in pairwise(run)}, lists[line].index
+        cycle_of = groups(lists[line], links, directed=True)
+        assert all(position(a) < position(b) or b in cycle_of[a] for a, b in links)
+        for cycle in cycle_of.values():
+            assert max(map(position, cycle)) - min(map(position, cycle)) == len(cycle) - 1
 
 
 def test_every_served_station_is_listed_once(spark, odd_dir):
@@ -49,6 +72,4 @@ def test_every_served_station_is_listed_once(spark, odd_dir):
                  FROM calls GROUP BY ALL) USING (route_number, direction_id)
            GROUP BY route_number, direction_id, station""",
     )
-    # With so low a bar, some of the lines are ordered the way that very large ones are.
-    found = master_stop_lists(read_feed(spark, odd_dir), small_line=3)
-    assert_same_rows(found.drop("position"), expected)
+    assert_same_rows(master_stop_lists(read_feed(spark, odd_dir)).drop("position"), expected)

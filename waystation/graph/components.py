@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waystation.graph.iteration import STEPS_PER_TABLE, settle, with_loops
 from waystation.operators.skew import per_key
-from waystation.sources.scratch import materialize
+from waystation.sources.scratch import Latest, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,10 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each time, so even a long chain takes a logarithmic number of passes.
     """
     edges = edges.toDF("a", "b")
-    levels = []
+    levels, store = [], Latest()
     while True:
         both_ways = edges.where("a != b").selectExpr("stack(2, a, b, b, a)")
-        arcs = materialize(with_loops(both_ways))
+        arcs = store(with_loops(both_ways))
         if arcs.isEmpty():
             break
         clusters = _ranked(arcs.where("stays").select("node"), seed=len(levels))
@@ -48,9 +48,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b")
     clusters = materialize(connected_components(edges.intersect(edges.select("b", "a"))))
     edges = relabel(edges, clusters)
-    found = []
+    found, store = [], Latest()
     while True:
-        arcs = materialize(with_loops(edges.where("a != b")))
+        arcs = store(with_loops(edges.where("a != b")))
         if arcs.isEmpty():
             break
         ends = _lowest_both_ways(arcs, seed=len(found))

@@ -3,7 +3,7 @@
 A step joins a table of nodes to *arcs* and aggregates by the arcs' ends. Besides the edges, arcs
 hold one loop per node along which a node's own row stays. A step thus reads its input once, and
 several steps chain into one plan that shuffles the arcs once for all of them. The result of each
-chain is stored, so a lost executor costs at most that chain.
+chain is stored, so a lost executor costs at most that chain, and the result before it is removed.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from waystation.sources.scratch import materialize
+from waystation.sources.scratch import Latest
 
 STEPS_PER_TABLE = 4
 
@@ -29,9 +29,10 @@ def with_loops(edges: DataFrame) -> DataFrame:
 
 def settle(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``step`` until no row has ``is_new`` set. There is no limit on the number of steps."""
+    store = Latest()
     while True:
         for _ in range(STEPS_PER_TABLE):
             state = step(state)
-        state = materialize(state)
+        state = store(state)
         if state.where("is_new").isEmpty():
             return state.drop("is_new")

@@ -2,100 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
+from waystation.graph.runs import cycles, topological_keys
 from waystation.operators.patterns import patterns
 from waystation.operators.schedule import LINE
 from waystation.operators.skew import number_large_groups, per_key
 from waystation.sources.scratch import materialize
 
-# The stations of a line up to this size are ordered within one row.
-SMALL_LINE_STATIONS = 20_000
 
-
-def master_stop_lists(feed: Feed, small_line: int = SMALL_LINE_STATIONS) -> DataFrame:
+def master_stop_lists(feed: Feed) -> DataFrame:
     """One ordered list per route number and direction that shows each station it serves once.
 
-    The list agrees with the order of every pattern wherever the patterns agree with each other,
-    and keeps a branch's stations together. A loop's station stands at its first visit. ``share``
-    is the fraction of the line's trips that call at the station.
-
-    A number with more than ``small_line`` stations is shared by unrelated routes. Its stations are
-    all listed too, ordered by how far along their trips they lie on average.
+    A station comes after every station that any pattern calls at before it. The exception is
+    stations about whose order the patterns contradict each other: they stay together, ordered by
+    how far along their trips they lie on average. A branch stays together too, the busier one
+    first, and a loop's station stands at its first visit. The rule is the same for a line of any
+    size. ``share`` is the fraction of the line's trips that call at the station.
     """
-    stations = materialize(
+    visits = materialize(
         patterns(feed)
         .dropna(subset=LINE)
-        .selectExpr(*LINE, "n_trips", "array_distinct(stations) AS stations")
+        .selectExpr(*LINE, "n_trips", "first_trip", "array_distinct(stations) AS stations")
         .selectExpr("*", "posexplode(stations) AS (place, station)")
-        .groupBy(*LINE, "station")
+        .selectExpr("* EXCEPT (stations)", "1000 * place DIV size(stations) AS progress")
+    )
+    stations = materialize(
+        visits.groupBy(*LINE, "station")
         .agg(
             F.expr("sum(n_trips) AS n_trips"),
             F.expr("sum(IF(place = 0, n_trips, 0)) AS n_starts"),
-            F.expr("sum(n_trips * (1000 * place DIV size(stations))) / sum(n_trips) AS progress"),
-            F.expr("collect_set(get(stations, place - 1)) AS after"),
+            F.expr("sum(n_trips * progress) / sum(n_trips) AS progress"),
+            F.expr("min(struct(-n_trips AS rarity, first_trip)) AS main_pattern"),
         )
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    lines = per_key(
-        stations,
-        LINE,
-        F.expr("sum(n_starts) AS n_all"),
-        F.expr(f"count(*) <= {small_line} AS is_small"),
+    runs = materialize(
+        visits.join(stations, [*LINE, "station"]).selectExpr("first_trip AS run", "place", "node")
     )
-    stations = stations.join(lines, LINE)
-    shown = [*LINE, "position", "station", "n_trips", "n_all"]
-    listed = (
-        stations.where("is_small")
-        .groupBy(*LINE, "n_all")
-        .agg(F.expr("sort_array(collect_list(struct(progress, station, after, n_trips))) AS stops"))
-        .select("*", _travel_order("stops.station", "stops.after").alias("ordering"))
-        .selectExpr("*", "posexplode_outer(ordering) AS (place, pick)")
-        .selectExpr("*", "place + 1 AS position", "inline(array(stops[pick]))")
-        .select(*shown)
+    # The stations of a cycle take one place in the order.
+    stations = materialize(
+        stations.join(cycles(runs, stations.select("node", "progress")), "node", "left").selectExpr(
+            "*", "nvl(cycle, node) AS knot"
+        )
     )
-    if not lines.where("NOT is_small").isEmpty():
-        order = [F.asc("progress"), F.asc("station")]
-        large = number_large_groups(stations.where("NOT is_small").drop("after"), LINE, order)
-        listed = listed.union(large.select(*shown))
-    return listed.selectExpr(
-        *LINE,
-        "int(position) AS position",
-        "station AS stop_name_normal",
-        "n_trips",
-        "n_trips / n_all AS share",
+    knots = per_key(
+        stations, ["knot"], F.expr("min(main_pattern) AS rank"), F.expr("min(station) AS name")
+    )
+    knot_runs = (
+        runs.join(stations, "node").groupBy("run", F.expr("knot AS node")).agg(F.min("place"))
+    )
+    keys = topological_keys(materialize(knot_runs.toDF("run", "node", "place")), knots.drop("name"))
+    keyed = stations.join(keys.toDF("knot", "key"), "knot").join(knots.drop("rank"), "knot")
+    lines = per_key(stations, LINE, F.expr("sum(n_starts) AS n_all"))
+    order = [F.asc(name) for name in ("key", "name", "progress", "station")]
+    return (
+        number_large_groups(keyed, LINE, order)
+        .join(lines, LINE)
+        .selectExpr(
+            *LINE,
+            "int(position) AS position",
+            "station AS stop_name_normal",
+            "n_trips",
+            "n_trips / n_all AS share",
+        )
     )
-
-
-def _travel_order(stations: str, predecessors: str) -> Column:
-    """The indexes of a line's stations, sorted so that each follows its predecessors.
-
-    Stations come sorted by how far along their trips they lie on average. That order settles
-    free choices and breaks the cycles of patterns that contradict each other.
-    """
-
-    @F.udf("array<int>", useArrow=True)
-    def order(names, after):
-        index_of = {name: index for index, name in enumerate(names)}
-        n_waiting = [len(earlier) for earlier in after]
-        followers = [[] for _ in names]
-        for index, earlier in enumerate(after):
-            for name in earlier:
-                followers[index_of[name]].append(index)
-        # A stack follows one branch to its end. Below the free stations lie all others, which
-        # come up only when a cycle blocks the way.
-        backwards = range(len(names) - 1, -1, -1)
-        stack = [*backwards, *(index for index in backwards if not n_waiting[index])]
-        placed = {}
-        while stack:
-            if (index := stack.pop()) in placed:
-                continue
-            placed[index] = True
-            for follower in reversed(followers[index]):
-                n_waiting[follower] -= 1
-                if not n_waiting[follower]:
-                    stack.append(follower)
-        return list(placed)
-
-    return order(stations, predecessors)

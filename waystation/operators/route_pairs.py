@@ -61,7 +61,7 @@ def route_interchange_counts(feed: Feed, hub_routes: int = HUB_ROUTES) -> DataFr
     )
     elsewhere = served.join(hubs, "station", "left_anti")
     met_elsewhere = (
-        elsewhere.join(elsewhere.withColumnRenamed("route_id", "other"), "station")
+        salted_join(elsewhere, elsewhere.withColumnRenamed("route_id", "other"), ["station"])
         .select("route_id", "other")
         .distinct()
         .join(routes, "route_id")

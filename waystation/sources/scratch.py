@@ -69,7 +69,7 @@ class Series:
 
     def __init__(self, first: DataFrame):
         self._spark = first.sparkSession
-        self._folder = scratch_path(self._spark, "series")
+        self._folder, self._remove = storage.create_folder(self._spark, run_folder(self._spark))
         self._n_tables = 0
         self.add(first)
 
@@ -82,6 +82,10 @@ class Series:
         reader = self._spark.read.schema(self.last.schema).option("recursiveFileLookup", True)
         return reader.parquet(self._folder)
 
+    def close(self) -> None:
+        """Remove the tables."""
+        self._remove()
+
 
 def _store(table: DataFrame, path: str) -> DataFrame:
     with defaults(table.sparkSession, _FREE_SHUFFLES):
