@@ -4,11 +4,14 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import duckdb
+import pytest
+
 from tests.brute_force import distance_m, edit_distance, groups, search_key
 from tests.support import assert_same_rows, input_table, select, table
 from waystation import Feed
 from waystation.operators import stations as operators
-from waystation.operators.spelling import SHORT_NAME_CHARS, close_names
+from waystation.operators.spelling import SHORT_NAME_CHARS, candidates, close_names
 from waystation.plans import stations
 
 
@@ -103,3 +106,22 @@ def test_spread_of_stations_with_many_stops(spark):
         for name, crowd in crowds.items()
     ]
     assert_same_rows(operators.station_directory(feed), expected)
+
+
+@pytest.mark.parametrize("layout", ["{common}{own}", "{own}{common}", "{own:.4}{common}{own}"])
+def test_long_names_with_much_in_common_are_not_all_compared(spark, layout):
+    draw, letters = Random(0), "abcdefghijklmnopqrstuvwxyz"
+    common = "regional transport authority park and ride interchange at the old "
+    owns = {"".join(draw.choices(letters, k=9)) for _ in range(950)}
+    owns |= {own[:5] + own[6:] for own in sorted(owns)[:50]}
+    names = [layout.format(own=own, common=common) for own in sorted(owns)]
+    names += [name.replace("old", typo) for name in names[:5] for typo in ("od", "golds", "odd")]
+    left, right = (table(spark, f"{side} string", [(name,) for name in names]) for side in "ab")
+    assert candidates(left, right).where("a < b").distinct().count() < len(names)
+
+    every_pair = """SELECT a, b, levenshtein(a, b) AS edits
+                    FROM unnest($names) AS one(a), unnest($names) AS other(b)
+                    WHERE a < b AND edits <= 2"""
+    expected = duckdb.execute(every_pair, {"names": names}).fetchall()
+    assert len(expected) > 50
+    assert_same_rows(close_names(left, right, "a < b"), expected)

@@ -6,17 +6,26 @@ Names get signatures such that any two within two edits share one, and only thos
   nearly a match, so common beginnings and endings bring no false candidates.
 * Long names, which would have too many of those: two edits leave one third of a name intact, so
   one side offers its thirds and the other side every stretch that could be one of them.
+* Many long names that share a third: what they share is cut out, which adds to no distance, and
+  the rests get signatures of their own, until they are short or few.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from waystation.operators.skew import salted_join, spread
+from waystation.operators.skew import per_key, salted_join, spread
+from waystation.sources.scratch import materialize
 
 MAX_EDITS = 2
 SHORT_NAME_CHARS = 48
 
+# A third is crowded if more names than this have it on both sides.
+_FEW_NAMES = 8
+
 
 def close_names(left: DataFrame, right: DataFrame, where: str = "true") -> DataFrame:
     """Pair two one-column tables of distinct names, adding ``edit_distance`` in code points.
@@ -24,35 +33,91 @@ def close_names(left: DataFrame, right: DataFrame, where: str = "true") -> DataF
     The columns must be named differently. ``where`` is a further condition on the pairs.
     """
     (one,), (other,) = left.columns, right.columns
-    candidates = salted_join(
-        _signatures(left, slack=MAX_EDITS), _signatures(right, slack=0), ["signature"]
-    )
     return (
-        candidates.where(where)
-        .select(one, other)
+        candidates(left, right)
+        .where(where)
         .distinct()
         .selectExpr("*", f"levenshtein({one}, {other}, {MAX_EDITS}) AS edit_distance")
         .where("edit_distance >= 0")
     )
 
 
-def _signatures(names: DataFrame, slack: int) -> DataFrame:
-    (name,) = names.columns
-    names = spread(names, name).selectExpr(name, f"length({name}) AS n")
-    deletions = (
-        names.where(f"n <= {SHORT_NAME_CHARS + MAX_EDITS}")
+def candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs of names that share a signature, once for each that they share."""
+    sides = left.selectExpr("*", "true").union(right.selectExpr("*", "false"))
+    names = sides.toDF("name", "is_left").selectExpr("*", "0L AS scope", "name AS rest")
+    signed = []
+    while True:
+        names = materialize(names.distinct().withColumn("n", F.length("rest")))
+        signed.append(_deletions(names))
+        if (long := names.where(f"n > {SHORT_NAME_CHARS}")).isEmpty():
+            break
+        thirds = materialize(_with_crowds(_thirds(long)))
+        signed.append(thirds.where("NOT is_crowded").select("name", "is_left", "signature"))
+        names = thirds.where("is_crowded").selectExpr(
+            "name",
+            "is_left",
+            "signature AS scope",
+            "substring(rest, n_leading + 1, length(rest) - n_leading - n_trailing) AS rest",
+        )
+    signatures = reduce(DataFrame.union, signed)
+    lefts = signatures.where("is_left").drop("is_left").toDF(*left.columns, "signature")
+    rights = signatures.where("NOT is_left").drop("is_left").toDF(*right.columns, "signature")
+    return salted_join(materialize(lefts), rights, ["signature"]).drop("signature")
+
+
+def _deletions(names: DataFrame) -> DataFrame:
+    return (
+        spread(names.where(f"n <= {SHORT_NAME_CHARS + MAX_EDITS}"), "name")
         .selectExpr("*", "explode(sequence(1, n + 1)) AS first_cut")
-        .selectExpr("*", f"overlay({name}, '', first_cut, 1) AS shorter")
-        .selectExpr("*", "explode(sequence(first_cut, greatest(first_cut, n))) AS second_cut")
-        .selectExpr(name, "xxhash64(overlay(shorter, '', second_cut, 1)) AS signature")
+        .selectExpr("*", "overlay(rest, '', first_cut, 1) AS shorter")
+        .selectExpr("*", "explode(sequence(first_cut, greatest(first_cut, n))) AS cut")
+        .selectExpr("name", "is_left", "xxhash64(scope, overlay(shorter, '', cut, 1)) AS signature")
     )
-    start, end = "other_n * part DIV 3", "other_n * (part + 1) DIV 3"
-    stretch = f"substring({name}, int({start} + shift + 1), int({end} - {start}))"
-    thirds = (
-        names.where(f"n > {SHORT_NAME_CHARS}")
-        .selectExpr("*", f"explode(sequence(n - {slack}, n + {slack})) AS other_n")
+
+
+def _thirds(names: DataFrame) -> DataFrame:
+    """The signatures of long names, each with the ``rest`` of the name around its stretch."""
+    return (
+        spread(names, "name")
+        .selectExpr("*", f"IF(is_left, {MAX_EDITS}, 0) AS slack")
+        .selectExpr("*", "explode(sequence(n - slack, n + slack)) AS other_n")
         .selectExpr("*", "explode(sequence(0, 2)) AS part")
-        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
-        .selectExpr(name, f"xxhash64(other_n, part, {stretch}) AS signature")
+        .selectExpr("*", "explode(sequence(-slack, slack)) AS shift")
+        .selectExpr(
+            "*",
+            "int(other_n * part DIV 3) + shift AS start",
+            "int(other_n * (part + 1) DIV 3) + shift - start AS size",
+        )
+        .where("start >= 0 AND start + size <= n")
+        .selectExpr(
+            "name",
+            "is_left",
+            "xxhash64(scope, other_n, part, substring(rest, start + 1, size)) AS signature",
+            "overlay(rest, '', start + 1, size) AS rest",
+        )
+    )
+
+
+def _with_crowds(thirds: DataFrame) -> DataFrame:
+    """The signatures that both sides have, with ``is_crowded`` and what all their rests share."""
+
+    def n_shared(text: str) -> str:
+        low, high = f"split(min({text}), '')", f"split(max({text}), '')"
+        agree = f"zip_with({low}, {high}, (a, b) -> a <=> b AND a != '')"
+        return f"int(array_position({agree} || array(false), false)) - 1"
+
+    groups = per_key(
+        thirds,
+        ["signature"],
+        F.expr("least(count_if(is_left), count_if(NOT is_left)) AS n_fewer"),
+        F.expr("min(length(rest)) AS shortest"),
+        F.expr(f"{n_shared('rest')} AS n_leading"),
+        F.expr(f"{n_shared('reverse(rest)')} AS n_trailing"),
+    )
+    return thirds.join(groups.where("n_fewer > 0"), "signature").withColumns(
+        {
+            "is_crowded": F.col("n_fewer") > _FEW_NAMES,
+            "n_trailing": F.expr("least(n_trailing, shortest - n_leading)"),
+        }
     )
-    return deletions.unionByName(thirds)
