@@ -11,6 +11,7 @@ from tests.support import arrow_table, assert_same_rows, run_sql, select
 from waystation import read_feed
 from waystation.plans import plain_sql
 from waystation.sources import storage
+from waystation.sources.stored import Batch
 from waystation.streaming.feed_files import FeedIngest
 from waystation.streaming.requests import ConnectionAnswers, SearchSessions, StationDemand
 from waystation.streaming.stop_times import StationTotals, TripAssembly
@@ -88,6 +89,33 @@ def test_a_late_request_joins_two_sessions_while_the_job_runs(spark, tmp_path):
     assert any((tmp_path / "tables" / "_checkpoint" / "state").rglob("*.changelog"))
 
 
+def test_a_batch_of_sessions_reads_no_earlier_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SearchSessions, "fold_after", 3)
+    job, inbox = SearchSessions(spark, str(tmp_path / "tables")), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(day):
+        asked = [{"request_id": day, "rider_id": 7, "asked_at": datetime(2025, 3, day, 12)}]
+        pq.write_table(arrow_table("journey_requests", asked), inbox / f"{day}.parquet")
+
+    for day in range(1, 5):
+        deliver(day)
+    assert job.catch_up(str(inbox), files_per_batch=1).count() == 4
+
+    files_read, read = set(), Batch.read
+
+    def watched(batch, name, *parts):
+        rows = read(batch, name, *parts)
+        if name == "requests":
+            files_read.update(rows.selectExpr("input_file_name()").collect())
+        return rows
+
+    monkeypatch.setattr(Batch, "read", watched)
+    deliver(5)
+    assert job.catch_up(str(inbox)).count() == 5
+    assert len(files_read) == 1
+
+
 def test_an_older_release_never_replaces_a_newer_one(spark, odd_dir, tmp_path):
     files = pq.read_table(f"{odd_dir}/feed_files.parquet").sort_by([("release_no", "descending")])
     job, inbox = FeedIngest(spark, str(tmp_path / "tables")), tmp_path / "inbox"

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waystation.schemas import Layout
 from waystation.session import defaults
-from waystation.sources.stored import Batch, StoredTables
+from waystation.sources.stored import FOLD_AFTER, Batch, StoredTables
 
 # The jobs remember every key that they have seen, which would outgrow the heap.
 _STATE_ON_DISK = {
@@ -27,10 +27,12 @@ class StreamingJob(ABC):
 
     layout: ClassVar[Layout]
     table_keys: ClassVar[Mapping[str, Sequence[str]]]
+    table_parts: ClassVar[Mapping[str, str]] = {}
+    fold_after: ClassVar[int] = FOLD_AFTER
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.tables = StoredTables(spark, root, self.table_keys)
+        self.tables = StoredTables(spark, root, self.table_keys, self.fold_after, self.table_parts)
 
     @abstractmethod
     def changes(self, arriving: DataFrame) -> DataFrame:

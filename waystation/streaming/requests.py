@@ -18,6 +18,10 @@ from waystation.streaming.job import StreamingJob
 SESSION_PAUSE = "30 minutes"
 
 
+def _day(moment: str) -> str:
+    return f"unix_date(date({moment}))"
+
+
 class ConnectionAnswers(StreamingJob):
     """Appends each request's direct routes to a table, or one ``no_direct`` row."""
 
@@ -52,34 +56,39 @@ class ConnectionAnswers(StreamingJob):
 class StationDemand(StreamingJob):
     """Counts requests per start station and hour of asking, however late they arrive.
 
-    Names that are no station form one group with a null ``station``.
+    Names that are no station form one group with a null ``station``. Requests are counted under
+    the name as asked before it is looked up, so a hub sends one row per hour into that join.
     """
 
     layout = JOURNEY_REQUESTS
-    table_keys = {"demand": ["window_start", "station"]}
+    table_keys = {"demand": ["window_start", "start_stop"]}
 
     def __init__(self, feed: Feed, root: str, late_after_minutes: int = 10):
         super().__init__(feed.stops.sparkSession, root)
         self._feed = feed
         self._late_after_minutes = late_after_minutes
 
+    @cached_property
+    def _stations(self) -> DataFrame:
+        return materialize(self._feed.stations.toDF("station"))
+
     def changes(self, arriving: DataFrame) -> DataFrame:
-        stations = materialize(self._feed.stations.toDF("station"))
         is_late = f"received_at - asked_at > INTERVAL {self._late_after_minutes} MINUTES"
         return (
             arriving.select("request_id", "start_stop", "asked_at", "received_at")
             .dropDuplicates(["request_id"])
-            .join(stations, F.expr("start_stop = station"), "left")
-            .groupBy(F.window("asked_at", "1 hour"), "station")
+            .groupBy(F.window("asked_at", "1 hour"), "start_stop")
             .agg(F.expr("count(*) AS n_requests"), F.expr(f"count_if({is_late}) AS n_late"))
             .selectExpr("window.start AS window_start", "* EXCEPT (window)")
         )
 
     def store(self, changes: DataFrame, batch: Batch) -> None:
-        batch.write("demand", changes)
+        is_station = F.expr("start_stop = station")
+        batch.write("demand", batch.stage(changes).join(self._stations, is_station, "left"))
 
     def result(self) -> DataFrame:
-        return self.tables.read("demand")
+        totals = (F.sum(name).alias(name) for name in ("n_requests", "n_late"))
+        return self.tables.read("demand").groupBy("window_start", "station").agg(*totals)
 
 
 class SearchSessions(StreamingJob):
@@ -87,10 +96,12 @@ class SearchSessions(StreamingJob):
 
     Open sessions are in the table too. A late request can join two sessions, so those that a
     rider's new requests could touch are withdrawn and worked out again from the stored requests.
+    Both tables are split by day, and a batch reads only the days that it reaches back to.
     """
 
     layout = JOURNEY_REQUESTS
-    table_keys = {"requests": [], "sessions": ["rider_id", "session_start"]}
+    table_keys = {"requests": [], "sessions": ["rider_id", "session_end"]}
+    table_parts = {"requests": _day("asked_at"), "sessions": _day("session_end")}
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         known = arriving.where("rider_id IS NOT NULL")
@@ -103,21 +114,25 @@ class SearchSessions(StreamingJob):
         if batch.is_first:
             batch.write("sessions", search_sessions(new))
             return
-        riders = per_key(new, ["rider_id"], F.expr("min(asked_at) AS since"))
-        withdrawn = batch.stage(
-            batch.read("sessions")
-            .join(riders, "rider_id")
-            .where(f"session_end >= since - INTERVAL {SESSION_PAUSE}")
-            .select("rider_id", "session_start")
-        )
-        reopened = per_key(riders.union(withdrawn), ["rider_id"], F.expr("min(since) AS since"))
-        again = batch.read("requests").join(reopened, "rider_id").where("asked_at >= since")
+        since = F.expr(f"min(asked_at) - INTERVAL {SESSION_PAUSE} AS since")
+        riders = per_key(new, ["rider_id"], since)
+        withdrawn = batch.stage(_rows_since(batch, "sessions", "session_end", riders))
+        starts = riders.union(withdrawn.select("rider_id", "session_start"))
+        reopened = per_key(starts, ["rider_id"], F.expr("min(since) AS since"))
+        again = batch.stage(_rows_since(batch, "requests", "asked_at", reopened))
         # A row that holds only its key takes the place of a withdrawn session.
-        sessions = search_sessions(batch.stage(again))
-        batch.write("sessions", sessions.unionByName(withdrawn, allowMissingColumns=True))
+        blanks = withdrawn.select(*self.table_keys["sessions"])
+        batch.write("sessions", search_sessions(again).unionByName(blanks, True))
 
     def result(self) -> DataFrame:
-        return self.tables.read("sessions").where("session_end IS NOT NULL")
+        return self.tables.read("sessions").where("session_start IS NOT NULL")
+
+
+def _rows_since(batch: Batch, table: str, moment: str, riders: DataFrame) -> DataFrame:
+    """The riders' rows whose ``moment`` is not before their ``since``."""
+    (first_day,) = riders.selectExpr(f"nvl(min({_day('since')}), {2**31 - 1})").first()
+    rows = batch.read(table, f"part >= {first_day}")
+    return rows.join(riders, "rider_id").where(f"{moment} >= since")
 
 
 def search_sessions(requests: DataFrame) -> DataFrame:

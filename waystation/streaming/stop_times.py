@@ -11,16 +11,20 @@ from waystation.schemas import STOP_TIMES
 from waystation.sources.stored import Batch
 from waystation.streaming.job import StreamingJob
 
+_STATION_PART = "pmod(hash(stop_name_normal), 64)"
+
 
 class StationTotals(StreamingJob):
     """Keeps each station's departures, exact number of routes and opening hours current.
 
     Spark's state only filters out rows seen before. The totals live in the stored table, with one
-    stored row per station and route, so no state row grows with a hub.
+    stored row per station and route, so no state row grows with a hub. Both tables are split
+    by a hash of the station, and a batch reads only the parts of its own stations.
     """
 
     layout = STOP_TIMES
     table_keys = {"station_routes": [], "totals": ["stop_name_normal"]}
+    table_parts = dict.fromkeys(table_keys, _STATION_PART)
 
     def __init__(self, feed: Feed, root: str):
         super().__init__(feed.stops.sparkSession, root)
@@ -44,12 +48,13 @@ class StationTotals(StreamingJob):
         )
         added = batch.stage(calls.groupBy(*station_route).agg(*_sum_up()))
         routes = added.select(*station_route)
+        touched = F.col("part").isin(added.selectExpr(f"collect_set({_STATION_PART})").first()[0])
         if not batch.is_first:
-            routes = routes.join(batch.read("station_routes"), station_route, "left_anti")
+            routes = routes.join(batch.read("station_routes", touched), station_route, "left_anti")
         new_routes = batch.write("station_routes", routes).selectExpr("*", "1L AS n_routes")
         parts = added.unionByName(new_routes, allowMissingColumns=True)
         if not batch.is_first:
-            before = batch.read("totals").join(added, "stop_name_normal", "left_semi")
+            before = batch.read("totals", touched).join(added, "stop_name_normal", "left_semi")
             parts = parts.unionByName(before, allowMissingColumns=True)
         n_routes = F.expr("sum(n_routes) AS n_routes")
         batch.write("totals", parts.groupBy("stop_name_normal").agg(*_sum_up(), n_routes))
