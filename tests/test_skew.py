@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, feed_of, rows, run_sql, table
 from waystation import read_feed
+from waystation.graph.two_ended import TwoEndedSearch
 from waystation.operators import schedule
 from waystation.operators.connections import change_candidates
 from waystation.operators.route_pairs import route_interchange_counts
@@ -84,3 +85,39 @@ def test_journeys_from_a_hub_do_not_list_its_neighbours(spark):
     outward = spark.range(300).selectExpr("'hub' AS from_station", "string(id) AS to_station")
     spokes = outward.union(outward.select("to_station", "from_station"))
     assert change_candidates(spokes.toDF("start_stop", "end_stop"), spokes).count() == 600
+
+
+def test_searches_between_two_hubs_grow_with_the_searches_alone(spark):
+    def n_labels(n):
+        spokes = [(hub, f"{hub}{spoke}") for hub in "AB" for spoke in range(n)]
+        arcs = [arc for a, b in [("A", "B"), *spokes] for arc in ((a, b), (b, a))]
+        searches = [(spoke, f"A{spoke}", f"B{spoke}", 0, 0) for spoke in range(n)]
+        columns = "search bigint, origin string, target string, ready bigint, deadline bigint"
+        searches = table(spark, columns, searches)
+        with TwoEndedSearch(table(spark, "tail string, head string", arcs)) as search:
+            assert_same_rows(search.hops(searches), [(spoke, 3) for spoke in range(n)])
+            with search._run(searches) as states:
+                return states.count()
+
+    assert n_labels(2000) == 2 * n_labels(1000) < 30 * 2000
+
+
+def test_the_hub_platform_is_split_when_stop_times_meet_their_stops(spark):
+    session = session_with(
+        spark,
+        adaptive_enabled=True,
+        autoBroadcastJoinThreshold=-1,
+        shuffle_partitions=16,
+        adaptive_advisoryPartitionSizeInBytes="8k",
+        adaptive_skewJoin_skewedPartitionThresholdInBytes="8k",
+    )
+    feed = feed_of(session, {"1/a": " ".join(map(str, range(100)))})
+    stop_times = session.range(30_000, numPartitions=8).selectExpr(
+        "IF(id < 3, '1/a', string(id)) AS trip_id",
+        "int(id) AS stop_sequence",
+        "string(IF(id % 3 = 0, 0, id % 100)) AS stop_id",
+        "'08:00:00' AS departure_time",
+    )
+    calls = feed.replacing(stop_times=stop_times).calls
+    assert len(calls.collect()) == 3
+    assert "(skew=true) [stop_id" in calls._jdf.queryExecution().executedPlan().toString()

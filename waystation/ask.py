@@ -1,21 +1,22 @@
 """One question at a time, given as arguments.
 
 Each function puts its question into a one-row table and runs the operator that answers whole
-tables of them, so both ways give the same rows. ``feed`` is a `Feed` or the path of a feed
-folder. Station names must be normalised: ``"also ter"``, not ``"Alsó tér"``. Route numbers may be
-integers or text.
+tables of them, so both ways give the same rows. ``feed`` is a `Feed`, or the path of a feed folder
+or of a published feed. Station names must be normalised: ``"also ter"``, not ``"Alsó tér"``.
+Route numbers may be integers or text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
-from waystation.operators import activity, frequency, schedule
+from waystation.operators import activity, departures, frequency, itineraries, schedule
 from waystation.operators import connections as searches
 from waystation.schemas import JOURNEY_REQUESTS, LOOKUP_REQUESTS, Layout
 from waystation.sources.csv_feed import FeedSource, as_feed
@@ -32,10 +33,10 @@ def timetable(
     feed: FeedSource, stop_name: str, route: int | str | None = None, hour: int | None = None
 ) -> DataFrame:
     """What leaves a station, in time order, optionally for one route number and one hour."""
-    departures = _look_up(
+    leaving = _look_up(
         schedule.timetable, feed, stop_name=stop_name, route_number=route, hour_filter=hour
     )
-    return departures.orderBy("position")
+    return leaving.orderBy("position")
 
 
 def route_stops(feed: FeedSource, route: int | str, direction_id: int = 0) -> DataFrame:
@@ -99,6 +100,28 @@ def connections(
     return _search(partial(searches.connections, prefer=prefer), feed, start_stop, end_stop, hour)
 
 
+def next_departures(
+    feed: FeedSource, stop_name: str, at: datetime, route: int | str | None = None, top_n: int = 5
+) -> DataFrame:
+    """What really leaves a station next after a local date and time."""
+    feed = as_feed(feed)
+    question = _question(
+        feed, LOOKUP_REQUESTS, stop_name=stop_name, asked_at=str(at), route_number=route
+    )
+    board = departures.next_departures(_through(feed, stop_name), question, top_n)
+    return board.drop("request_id").orderBy("position")
+
+
+def plan_journey(
+    feed: FeedSource, start_stop: str, end_stop: str, travel_date: date, hour: int | None = None
+) -> DataFrame:
+    """The legs of each itinerary worth taking on a date, the one that arrives first on top."""
+    feed, ends = as_feed(feed), {"start_stop": start_stop, "end_stop": end_stop}
+    question = _question(feed, JOURNEY_REQUESTS, **ends, travel_date=travel_date, hour_filter=hour)
+    legs = itineraries.plan_itineraries(feed, question)
+    return legs.drop("request_id").orderBy("option_no", "leg_no")
+
+
 def _question(feed: Feed, layout: Layout, **arguments: object) -> DataFrame:
     arguments = {"request_id": 0} | arguments
     values = ", ".join(f"CAST(:{name} AS {layout.columns[name]})" for name in arguments)
@@ -110,9 +133,17 @@ def _at(feed: Feed, *stations: str) -> Feed:
     return feed.with_stop_times_of(stops.select("stop_id"))
 
 
+def _through(feed: Feed, *stations: str) -> Feed:
+    return feed.with_stop_times_of(_at(feed, *stations).stop_times.select("trip_id"))
+
+
 def _look_up(operator: _Operator, source: FeedSource, **arguments: object) -> DataFrame:
-    """Answer from the stop times of the asked station, or else of the asked route number."""
+    """Answer from the stop times of the asked station and hours, or else of the route number."""
     feed = as_feed(source)
+    if (hour := arguments.get("hour_filter")) is not None:
+        feed = feed.in_hours(int(hour), int(hour) + 1)
+    elif None not in (window := (arguments.get("start_hour"), arguments.get("end_hour"))):
+        feed = feed.in_hours(*map(int, window))
     if "stop_name" in arguments:
         part = _at(feed, arguments["stop_name"])
     else:
@@ -126,7 +157,7 @@ def _search(
 ) -> DataFrame:
     """Answer from the trips that call at either end."""
     feed = as_feed(source)
-    part = feed.with_stop_times_of(_at(feed, start_stop, end_stop).stop_times.select("trip_id"))
+    part = _through(feed, start_stop, end_stop)
     question = _question(
         feed, JOURNEY_REQUESTS, start_stop=start_stop, end_stop=end_stop, hour_filter=hour
     )

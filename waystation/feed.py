@@ -150,9 +150,18 @@ class Feed:
         calls = self.trip_calls(*columns).selectExpr("* EXCEPT (halts)", "inline(halts)")
         return calls.withColumnRenamed("station", "stop_name_normal")
 
+    def dimensions(self) -> dict[str, DataFrame]:
+        """All tables that the feed has besides ``stop_times``, by name."""
+        calendars = {
+            layout.name: layout.conform(self._table(layout))
+            for layout in schemas.CALENDAR_LAYOUTS
+            if layout.name in self._tables
+        }
+        return {"routes": self.routes, "trips": self.trips, "stops": self.stops} | calendars
+
     def replacing(self, **tables: DataFrame) -> Feed:
         """The same feed with some tables exchanged."""
-        return Feed(ChainMap(tables, self._tables))
+        return type(self)(ChainMap(tables, self._tables))
 
     def on_services(self, service_ids: Collection[str] | None) -> Feed:
         """The feed with only the trips of these services; None keeps all."""
@@ -165,6 +174,11 @@ class Feed:
         services = self.running_dates.where(F.col("service_date") == service_date)
         return self.replacing(trips=self.trips.join(services, "service_id", "left_semi"))
 
+    def in_hours(self, start_hour: int, end_hour: int) -> Feed:
+        """The feed with only the stop times that leave from one hour up to another."""
+        within = F.col("departure_hour").between(start_hour, end_hour - 1)
+        return self.replacing(stop_times=self.stop_times.where(within))
+
     def at_stations(self, stations: DataFrame) -> Feed:
         """The feed with only the stops of the stations in a one-column table."""
         wanted = per_key(stations.toDF("stop_name_normal"), ["stop_name_normal"])

@@ -34,5 +34,6 @@ def hops_between(pairs: DataFrame, edges: DataFrame) -> DataFrame:
             "*", "0L AS ready", "0L AS deadline", "monotonically_increasing_id() AS search"
         )
     )
-    found = TwoEndedSearch(searches, edges.toDF("tail", "head")).hops()
+    with TwoEndedSearch(edges.toDF("tail", "head")) as search:
+        found = search.hops(searches)
     return searches.join(found, "search").select("origin", "target", "hops")

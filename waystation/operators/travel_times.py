@@ -1,7 +1,8 @@
-"""Travel times between one station and all others on one date, with any number of changes."""
+"""Travel times between stations on one date, with any number of changes."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,16 @@ from waystation.operators.boards import (
     arrival_of,
     first_ride,
     ride_boards,
+    serves_from,
     timed_rides,
     timed_trips,
 )
 from waystation.operators.departures import MIN_CHANGE_SECS
+from waystation.operators.frequency import PEAK_END_HOUR, PEAK_START_HOUR
+from waystation.operators.network import LINK
 from waystation.operators.reachability import chosen_station
-from waystation.operators.skew import per_key
-from waystation.sources.scratch import materialize
+from waystation.operators.skew import per_key, spread
+from waystation.sources.scratch import Latest, materialize
 
 
 def earliest_arrivals(
@@ -58,12 +62,69 @@ def last_departures(
     )
 
 
+def station_accessibility(
+    feed: Feed,
+    service_date: date,
+    start_hour: int = PEAK_START_HOUR,
+    end_hour: int = PEAK_END_HOUR,
+    minutes: Sequence[int] = (15, 30, 45),
+) -> DataFrame:
+    """For each station, how many others some journey from it reaches within so many ``minutes``.
+
+    A journey sets off from ``start_hour`` up to ``end_hour`` and lasts from that departure to its
+    last arrival. All stations and departures are searched together, one more ride at each step. Of
+    the journeys between two stations, only those go on that no later one arrives as early as.
+    """
+    trips, longest = timed_trips(feed), 60 * max(minutes)
+    rides = materialize(
+        timed_rides(_running_on(feed, trips, service_date))
+        .where(f"from_station != to_station AND arrival - departure <= {longest}")
+        .where(f"departure >= {3600 * start_hour} AND arrival < {3600 * end_hour + longest}")
+        .groupBy(*LINK, "departure")
+        .agg(F.expr("min(arrival) AS arrival"))
+    )
+    boards = materialize(ride_boards(rides)).withColumnsRenamed(dict(zip(LINK, ("via", "next"))))
+    first_rides = rides.where(f"departure < {3600 * end_hour}").selectExpr("*", "true AS is_new")
+    store = Latest()
+    journeys = store(_unbeaten(first_rides))
+    while not (new := journeys.where("is_new")).isEmpty():
+        onward = (
+            spread(new, "from_station")
+            .selectExpr("*", "to_station AS via", f"arrival + {MIN_CHANGE_SECS} AS ready")
+            .join(boards, "via")
+            .where(f"ready + fastest <= departure + {longest} AND {serves_from('ready')}")
+            .where("next != from_station")
+            .groupBy("from_station", "next", "departure")
+            .agg(F.expr(f"int(min({arrival_of(first_ride('board', 'ready'))})) AS arrival"))
+            .where(f"arrival <= departure + {longest}")
+            .withColumn("is_new", F.lit(True))
+        )
+        journeys = store(_unbeaten(journeys.withColumn("is_new", F.lit(False)).union(onward)))
+    quickest = journeys.groupBy(*LINK).agg(F.expr("min(arrival - departure) AS secs"))
+    within = (F.expr(f"count_if(secs <= {60 * limit}) AS n_within_{limit}") for limit in minutes)
+    stations = per_key(trips.selectExpr("explode(halts.station) from_station"), ["from_station"])
+    scored = stations.join(per_key(quickest, ["from_station"], *within), "from_station", "left")
+    return scored.fillna(0).withColumnRenamed("from_station", "stop_name_normal")
+
+
+def _unbeaten(journeys: DataFrame) -> DataFrame:
+    """Drop the journeys that another matches or beats at both ends. Of equals, an old one stays."""
+    rivals = f"""PARTITION BY {', '.join(LINK)} ORDER BY departure DESC, arrival, is_new
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    marked = journeys.selectExpr("*", f"min(arrival) OVER ({rivals}) <= arrival AS is_beaten")
+    return marked.where("is_beaten IS NOT TRUE").drop("is_beaten")
+
+
+def _running_on(feed: Feed, trips: DataFrame, service_date: date) -> DataFrame:
+    services = feed.running_dates.where(F.col("service_date") == service_date)
+    return trips.join(services, "service_id", "left_semi")
+
+
 def _rides_on(feed: Feed, service_date: date, station: str | None) -> tuple[DataFrame, DataFrame]:
     """The rides of one date, and a table with the given station or else the hub."""
     trips = timed_trips(feed)
     chosen = chosen_station(trips.selectExpr("halts.station AS stations", "1 AS n_trips"), station)
-    services = feed.running_dates.where(F.col("service_date") == service_date)
-    return timed_rides(trips.join(services, "service_id", "left_semi")), chosen
+    return timed_rides(_running_on(feed, trips, service_date)), chosen
 
 
 def _search_outward(rides: DataFrame, origin: DataFrame, start_secs: int) -> DataFrame:
@@ -71,7 +132,8 @@ def _search_outward(rides: DataFrame, origin: DataFrame, start_secs: int) -> Dat
 
     Each step takes one more ride from the stations whose arrival has just improved.
     """
-    boards = materialize(ride_boards(rides.where("from_station != to_station")).drop("fastest"))
+    boards = ride_boards(rides.where("from_station != to_station"))
+    boards = materialize(boards.select(*LINK, "board"))
     stations = per_key(boards.selectExpr("explode(array(from_station, to_station)) node"), ["node"])
     arcs = boards.toDF("node", "next", "board").union(stations.selectExpr("node", "node", "NULL"))
     ready = f"best.arrival + IF(best.n_rides = 0, 0, {MIN_CHANGE_SECS})"
