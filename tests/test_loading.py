@@ -72,6 +72,30 @@ def test_file_order_is_kept_across_pieces(spark, tmp_path):
     assert rows(trips.select("trip_id", "route_id")) == [(trip_id, "R1") for trip_id in "ZMBXAC"]
 
 
+def test_each_piece_is_read_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "a feed, 100%"
+    folder.mkdir()
+    pieces = tiny_feed.write(folder, trips=None) / "trips.txt"
+    pieces.mkdir()
+    (pieces / "part-1.csv").write_text("trip_id,route_id\nZ,R1\n")
+    (pieces / "part-2.csv").write_text("route_id,service_id,trip_id\nR2,WK,M\n")
+    (pieces / "part-3.csv").write_text("trip_id,route_id\nA,R3\n")
+    trips = load_feed(spark, folder).trips.orderBy("trip_ord")
+    expected = [("Z", "R1", None), ("M", "R2", "WK"), ("A", "R3", None)]
+    assert rows(trips.select("trip_id", "route_id", "service_id")) == expected
+
+    (pieces / "part-4.csv").write_text("trip_id\nB\n")
+    with pytest.raises(FeedError, match="route_id"):
+        load_feed(spark, folder)
+
+
+def test_a_quoted_line_break_stays_in_its_value(spark, tmp_path):
+    stops = 'stop_id,stop_name,stop_lat\nA1,"Two\n""lines""",47.5\nB1,One line,47.6\n'
+    feed = load_feed(spark, tiny_feed.write(tmp_path, stops=stops))
+    expected = [("A1", 'Two\n"lines"', 47.5), ("B1", "One line", 47.6)]
+    assert_same_rows(feed.stops.select("stop_id", "stop_name", "stop_lat"), expected)
+
+
 def test_first_trips(tiny):
     firsts = joined_stop_times(tiny).where("is_first_trip").select("trip_id").distinct()
     assert {trip_id for (trip_id,) in rows(firsts)} == {"T9", "T3", "T4", "T5", "T6", "T7", "TN"}

@@ -2,13 +2,16 @@
 
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import distance_m
 from tests.support import assert_same_rows, rows, select
 from waystation import read_feed, read_table
+from waystation.models import stop_matching
 from waystation.models.demand_forecast import forecast_week
 from waystation.models.holdout import is_held_out
 from waystation.models.ride_times import held_out_ride_times
@@ -68,8 +71,35 @@ def test_stop_matching(spark, larger_sample_dir):
     labelled = [pair for pair in found if pair.same_place is not None]
     assert all(pair.stop_a[-1] in "05" for pair in labelled)
     same = {pair for pair in labelled if pair.same_place}
-    predicted = {pair for pair in labelled if pair.score >= 0.5}
-    assert 2 * len(same & predicted) / (len(same) + len(predicted)) >= 0.98
+    station = dict(select(larger_sample_dir, "SELECT stop_id, station FROM keyed_stops"))
+
+    def f1(predicted):
+        return 2 * len(same & predicted) / (len(same) + len(predicted))
+
+    by_name = f1({pair for pair in labelled if station[pair.stop_a] == station[pair.stop_b]})
+    assert f1({pair for pair in labelled if pair.score >= 0.5}) >= max(0.98, by_name)
+
+    platforms = select(
+        larger_sample_dir,
+        """SELECT stop_id, parent_station, (stop_lat, stop_lon) FROM keyed_stops
+           WHERE station IS NOT NULL AND is_positioned AND coalesce(location_type, 0) = 0""",
+    )
+    expected = [
+        (a, b, None if None in (parent_a, parent_b) else parent_a == parent_b)
+        for (a, parent_a, at_a), (b, parent_b, at_b) in combinations(sorted(platforms), 2)
+        if distance_m(at_a, at_b) <= 400 and (None in (parent_a, parent_b) or a[-1] in "05")
+    ]
+    assert_same_rows([pair[:3] for pair in found], expected)
+
+
+def test_stop_matching_ignores_held_out_labels(spark, larger_sample_dir, monkeypatch):
+    feed, candidate_pairs = read_feed(spark, larger_sample_dir), stop_matching.candidate_pairs
+    scores = rows(score_stop_pairs(feed).drop("same_place"))
+    flipped = candidate_pairs(feed).withColumn(
+        "same_place", F.col("same_place") != is_held_out("stop_a")
+    )
+    monkeypatch.setattr(stop_matching, "candidate_pairs", lambda _: flipped)
+    assert_same_rows(score_stop_pairs(feed).drop("same_place"), scores)
 
 
 def test_stop_matching_without_labels_goes_by_name(spark, odd_dir):

@@ -6,6 +6,8 @@ from waystation.functions.names import normalize_name
 from waystation.schemas import FeedError
 from waystation.session import cluster_session, local_session
 from waystation.sources.csv_feed import load_feed
+from waystation.sources.published_feed import read_published_feed
+from waystation.sources.sinks import publish_call_table
 from waystation.sources.table_folder import read_feed, read_table
 
 __all__ = [
@@ -16,6 +18,8 @@ __all__ = [
     "load_feed",
     "local_session",
     "normalize_name",
+    "publish_call_table",
     "read_feed",
+    "read_published_feed",
     "read_table",
 ]

@@ -30,11 +30,19 @@ TRANSFER_COLUMNS = [
     "second_route_destination",
 ]
 
+_SAME_ENDS = "start_stop = from_station AND end_stop = to_station"
+
 
 def direct_connections(feed: FeedSource, requests: DataFrame) -> DataFrame:
     """One row per request, route and headsign that goes from start to end without a change."""
-    found = direct_routes(direct_offers(legs(as_feed(feed))), _journeys(requests))
-    return found.select("request_id", "route_number", "mode", "destination")
+    return direct_rides(as_feed(feed), requests).drop("route_id")
+
+
+def direct_rides(feed: Feed, requests: DataFrame) -> DataFrame:
+    """The `direct_connections` with their ``route_id``."""
+    offers = direct_offers(legs(feed, between=per_key(requests, PAIR)))
+    found = direct_routes(offers, _journeys(requests))
+    return found.select("request_id", "route_id", "route_number", "mode", "destination")
 
 
 def transfer_connections(feed: FeedSource, requests: DataFrame) -> DataFrame:
@@ -93,12 +101,13 @@ def connections(feed: FeedSource, requests: DataFrame, prefer: str = "direct") -
     return answered.select("request_id", "status", "mode", *TRANSFER_COLUMNS)
 
 
-def legs(feed: Feed) -> DataFrame:
+def legs(feed: Feed, between: DataFrame | None = None) -> DataFrame:
     """Where each route and headsign takes a rider without a change, and in which ``hours``.
 
     One row per ``from_station``, ``to_station``, spelling of the latter, ``route_id`` and
     ``destination``. Trips that make the same stops are merged before their stops are paired, so
-    the table grows with the network and not with how often it is served.
+    the table grows with the network and not with how often it is served. Given a table of distinct
+    `PAIR` columns, only the legs ``between`` those are built.
     """
     trips = rows_by_trip(feed.stop_times.where("stop_id IS NOT NULL"), "stop_id", "departure_hour")
     boardings = (
@@ -113,11 +122,15 @@ def legs(feed: Feed) -> DataFrame:
     routes = feed.routes.select(
         "route_id", F.expr("route_short_name AS route_number"), mode_name().alias("mode")
     )
-    return (
+    rides = (
         boardings.join(origins, F.expr("stops[place] = from_stop"))
         .selectExpr("*", "explode(slice(stops, place + 2, size(stops))) AS to_stop")
         .join(targets, "to_stop")
-        .groupBy("from_station", "to_station", "to_name", "route_id", "destination")
+    )
+    if between is not None:
+        rides = rides.join(between, F.expr(_SAME_ENDS), "left_semi")
+    return (
+        rides.groupBy("from_station", "to_station", "to_name", "route_id", "destination")
         .agg(merge_hours("hours").alias("hours"))
         .join(routes, "route_id")
     )
@@ -131,8 +144,7 @@ def direct_offers(all_legs: DataFrame) -> DataFrame:
 
 def direct_routes(offers: DataFrame, journeys: DataFrame, how: str = "inner") -> DataFrame:
     """Join distinct journey requests to the `direct_offers` that serve them."""
-    same_ends = F.expr("start_stop = from_station AND end_stop = to_station")
-    return journeys.join(offers, same_ends & admits_hour("hours", "hour_filter"), how)
+    return journeys.join(offers, F.expr(_SAME_ENDS) & admits_hour("hours", "hour_filter"), how)
 
 
 def change_candidates(pairs: DataFrame, rides: DataFrame) -> DataFrame:

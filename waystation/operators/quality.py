@@ -56,37 +56,41 @@ def fill_missing_times(feed: Feed) -> DataFrame:
     That is ``given``; ``estimated``, spaced evenly between the timed rows around it; or ``unknown``
     where a side has no timed row or time runs backwards between them.
     """
-    rows = (
-        _in_trip_order(feed.stop_times, "departure_secs")
-        .selectExpr(
-            "*", "IF(departure_secs IS NULL, NULL, struct(place, departure_secs AS secs)) AS timed"
-        )
-        .selectExpr(
-            "*",
-            f"lag(timed) IGNORE NULLS OVER ({_ALONG_TRIP}) AS before",
-            f"lead(timed) IGNORE NULLS OVER ({_ALONG_TRIP}) AS after",
-        )
+    rows = estimate_departures(_in_trip_order(feed.stop_times, "departure_secs"), _ALONG_TRIP)
+    return rows.select("trip_id", "stop_sequence", "departure_secs", "source")
+
+
+def estimate_departures(rows: DataFrame, along: str) -> DataFrame:
+    """Fill in ``departure_secs`` by each row's ``place`` in a window, and add their ``source``."""
+    timed = "IF(departure_secs IS NULL, NULL, struct(place, departure_secs AS secs))"
+    around = rows.selectExpr(
+        "*",
+        f"lag({timed}) IGNORE NULLS OVER ({along}) AS before",
+        f"lead({timed}) IGNORE NULLS OVER ({along}) AS after",
     )
     elapsed = "bigint(after.secs - before.secs) * (place - before.place)"
     estimate = f"int(before.secs + {elapsed} DIV (after.place - before.place))"
-    return rows.selectExpr(
-        "trip_id",
-        "stop_sequence",
-        f"nvl(timed.secs, IF(after.secs >= before.secs, {estimate}, NULL)) AS departure_secs",
-        """CASE WHEN timed IS NOT NULL THEN 'given'
-                WHEN after.secs >= before.secs THEN 'estimated'
-                ELSE 'unknown'
-           END AS source""",
-    )
+    secs = f"nvl(departure_secs, IF(after.secs >= before.secs, {estimate}, NULL))"
+    source = """CASE WHEN departure_secs IS NOT NULL THEN 'given'
+                     WHEN after.secs >= before.secs THEN 'estimated'
+                     ELSE 'unknown'
+                END"""
+    filled = around.withColumns({"departure_secs": F.expr(secs), "source": F.expr(source)})
+    return filled.drop("before", "after")
 
 
 def duplicate_trips(feed: Feed) -> DataFrame:
     """The trips that repeat an earlier trip's route, service, stops and departure times."""
+    return repeated_runs(feed.stop_times, feed.trips)
+
+
+def repeated_runs(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """`duplicate_trips` for any stop times that have ``departure_secs``."""
     run = "struct(route_id, service_id, halts.stop_id, halts.departure_secs)"
     runs = (
-        rows_by_trip(feed.stop_times, "stop_id", "departure_secs")
+        rows_by_trip(stop_times, "stop_id", "departure_secs")
         .where("size(halts) >= 2")
-        .join(feed.trips.dropna(subset=["route_id", "service_id"]), "trip_id")
+        .join(trips.dropna(subset=["route_id", "service_id"]), "trip_id")
         .selectExpr("trip_id", "route_id", "trip_ord", f"unhex(sha2(to_json({run}), 256)) AS run")
     )
     groups = per_key(

@@ -70,11 +70,18 @@ def round_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return reachability.round_trip_groups(read_feed(spark, data_dir))
 
 
+def critical_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stations are cut off when nothing can pass through each station."""
+    return reachability.critical_stations(read_feed(spark, data_dir))
+
+
 def station_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's importance in the flow of the whole network."""
     return reachability.station_rank(read_feed(spark, data_dir))
 
 
-def approx_station_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_station_betweenness(
+    spark: SparkSession, data_dir: str, max_error: float = 0.05
+) -> DataFrame:
     """The stations that most shortest journeys pass through."""
-    return reachability.station_betweenness(read_feed(spark, data_dir))
+    return reachability.station_betweenness(read_feed(spark, data_dir), max_error)

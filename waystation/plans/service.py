@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waystation.operators import activity, calendar, frequency, sketches
+from waystation.operators import activity, blocks, calendar, coverage, frequency, sketches
 from waystation.plans.inputs import output_root, read_lookups
 from waystation.sources import sinks
 from waystation.sources.table_folder import read_feed
@@ -116,3 +116,13 @@ def service_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vehicles each route has under way at once on each service date."""
     return activity.peak_vehicles(read_feed(spark, data_dir))
+
+
+def vehicle_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's trips chained into the duties of the smallest fleet that needs no empty runs."""
+    return blocks.vehicle_blocks(read_feed(spark, data_dir))
+
+
+def service_coverage_grid(spark: SparkSession, data_dir: str, radius_m: float = 400) -> DataFrame:
+    """How much service lies within walking distance of every point on the ground."""
+    return coverage.service_coverage(read_feed(spark, data_dir), radius_m)

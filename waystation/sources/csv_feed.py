@@ -1,20 +1,24 @@
 """GTFS feed folders: ``routes.txt``, ``trips.txt``, ``stops.txt`` and ``stop_times.txt``.
 
-Each name is either one CSV file or a folder of pieces that share a header and are ordered by
-their names. A single file is split among tasks at line ends, so its values must hold no line
-breaks, as GTFS demands. Pieces are read one per task and may hold them.
+Each name is either one CSV file or a folder of pieces, which are ordered by their names and each
+read by its own header. Files are split among tasks at line ends, unless a value holds a line
+break, which GTFS forbids. Each file is then read by one task.
 """
 
 from __future__ import annotations
 
+from functools import partial, reduce
 from os import PathLike, fspath
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
-from waystation.schemas import CALENDAR_LAYOUTS, SCHEDULE_LAYOUTS, FeedError, Layout
+from waystation.schemas import CALENDAR_LAYOUTS, LAYOUTS, SCHEDULE_LAYOUTS, TRIPS, FeedError, Layout
 from waystation.sources import storage
+from waystation.sources.published_feed import read_published_feed
+from waystation.sources.stored import has_commits
 
 FeedSource = Feed | str | PathLike
 
@@ -39,26 +43,65 @@ def load_feed(spark: SparkSession, folder: str | PathLike) -> Feed:
     missing = [layout.file_name for layout in SCHEDULE_LAYOUTS if layout.file_name not in found]
     if missing:
         raise FeedError(f"the feed folder {folder} lacks {', '.join(missing)}")
+    layouts = [each for each in SCHEDULE_LAYOUTS + CALENDAR_LAYOUTS if each.file_name in found]
+    groups = _inspect_lines(spark, folder, layouts)
     tables = {
-        layout.name: _read_file(spark, folder, layout)
-        for layout in SCHEDULE_LAYOUTS + CALENDAR_LAYOUTS
-        if layout.file_name in found
+        layout.name: _read_file(spark, layout, [row for row in groups if row.name == layout.name])
+        for layout in layouts
     }
-    return Feed(tables | {"trips": _with_file_order(tables["trips"])})
+    return Feed(tables)
 
 
 def as_feed(source: FeedSource) -> Feed:
-    """The feed itself, or the feed folder at a path loaded with the active session."""
-    return source if isinstance(source, Feed) else load_feed(SparkSession.active(), source)
-
-
-def _read_file(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    path = f"{folder}/{layout.file_name}"
-    table = spark.read.options(**CSV_FORMAT).csv(
-        path, multiLine=storage.is_folder(spark, path), enforceSchema=False
+    """The feed itself, or the feed folder or published feed at a path, in the active session."""
+    if isinstance(source, Feed):
+        return source
+    spark, path = SparkSession.active(), fspath(source)
+    return read_published_feed(spark, path) if has_commits(spark, path) else load_feed(spark, path)
+
+
+def csv_header(name: str) -> list[str]:
+    """The columns that a table has when it is written as a feed file."""
+    return [column for column in LAYOUTS[name].columns if column != "trip_ord"]
+
+
+def _read_file(spark: SparkSession, layout: Layout, alike: list[Row]) -> DataFrame:
+    """Read a file's pieces, given in groups that have one header."""
+    if not alike:
+        layout.require([])
+    parts = []
+    for pieces in alike:
+        paths = [unquote(path) for path in pieces.paths]
+        part = spark.read.options(**CSV_FORMAT).csv(paths, multiLine=pieces.spans_lines)
+        layout.require(part.columns)
+        parts.append(_with_file_order(part) if layout is TRIPS else part)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _inspect_lines(spark: SparkSession, folder: str, layouts: list[Layout]) -> list[Row]:
+    """The ``paths`` per table ``name`` and header, and whether a quoted value ``spans_lines``."""
+    lines = [
+        spark.read.text(f"{folder}/{layout.file_name}").selectExpr(
+            f"'{layout.name}' AS name",
+            "_metadata.file_path AS path",
+            "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS line_no",
+            "value",
+        )
+        for layout in layouts
+    ]
+    leaves_quote_open = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    return (
+        reduce(DataFrame.union, lines)
+        .where("value != ''")
+        .groupBy("name", "path")
+        .agg(
+            F.expr("min_by(xxhash64(value), line_no) AS header"),
+            F.expr(f"bool_or({leaves_quote_open}) AS spans_lines"),
+        )
+        .groupBy("name", "header", "spans_lines")
+        .agg(F.expr("sort_array(collect_list(path)) AS paths"))
+        .collect()
     )
-    layout.require(table.columns)
-    return table
 
 
 def _with_file_order(trips: DataFrame) -> DataFrame:

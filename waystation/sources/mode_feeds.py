@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from waystation.feed import Feed
 from waystation.functions.modes import mode_name
-from waystation.schemas import LAYOUTS, SCHEDULE_LAYOUTS, STOP_TIMES
+from waystation.schemas import SCHEDULE_LAYOUTS, STOP_TIMES
 from waystation.sources import storage
-from waystation.sources.csv_feed import CSV_FORMAT
+from waystation.sources.csv_feed import CSV_FORMAT, csv_header
 from waystation.sources.scratch import materialize
 from waystation.sources.stored import published_folder, publishing, write_side_by_side
 
@@ -25,7 +25,7 @@ def export_mode_feeds(feed: Feed, root: str) -> DataFrame:
     with publishing(spark, root) as folder:
         write_side_by_side(
             _tables_by_mode(feed),
-            lambda name, table: table.select(*_header(name), "mode")
+            lambda name, table: table.select(*csv_header(name), "mode")
             .write.options(**CSV_FORMAT)
             .partitionBy("mode")
             .csv(f"{folder}/_by_table/{name}"),
@@ -91,9 +91,5 @@ def _arrange_by_mode(spark: SparkSession, folder: str) -> None:
             if mode in written:
                 storage.move(spark, f"{folder}/_by_table/{layout.name}/mode={mode}", target)
             else:
-                header = ",".join(_header(layout.name))
+                header = ",".join(csv_header(layout.name))
                 storage.create_file(spark, f"{target}/part-00000.csv", f"{header}\n")
-
-
-def _header(name: str) -> list[str]:
-    return [column for column in LAYOUTS[name].columns if column != "trip_ord"]
