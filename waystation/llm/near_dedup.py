@@ -16,6 +16,7 @@ from waystation.graph.components import connected_components
 from waystation.llm.arrays import hash_pairs, offsets_of
 from waystation.llm.frames import look_up
 from waystation.llm.probminhash import (
+    NO_TEXT,
     Bag,
     differences,
     probability_jaccard,
@@ -139,11 +140,14 @@ def _shared_differences(
     for, and their ``odds`` add up to little, which shared boilerplate is not enough for.
     """
     kernel = partial(_differences, similarity=similarity)
-    fields = "array<struct<shingle: long, weight: long, share: double, need: double>>"
+    fields = "is_near: boolean, shingle: long, weight: long, share: double, need: double"
+    listed = per_block(kernel, f"array<struct<{fields}>>", "text_a", "text_b")
     found = store(
         _with_texts(families, texts)
-        .selectExpr("b AS doc_id", "xxhash64(text_a, text_b) AS member", "text_a", "text_b")
-        .select("doc_id", "member", F.inline(per_block(kernel, fields, "text_a", "text_b")))
+        .selectExpr("*", "xxhash64(text_a, text_b) AS in_family", "xxhash64(text_b) AS alone")
+        .select(F.expr("b AS doc_id"), "in_family", "alone", F.inline(listed))
+        .selectExpr("* EXCEPT (is_near, in_family, alone)", "IF(is_near, in_family, alone) member")
+        .distinct()
     )
     holders = per_key(found, ["shingle"], F.expr("count(*) size"), F.expr("bit_xor(member) group"))
     from_here_on = Window.partitionBy("doc_id", "member").orderBy(F.desc("size"), "group")
@@ -245,14 +249,27 @@ def _similarities(first: pa.Array, second: pa.Array, width: int) -> pa.Array:
 
 
 def _differences(pivots: pa.Array, texts: pa.Array, similarity: Similarity) -> pa.Array:
-    pairs = _shingle_pairs(texts, pivots, similarity.shingle_words)
-    found = (differences(*pair, similarity.max_odds) for pair in pairs)
-    hashes, weights, shares, needs = zip(*found)
+    """Each text's differences from its pivot if it ``is_near``, and from no text if it is far.
+
+    One minus the similarity is a metric, so with the overlap that near and far have here, two
+    duplicates are both near or both far.
+    """
+    near_from = similarity.threshold / 2
+    far_until = near_from + 1 - similarity.threshold + 2 * _ROUNDING
+    found = []
+    for row, (text, pivot) in enumerate(_shingle_pairs(texts, pivots, similarity.shingle_words)):
+        alike = probability_jaccard(text, pivot)
+        if alike >= near_from:
+            found.append((row, True, *differences(text, pivot, similarity.max_odds)))
+        if alike <= far_until:
+            found.append((row, False, *differences(text, NO_TEXT, similarity.max_odds)))
+    rows, is_near, hashes, weights, shares, needs = zip(*found)
     sizes = list(map(len, hashes))
     listed = records(
+        is_near=np.repeat(is_near, sizes),
         shingle=np.concatenate(hashes).view(np.int64),
         weight=np.concatenate(weights),
         share=np.concatenate(shares),
         need=np.repeat(needs, sizes),
     )
-    return lists(offsets_of(sizes), listed)
+    return lists(offsets_of(sizes)[np.searchsorted(rows, np.arange(len(texts) + 1))], listed)

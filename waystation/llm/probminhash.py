@@ -18,6 +18,9 @@ from waystation.llm.texts import NON_SPACE, Texts, split, token_hashes
 # One text's sorted shingle hashes and their weights.
 Bag = tuple[np.ndarray, np.ndarray]
 
+# A pivot from which a text differs in all its shingles.
+NO_TEXT: Bag = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+
 _ARRIVALS_AT_ONCE = 1 << 16
 
 
