@@ -13,11 +13,11 @@ from waystation.functions.clock import CLOCK_SECS, DAY_SECS, clock_text
 from waystation.graph.iteration import settle
 from waystation.operators.boards import (
     arrival_of,
-    first_ride,
     ride_boards,
     serves_from,
     timed_rides,
     timed_trips,
+    with_first_ride,
 )
 from waystation.operators.departures import MIN_CHANGE_SECS
 from waystation.operators.frequency import PEAK_END_HOUR, PEAK_START_HOUR
@@ -94,8 +94,9 @@ def station_accessibility(
             .join(boards, "via")
             .where(f"ready + fastest <= departure + {longest} AND {serves_from('ready')}")
             .where("next != from_station")
+            .transform(with_first_ride, "ready")
             .groupBy("from_station", "next", "departure")
-            .agg(F.expr(f"int(min({arrival_of(first_ride('board', 'ready'))})) AS arrival"))
+            .agg(F.expr(f"int(min({arrival_of('ride')})) AS arrival"))
             .where(f"arrival <= departure + {longest}")
             .withColumn("is_new", F.lit(True))
         )
@@ -137,14 +138,14 @@ def _search_outward(rides: DataFrame, origin: DataFrame, start_secs: int) -> Dat
     stations = per_key(boards.selectExpr("explode(array(from_station, to_station)) node"), ["node"])
     arcs = boards.toDF("node", "next", "board").union(stations.selectExpr("node", "node", "NULL"))
     ready = f"best.arrival + IF(best.n_rides = 0, 0, {MIN_CHANGE_SECS})"
-    ridden = f"""named_struct('arrival', {arrival_of(first_ride('board', 'ready'))},
-                              'n_rides', best.n_rides + 1)"""
+    ridden = f"named_struct('arrival', {arrival_of('ride')}, 'n_rides', best.n_rides + 1)"
 
     def step(reached: DataFrame) -> DataFrame:
         offers = (
             reached.selectExpr("*", f"{ready} AS ready")
             .join(arcs, "node")
             .where("is_new OR board IS NULL")
+            .transform(with_first_ride, "ready")
             .selectExpr("next", "board IS NULL AS stays", f"IF(stays, best, {ridden}) AS offer")
         )
         best = "min(offer) FILTER (WHERE offer.arrival IS NOT NULL)"
