@@ -251,17 +251,15 @@ def _similarities(first: pa.Array, second: pa.Array, width: int) -> pa.Array:
 def _differences(pivots: pa.Array, texts: pa.Array, similarity: Similarity) -> pa.Array:
     """Each text's differences from its pivot if it ``is_near``, and from no text if it is far.
 
-    One minus the similarity is a metric, so with the overlap that near and far have here, two
-    duplicates are both near or both far.
+    Far is all but the pivot's duplicates, and near is up to twice their distance. One minus the
+    similarity is a metric, so two duplicates are both near or both far.
     """
-    near_from = similarity.threshold / 2
-    far_until = near_from + 1 - similarity.threshold + 2 * _ROUNDING
     found = []
     for row, (text, pivot) in enumerate(_shingle_pairs(texts, pivots, similarity.shingle_words)):
         alike = probability_jaccard(text, pivot)
-        if alike >= near_from:
+        if alike >= 2 * similarity.threshold - 1 - 2 * _ROUNDING:
             found.append((row, True, *differences(text, pivot, similarity.max_odds)))
-        if alike <= far_until:
+        if alike < similarity.threshold:
             found.append((row, False, *differences(text, NO_TEXT, similarity.max_odds)))
     rows, is_near, hashes, weights, shares, needs = zip(*found)
     sizes = list(map(len, hashes))
