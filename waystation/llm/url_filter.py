@@ -25,7 +25,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Reversed, a host begins all its subdomains, so every rule is an interval of sorted keys. One
     sweep finds the listed hosts around each host, and a second the rules around each path under
-    those. Nothing is broadcast or grouped by host, so rules and hosts may be of any size.
+    those. No task needs all rules or all pages of a host, so both may be of any size.
 
     A null URL, or one without ``://``, has an empty host and path. URLs of any length are judged
     whole, and repeated rows alike. A rule without a path fits all paths, and one without a host or
