@@ -19,6 +19,7 @@ from waystation.llm.texts import Texts, lists, octets, row_blocks, unnest
 _SPACE_MARK = "▁"
 _INDEXED_BYTES = 1 << 18
 _REMEMBERED_PAIRS = 1 << 19
+_FEW_EDGES = 48
 
 
 def load_piece_model(path: str | Path | None = None) -> PieceModel:
@@ -176,7 +177,9 @@ class PieceModel:
         last_piece = np.full(len(best), len(self._spellings) - 1)
         # Position 0 ends no piece, so it can stand for the start of every word.
         best[0], starts = 0, starts * (depth > 0)
-        for first, end in pairwise([*np.flatnonzero(changes(depth)).tolist(), len(depth)]):
+        steps = np.append(np.flatnonzero(changes(depth)), len(depth))
+        n_wide = np.flatnonzero(np.diff(steps) > _FEW_EDGES).max(initial=-1) + 1
+        for first, end in pairwise(steps[: n_wide + 1]):
             source, target, piece = starts[first:end], ends[first:end], ids[first:end]
             if self._is_unigram:
                 offered = best[source] + self._scores[piece]
@@ -186,6 +189,13 @@ class PieceModel:
                 offered = np.where(self._may_follow(last_piece[source], piece), 0, -np.inf)
             better = np.flatnonzero(offered > best[target])
             best[target[better]], last_piece[target[better]] = offered[better], piece[better]
+        # Towards the end of the few longest words, edges go faster one by one than as arrays.
+        for source, target, piece in zip(*(each[steps[n_wide] :] for each in (starts, ends, ids))):
+            if self._is_unigram:
+                if (offered := best[source] + self._scores[piece]) > best[target]:
+                    best[target], last_piece[target] = offered, piece
+            elif best[target] < 0 and self._is_admissible(int(last_piece[source] << 32 | piece)):
+                best[target], last_piece[target] = 0, piece
         return last_piece
 
     def _may_follow(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -194,10 +204,15 @@ class PieceModel:
         if len(self._admissible) > _REMEMBERED_PAIRS:
             self._admissible.clear()
         for pair in set(distinct).difference(self._admissible):
-            self._admissible[pair] = self._merge_apart(*divmod(pair, 1 << 32))
+            self._is_admissible(pair)
         answers = np.fromiter(map(self._admissible.get, distinct), bool, len(distinct))
         return answers[pairs.indices.to_numpy()]
 
+    def _is_admissible(self, pair: int) -> bool:
+        if pair not in self._admissible:
+            self._admissible[pair] = self._merge_apart(*divmod(pair, 1 << 32))
+        return self._admissible[pair]
+
     def _merge_apart(self, before: int, after: int) -> bool:
         """Whether merging the characters of two pieces, best score first, gives just those two."""
         wanted = [self._spellings[number] for number in (before, after) if self._spellings[number]]
