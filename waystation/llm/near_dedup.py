@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waystation.graph.components import connected_components
@@ -186,7 +186,7 @@ def _prune(
             F.expr("min(odds) AS least_odds"),
             F.expr("min(need) AS least_need"),
             F.expr("min(need) FILTER (WHERE NOT is_central) AS least_need_outside"),
-            F.expr("min_by(label, need) AS centre"),
+            F.expr("min(struct(need, label)).label AS centre"),
         )
         members = store(
             labelled.join(groups.where("is_divided"), "group")
