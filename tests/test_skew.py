@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import hops_from
 from tests.support import assert_same_rows, feed_of, rows, run_sql, table
 from waystation import read_feed
+from waystation.graph.paths import hops_between
 from waystation.graph.two_ended import TwoEndedSearch
 from waystation.operators import schedule
 from waystation.operators.connections import change_candidates
@@ -102,6 +104,16 @@ def test_searches_between_two_hubs_grow_with_the_searches_alone(spark):
     assert n_labels(2000) == 2 * n_labels(1000) < 30 * 2000
 
 
+def test_hubs_of_a_mesh_share_their_distances(spark):
+    ring = [(n, (n + 1) % 200) for n in range(200)]
+    spokes = [arc for n in range(0, 200, 2) for arc in ((n, -1 - n // 100), (-1 - n // 100, n))]
+    arcs = ring + spokes + [(300, 301)]
+    pairs = [(a, b) for a in (-1, 3, 98, 151, 300) for b in (-2, 1, 4, 101, 152, 301)]
+    hops = {a: hops_from(arcs, a) for a, _ in pairs}
+    found = hops_between(*(table(spark, "a int, b int", rows) for rows in (pairs, arcs)), 10)
+    assert_same_rows(found, [(a, b, hops[a][b]) for a, b in pairs if b in hops[a]])
+
+
 def test_the_hub_platform_is_split_when_stop_times_meet_their_stops(spark):
     session = session_with(
         spark,

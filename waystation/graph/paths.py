@@ -6,34 +6,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.graph.iteration import settle, with_loops
-from waystation.graph.two_ended import TwoEndedSearch
+from waystation.graph.two_ended import HUB_EDGES, TwoEndedSearch
 from waystation.operators.skew import per_key
 from waystation.sources.scratch import materialize
 
+# Distances are stored for at most this many hubs. Searches pass through any others themselves.
+_MOST_HUBS = 32
+
 
 def hops_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """The fewest ``hops`` to each ``node`` that can be reached from a one-column table of nodes."""
-    origins = origins.toDF("node")
+    """The fewest ``hops`` to each ``node`` that can be reached from the nodes in a first column.
+
+    Origins that differ in any further columns are searched from apart.
+    """
+    key = origins.columns[1:]
+    origins = origins.toDF("node", *key)
     arcs = materialize(with_loops(edges.union(origins.select("node", "node"))))
 
     def step(reached: DataFrame) -> DataFrame:
         return per_key(
             reached.join(arcs, "node").where("is_new OR stays"),
-            ["next"],
+            ["next", *key],
             F.expr("min(IF(stays, hops, hops + 1)) AS hops"),
             F.expr("NOT bool_or(stays) AS is_new"),
         ).withColumnRenamed("next", "node")
 
-    return settle(origins.selectExpr("node", "0 AS hops", "true AS is_new"), step)
+    return settle(origins.selectExpr("*", "0 AS hops", "true AS is_new"), step)
 
 
-def hops_between(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """The fewest ``hops`` from ``origin`` to ``target``, for each distinct pair with a path."""
+def hops_between(pairs: DataFrame, edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
+    """The fewest ``hops`` from ``origin`` to ``target``, for each distinct pair with a path.
+
+    With several hubs, the distances to and from each are worked out once for all pairs. A pair's
+    own search then only looks for a shorter way that avoids them.
+    """
+    edges = edges.toDF("tail", "head")
     searches = materialize(
-        pairs.toDF("origin", "target").selectExpr(
-            "*", "0L AS ready", "0L AS deadline", "monotonically_increasing_id() AS search"
-        )
+        pairs.toDF("origin", "target").withColumn("search", F.monotonically_increasing_id())
+    )
+    degrees = edges.selectExpr("explode(array(tail, head)) AS hub").groupBy("hub").count()
+    busiest = degrees.where(f"count > {2 * hub_edges}").orderBy(F.desc("count"), "hub")
+    hubs = materialize(busiest.limit(_MOST_HUBS).select("hub"))
+    by_hub = searches.selectExpr("search", "0 AS hops").limit(0)
+    if hubs.count() > 1:
+        by_hub = materialize(_hops_by_hub(searches, hubs, edges))
+        for end in edges.columns:
+            edges = edges.join(hubs, F.col(end) == F.col("hub"), "left_anti")
+    to_beat = searches.join(by_hub, "search", "left").selectExpr(
+        *searches.columns, "0L AS ready", f"bigint(nvl(hops - 1, {2**31 - 1})) AS deadline"
     )
-    with TwoEndedSearch(edges.toDF("tail", "head")) as search:
-        found = search.hops(searches)
-    return searches.join(found, "search").select("origin", "target", "hops")
+    with TwoEndedSearch(edges, _count_hop, hub_edges) as search:
+        found = search.hops(to_beat).union(by_hub)
+    fewest = found.groupBy("search").agg(F.expr("min(hops) AS hops"))
+    return searches.join(fewest, "search").select("origin", "target", "hops")
+
+
+def _hops_by_hub(searches: DataFrame, hubs: DataFrame, edges: DataFrame) -> DataFrame:
+    each = hubs.select("hub", "hub")
+    inward = hops_from(each, edges.select("head", "tail")).toDF("origin", "hub", "n_inward")
+    outward = hops_from(each, edges).toDF("target", "hub", "n_outward")
+    ways = searches.join(inward, "origin").join(outward, ["target", "hub"])
+    return ways.groupBy("search").agg(F.expr("min(n_inward + n_outward) AS hops"))
+
+
+def _count_hop(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("clock", F.col("clock") + 1)
