@@ -99,7 +99,7 @@ def test_searches_between_two_hubs_grow_with_the_searches_alone(spark):
         with TwoEndedSearch(table(spark, "tail string, head string", arcs)) as search:
             assert_same_rows(search.hops(searches), [(spoke, 3) for spoke in range(n)])
             with search._run(searches) as states:
-                return states.count()
+                return states.all().count()
 
     assert n_labels(2000) == 2 * n_labels(1000) < 30 * 2000
 
