@@ -35,7 +35,13 @@ def test_a_choice_of_services_reaches_the_scan(spark, odd_dir, capsys):
 
 @pytest.mark.parametrize(
     "name",
-    ["fewest_rides_requests", "round_trip_groups", "station_rank", "export_mode_feeds"],
+    [
+        "fewest_rides_requests",
+        "full_itineraries",
+        "round_trip_groups",
+        "station_rank",
+        "export_mode_feeds",
+    ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert jobs()[name](spark, write_tables(tmp_path, dict.fromkeys(LAYOUTS, ()))).isEmpty()
