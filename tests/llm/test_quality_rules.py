@@ -3,10 +3,12 @@
 import re
 from collections import Counter
 
+import duckdb
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import collect, documents, odd_rows, prose
 from tests.support import assert_same_rows
+from waystation.llm import queries
 from waystation.llm.quality_rules import (
     add_text_statistics,
     apply_quality_rules,
@@ -70,6 +72,29 @@ def test_lines_count_once_per_document_and_host(spark):
     assert large_host.where("size(removed_lines) > 0").isEmpty()
 
 
+def test_a_large_host_loses_its_footers_but_not_its_copied_texts(spark, tmp_path):
+    # Made-up pages. No line is in over half a percent of them.
+    footed = [f"{prose(n, 20)}\nAll rights reserved" for n in range(11)]
+    signed = [f"{prose(n, 20)}\nKind regards" for n in range(11, 21)]
+    copied = [f"{prose(21, 20)}\n{prose(22, 20)}"] * 12
+    texts = footed + signed + signed[:2] + copied + [prose(n, 8) for n in range(100, 3100)]
+    docs = documents(spark, enumerate(texts))
+    found = collect(
+        remove_frequent_lines(docs), "removed_lines", "kept_text", "depleted", "share_left"
+    )
+    expected = [(n, [1], prose(n, 20), False) for n in range(11)]
+    expected += [(n, [], text, False) for n, text in enumerate(texts) if n >= 11]
+    assert_same_rows([row[:-1] for row in found], expected)
+
+    docs.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM '{tmp_path}/documents.parquet/*.parquet'")
+        stated = database.sql(queries.plain_sql(queries.quality_rule_verdicts)).fetchall()
+    assert_same_rows(queries.quality_rule_verdicts(spark, str(tmp_path)), stated)
+
+
 def test_either_kind_of_rule_rejects(spark):
     padded = [(n, f"{prose(n + 1, 100 if n else 20)}\n{prose(0, 60)}") for n in range(11)]
     judged = apply_quality_rules(documents(spark, padded + odd_rows()))

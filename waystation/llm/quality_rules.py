@@ -14,6 +14,7 @@ from waystation.sources.scratch import materialize, workspace
 _SYMBOLS = "[#*$%&|<>]"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _REPEAT_WORDS = 3
+_LINE = ["host", "key"]
 
 
 def add_text_statistics(
@@ -52,14 +53,16 @@ def remove_frequent_lines(
     max_docs: int = 10,
     max_share: float = 0.005,
     min_share_left: float = 0.5,
+    max_texts: int = 10,
 ) -> DataFrame:
     """Remove the lines, such as menus and footers, that many documents of one host have.
 
     Lines are compared in lower case, with all numbers alike and all punctuation and white space as
     one gap. A line goes if it is in more than ``max_docs`` distinct documents of its host, and in
-    more than ``max_share`` of them. Lines without letters or digits always stay. Adds the numbers
-    from 0 of the ``removed_lines``, the ``share_left`` of the lines' characters, ``kept_text``,
-    and ``depleted``: whether that share is below ``min_share_left``.
+    more than ``max_share`` of them. However large the host, it also goes if it is in more than
+    ``max_texts`` of its distinct texts, where copies count once. Lines without letters or digits
+    always stay. Adds the numbers from 0 of the ``removed_lines``, the ``share_left`` of the lines'
+    characters, ``kept_text``, and ``depleted``: whether that share is below ``min_share_left``.
 
     A null or empty text stays as it is and is not depleted. Null is a host like any other, and no
     host or line is gathered in one task. Repeated rows count as one document and get the same
@@ -71,14 +74,21 @@ def remove_frequent_lines(
         lines = store(_hashed_lines(docs, doc, host))
         n_docs = F.count_distinct(F.xxhash64("doc"))
         hosts = per_key(lines.where("nvl(number, 0) = 0"), ["host"], n_docs.alias("host_docs"))
-        frequent = store(
-            per_key(lines.where("key IS NOT NULL"), ["host", "key"], n_docs.alias("n_docs"))
-            .where(f"n_docs > {max_docs}")
+        recurring = store(
+            per_key(lines.where("key IS NOT NULL"), _LINE, n_docs.alias("n_docs"))
+            .where(f"n_docs > {min(max_docs, max_texts)}")
             .join(hosts, "host")
-            .where(f"n_docs > {max_share} * host_docs")
+            .selectExpr(*_LINE, f"n_docs > greatest({max_docs}, {max_share} * host_docs) is_common")
+        )
+        # A line is in no more texts than documents, so only these few need their texts counted.
+        n_texts = F.count_distinct("doc.version").alias("n_texts")
+        frequent = store(
+            per_key(lines.join(recurring, _LINE, "left_semi"), _LINE, n_texts)
+            .join(recurring, _LINE)
+            .where(f"is_common OR n_texts > {max_texts}")
         )
         losses = materialize(
-            lines.join(frequent, ["host", "key"], "left_semi")
+            lines.join(frequent, _LINE, "left_semi")
             .distinct()
             .groupBy("doc")
             .agg(
