@@ -96,6 +96,48 @@ def test_a_quoted_line_break_stays_in_its_value(spark, tmp_path):
     assert_same_rows(feed.stops.select("stop_id", "stop_name", "stop_lat"), expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_file_with_quoted_line_breaks_is_read_in_splits(spark, tmp_path, line_end):
+    # Made-up destinations as written and as meant, some with deliberately stray quotes.
+    signs = [
+        ("plain", "plain"),
+        ('"two\nlines"', "two\nlines"),
+        ('12" gauge', '12" gauge'),
+        ('"a, ""b"""', 'a, "b"'),
+        ('"\n\n""c"",\n"', '\n\n"c",\n'),
+        ('""', None),
+        ('" d\\\n\\"', " d\\\n\\"),
+    ] * 20
+    longer_than_a_split = "T0,R1,no record\n" * 100
+    signs.insert(70, (f'"{longer_than_a_split}"', longer_than_a_split))
+    records = "".join(f"T{-n},{written},R1\n" for n, (written, _) in enumerate(signs))
+    text = f'﻿"trip_id",trip_headsign,route_id\n{records}\nshort\nlong,e,R2,extra'
+    (tiny_feed.write(tmp_path) / "trips.txt").write_bytes(text.replace("\n", line_end).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+
+    trips = load_feed(session, tmp_path).trips
+    assert len(set(rows(trips.selectExpr("spark_partition_id()")))) > 1
+    expected = [(f"T{-n}", meant, "R1") for n, (_, meant) in enumerate(signs)]
+    expected += [("short", None, None), ("long", "e", "R2")]
+    in_order = trips.orderBy("trip_ord").select("trip_id", "trip_headsign", "route_id")
+    assert rows(in_order) == expected
+
+
+def test_pieces_with_and_without_line_breaks_keep_their_order(spark, tmp_path):
+    folder = tmp_path / "a feed, 100%"
+    folder.mkdir()
+    pieces = tiny_feed.write(folder, trips=None) / "trips.txt"
+    pieces.mkdir()
+    (pieces / "part-9.csv").write_bytes(b'\ntrip_id,route_id\nZ,"a\r\nb\rc"\nY,d\n')
+    (pieces / "part-10.csv").write_bytes(b"trip_id,route_id\nM,e\n")
+    (pieces / "part-11.csv").write_bytes(b'trip_id,route_id\r\nB,"f\r\ng"\r\n')
+    (pieces / "part-12.csv").write_bytes(b'route_id,"long\nnote",trip_id\nh,,A\n')
+    trips = load_feed(spark, folder).trips.orderBy("trip_ord")
+    expected = [("Z", "a\r\nb\rc"), ("Y", "d"), ("M", "e"), ("B", "f\ng"), ("A", "h")]
+    assert rows(trips.select("trip_id", "route_id")) == expected
+
+
 def test_first_trips(tiny):
     firsts = joined_stop_times(tiny).where("is_first_trip").select("trip_id").distinct()
     assert {trip_id for (trip_id,) in rows(firsts)} == {"T9", "T3", "T4", "T5", "T6", "T7", "TN"}

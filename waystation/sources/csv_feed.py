@@ -1,8 +1,8 @@
 """GTFS feed folders: ``routes.txt``, ``trips.txt``, ``stops.txt`` and ``stop_times.txt``.
 
 Each name is either one CSV file or a folder of pieces, which are ordered by their names and each
-read by its own header. Files are split among tasks at line ends, unless a value holds a line
-break, which GTFS forbids. Each file is then read by one task.
+read by its own header. Files are split among tasks at line ends. If a value holds a line break,
+which GTFS forbids, the file's lines are stored and those of such records are joined again.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from functools import partial, reduce
 from os import PathLike, fspath
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
 from waystation.schemas import CALENDAR_LAYOUTS, LAYOUTS, SCHEDULE_LAYOUTS, TRIPS, FeedError, Layout
 from waystation.sources import storage
+from waystation.sources.csv_records import read_records
 from waystation.sources.published_feed import read_published_feed
 from waystation.sources.stored import has_commits
 
@@ -31,6 +32,12 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_PLACE_IN_SCAN = (
+    "_metadata.file_name",
+    "_metadata.file_block_start",
+    "monotonically_increasing_id()",
+)
+
 
 def load_feed(spark: SparkSession, folder: str | PathLike) -> Feed:
     """Load a feed folder, with its calendar files if it has any.
@@ -72,9 +79,16 @@ def _read_file(spark: SparkSession, layout: Layout, alike: list[Row]) -> DataFra
     parts = []
     for pieces in alike:
         paths = [unquote(path) for path in pieces.paths]
-        part = spark.read.options(**CSV_FORMAT).csv(paths, multiLine=pieces.spans_lines)
-        layout.require(part.columns)
-        parts.append(_with_file_order(part) if layout is TRIPS else part)
+        if pieces.spans_lines:
+            records, fields = read_records(spark, paths, CSV_FORMAT), F.col("fields")
+            place = "file_name", "0L", "record"
+        else:
+            records, fields = spark.read.options(**CSV_FORMAT).csv(paths), F.struct("*")
+            place = _PLACE_IN_SCAN
+        if layout is TRIPS:
+            fields = fields.withField("trip_ord", _file_order(*place))
+        parts.append(records.select(fields.alias("fields")).select("fields.*"))
+        layout.require(parts[-1].columns)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
@@ -104,11 +118,10 @@ def _inspect_lines(spark: SparkSession, folder: str, layouts: list[Layout]) -> l
     )
 
 
-def _with_file_order(trips: DataFrame) -> DataFrame:
-    """Add ``trip_ord``, which sorts like the records do, without numbering them in one task."""
-    place = r"""named_struct(
-        'piece_no', try_cast(regexp_extract(_metadata.file_name, '[0-9]+', 0) AS BIGINT),
-        'piece', _metadata.file_name,
-        'block', _metadata.file_block_start,
-        'record', monotonically_increasing_id())"""
-    return trips.withColumn("trip_ord", F.expr(place))
+def _file_order(piece: str, block: str, record: str) -> Column:
+    """A value that sorts like the records do, without numbering them in one task."""
+    return F.expr(f"""named_struct(
+        'piece_no', try_cast(regexp_extract({piece}, '[0-9]+', 0) AS BIGINT),
+        'piece', {piece},
+        'block', {block},
+        'record', {record})""")
