@@ -7,10 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 
 def add_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
-    spare = _spare_prefix(rows)
+    spare = spare_prefix(rows)
     packed = rows.withColumn(spare, fields)
     names = packed.schema[spare].dataType.names
     return packed.withColumns({name: F.col(spare)[name] for name in names}).drop(spare)
@@ -21,7 +23,7 @@ def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
 
     Rows without a match get nulls. The added columns replace any that have their names.
     """
-    spare = _spare_prefix(rows)
+    spare = spare_prefix(rows)
     renamed = table.toDF(*(spare + name for name in table.columns))
     # As columns, the keys are computed once and before the shuffle.
     wanted = {f"{spare}wanted_{name}": value for name, value in keys.items()}
@@ -42,7 +44,8 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _spare_prefix(rows: DataFrame) -> str:
+def spare_prefix(rows: DataFrame) -> str:
+    """A name with which no column of the table begins."""
     prefix = "added_"
     while any(name.lower().startswith(prefix) for name in rows.columns):
         prefix += "_"

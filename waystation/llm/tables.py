@@ -11,7 +11,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
