@@ -12,6 +12,8 @@ STATED = [
     queries.benchmark_overlap,
     queries.url_verdicts,
     queries.quality_rule_verdicts,
+    queries.exact_duplicates,
+    queries.phrase_collocations,
 ]
 
 

@@ -12,7 +12,9 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waystation.llm.collocations import mine_collocations
 from waystation.llm.decontamination import mark_contamination
+from waystation.llm.exact_dedup import mark_exact_duplicates, without_white_space
 from waystation.llm.frames import words_of
 from waystation.llm.near_dedup import group_near_duplicates
 from waystation.llm.piece_model import load_piece_model
@@ -135,6 +137,19 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that differ only in white space, and which of them stays."""
+    digest = F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", digest)
+    marked = mark_exact_duplicates(docs)
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases among those that occur 100 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
 def plain_sql(job: Callable[..., DataFrame]) -> str | None:
     """One SQL statement over the tables that gives a job's result, if there is one."""
     statement = resources.files(__package__) / "sql" / f"{job.__name__}.sql"

@@ -81,6 +81,22 @@ def split(texts: Texts, classes: np.ndarray) -> Tokens:
     return Tokens(starts, borders[opening + 1], np.searchsorted(starts, texts.offsets))
 
 
+def stretches(
+    data: np.ndarray, classes: np.ndarray, size: int = BLOCK_BYTES
+) -> Iterator[tuple[int, int]]:
+    """Cut bytes into ranges of about ``size``, but only where their class changes."""
+    start = 0
+    while start < len(data):
+        end = start + size
+        while end < len(data):
+            borders = np.flatnonzero(np.diff(classes[data[end - 1 : end + _BYTES_PER_ROW]]))
+            end += int(borders[0]) if len(borders) else _BYTES_PER_ROW
+            if len(borders):
+                break
+        yield start, min(end, len(data))
+        start = end
+
+
 def octets(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     """The eight bytes from each position on as one integer, with zeros past the end."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
