@@ -1,5 +1,6 @@
-"""Text statistics and frequent lines, worked out by hand."""
+"""Text statistics and frequent lines, against plain loops and worked out by hand."""
 
+import random
 import re
 from collections import Counter
 
@@ -68,8 +69,43 @@ def test_lines_count_once_per_document_and_host(spark):
     assert_same_rows([row[:-1] for row in found], [(case[0], *case[2:]) for case in cases])
     assert {row[0]: row[-1] for row in found}[1] == 19 / 32
 
-    large_host = remove_frequent_lines(docs, max_docs=2, max_share=0.5)
-    assert large_host.where("size(removed_lines) > 0").isEmpty()
+
+def test_copies_get_one_verdict_on_hosts_of_any_size(spark):
+    article, rows = f"{prose(1, 100)}\n{prose(2, 100)}", []
+    for host, n_others in enumerate([100, 5000]):
+        texts = [article] * 11 + [f"{prose(3, 200)}\n{prose(n, 5)}" for n in range(10, 21)]
+        texts += [prose(n, 6) for n in range(100, 100 + n_others)]
+        rows += enumerate(texts, 10_000 * host)
+    judged = apply_quality_rules(documents(spark, rows), F.expr("doc_id DIV 10000"))
+    kept = [(first + n,) for first in (0, 10_000) for n in range(11)]
+    assert_same_rows(judged.where("kept").select("doc_id"), kept)
+
+
+def test_random_hosts_against_a_plain_line_counter(spark):
+    def key(line):
+        return " ".join(re.findall(r"[^\W_]+", re.sub(r"\d+", "0", line.lower())))
+
+    draw, stock = random.Random(0), [prose(n, 1 + n % 9) for n in range(40)] + ["", "--"]
+    spellings = (str, str.upper, "{}!".format, lambda line: f"{line} {draw.randrange(99)}")
+    texts = [
+        "\n".join(draw.choice(spellings)(line) for line in draw.choices(stock, k=draw.randint(1, 5)))
+        for _ in range(150)
+    ]
+    rows = list(enumerate(draw.choices(texts, k=400)))
+    distinct = {(doc_id.bit_length(), text) for doc_id, text in rows}
+    counts = Counter((host, k) for host, text in distinct for k in set(map(key, text.split("\n"))))
+    expected = []
+    for doc_id, text in rows:
+        lines, host = text.split("\n"), doc_id.bit_length()
+        gone = [n for n, line in enumerate(lines) if key(line) and counts[host, key(line)] > 3]
+        left = [line for n, line in enumerate(lines) if n not in gone]
+        share = len("".join(left)) / len("".join(lines)) if gone else 1.0
+        expected.append((doc_id, gone, "\n".join(left), share < 0.5, share))
+    assert 50 < sum(row[3] for row in expected) < 350
+    host = F.expr("IF(doc_id = 0, NULL, length(bin(doc_id)))")
+    cleaned = remove_frequent_lines(documents(spark, rows), host, max_docs=3)
+    found = collect(cleaned, "removed_lines", "kept_text", "depleted", "share_left")
+    assert_same_rows(found, expected)
 
 
 def test_a_large_host_loses_its_footers_but_not_its_copied_texts(spark, tmp_path):

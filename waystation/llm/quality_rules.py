@@ -48,45 +48,28 @@ def add_text_statistics(
 
 
 def remove_frequent_lines(
-    docs: DataFrame,
-    host: Column | str = "source",
-    max_docs: int = 10,
-    max_share: float = 0.005,
-    min_share_left: float = 0.5,
-    max_texts: int = 10,
+    docs: DataFrame, host: Column | str = "source", max_docs: int = 10, min_share_left: float = 0.5
 ) -> DataFrame:
     """Remove the lines, such as menus and footers, that many documents of one host have.
 
     Lines are compared in lower case, with all numbers alike and all punctuation and white space as
-    one gap. A line goes if it is in more than ``max_docs`` distinct documents of its host, and in
-    more than ``max_share`` of them. However large the host, it also goes if it is in more than
-    ``max_texts`` of its distinct texts, where copies count once. Lines without letters or digits
-    always stay. Adds the numbers from 0 of the ``removed_lines``, the ``share_left`` of the lines'
-    characters, ``kept_text``, and ``depleted``: whether that share is below ``min_share_left``.
-
-    A null or empty text stays as it is and is not depleted. Null is a host like any other, and no
-    host or line is gathered in one task. Repeated rows count as one document and get the same
-    result, and rows without an id are told apart by their text. No rows give no rows.
+    one gap. A line goes if it is in more than ``max_docs`` distinct documents of its host, however
+    large the host. Lines without letters or digits always stay. Adds the numbers from 0 of the
+    ``removed_lines``, the ``share_left`` of the lines' characters, ``kept_text``, and ``depleted``:
+    whether that share is below ``min_share_left``.
+
+    Documents are distinct if their texts are, so exact copies and repeated rows count once and get
+    the same result. Near copies each count, and enough of them lose the lines that they share, the
+    original too, so remove those first. A null or empty text stays as it is and is not depleted,
+    and a long one is read whole. Null is a host like any other, and no host or line is gathered in
+    one task. No rows give no rows.
     """
     host = F.col(host) if isinstance(host, str) else host
     doc = F.struct("doc_id", F.xxhash64(host, "text").alias("version"))
     with workspace(docs.sparkSession) as store:
-        lines = store(_hashed_lines(docs, doc, host))
-        n_docs = F.count_distinct(F.xxhash64("doc"))
-        hosts = per_key(lines.where("nvl(number, 0) = 0"), ["host"], n_docs.alias("host_docs"))
-        recurring = store(
-            per_key(lines.where("key IS NOT NULL"), _LINE, n_docs.alias("n_docs"))
-            .where(f"n_docs > {min(max_docs, max_texts)}")
-            .join(hosts, "host")
-            .selectExpr(*_LINE, f"n_docs > greatest({max_docs}, {max_share} * host_docs) is_common")
-        )
-        # A line is in no more texts than documents, so only these few need their texts counted.
-        n_texts = F.count_distinct("doc.version").alias("n_texts")
-        frequent = store(
-            per_key(lines.join(recurring, _LINE, "left_semi"), _LINE, n_texts)
-            .join(recurring, _LINE)
-            .where(f"is_common OR n_texts > {max_texts}")
-        )
+        lines = store(_hashed_lines(docs, doc, host)).where("key IS NOT NULL")
+        counts = per_key(lines, _LINE, F.count_distinct("doc.version").alias("n_docs"))
+        frequent = store(counts.where(F.col("n_docs") > max_docs))
         losses = materialize(
             lines.join(frequent, _LINE, "left_semi")
             .distinct()
@@ -111,7 +94,12 @@ def remove_frequent_lines(
 
 
 def apply_quality_rules(docs: DataFrame, host: Column | str = "source") -> DataFrame:
-    """Both sets of rules with their defaults, and ``kept``: neither failed nor depleted."""
+    """Both sets of rules with their defaults, and ``kept``: neither failed nor depleted.
+
+    A null or empty text fails, and a long one is judged whole. Exact copies on one host and
+    repeated rows get the same verdict, and null is a host or an id like any other. Input columns
+    with the added names are replaced, and no rows give no rows.
+    """
     judged = remove_frequent_lines(add_text_statistics(docs), host)
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
 

@@ -1,7 +1,6 @@
 WITH split AS (
     SELECT doc_id, source, coalesce(text, '') AS body, string_split(body, chr(10)) AS lines,
-           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           count(*) OVER (PARTITION BY source) AS host_docs
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
 repeats AS (
@@ -21,7 +20,7 @@ lines AS (
     SELECT *,
            trim(regexp_replace(regexp_replace(lower(line), '\p{N}+', '0', 'g'),
                                '[^\p{L}\p{M}0]+', ' ', 'g')) AS normalised
-    FROM (SELECT doc_id, source, host_docs, md5(body) AS digest, unnest(lines) AS line FROM split)
+    FROM (SELECT doc_id, source, md5(body) AS digest, unnest(lines) AS line FROM split)
 ),
 line_totals AS (
     SELECT doc_id,
@@ -30,9 +29,7 @@ line_totals AS (
            coalesce(1 - sum(length(line)) FILTER (goes) / sum(length(line)), 1) AS share_left
     FROM (
         SELECT *, regexp_matches(line, '[^\x20\x09-\x0D]') AS has_word,
-               normalised <> ''
-               AND (count(DISTINCT doc_id) OVER same_line > greatest(10, 0.005 * host_docs)
-                    OR count(DISTINCT digest) OVER same_line > 10) AS goes
+               normalised <> '' AND count(DISTINCT digest) OVER same_line > 10 AS goes
         FROM lines
         WINDOW same_line AS (PARTITION BY source, normalised)
     )
