@@ -2,15 +2,16 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.brute_force import groups
 from tests.llm.corpus import collect, documents, odd_rows, prose
 from tests.support import assert_same_rows
-from waystation.llm import near_dedup
+from waystation.llm import near_dedup, queries
 from waystation.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
 from waystation.llm.probminhash import (
     differences,
@@ -18,6 +19,7 @@ from waystation.llm.probminhash import (
     signatures,
     weighted_shingles,
 )
+from waystation.llm.tables import read_table
 
 
 def shingles(text, width=5):
@@ -94,22 +96,67 @@ def test_classes_of_odd_rows_chains_and_borderline_pairs(spark):
     assert_same_rows(collect(group_near_duplicates(documents(spark, rows)), "class_id"), expected)
 
 
-def test_crowded_buckets_lose_no_link_and_are_not_paired_up(spark, monkeypatch):
+@pytest.fixture
+def verified(monkeypatch):
+    """The pairs whose texts are compared, pass by pass."""
+    passes, verify = [], near_dedup._verify
+
+    def watched(pairs, *arguments):
+        passes.append(pairs.collect())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verify", watched)
+    return passes
+
+
+def test_crowded_buckets_lose_no_link_and_are_not_paired_up(spark, verified):
     base, footer = prose(1, 150), prose(2, 60)
     family = [(500 - n, edited(base, n, 1 + n % 5)) for n in range(150)] + [(501, base)]
     strangers = [(n, f"{prose(n + 10, 30)} {footer}") for n in range(150)]
     twins = [(200 + n, strangers[n][1] + " too") for n in range(100, 150, 10)]
-    rows, n_pairs, verify = family + strangers + twins, [], near_dedup._verify
-
-    def counted(pairs, *arguments):
-        n_pairs.append(pairs.select("doc_id", "pivot").distinct().count())
-        return verify(pairs, *arguments)
-
-    monkeypatch.setattr(near_dedup, "_verify", counted)
+    rows = family + strangers + twins
     # So short bands put the strangers together as well.
     grouped = group_near_duplicates(documents(spark, rows), Similarity(n_bands=12, band_size=1))
     assert_same_rows(collect(grouped, "class_id"), expected_classes(rows))
-    assert len(n_pairs) > 1 and sum(n_pairs) < 15 * len(rows)
+    assert len(verified) > 1 and sum(map(len, verified)) < 15 * len(rows)
+
+
+def templated_pages(n_pages):
+    """Pages with one of four words in each of 30 blanks, and the classes that all pairs give.
+
+    Every tenth page is the one before it with up to nine blanks changed. A page has 396 shingles,
+    and each blank lies in five of them.
+    """
+    blanks = np.random.default_rng(n_pages).integers(4, size=(n_pages, 30))
+    for page in range(9, n_pages, 10):
+        blanks[page] = (blanks[page - 1] + (np.arange(30) <= page // 10 % 9)) % 4
+    words, rows = [f"word{n}" for n in range(400)], []
+    for page, choices in enumerate(blanks):
+        words[12::13] = [f"blank{place}-{choice}" for place, choice in enumerate(choices)]
+        rows.append((page, " ".join(words)))
+    n_unshared = 5 * (blanks[:, None] != blanks).sum(axis=2)
+    links = np.argwhere((396 - n_unshared) / (396 + n_unshared) >= 0.8).tolist()
+    return rows, [(page, min(group)) for page, group in groups(range(n_pages), links).items()]
+
+
+def test_templated_pages_take_few_verifications_and_lose_no_link(compiling_spark, verified):
+    n_verified = []
+    for n_pages in (300, 600, 1200):
+        rows, expected = templated_pages(n_pages)
+        grouped = group_near_duplicates(documents(compiling_spark, rows))
+        assert_same_rows(collect(grouped, "class_id"), expected)
+        pairs = [pair for one_pass in verified for pair in one_pass]
+        assert len(pairs) == len(set(pairs))
+        n_verified.append(len(pairs))
+        verified.clear()
+    assert all(more < 2.5 * fewer for fewer, more in pairwise(n_verified)), n_verified
+    assert n_verified[-1] < 32 * 1200
+
+
+def test_the_job_finds_the_classes_of_the_sample(compiling_spark, sample_dir):
+    docs = read_table(compiling_spark, sample_dir, "documents").select("doc_id", "text")
+    found = queries.near_duplicate_classes(compiling_spark, sample_dir)
+    assert_same_rows(found, expected_classes(docs.collect()))
 
 
 @pytest.mark.parametrize(

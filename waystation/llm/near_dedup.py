@@ -15,20 +15,25 @@ from pyspark.sql import functions as F
 from waystation.graph.components import connected_components
 from waystation.llm.arrays import hash_pairs, offsets_of
 from waystation.llm.frames import look_up
+from waystation.llm.long_sketches import long_bands, long_sketch, may_reach
 from waystation.llm.probminhash import (
+    NO_DIFFERENCES,
     NO_TEXT,
     Bag,
+    Differences,
     differences,
     probability_jaccard,
     signatures,
     weighted_shingles,
 )
 from waystation.llm.texts import lists, per_block, records
-from waystation.operators.skew import per_key
+from waystation.operators.skew import per_key, salted_join
 from waystation.sources.scratch import Store, materialize, workspace
 
 _ROUNDING = 1e-9
 _FIRST_PIVOTS = 16
+# A group is crowded if more members than this are outside its central class.
+_CROWD = 64
 _IS_DIVIDED = "min(label) < max(label) AS is_divided"
 
 
@@ -58,7 +63,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     Exact copies collapse first. In each band's bucket the others are compared with the first
     document, which joins a family of any size in linear work. Buckets that this leaves divided are
-    neither capped nor paired up, but finished exactly by `_link_the_rest`.
+    not capped but finished by `_link_the_rest`. No pair is verified twice.
 
     A null text is its own class, and a row without an id has none. Texts without words join only
     their exact copies. Texts of any length are compared whole. Rows with one id get one class, the
@@ -69,7 +74,11 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the first document of each class of `group_near_duplicates`, and a repeated row once."""
+    """Keep the first document of each class of `group_near_duplicates`, and a repeated row once.
+
+    Null texts and rows without an id stay, and of equal texts, empty ones too, the smallest id.
+    Texts of any length are compared whole. All columns are kept, and no rows give no rows.
+    """
     firsts = docs.join(_duplicates(docs, similarity).select("doc_id"), "doc_id", "left_anti")
     return firsts.dropDuplicates(["doc_id", "text"])
 
@@ -88,8 +97,11 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = store(texts.join(members.select("doc_id").distinct(), "doc_id").distinct())
 
         others = members.where("doc_id != pivot")
-        labels = _label(store(_verify(others, texts, similarity)), store)
-        labels = _link_the_rest(store(_families(others, labels)), texts, labels, similarity, store)
+        tried = store(_distinct_pairs(others))
+        labels = _label(store(_verify(tried, texts, similarity)), store)
+        if not (families := store(_families(others, labels))).isEmpty():
+            in_groups = _shared_differences(families, texts, similarity, store)
+            labels = _link_the_rest(in_groups, texts, labels, tried, similarity, store)
 
         classes = _with_labels(distinct, labels).select("digest", "label")
         later = sketches.join(classes, "digest").where("label < doc_id")
@@ -105,31 +117,75 @@ def _families(others: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _link_the_rest(
-    families: DataFrame, texts: DataFrame, labels: DataFrame, similarity: Similarity, store: Store
+    members: DataFrame,
+    texts: DataFrame,
+    labels: DataFrame,
+    tried: DataFrame,
+    similarity: Similarity,
+    store: Store,
 ) -> DataFrame:
-    """The labels once no link is missing within any family.
+    """The labels once no link is missing within any group of `_shared_differences`.
 
-    Members are grouped by how they differ from the family's first text, which rules out nearly all
-    pairs that are no links. In each group a few members then meet those of other classes and leave,
-    until one class remains. Taking them both inside and outside the central class lets a large
-    class absorb its strays and shed its outliers without ever being compared with itself.
+    In each group a few members meet those of other classes and leave, until one class remains.
+    Taking them both inside and outside the central class lets a large class absorb its strays and
+    shed its outliers without ever being compared with itself. Members meet by their long sketches,
+    and only those that agree are verified. Groups that one such round leaves crowded are split.
     """
-    if families.isEmpty():
+    if (members := _prune(members, labels, similarity, store)) is None:
         return labels
-    members, n_pivots = _shared_differences(families, texts, similarity, store), _FIRST_PIVOTS
+    sketch = long_sketch("text", similarity.shingle_words).alias("sketch")
+    sketches = store(texts.join(per_key(members, ["doc_id"]), "doc_id").select("doc_id", sketch))
+    agree = may_reach("sketch_a", "sketch_b", similarity.threshold)
     turn = F.row_number().over(Window.partitionBy("group", "is_central").orderBy("need", "doc_id"))
     may_link = f"""label != its.label AND odds + its.odds <= {similarity.max_odds}
                    AND offer >= its.need AND its.offer >= need"""
-    while (members := _prune(members, labels, similarity, store)) is not None:
+    n_pivots = _FIRST_PIVOTS
+    while members is not None:
         pivots = store(members.withColumn("turn", turn).where(f"turn <= {n_pivots}"))
         theirs = pivots.selectExpr("group", "doc_id pivot", "struct(label, odds, need, offer) its")
-        links = store(_verify(members.join(theirs, "group").where(may_link), texts, similarity))
-        if not links.isEmpty():
+        met = _distinct_pairs(salted_join(members, theirs, ["group"]).where(may_link))
+        untried = met.join(tried, ["a", "b"], "left_anti")
+        likely = store(_with_both(untried, sketches).where(agree).select("a", "b"))
+        if not (links := store(_verify(likely, texts, similarity))).isEmpty():
             labels = _label(links.union(labels), store)
-        members, n_pivots = members.join(pivots, ["group", "doc_id"], "left_anti"), 4 * n_pivots
+        rest = members.join(pivots, ["group", "doc_id"], "left_anti")
+        members = _prune(rest, labels, similarity, store)
+        if members is not None and n_pivots == _FIRST_PIVOTS:
+            members = _split_crowds(members, sketches, labels, similarity, store)
+        tried, n_pivots = tried.union(likely), 4 * n_pivots
     return labels
 
 
+def _split_crowds(
+    members: DataFrame, sketches: DataFrame, labels: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame | None:
+    """Replace the crowded groups by buckets of longer bands, and `_prune` those.
+
+    A crowd three times as large gets bands two registers longer, so texts that are about 0.57 alike
+    fill buckets no fuller, and the work grows as the crowd's size to the power 1.4.
+    """
+    outside = F.expr("count_if(NOT is_central) AS n_outside")
+    band_size = f"{similarity.band_size} + 2 * int(ceil(log(3, 2 * n_outside / {_CROWD})))"
+    crowds = store(
+        per_key(members, ["group"], outside)
+        .where(f"n_outside > {_CROWD}")
+        .selectExpr("group", f"{band_size} AS band_size")
+    )
+    if not (band_sizes := crowds.agg(F.collect_set("band_size")).first()[0]):
+        return members
+    # A text that leaves several groups takes the loosest of its bounds along.
+    loosest = ("min(need) AS need", "max(offer) AS offer", "min(odds) AS odds")
+    crowded = store(
+        members.join(crowds, "group").groupBy("doc_id", "band_size").agg(*map(F.expr, loosest))
+    ).withColumn("is_central", F.lit(False))
+    parts = [members.join(crowds, "group", "left_anti").drop("label")]
+    for size in band_sizes:
+        keys = F.explode_outer(long_bands("sketch", size, similarity.threshold))
+        banded = crowded.where(F.col("band_size") == size).join(sketches, "doc_id")
+        parts.append(banded.withColumn("group", keys).drop("band_size", "sketch"))
+    return _prune(store(reduce(DataFrame.unionByName, parts)), labels, similarity, store)
+
+
 def _shared_differences(
     families: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
@@ -139,16 +195,18 @@ def _shared_differences(
     ``offer`` there reaches the other's ``need``, which being edits of one original is not enough
     for, and their ``odds`` add up to little, which shared boilerplate is not enough for.
     """
-    kernel = partial(_differences, similarity=similarity)
-    fields = "is_near: boolean, shingle: long, weight: long, share: double, need: double"
-    listed = per_block(kernel, f"array<struct<{fields}>>", "text_a", "text_b")
-    found = store(
-        _with_texts(families, texts)
-        .selectExpr("*", "xxhash64(text_a, text_b) AS in_family", "xxhash64(text_b) AS alone")
-        .select(F.expr("b AS doc_id"), "in_family", "alone", F.inline(listed))
-        .selectExpr("* EXCEPT (is_near, in_family, alone)", "IF(is_near, in_family, alone) member")
-        .distinct()
+    listed = "array<struct<shingle: long, weight: long, share: double, need: double>>"
+    from_pivot = partial(_differences, similarity=similarity)
+    from_pivot = per_block(from_pivot, f"is_far boolean, near {listed}", "text_a", "text_b")
+    from_nothing = per_block(partial(_own_shingles, similarity=similarity), listed, "text")
+    compared = store(
+        _with_both(families, texts).select(
+            F.expr("b doc_id"), F.expr("xxhash64(text_a, text_b) member"), from_pivot.alias("its")
+        )
     )
+    far = texts.join(per_key(compared.where("its.is_far"), ["doc_id"]), "doc_id")
+    alone = store(far.select("doc_id", F.expr("xxhash64(text) member"), F.inline(from_nothing)))
+    found = compared.selectExpr("doc_id", "member", "inline(its.near)").union(alone)
     holders = per_key(found, ["shingle"], F.expr("count(*) size"), F.expr("bit_xor(member) group"))
     from_here_on = Window.partitionBy("doc_id", "member").orderBy(F.desc("size"), "group")
     return store(
@@ -201,20 +259,27 @@ def _prune(
         n_before = n_left
 
 
+def _distinct_pairs(met: DataFrame) -> DataFrame:
+    """Each pair of ``doc_id`` and ``pivot`` once, as ``a`` and a larger ``b``."""
+    ordered = met.selectExpr("least(doc_id, pivot) AS a", "greatest(doc_id, pivot) AS b")
+    return per_key(ordered, ["a", "b"])
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``doc_id`` and ``pivot`` whose texts reach the threshold, as ``a`` and ``b``."""
+    """The pairs whose texts reach the threshold."""
     kernel = partial(_similarities, width=similarity.shingle_words)
     is_link = per_block(kernel, "double", "text_a", "text_b") >= similarity.threshold - _ROUNDING
-    ordered = pairs.selectExpr("least(doc_id, pivot) AS a", "greatest(doc_id, pivot) AS b")
-    return _with_texts(per_key(ordered, ["a", "b"]), texts).where(is_link).select("a", "b")
+    return _with_both(pairs, texts).where(is_link).select("a", "b")
 
 
-def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    # Copies compress so well that the stored size of their texts must not allow a broadcast.
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the text or sketch of both ids, with ``_a`` or ``_b`` after the column's name."""
+    name = values.columns[1]
+    # Copies compress so well that their stored size must not allow a broadcast.
     return (
         pairs.toDF("a", "b")
-        .join(texts.toDF("b", "text_b").hint("merge"), "b")
-        .join(texts.toDF("a", "text_a").hint("merge"), "a")
+        .join(values.toDF("b", f"{name}_b").hint("merge"), "b")
+        .join(values.toDF("a", f"{name}_a").hint("merge"), "a")
     )
 
 
@@ -249,25 +314,33 @@ def _similarities(first: pa.Array, second: pa.Array, width: int) -> pa.Array:
 
 
 def _differences(pivots: pa.Array, texts: pa.Array, similarity: Similarity) -> pa.Array:
-    """Each text's differences from its pivot if it ``is_near``, and from no text if it is far.
+    """Whether each text ``is_far`` from its pivot, and its differences if it is ``near``.
 
     Far is all but the pivot's duplicates, and near is up to twice their distance. One minus the
     similarity is a metric, so two duplicates are both near or both far.
     """
-    found = []
-    for row, (text, pivot) in enumerate(_shingle_pairs(texts, pivots, similarity.shingle_words)):
+    is_far, near = [], []
+    for text, pivot in _shingle_pairs(texts, pivots, similarity.shingle_words):
         alike = probability_jaccard(text, pivot)
-        if alike >= 2 * similarity.threshold - 1 - 2 * _ROUNDING:
-            found.append((row, True, *differences(text, pivot, similarity.max_odds)))
-        if alike < similarity.threshold:
-            found.append((row, False, *differences(text, NO_TEXT, similarity.max_odds)))
-    rows, is_near, hashes, weights, shares, needs = zip(*found)
+        is_near = alike >= 2 * similarity.threshold - 1 - 2 * _ROUNDING
+        is_far.append(alike < similarity.threshold)
+        near.append(differences(text, pivot, similarity.max_odds) if is_near else NO_DIFFERENCES)
+    return records(is_far=np.array(is_far), near=_listed(near))
+
+
+def _own_shingles(block: pa.Array, similarity: Similarity) -> pa.Array:
+    """Each text's differences from no text at all, which stand in for those from a far pivot."""
+    bags = map(weighted_shingles(block, similarity.shingle_words).of_text, range(len(block)))
+    return _listed([differences(bag, NO_TEXT, similarity.max_odds) for bag in bags])
+
+
+def _listed(found: list[Differences]) -> pa.Array:
+    hashes, weights, shares, needs = zip(*found)
     sizes = list(map(len, hashes))
     listed = records(
-        is_near=np.repeat(is_near, sizes),
         shingle=np.concatenate(hashes).view(np.int64),
         weight=np.concatenate(weights),
         share=np.concatenate(shares),
         need=np.repeat(needs, sizes),
     )
-    return lists(offsets_of(sizes)[np.searchsorted(rows, np.arange(len(texts) + 1))], listed)
+    return lists(offsets_of(sizes), listed)

@@ -118,6 +118,9 @@ class Differences(NamedTuple):
     need: float
 
 
+NO_DIFFERENCES = Differences(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0), 0.0)
+
+
 def differences(text: Bag, pivot: Bag, max_odds: float) -> Differences:
     """How a text differs from a pivot, for a threshold of 1 / (1 + ``max_odds``).
 
