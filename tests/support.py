@@ -78,6 +78,14 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+def undo_last_commit(log: Path) -> None:
+    """Leave one of a stream's logs as if the job had stopped just before its newest entry."""
+    newest = max(log.glob("[0-9]*"), key=lambda entry: int(entry.stem))
+    for entry in log.iterdir():
+        if entry.name.lstrip(".").partition(".")[0] == newest.stem:
+            entry.unlink()
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:

@@ -2,16 +2,17 @@
 
 import os
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_rows, run_sql, select
+from tests.support import arrow_table, assert_same_rows, run_sql, select, undo_last_commit
 from waystation import read_feed
 from waystation.plans import plain_sql
 from waystation.sources import storage
-from waystation.sources.stored import Batch
+from waystation.sources.parted import PartedTables
 from waystation.streaming.feed_files import FeedIngest
 from waystation.streaming.requests import ConnectionAnswers, SearchSessions, StationDemand
 from waystation.streaming.stop_times import StationTotals, TripAssembly
@@ -28,12 +29,19 @@ STREAMS = {
 
 def stop_at_commit(job, inbox, after: bool):
     """Run a job that stops just before, or just after, its tables take the next batch."""
+    if isinstance(job, ConnectionAnswers):
+        # Spark's own sink commits first and the query second, so a stop leaves these undone.
+        job.catch_up(str(inbox))
+        for log in ["_checkpoint/commits", "answers/_spark_metadata"][: 2 - after]:
+            undo_last_commit(Path(job.root, log))
+        return
     create_file = storage.create_file
 
-    def stop(*arguments):
-        if after:
-            create_file(*arguments)
-        raise OSError("stopped for the test")
+    def stop(spark, path, *text):
+        if after or "_commits" not in path:
+            create_file(spark, path, *text)
+        if "_commits" in path:
+            raise OSError("stopped for the test")
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(storage, "create_file", stop)
@@ -57,7 +65,7 @@ def test_result_after_stops_and_redelivery(spark, odd_dir, tmp_path, name):
 
     job = restarted()
     assert_same_rows(job.catch_up(str(inbox)), run_sql(odd_dir, plain_sql(name))[1])
-    assert job.tables.next_batch() == 2
+    assert isinstance(job, ConnectionAnswers) or job.tables.n_versions() == 2
     if isinstance(job, FeedIngest):
         newest = "SEMI JOIN (FROM complete WHERE is_newest) USING (feed_id, release_no)"
         stops = job.current("stops").drop("stop_name_normal")
@@ -90,28 +98,28 @@ def test_a_late_request_joins_two_sessions_while_the_job_runs(spark, tmp_path):
 
 
 def test_a_batch_of_sessions_reads_no_earlier_days(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(SearchSessions, "fold_after", 3)
     job, inbox = SearchSessions(spark, str(tmp_path / "tables")), tmp_path / "inbox"
     inbox.mkdir()
 
-    def deliver(day):
-        asked = [{"request_id": day, "rider_id": 7, "asked_at": datetime(2025, 3, day, 12)}]
-        pq.write_table(arrow_table("journey_requests", asked), inbox / f"{day}.parquet")
+    def deliver(day, hour=12):
+        number = 24 * day + hour
+        asked = [{"request_id": number, "rider_id": 7, "asked_at": datetime(2025, 3, day, hour)}]
+        pq.write_table(arrow_table("journey_requests", asked), inbox / f"{number}.parquet")
 
     for day in range(1, 5):
         deliver(day)
     assert job.catch_up(str(inbox), files_per_batch=1).count() == 4
 
-    files_read, read = set(), Batch.read
+    files_read, read = set(), PartedTables.read
 
-    def watched(batch, name, *parts):
-        rows = read(batch, name, *parts)
+    def watched(tables, name, *parts):
+        rows = read(tables, name, *parts)
         if name == "requests":
             files_read.update(rows.selectExpr("input_file_name()").collect())
         return rows
 
-    monkeypatch.setattr(Batch, "read", watched)
-    deliver(5)
+    monkeypatch.setattr(PartedTables, "read", watched)
+    deliver(4, hour=18)
     assert job.catch_up(str(inbox)).count() == 5
     assert len(files_read) == 1
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from waystation.functions.clock import clock_secs, clock_text
 from waystation.sources import releases
+from waystation.sources.parted import Change, PartedTables
 from waystation.sources.releases import RELEASE, accepted_records, complete_releases, usable_files
 from waystation.sources.scratch import materialize
-from waystation.sources.stored import StoredTables
 
 _RELEASE_ORDER = "PARTITION BY feed_id ORDER BY release_no"
 
@@ -101,7 +101,9 @@ def stop_name_history(files: DataFrame, root: str) -> DataFrame:
 class History:
     """A stored table of *runs*: unbroken stretches of releases in which a key kept its values.
 
-    Only feeds with a new release are rewritten, and a release that was applied before is skipped.
+    The feeds are dealt into ``n_parts``, and only parts with a new release are rewritten. A release
+    that was applied before is skipped.
+
     Because the past is kept, a release that arrives after higher ones is slotted in where it
     belongs, and the table never depends on the order of arrival.
     """
@@ -113,34 +115,35 @@ class History:
         key: Sequence[str],
         values: Sequence[str],
         read_records: Callable[[DataFrame, DataFrame], DataFrame],
+        n_parts: int = 16,
     ):
-        self._store = StoredTables(spark, root, {"releases": [], "runs": ["feed_id"]})
+        part = f"pmod(feed_id, {n_parts})"
+        self._tables = PartedTables(spark, root, {"releases": part, "runs": part})
         self._key = ["feed_id", *key]
         self._values = list(values)
         self._read_records = read_records
 
     def runs(self) -> DataFrame:
         """The key, ``from_release``, ``to_release``, the values and ``is_current``."""
-        return self._store.read("runs")
+        return self._tables.read("runs")
 
     def apply(self, files: DataFrame) -> None:
         """Merge in, as one atomic change, every complete release that is not in the table yet."""
-        number = self._store.next_batch()
         new = complete_releases(usable_files(files)).select(*RELEASE)
-        if number:
-            new = materialize(new.join(self._store.read("releases"), RELEASE, "left_anti"))
-            if new.isEmpty():
+        if has_past := self._tables.n_versions() > 0:
+            new = new.join(self._tables.read("releases"), RELEASE, "left_anti")
+        known = new = materialize(new)
+        pieces = self._read_records(files, new).selectExpr(
+            *self._key, "release_no AS from_release", "release_no AS to_release", *self._values
+        )
+        if has_past:
+            if not (parts := self._tables.parts_of("runs", new)):
                 return
-        with self._store.batch(number) as batch:
-            known = new = batch.write("releases", new)
-            pieces = self._read_records(files, new).selectExpr(
-                *self._key, "release_no AS from_release", "release_no AS to_release", *self._values
-            )
-            if not batch.is_first:
-                known = batch.read("releases").join(new, "feed_id", "left_semi")
-                stored = batch.read("runs").drop("is_current")
-                pieces = pieces.unionByName(_cut_around(stored, known, new))
-            batch.write("runs", self._join_up(pieces, known))
+            known = new.union(self._tables.read("releases", parts).join(new, "feed_id", "semi"))
+            stored = self._tables.read("runs", parts).drop("is_current")
+            pieces = pieces.unionByName(_cut_around(stored, known, new))
+        runs = Change(self._join_up(pieces, known), new.select("feed_id"))
+        self._tables.upsert({"releases": Change(new, new), "runs": runs})
 
     def _join_up(self, pieces: DataFrame, known: DataFrame) -> DataFrame:
         """Merge the pieces of a key that follow each other directly and agree in their values."""

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +26,9 @@ SETTINGS = {
 
 _LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
 
+_DEFAULTS_LOCK = Lock()
+_default_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def cluster_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session whose master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
@@ -51,12 +57,21 @@ def local_session(
 
 @contextmanager
 def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Within the block, apply those SQL settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Within the block, apply those SQL settings that the session has not chosen itself.
+
+    If several threads do so at once, a setting stays until the last of them is done.
+    """
+    with _DEFAULTS_LOCK:
+        users = _default_users.setdefault(spark, Counter())
+        applied = [name for name in settings if users[name] or spark.conf.get(name, None) is None]
+        for name in applied:
+            spark.conf.set(name, settings[name])
+        users.update(applied)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _DEFAULTS_LOCK:
+            users.subtract(applied)
+            for name in applied:
+                if not users[name]:
+                    spark.conf.unset(name)

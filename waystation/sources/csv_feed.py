@@ -19,7 +19,7 @@ from waystation.schemas import CALENDAR_LAYOUTS, LAYOUTS, SCHEDULE_LAYOUTS, TRIP
 from waystation.sources import storage
 from waystation.sources.csv_records import read_records
 from waystation.sources.published_feed import read_published_feed
-from waystation.sources.stored import has_commits
+from waystation.sources.stored import n_published
 
 FeedSource = Feed | str | PathLike
 
@@ -64,7 +64,7 @@ def as_feed(source: FeedSource) -> Feed:
     if isinstance(source, Feed):
         return source
     spark, path = SparkSession.active(), fspath(source)
-    return read_published_feed(spark, path) if has_commits(spark, path) else load_feed(spark, path)
+    return read_published_feed(spark, path) if n_published(spark, path) else load_feed(spark, path)
 
 
 def csv_header(name: str) -> list[str]:

@@ -46,9 +46,16 @@ def materialize(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
-    """A `materialize` whose tables are removed when the block ends."""
+    """A `materialize` whose tables belong to ``spark`` and are removed when the block ends."""
+
+    def store(table: DataFrame) -> DataFrame:
+        stored = _store(table, path := f"{folder}/table-{uuid4().hex}")
+        if table.sparkSession is spark:
+            return stored
+        return spark.read.schema(table.schema).parquet(path)
+
     with storage.temporary_folder(spark, run_folder(spark)) as folder:
-        yield lambda table: _store(table, f"{folder}/table-{uuid4().hex}")
+        yield store
 
 
 class Latest:

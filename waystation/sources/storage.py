@@ -37,6 +37,16 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, making the parent folders as needed."""
     files, old = _locate(spark, source)

@@ -8,75 +8,40 @@ retention rules. Each root expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from waystation.operators.skew import per_key
 from waystation.sources import storage
-from waystation.sources.scratch import run_folder
-
-FOLD_AFTER = 32
 
 _Result = TypeVar("_Result")
 
 
-class _Version(NamedTuple):
-    number: int
-    attempt: str
-    is_whole: bool
-    # How many batches, up to this one, the version's folders of appended rows hold.
-    span: int = 1
-
-    @classmethod
-    def parse(cls, name: str) -> _Version:
-        number, attempt, kind, *span = name.split("-")
-        return cls(int(number), attempt, kind == "whole", *map(int, span))
-
-    @property
-    def name(self) -> str:
-        name = f"{self.number:010d}-{self.attempt}-{'whole' if self.is_whole else 'changes'}"
-        return name if self.span == 1 else f"{name}-{self.span}"
-
-
-def _committed(spark: SparkSession, root: str) -> list[_Version]:
-    return [_Version.parse(name) for name in storage.list_names(spark, f"{root}/_commits")]
-
-
-def _next_number(versions: list[_Version]) -> int:
-    return versions[-1].number + 1 if versions else 0
-
-
-def _commit(spark: SparkSession, root: str, version: _Version) -> None:
-    storage.create_file(spark, f"{root}/_commits/{version.name}")
-
-
 @contextmanager
 def publishing(spark: SparkSession, root: str) -> Iterator[str]:
     """Yield an empty folder that replaces what ``root`` shows once the block ends without error."""
-    version = _Version(_next_number(_committed(spark, root)), uuid4().hex, is_whole=True)
-    yield f"{root}/{version.name}"
-    _commit(spark, root, version)
+    version = f"{n_published(spark, root):010d}-{uuid4().hex}"
+    yield f"{root}/{version}"
+    storage.create_file(spark, f"{root}/_commits/{version}")
 
 
-def has_commits(spark: SparkSession, root: str) -> bool:
-    """Whether anything has been published or committed under ``root``."""
-    return bool(_committed(spark, root))
+def n_published(spark: SparkSession, root: str) -> int:
+    """How many versions have been published under ``root``."""
+    versions = storage.list_names(spark, f"{root}/_commits")
+    return int(versions[-1].partition("-")[0]) + 1 if versions else 0
 
 
 def published_folder(spark: SparkSession, root: str) -> str:
     """The folder that was last published under ``root``."""
-    versions = _committed(spark, root)
+    versions = storage.list_names(spark, f"{root}/_commits")
     if not versions:
         raise FileNotFoundError(f"nothing has been published under {root}")
-    return f"{root}/{versions[-1].name}"
+    return f"{root}/{versions[-1]}"
 
 
 def write_side_by_side(
@@ -89,165 +54,3 @@ def write_side_by_side(
             for name, table in tables.items()
         }
     return {name: job.result() for name, job in started.items()}
-
-
-class StoredTables:
-    """Tables that change together, batch by batch, at a cost that follows the size of the change.
-
-    ``keys`` names each table's key. Rows written under a key replace all earlier rows with that
-    key; a table with an empty key is only appended to. After ``fold_after`` batches the keyed
-    tables are written whole again, so that reading them stays cheap. In the others every
-    ``fold_after`` folders of like age merge into one, so a row is rewritten only a few times.
-
-    ``parts`` gives some tables an integer SQL expression, over their key if they have one, by which
-    their files are split. A batch can then read just the parts that it touches.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: Mapping[str, Sequence[str]],
-        fold_after: int = FOLD_AFTER,
-        parts: Mapping[str, str] | None = None,
-    ):
-        self._spark = spark
-        self.root = root
-        self._tables = {
-            name: _Table(spark, f"{root}/{name}", key, (parts or {}).get(name))
-            for name, key in keys.items()
-        }
-        self._fold_after = fold_after
-
-    def next_batch(self) -> int:
-        """The lowest batch number that has not been committed."""
-        return _next_number(_committed(self._spark, self.root))
-
-    def read(self, name: str) -> DataFrame:
-        """A table as of the last committed batch."""
-        versions = _committed(self._spark, self.root)
-        if not versions:
-            raise FileNotFoundError(f"no batch has been committed under {self.root}")
-        return self._tables[name].read(versions)
-
-    @contextmanager
-    def batch(self, number: int) -> Iterator[Batch]:
-        """Yield a batch that is committed once the block has written every table."""
-        earlier = _committed(self._spark, self.root)
-        folds = not earlier or len(_since_whole(earlier)) >= self._fold_after
-        version = _Version(number, uuid4().hex, folds, _next_span(earlier, self._fold_after))
-        with storage.temporary_folder(self._spark, run_folder(self._spark)) as workspace:
-            batch = Batch(self._spark, self._tables, earlier, version, workspace)
-            yield batch
-        if unwritten := self._tables.keys() - batch.written:
-            raise ValueError(f"the batch did not write {', '.join(sorted(unwritten))}")
-        _commit(self._spark, self.root, version)
-
-
-@dataclass
-class Batch:
-    """One uncommitted change to `StoredTables`."""
-
-    _spark: SparkSession
-    _tables: Mapping[str, _Table]
-    _earlier: list[_Version]
-    _version: _Version
-    _workspace: str
-    written: set[str] = field(default_factory=set)
-
-    @property
-    def is_first(self) -> bool:
-        return not self._earlier
-
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once and keep them until the batch ends."""
-        return self._store(rows, f"{self._workspace}/{uuid4().hex}")
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append or upsert rows, once per table and batch, and return them as stored."""
-        table = self._tables[name]
-        if table.key:
-            merged = self._earlier if self._version.is_whole else []
-        else:
-            merged = self._earlier[len(self._earlier) + 1 - self._version.span :]
-        if merged or table.part:
-            rows = content = self.stage(rows)
-            if merged:
-                old = table.read(merged)
-                kept = _match(old, rows, table.key, "left_anti") if table.key else old
-                content = kept.unionByName(rows)
-            table.write(content, self._version)
-        else:
-            rows = self._store(rows, table.folder(self._version))
-        self.written.add(name)
-        return rows
-
-    def read(self, name: str, parts: Column | str = "true") -> DataFrame:
-        """A table including what this batch has written to it, where its ``part`` passes a test."""
-        own = [self._version] if name in self.written else []
-        return self._tables[name].read(self._earlier + own, parts)
-
-    def _store(self, rows: DataFrame, folder: str) -> DataFrame:
-        rows.write.parquet(folder)
-        return self._spark.read.schema(rows.schema).parquet(folder)
-
-
-@dataclass(frozen=True)
-class _Table:
-    spark: SparkSession
-    path: str
-    key: Sequence[str]
-    part: str | None
-
-    def folder(self, version: _Version) -> str:
-        return f"{self.path}/batch={version.number}/attempt={version.attempt}"
-
-    def write(self, rows: DataFrame, version: _Version) -> None:
-        """Write rows in as few files as their size and their parts allow."""
-        if not self.part:
-            rows.hint("rebalance").write.parquet(self.folder(version))
-        elif rows.isEmpty():
-            # Without any file, the folder would not tell its columns.
-            rows.write.parquet(f"{self.folder(version)}/part=0")
-        else:
-            split = rows.withColumn("part", F.expr(self.part)).hint("rebalance", "part")
-            split.write.partitionBy("part").parquet(self.folder(version))
-
-    def read(self, versions: list[_Version], parts: Column | str = "true") -> DataFrame:
-        versions = _since_whole(versions) if self.key else _unmerged(versions)
-        rows = self.spark.read.option("basePath", self.path).parquet(*map(self.folder, versions))
-        rows = rows.where(parts).drop("part") if self.part else rows
-        if self.key and len(versions) > 1:
-            newest = per_key(rows, self.key, F.max("batch").alias("batch"))
-            rows = _match(rows, newest, [*self.key, "batch"], "left_semi")
-        return rows.drop("batch", "attempt")
-
-
-def _unmerged(versions: list[_Version]) -> list[_Version]:
-    """The versions whose appended rows no later one has taken in."""
-    found, end = [], len(versions)
-    while end > 0:
-        found.append(versions[end - 1])
-        end -= found[-1].span
-    return found
-
-
-def _next_span(versions: list[_Version], fold_after: int) -> int:
-    """How many batches the next version holds, merging whenever enough of one span pile up."""
-    spans = [version.span for version in _unmerged(versions)]
-    span, n_more = 1, max(fold_after - 1, 1)
-    while spans[:n_more] == [span] * n_more:
-        spans, span = spans[n_more:], span * (n_more + 1)
-    return span
-
-
-def _since_whole(versions: list[_Version]) -> list[_Version]:
-    start = max(place for place, version in enumerate(versions) if version.is_whole)
-    return versions[start:]
-
-
-def _match(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which nulls are equal."""
-    others = others.selectExpr(*(f"{column} AS other_{column}" for column in key))
-    same = " AND ".join(f"{column} <=> other_{column}" for column in key)
-    return rows.join(others, F.expr(same), how)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waystation.schemas import FEED_FILES
+from waystation.sources.parted import Change
 from waystation.sources.releases import (
     LAYOUTS,
     RELEASE,
@@ -15,61 +16,55 @@ from waystation.sources.releases import (
     typed_tables,
     usable_files,
 )
-from waystation.sources.stored import Batch, write_side_by_side
-from waystation.streaming.job import StreamingJob
+from waystation.sources.scratch import Store
+from waystation.sources.stored import write_side_by_side
+from waystation.streaming.job import UpsertingJob
 
 
-class FeedIngest(StreamingJob):
+class FeedIngest(UpsertingJob):
     """Switches each operator to its newest complete release.
 
     Files wait in a stored table until their release is complete. The operator's rows in all four
-    tables then change in one commit, unless it already has a higher release.
+    tables then change in one commit, unless it already has a higher release. The operators are
+    dealt into ``n_parts``, and a batch rewrites only the parts of its own.
     """
 
     layout = FEED_FILES
-    table_keys = {
-        "waiting": RELEASE,
-        "feeds": ["feed_id"],
-        **{table.name: ["feed_id"] for table in LAYOUTS},
-    }
 
-    def changes(self, arriving: DataFrame) -> DataFrame:
-        return usable_files(arriving)
+    def __init__(self, spark: SparkSession, root: str, n_parts: int = 16):
+        names = ["waiting", "feeds", *(table.name for table in LAYOUTS)]
+        super().__init__(spark, root, **dict.fromkeys(names, f"pmod(feed_id, {n_parts})"))
 
-    def store(self, changes: DataFrame, batch: Batch) -> None:
-        files = batch.stage(changes)
-        if not batch.is_first:
-            waiting = batch.read("waiting").where("content IS NOT NULL")
-            files = files.unionByName(batch.stage(waiting.join(files, RELEASE, "left_semi")))
-        complete = batch.stage(complete_releases(files))
-        # The files of a complete release stay listed, but their content is no longer kept.
-        listed = files.join(complete, RELEASE, "left").selectExpr(
-            "* EXCEPT (content, ready_at)", "IF(ready_at IS NULL, content, NULL) AS content"
-        )
-        batch.write("waiting", listed)
+    def updates(self, arriving: DataFrame) -> DataFrame:
+        return usable_files(arriving)
 
-        newest = (
+    def changes(self, updated: DataFrame, store: Store) -> dict[str, Change]:
+        files, current = updated, updated.limit(0)
+        if self.tables.n_versions():
+            parts = self.tables.parts_of("feeds", updated)
+            waiting = self.tables.read("waiting", parts).join(updated, RELEASE, "left_semi")
+            files, current = files.unionByName(store(waiting)), self.tables.read("feeds", parts)
+        complete = store(complete_releases(files))
+        switches = store(
             complete.groupBy("feed_id")
             .agg(F.expr("max(struct(release_no, ready_at)) AS newest"))
+            .join(current.selectExpr("feed_id", "release_no AS current_release"), "feed_id", "left")
+            .where("current_release IS NULL OR newest.release_no > current_release")
             .select("feed_id", "newest.*")
         )
-        if not batch.is_first:
-            current = batch.read("feeds").selectExpr("feed_id", "release_no AS current_release")
-            newest = newest.join(current, "feed_id", "left").where(
-                "current_release IS NULL OR release_no > current_release"
-            )
-        self._switch(batch.stage(newest.select(*RELEASE, "ready_at")), files, batch)
-
-    def _switch(self, switches: DataFrame, files: DataFrame, batch: Batch) -> None:
-        written = write_side_by_side(typed_tables(files, switches), batch.write)
+        typed = write_side_by_side(typed_tables(files, switches), lambda _, rows: store(rows))
         records = reduce(
             DataFrame.union,
-            (rows.selectExpr("feed_id", f"'{name}' AS name") for name, rows in written.items()),
+            (rows.selectExpr("feed_id", f"'{name}' AS name") for name, rows in typed.items()),
         )
         counts = records.groupBy("feed_id").agg(
-            *(F.expr(f"count_if(name = '{name}') AS n_{name}") for name in written)
+            *(F.expr(f"count_if(name = '{name}') AS n_{name}") for name in typed)
         )
-        batch.write("feeds", switches.join(counts, "feed_id", "left").fillna(0))
+        switched = typed | {"feeds": switches.join(counts, "feed_id", "left").fillna(0)}
+        return {
+            "waiting": Change(files.join(complete, RELEASE, "left_anti"), updated.select(RELEASE)),
+            **{name: Change(rows, switches.select("feed_id")) for name, rows in switched.items()},
+        }
 
     def result(self) -> DataFrame:
         """Each operator's current release, when it was ready, and its numbers of records."""
@@ -77,5 +72,4 @@ class FeedIngest(StreamingJob):
 
     def current(self, name: str) -> DataFrame:
         """All operators' current ``routes``, ``trips``, ``stops`` or ``stop_times``."""
-        # A release without records of some kind writes nothing that would replace the older ones.
-        return self.tables.read(name).join(self.result(), RELEASE, "left_semi")
+        return self.tables.read(name)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waystation.schemas import Layout
 from waystation.session import defaults
-from waystation.sources.stored import FOLD_AFTER, Batch, StoredTables
+from waystation.sources.parted import Change, PartedTables
+from waystation.sources.scratch import Store, workspace
 
-# The jobs remember every key that they have seen, which would outgrow the heap.
+# Most jobs remember every key that they have seen, which would outgrow the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,29 +23,44 @@ _STATE_ON_DISK = {
 }
 
 
+def arriving_files(
+    spark: SparkSession, columns: str, source: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The stream of the Parquet files that appear under ``source``, with declared columns."""
+    # By default Spark ignores files that are a week older than the newest that it has seen.
+    reader = spark.readStream.schema(columns).option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
+
+
+def appending(rows: DataFrame, folder: str) -> DataStreamWriter:
+    """Spark's own Parquet sink, from which a reader of the folder sees each row exactly once."""
+    return rows.writeStream.format("parquet").option("path", folder)
+
+
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Start or resume a query. With ``every=None``, it stops after the files already there."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    n_cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with defaults(spark, _STATE_ON_DISK | n_cores):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
 class StreamingJob(ABC):
     """Reads arriving Parquet files of one ``layout`` and changes the tables under ``root``."""
 
     layout: ClassVar[Layout]
-    table_keys: ClassVar[Mapping[str, Sequence[str]]]
-    table_parts: ClassVar[Mapping[str, str]] = {}
-    fold_after: ClassVar[int] = FOLD_AFTER
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.tables = StoredTables(spark, root, self.table_keys, self.fold_after, self.table_parts)
+        self.root = root
 
     @abstractmethod
-    def changes(self, arriving: DataFrame) -> DataFrame:
-        """The streaming plan, in update mode: the rows that are new or changed in each batch."""
-
-    @abstractmethod
-    def store(self, changes: DataFrame, batch: Batch) -> None:
-        """Write one batch of changes to every table.
-
-        The changes should be written or staged before they are joined: that computes them once,
-        and gives an ordinary table whose joins Spark adapts to size and skew.
-        """
+    def writer(self, arriving: DataFrame) -> DataStreamWriter:
+        """The streaming plan with its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -54,31 +70,37 @@ class StreamingJob(ABC):
         self, source: str, files_per_batch: int | None = None, every: str | None = "1 minute"
     ) -> StreamingQuery:
         """Watch ``source`` for new files. With ``every=None``, stop after those already there."""
-        reader = self.spark.readStream.schema(self.layout.ddl)
-        # By default Spark ignores files that are a week older than the newest that it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = (
-            self.changes(reader.parquet(source))
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.tables.root}/_checkpoint")
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self._commit)
-        )
-        n_cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with defaults(self.spark, _STATE_ON_DISK | n_cores):
-            return writer.start()
+        arriving = arriving_files(self.spark, self.layout.ddl, source, files_per_batch)
+        return start_query(self.spark, self.writer(arriving), f"{self.root}/_checkpoint", every)
 
     def catch_up(self, source: str, files_per_batch: int | None = None) -> DataFrame:
         """Take in every file that has arrived so far, and return the `result`."""
         self.start(source, files_per_batch, every=None).awaitTermination()
         return self.result()
 
-    def _commit(self, changes: DataFrame, number: int) -> None:
-        if number < self.tables.next_batch():
-            # The tables took this batch just before a stop. Only Spark's own state still needs it.
-            changes.write.format("noop").mode("append").save()
-            return
-        with self.tables.batch(number) as batch:
-            self.store(changes, batch)
+
+class UpsertingJob(StreamingJob):
+    """A job whose stored rows can change. Each batch publishes one version of its `tables`."""
+
+    def __init__(self, spark: SparkSession, root: str, **parts: str):
+        super().__init__(spark, root)
+        self.tables = PartedTables(spark, root, parts)
+
+    @abstractmethod
+    def updates(self, arriving: DataFrame) -> DataFrame:
+        """The streaming plan, in update mode: the rows that are new or changed in each batch."""
+
+    @abstractmethod
+    def changes(self, updated: DataFrame, store: Store) -> Mapping[str, Change]:
+        """What a batch's stored `updates` do to each table. ``store`` keeps rows for the batch."""
+
+    def writer(self, arriving: DataFrame) -> DataStreamWriter:
+        return self.updates(arriving).writeStream.outputMode("update").foreachBatch(self._commit)
+
+    def _commit(self, updated: DataFrame, number: int) -> None:
+        with workspace(self.spark) as store:
+            # Stored, the rows are computed once and their joins adapt to size and skew.
+            updated = store(updated)
+            # If the tables took this batch just before a stop, only Spark's state still needed it.
+            if number >= self.tables.n_versions():
+                self.tables.upsert(self.changes(updated, store))

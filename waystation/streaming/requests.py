@@ -4,29 +4,33 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from waystation.feed import Feed
 from waystation.operators.connections import PAIR, direct_offers, direct_routes, legs
 from waystation.operators.skew import per_key
 from waystation.schemas import JOURNEY_REQUESTS
-from waystation.sources.scratch import materialize
-from waystation.sources.stored import Batch
-from waystation.streaming.job import StreamingJob
+from waystation.sources.parted import Change
+from waystation.sources.scratch import Store, materialize
+from waystation.streaming.job import StreamingJob, UpsertingJob, appending
 
 SESSION_PAUSE = "30 minutes"
 
+_ANSWERS = """request_id bigint, status string, route_id string, route_number string,
+              destination string"""
+_NO_DAY = 2**31 - 1
+
 
 def _day(moment: str) -> str:
-    return f"unix_date(date({moment}))"
+    return f"nvl(unix_date(date({moment})), {_NO_DAY})"
 
 
 class ConnectionAnswers(StreamingJob):
     """Appends each request's direct routes to a table, or one ``no_direct`` row."""
 
     layout = JOURNEY_REQUESTS
-    table_keys = {"answers": []}
 
     def __init__(self, feed: Feed, root: str):
         super().__init__(feed.spark, root)
@@ -36,35 +40,33 @@ class ConnectionAnswers(StreamingJob):
     def _offers(self) -> DataFrame:
         return materialize(direct_offers(legs(self._feed)))
 
-    def changes(self, arriving: DataFrame) -> DataFrame:
-        return arriving.select("request_id", *PAIR, "hour_filter").dropDuplicates(["request_id"])
-
-    def store(self, changes: DataFrame, batch: Batch) -> None:
-        answers = direct_routes(self._offers, batch.stage(changes), how="left").selectExpr(
+    def writer(self, arriving: DataFrame) -> DataStreamWriter:
+        asked = arriving.select("request_id", *PAIR, "hour_filter").dropDuplicates(["request_id"])
+        answers = direct_routes(self._offers, asked, how="left").selectExpr(
             "request_id",
             "IF(route_id IS NULL, 'no_direct', 'direct') AS status",
             "route_id",
             "route_number",
             "destination",
         )
-        batch.write("answers", answers)
+        return appending(answers, f"{self.root}/answers")
 
     def result(self) -> DataFrame:
-        return self.tables.read("answers")
+        return self.spark.read.schema(_ANSWERS).parquet(f"{self.root}/answers")
 
 
-class StationDemand(StreamingJob):
+class StationDemand(UpsertingJob):
     """Counts requests per start station and hour of asking, however late they arrive.
 
     Names that are no station form one group with a null ``station``. Requests are counted under
-    the name as asked before it is looked up, so a hub sends one row per hour into that join.
+    the name as asked before it is looked up, so a hub sends one row per hour into that join. The
+    counts run in Spark's state, and a batch rewrites only the days whose hours changed.
     """
 
     layout = JOURNEY_REQUESTS
-    table_keys = {"demand": ["window_start", "start_stop"]}
 
     def __init__(self, feed: Feed, root: str, late_after_minutes: int = 10):
-        super().__init__(feed.stops.sparkSession, root)
+        super().__init__(feed.stops.sparkSession, root, demand=_day("window_start"))
         self._feed = feed
         self._late_after_minutes = late_after_minutes
 
@@ -72,7 +74,7 @@ class StationDemand(StreamingJob):
     def _stations(self) -> DataFrame:
         return materialize(self._feed.stations.toDF("station"))
 
-    def changes(self, arriving: DataFrame) -> DataFrame:
+    def updates(self, arriving: DataFrame) -> DataFrame:
         is_late = f"received_at - asked_at > INTERVAL {self._late_after_minutes} MINUTES"
         return (
             arriving.select("request_id", "start_stop", "asked_at", "received_at")
@@ -82,16 +84,16 @@ class StationDemand(StreamingJob):
             .selectExpr("window.start AS window_start", "* EXCEPT (window)")
         )
 
-    def store(self, changes: DataFrame, batch: Batch) -> None:
-        is_station = F.expr("start_stop = station")
-        batch.write("demand", batch.stage(changes).join(self._stations, is_station, "left"))
+    def changes(self, updated: DataFrame, store: Store) -> dict[str, Change]:
+        named = updated.join(self._stations, F.expr("start_stop = station"), "left")
+        return {"demand": Change(named, updated.select("window_start", "start_stop"))}
 
     def result(self) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("n_requests", "n_late"))
         return self.tables.read("demand").groupBy("window_start", "station").agg(*totals)
 
 
-class SearchSessions(StreamingJob):
+class SearchSessions(UpsertingJob):
     """Groups each rider's requests into sessions that end after a pause of over 30 minutes.
 
     Open sessions are in the table too. A late request can join two sessions, so those that a
@@ -100,39 +102,41 @@ class SearchSessions(StreamingJob):
     """
 
     layout = JOURNEY_REQUESTS
-    table_keys = {"requests": [], "sessions": ["rider_id", "session_end"]}
-    table_parts = {"requests": _day("asked_at"), "sessions": _day("session_end")}
 
-    def changes(self, arriving: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, requests=_day("asked_at"), sessions=_day("session_end"))
+
+    def updates(self, arriving: DataFrame) -> DataFrame:
         known = arriving.where("rider_id IS NOT NULL")
         return known.select("request_id", "rider_id", "asked_at", *PAIR).dropDuplicates(
             ["request_id"]
         )
 
-    def store(self, changes: DataFrame, batch: Batch) -> None:
-        new = batch.write("requests", changes)
-        if batch.is_first:
-            batch.write("sessions", search_sessions(new))
-            return
-        since = F.expr(f"min(asked_at) - INTERVAL {SESSION_PAUSE} AS since")
-        riders = per_key(new, ["rider_id"], since)
-        withdrawn = batch.stage(_rows_since(batch, "sessions", "session_end", riders))
-        starts = riders.union(withdrawn.select("rider_id", "session_start"))
-        reopened = per_key(starts, ["rider_id"], F.expr("min(since) AS since"))
-        again = batch.stage(_rows_since(batch, "requests", "asked_at", reopened))
-        # A row that holds only its key takes the place of a withdrawn session.
-        blanks = withdrawn.select(*self.table_keys["sessions"])
-        batch.write("sessions", search_sessions(again).unionByName(blanks, True))
+    def changes(self, updated: DataFrame, store: Store) -> dict[str, Change]:
+        key, requests = ["rider_id", "session_end"], updated
+        withdrawn = updated.selectExpr("rider_id", "asked_at AS session_end").limit(0)
+        if self.tables.n_versions():
+            since = F.expr(f"min(asked_at) - INTERVAL {SESSION_PAUSE} AS since")
+            riders = per_key(updated, ["rider_id"], since)
+            withdrawn = store(self._rows_since("sessions", "session_end", riders))
+            starts = riders.union(withdrawn.select("rider_id", "session_start"))
+            reopened = per_key(starts, ["rider_id"], F.expr("min(since) AS since"))
+            earlier = self._rows_since("requests", "asked_at", reopened)
+            requests = updated.unionByName(store(earlier))
+        sessions = store(search_sessions(requests))
+        return {
+            "requests": Change(updated, updated.select("request_id", "asked_at")),
+            "sessions": Change(sessions, sessions.select(key).union(withdrawn.select(key))),
+        }
 
     def result(self) -> DataFrame:
-        return self.tables.read("sessions").where("session_start IS NOT NULL")
-
+        return self.tables.read("sessions")
 
-def _rows_since(batch: Batch, table: str, moment: str, riders: DataFrame) -> DataFrame:
-    """The riders' rows whose ``moment`` is not before their ``since``."""
-    (first_day,) = riders.selectExpr(f"nvl(min({_day('since')}), {2**31 - 1})").first()
-    rows = batch.read(table, f"part >= {first_day}")
-    return rows.join(riders, "rider_id").where(f"{moment} >= since")
+    def _rows_since(self, table: str, moment: str, riders: DataFrame) -> DataFrame:
+        """The riders' stored rows whose ``moment`` is not before their ``since``."""
+        (first_day,) = riders.selectExpr(_day("min(since)")).first()
+        rows = self.tables.read(table, range(first_day, _NO_DAY))
+        return rows.join(riders, "rider_id").where(f"{moment} >= since").drop("since")
 
 
 def search_sessions(requests: DataFrame) -> DataFrame:

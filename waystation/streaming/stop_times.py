@@ -2,62 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed, rows_by_trip
 from waystation.functions.clock import clock_secs, clock_text
 from waystation.schemas import STOP_TIMES
-from waystation.sources.stored import Batch
-from waystation.streaming.job import StreamingJob
-
-_STATION_PART = "pmod(hash(stop_name_normal), 64)"
+from waystation.sources.parted import Change
+from waystation.sources.scratch import Store, materialize
+from waystation.streaming.job import UpsertingJob
 
 
-class StationTotals(StreamingJob):
+class StationTotals(UpsertingJob):
     """Keeps each station's departures, exact number of routes and opening hours current.
 
-    Spark's state only filters out rows seen before. The totals live in the stored table, with one
-    stored row per station and route, so no state row grows with a hub. Both tables are split
-    by a hash of the station, and a batch reads only the parts of its own stations.
+    Spark's state holds the running totals of each stop and route, so no state row grows with a
+    hub. The stations are dealt into ``n_parts``, and a batch rewrites only the parts of its own.
     """
 
     layout = STOP_TIMES
-    table_keys = {"station_routes": [], "totals": ["stop_name_normal"]}
-    table_parts = dict.fromkeys(table_keys, _STATION_PART)
 
-    def __init__(self, feed: Feed, root: str):
-        super().__init__(feed.stops.sparkSession, root)
+    def __init__(self, feed: Feed, root: str, n_parts: int = 16):
+        part = f"pmod(hash(stop_name_normal), {n_parts})"
+        super().__init__(feed.stops.sparkSession, root, stop_routes=part, totals=part)
         self._feed = feed
 
-    def changes(self, arriving: DataFrame) -> DataFrame:
-        return _timed(arriving).dropDuplicates(list(STOP_TIMES.key))
-
-    def store(self, changes: DataFrame, batch: Batch) -> None:
-        station_route = ["stop_name_normal", "route_id"]
-        calls = (
-            batch.stage(changes)
-            .join(self._feed.named_stops, "stop_id")
-            .join(self._feed.routed_trips, "trip_id")
-            .selectExpr(
-                *station_route,
-                "1L AS n_departures",
-                "departure_secs AS first_secs",
-                "departure_secs AS last_secs",
-            )
+    @cached_property
+    def _trips(self) -> DataFrame:
+        return materialize(self._feed.routed_trips.select("trip_id", "route_id"))
+
+    def updates(self, arriving: DataFrame) -> DataFrame:
+        calls = _timed(arriving).dropDuplicates(list(STOP_TIMES.key)).join(self._trips, "trip_id")
+        bounds = "departure_secs AS first_secs", "departure_secs AS last_secs"
+        single = calls.selectExpr("stop_id", "route_id", "1L AS n_departures", *bounds)
+        return single.groupBy("stop_id", "route_id").agg(*_sum_up())
+
+    def changes(self, updated: DataFrame, store: Store) -> dict[str, Change]:
+        named = store(updated.join(self._feed.named_stops.drop("stop_name"), "stop_id"))
+        stop_routes = Change(named, named.select("stop_name_normal", "stop_id", "route_id"))
+        stations = named.select("stop_name_normal").distinct()
+        totals = (
+            self.tables.touched_parts("stop_routes", stop_routes)[1]
+            .groupBy("stop_name_normal")
+            .agg(*_sum_up(), F.expr("count(DISTINCT route_id) AS n_routes"))
+            .join(stations, "stop_name_normal")
         )
-        added = batch.stage(calls.groupBy(*station_route).agg(*_sum_up()))
-        routes = added.select(*station_route)
-        touched = F.col("part").isin(added.selectExpr(f"collect_set({_STATION_PART})").first()[0])
-        if not batch.is_first:
-            routes = routes.join(batch.read("station_routes", touched), station_route, "left_anti")
-        new_routes = batch.write("station_routes", routes).selectExpr("*", "1L AS n_routes")
-        parts = added.unionByName(new_routes, allowMissingColumns=True)
-        if not batch.is_first:
-            before = batch.read("totals", touched).join(added, "stop_name_normal", "left_semi")
-            parts = parts.unionByName(before, allowMissingColumns=True)
-        n_routes = F.expr("sum(n_routes) AS n_routes")
-        batch.write("totals", parts.groupBy("stop_name_normal").agg(*_sum_up(), n_routes))
+        return {"stop_routes": stop_routes, "totals": Change(totals, stations)}
 
     def result(self) -> DataFrame:
         return self.tables.read("totals").select(
@@ -69,13 +61,18 @@ class StationTotals(StreamingJob):
         )
 
 
-class TripAssembly(StreamingJob):
-    """Keeps one row per trip with its ordered stops, whatever order its rows come in."""
+class TripAssembly(UpsertingJob):
+    """Keeps one row per trip with its ordered stops, whatever order its rows come in.
+
+    The trips are dealt into ``n_parts``, and a batch rewrites only the parts of its own.
+    """
 
     layout = STOP_TIMES
-    table_keys = {"trips": ["trip_id"]}
 
-    def changes(self, arriving: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, root: str, n_parts: int = 16):
+        super().__init__(spark, root, trips=f"pmod(hash(trip_id), {n_parts})")
+
+    def updates(self, arriving: DataFrame) -> DataFrame:
         return rows_by_trip(_timed(arriving), "stop_id", "departure_secs").select(
             "trip_id",
             F.expr("bigint(size(halts)) AS n_calls"),
@@ -84,8 +81,8 @@ class TripAssembly(StreamingJob):
             clock_text("element_at(halts, -1).departure_secs").alias("last_departure"),
         )
 
-    def store(self, changes: DataFrame, batch: Batch) -> None:
-        batch.write("trips", changes)
+    def changes(self, updated: DataFrame, store: Store) -> dict[str, Change]:
+        return {"trips": Change(updated, updated.select("trip_id"))}
 
     def result(self) -> DataFrame:
         return self.tables.read("trips")
