@@ -17,6 +17,8 @@ _OPTION_TYPES = {
     "str": {"type": str},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "list[str]": {"nargs": "+"},
+    "Sequence[int]": {"nargs": "*", "type": int},
+    "bool": {"action": "store_true"},
 }
 
 

@@ -1,15 +1,21 @@
 """The streaming jobs, run until they have caught up with the files that have arrived.
 
-Run again with the same ``output_dir``, each takes in only the files that are new.
+Run again with the same ``output_dir``, each takes in only the files that are new. The jobs in event
+time then hold back what a later file could still change, until they are told that the input is
+``final``. Without an ``output_dir`` there is no later run, so it always is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waystation.plans.inputs import output_root
 from waystation.sources.table_folder import read_feed, table_pattern
+from waystation.streaming.alerts import DemandAlerts
 from waystation.streaming.feed_files import FeedIngest
+from waystation.streaming.followups import JourneyFollowups
 from waystation.streaming.requests import ConnectionAnswers, SearchSessions, StationDemand
 from waystation.streaming.stop_times import StationTotals, TripAssembly
 
@@ -40,6 +46,27 @@ def stream_search_sessions(
     return SearchSessions(spark, root).catch_up(table_pattern(data_dir, "journey_requests"))
 
 
+def stream_journey_followups(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    final: bool = False,
+    kiosks: Sequence[int] = (1,),
+) -> DataFrame:
+    """Pair each journey request with its rider's lookups of the next 15 minutes as they arrive."""
+    job = JourneyFollowups(spark, output_root(spark, output_dir), kiosks=kiosks)
+    sources = (table_pattern(data_dir, name) for name in ("journey_requests", "lookup_requests"))
+    return job.catch_up(*sources, final=final or not output_dir)
+
+
+def stream_demand_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, final: bool = False
+) -> DataFrame:
+    """Raise an alert when a station's demand surges, or a busy station falls silent."""
+    job = DemandAlerts(read_feed(spark, data_dir), output_root(spark, output_dir))
+    return job.catch_up(table_pattern(data_dir, "journey_requests"), final=final or not output_dir)
+
+
 def stream_station_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current while input files arrive.
 
-No job drops late or far-apart rows, so none uses a watermark, and state is kept in RocksDB unless
-the session names another store. Each job keeps its checkpoint beside its tables under one root,
-and carries on from there when it is started again.
+The follow-ups and the alerts run in event time, and forget whatever their watermark has passed.
+The other jobs take rows however late they come, so their state only grows. State is kept in
+RocksDB unless the session names another store. Each job keeps its checkpoint beside its tables
+under one root, and carries on from there when it is started again.
 """
