@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waystation.operators import activity, blocks, calendar, coverage, frequency, sketches
+from waystation.operators import activity, bands, blocks, calendar, coverage, frequency, sketches
 from waystation.plans.inputs import output_root, read_lookups
 from waystation.sources import sinks
 from waystation.sources.table_folder import read_feed
@@ -42,6 +42,13 @@ def peak_headways_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.peak_headways_daily(read_feed(spark, data_dir))
 
 
+def headway_bands(
+    spark: SparkSession, data_dir: str, band_cost_secs: int = bands.BAND_COST_SECS
+) -> DataFrame:
+    """Each route number's day as a few time bands of even headway."""
+    return bands.headway_bands(read_feed(spark, data_dir), band_cost_secs)
+
+
 def approx_headway_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and bad headways across the network, by mode and hour."""
     return frequency.headway_quantiles(read_feed(spark, data_dir))
