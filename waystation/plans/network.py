@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waystation.operators import (
+    maps,
     master_lists,
     network,
     patterns,
@@ -12,6 +15,8 @@ from waystation.operators import (
     route_pairs,
     sketches,
 )
+from waystation.plans.inputs import output_root
+from waystation.sources import map_layers
 from waystation.sources.table_folder import read_feed
 
 
@@ -75,6 +80,33 @@ def critical_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reachability.critical_stations(read_feed(spark, data_dir))
 
 
+def hub_bottlenecks(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:
+    """The independent ways from the hub to every station, and the links that would cut it off."""
+    return reachability.bottlenecks(read_feed(spark, data_dir), origin)
+
+
+def travel_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of stations with much service among them and little to the rest."""
+    return reachability.travel_zones(read_feed(spark, data_dir))
+
+
+def route_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes whose lines cross without a common station, where an interchange might be built."""
+    return maps.route_crossings(read_feed(spark, data_dir))
+
+
+def export_route_maps(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    zooms: Sequence[int] = maps.ZOOMS,
+) -> DataFrame:
+    """Write the routes' lines as a GeoJSON layer per zoom, and return the points as read back."""
+    root = output_root(spark, output_dir)
+    map_layers.publish_route_maps(read_feed(spark, data_dir), root, zooms)
+    return map_layers.map_points(map_layers.read_route_maps(spark, root))
+
+
 def station_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's importance in the flow of the whole network."""
     return reachability.station_rank(read_feed(spark, data_dir))
