@@ -18,6 +18,7 @@ from waystation.llm.texts import (
     byte_classes,
     lists,
     per_block,
+    per_partition,
     row_blocks,
     split,
     token_hashes,
@@ -109,7 +110,7 @@ def random_index(docs: DataFrame, n_buckets: int = 1 << 15, n_dimensions: int =
         yield pa.record_batch([seen, *sums[seen].T], ["bucket", *names])
 
     columns = ", ".join(f"{name} long" for name in ["bucket", *names])
-    per_task = docs.select("text").mapInArrow(sum_contexts, columns)
+    per_task = per_partition(docs.select("text"), sum_contexts, columns)
     totals = per_task.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     contexts = np.column_stack([totals[name].to_numpy() for name in names])
     sizes = np.log1p(np.linalg.norm(contexts, axis=1))

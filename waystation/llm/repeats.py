@@ -41,7 +41,7 @@ from waystation.llm.arrays import (
 )
 from waystation.llm.frames import look_up
 from waystation.llm.spans import merged
-from waystation.llm.texts import Texts, Tokens, row_blocks, unnest
+from waystation.llm.texts import Texts, Tokens, per_partition, row_blocks, unnest
 from waystation.sources.scratch import Store, materialize, workspace
 
 # A passage is the ``content`` of a document from byte ``start`` on. ``version`` tells apart
@@ -113,7 +113,7 @@ def _route(passages: DataFrame, search: RepeatSearch, store: Store) -> DataFrame
             yield from (_cut(batch[rows], search) for rows in row_blocks(batch["content"]))
 
     stretch_types = f"{_PASSAGE_TYPES}, first long, n_windows long, anchor long, n_places long"
-    stretches = store(passages.mapInArrow(find_anchors, stretch_types))
+    stretches = store(per_partition(passages, find_anchors, stretch_types))
     recurs = "sum(n_places) > 1" if search.within_documents else "min(doc_id) < max(doc_id)"
     homes = store(
         stretches.groupBy("anchor")
@@ -128,11 +128,9 @@ def _route(passages: DataFrame, search: RepeatSearch, store: Store) -> DataFrame
         .groupBy(*_PASSAGE)
         .agg(F.expr("sort_array(collect_set(struct(first, n_windows, home))) AS stretches"))
     )
-    return store(
-        passages.join(wanted.hint("merge"), _PASSAGE).mapInArrow(
-            cut_stretches, f"{_PASSAGE_TYPES}, content binary, home long, size long"
-        )
-    )
+    marked = passages.join(wanted.hint("merge"), _PASSAGE)
+    routed_types = f"{_PASSAGE_TYPES}, content binary, home long, size long"
+    return store(per_partition(marked, cut_stretches, routed_types))
 
 
 def _deal(routed: DataFrame, search: RepeatSearch, seed: int, store: Store) -> DataFrame:
@@ -158,7 +156,7 @@ def _search(dealt: DataFrame, search: RepeatSearch) -> DataFrame:
         return (_settle(shard, search) for shard in _shards(batches, search.shard_tokens))
 
     in_shares = dealt.repartition("share").sortWithinPartitions("share")
-    return in_shares.mapInArrow(search_shards, f"{_PASSAGE_TYPES}, end int, content binary")
+    return per_partition(in_shares, search_shards, f"{_PASSAGE_TYPES}, end int, content binary")
 
 
 def _anchors(passages: pa.RecordBatch, search: RepeatSearch) -> pa.RecordBatch:

@@ -1,15 +1,21 @@
-"""Blocks of texts as flat byte arrays, and how Spark hands such blocks to NumPy code."""
+"""Blocks of texts as flat byte arrays, and how Spark hands such blocks to NumPy code.
+
+An executor holds several copies of each Arrow batch outside its heap. Unless the session has chosen
+their size itself, `per_block` and `per_partition` therefore set it to 4 MB.
+"""
 
 from __future__ import annotations
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waystation.llm.arrays import blocks, mix, offsets_of, ranges
@@ -20,6 +26,9 @@ BLOCK_BYTES = 1 << 18
 # Even an empty row takes up room in a block's results.
 _BYTES_PER_ROW = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 class Texts(NamedTuple):
     """The UTF-8 bytes of some texts, end to end."""
@@ -157,5 +166,32 @@ def per_block(
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for rows in row_blocks(*arrays, size=size):
                 yield kernel(*(array[rows] for array in arrays))
+        _release_memory()
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(in_blocks, result_type)(*columns)
+
+
+def per_partition(
+    rows: DataFrame, kernel: Callable[..., Iterator[pa.RecordBatch]], result_columns: str
+) -> DataFrame:
+    """The table that ``kernel`` makes of each partition's Arrow batches."""
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from kernel(batches)
+        _release_memory()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(in_batches, result_columns)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Give back what the allocators keep, which in a reused worker would add up stage by stage."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
