@@ -11,8 +11,9 @@ from waystation.llm.frames import add_fields
 from waystation.llm.piece_model import PieceModel
 from waystation.llm.texts import Texts, per_block, records, row_blocks
 
-# The larger a block, the more of its words repeat and are segmented only once.
-_BLOCK_BYTES = 8 << 20
+# The larger a block, the more of its words repeat and are segmented only once. Encoding takes
+# about twenty times its size in memory.
+_BLOCK_BYTES = 5 << 19
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
