@@ -80,7 +80,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Texts of any length are compared whole. All columns are kept, and no rows give no rows.
     """
     firsts = docs.join(_duplicates(docs, similarity).select("doc_id"), "doc_id", "left_anti")
-    return firsts.dropDuplicates(["doc_id", "text"])
+    # Only rows that share their id are compared by their texts, so no other text need move.
+    n_rows = per_key(docs, ["doc_id"], F.expr("count(*) AS n_rows"))
+    repeated = materialize(n_rows.where("n_rows > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return firsts
+    is_repeated = firsts["doc_id"].eqNullSafe(repeated["doc_id"])
+    once = firsts.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return firsts.join(repeated, is_repeated, "left_anti").union(once)
 
 
 def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -94,7 +101,7 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
         placed = distinct.select("doc_id", F.explode("bands").alias("group"))
         buckets = per_key(placed, ["group"], F.expr("min(doc_id) pivot"), F.expr("count(*) size"))
         members = store(placed.join(buckets.where("size > 1"), "group"))
-        texts = store(texts.join(members.select("doc_id").distinct(), "doc_id").distinct())
+        texts = store(texts.join(store(members.select("doc_id").distinct()), "doc_id").distinct())
 
         others = members.where("doc_id != pivot")
         tried = store(_distinct_pairs(others))
