@@ -28,6 +28,8 @@ def load_piece_model(path: str | Path | None = None) -> PieceModel:
     ``path`` is read where the job is submitted, and defaults to ``piece_bpe_32k.model`` in the
     folder that ``TOKENIZER_DIR`` names. Any other kind of model raises `ValueError`.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("give the path of a SentencePiece model, or set TOKENIZER_DIR")
     path = path or Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = ModelProto.FromString(Path(path).read_bytes())
     _check_supported(model)

@@ -48,9 +48,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
-def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentence_piece_ids(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    encoded = encode(read_table(spark, data_dir, "documents"), load_piece_model())
+    encoded = encode(read_table(spark, data_dir, "documents"), load_piece_model(model))
     return encoded.select("doc_id", "token_ids", "n_tokens", "round_trips")
 
 
@@ -80,10 +80,10 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_length_profile(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """The corpus's SentencePiece tokens in all, by percentile and under every context limit."""
     docs = read_table(spark, data_dir, "documents")
-    return length_profile(length_histogram(docs, encoded_length("text", load_piece_model())))
+    return length_profile(length_histogram(docs, encoded_length("text", load_piece_model(model))))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
