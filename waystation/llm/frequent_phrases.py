@@ -26,16 +26,25 @@ from pyspark.sql import functions as F
 
 from waystation.llm.arrays import owners_at
 from waystation.llm.double_array import DEAD, DoubleArrayTrie, build_trie
-from waystation.llm.texts import Texts, byte_classes, lower_case, row_blocks, split, stretches
+from waystation.llm.texts import (
+    Texts,
+    byte_classes,
+    lower_case,
+    per_partition,
+    row_blocks,
+    split,
+    stretches,
+)
 from waystation.sources.scratch import Store, materialize, workspace
 
 # Class 1 ends a piece, and class 2 makes up words.
 _MARKS_AND_WORDS = byte_classes(rb"[.,;:!?\x0A-\x0D]", rb"[^\x20\x09]")
 
-_WORDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 19
 _ROW_WORDS = 1024
 _BAND_WORDS = 4
 _SYMBOL_BYTES = 4
+_COUNTED = "entry binary, count long"
 
 
 def frequent_phrases(
@@ -74,20 +83,20 @@ def _count_in_tries(
         return
     with _broadcast(texts, vocabulary) as entries:
         encode = partial(_encode, entries=entries, overlap=max_words - 1)
-        corpus = store(texts.mapInArrow(encode, "symbols binary"))
+        corpus = store(per_partition(texts, encode, "symbols binary"))
         candidates = np.arange(1, len(vocabulary) + 1, dtype=np.int32)[:, None]
         while (trie := build_trie(candidates, len(vocabulary), max_bytes)) is not None:
             with _broadcast(texts, trie) as shared:
                 tally = partial(_tally, shared=shared, max_words=max_words)
                 totals = store(
-                    corpus.mapInArrow(tally, "state int, band int, count long")
+                    per_partition(corpus, tally, "state int, band int, count long")
                     .groupBy("state", "band")
                     .agg(F.sum("count").alias("count"))
                     .where(F.col("count") >= min_count)
                 )
                 if trie.depth > 1:
                     spell = partial(_spell, shared=shared, entries=entries)
-                    spelled = totals.where("band < 0").mapInArrow(spell, "entry binary, count long")
+                    spelled = per_partition(totals.where("band < 0"), spell, _COUNTED)
                     yield materialize(_with_language(spelled, trie.depth))
             n_symbols = totals.count() * _BAND_WORDS * (trie.depth + 1)
             if trie.depth == max_words or n_symbols * _SYMBOL_BYTES > max_bytes:
@@ -129,7 +138,7 @@ def _count_windows(texts: DataFrame, n_words: int) -> DataFrame:
             entries, counts = windows.value_counts().flatten()
             yield pa.record_batch({"entry": entries.cast(pa.binary()), "count": counts})
 
-    counts = texts.mapInArrow(count, "entry binary, count long")
+    counts = per_partition(texts, count, _COUNTED)
     return _with_language(counts.groupBy("entry").agg(F.sum("count").alias("count")), n_words)
 
 
