@@ -212,8 +212,9 @@ def _shared_differences(
         )
     )
     far = texts.join(per_key(compared.where("its.is_far"), ["doc_id"]), "doc_id")
-    alone = store(far.select("doc_id", F.expr("xxhash64(text) member"), F.inline(from_nothing)))
-    found = compared.selectExpr("doc_id", "member", "inline(its.near)").union(alone)
+    alone = store(far.select("doc_id", F.expr("xxhash64(text) member"), from_nothing.alias("own")))
+    both = compared.selectExpr("doc_id", "member", "its.near AS listed").union(alone)
+    found = both.selectExpr("doc_id", "member", "inline(listed)")
     holders = per_key(found, ["shingle"], F.expr("count(*) size"), F.expr("bit_xor(member) group"))
     from_here_on = Window.partitionBy("doc_id", "member").orderBy(F.desc("size"), "group")
     return store(
