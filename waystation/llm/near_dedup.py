@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waystation.graph.components import connected_components
+from waystation.graph.components import connected_components, relabel
 from waystation.llm.arrays import hash_pairs, offsets_of
 from waystation.llm.frames import look_up
 from waystation.llm.long_sketches import long_bands, long_sketch, may_reach
@@ -104,8 +104,8 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = store(texts.join(store(members.select("doc_id").distinct()), "doc_id").distinct())
 
         others = members.where("doc_id != pivot")
-        tried = store(_distinct_pairs(others))
-        labels = _label(store(_verify(tried, texts, similarity)), store)
+        tried = store(_verify(_distinct_pairs(others), texts, similarity))
+        labels = _label(tried.where("is_link"), store)
         if not (families := store(_families(others, labels))).isEmpty():
             in_groups = _shared_differences(families, texts, similarity, store)
             labels = _link_the_rest(in_groups, texts, labels, tried, similarity, store)
@@ -152,14 +152,15 @@ def _link_the_rest(
         theirs = pivots.selectExpr("group", "doc_id pivot", "struct(label, odds, need, offer) its")
         met = _distinct_pairs(salted_join(members, theirs, ["group"]).where(may_link))
         untried = met.join(tried, ["a", "b"], "left_anti")
-        likely = store(_with_both(untried, sketches).where(agree).select("a", "b"))
-        if not (links := store(_verify(likely, texts, similarity))).isEmpty():
-            labels = _label(links.union(labels), store)
+        judged = store(_verify(_with_both(untried, sketches).where(agree), texts, similarity))
+        if not (links := judged.where("is_link").drop("is_link")).isEmpty():
+            merged = _label(store(relabel(links, labels)), store)
+            labels = store(_follow(labels, merged).union(merged.join(labels, "doc_id", "anti")))
         rest = members.join(pivots, ["group", "doc_id"], "left_anti")
         members = _prune(rest, labels, similarity, store)
         if members is not None and n_pivots == _FIRST_PIVOTS:
             members = _split_crowds(members, sketches, labels, similarity, store)
-        tried, n_pivots = tried.union(likely), 4 * n_pivots
+        tried, n_pivots = tried.union(judged), 4 * n_pivots
     return labels
 
 
@@ -274,10 +275,10 @@ def _distinct_pairs(met: DataFrame) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose texts reach the threshold."""
+    """Whether each pair ``a``, ``b`` ``is_link``: whether its texts reach the threshold."""
     kernel = partial(_similarities, width=similarity.shingle_words)
     is_link = per_block(kernel, "double", "text_a", "text_b") >= similarity.threshold - _ROUNDING
-    return _with_both(pairs, texts).where(is_link).select("a", "b")
+    return _with_both(pairs.select("a", "b"), texts).select("a", "b", is_link.alias("is_link"))
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -292,10 +293,23 @@ def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _label(links: DataFrame, store: Store) -> DataFrame:
-    """Each linked ``doc_id`` with a ``label``: the smallest id that its links lead to."""
-    components = connected_components(links)
+    """Each ``doc_id`` of the links ``a``, ``b`` with a ``label``: the smallest id they lead to.
+
+    Links form stars around their pivots, so joining each id to its smallest neighbour leaves little
+    for the general search.
+    """
+    links = links.select("a", "b")
+    ends = links.selectExpr("explode(array(a, b)) AS doc_id", "least(a, b) AS label")
+    stars = store(ends.groupBy("doc_id").agg(F.min("label").alias("label")))
+    if (components := connected_components(relabel(links, stars))).isEmpty():
+        return stars
     firsts = per_key(components, ["label"], F.min("node").alias("first"))
-    return store(components.join(firsts, "label").selectExpr("node AS doc_id", "first AS label"))
+    return store(_follow(stars, components.join(firsts, "label").select("node", "first")))
+
+
+def _follow(labels: DataFrame, coarser: DataFrame) -> DataFrame:
+    joined = labels.join(coarser.toDF("label", "coarser"), "label", "left")
+    return joined.selectExpr("doc_id", "nvl(coarser, label) AS label")
 
 
 def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
