@@ -87,10 +87,8 @@ def test_random_hosts_against_a_plain_line_counter(spark):
 
     draw, stock = random.Random(0), [prose(n, 1 + n % 9) for n in range(40)] + ["", "--"]
     spellings = (str, str.upper, "{}!".format, lambda line: f"{line} {draw.randrange(99)}")
-    texts = [
-        "\n".join(draw.choice(spellings)(line) for line in draw.choices(stock, k=draw.randint(1, 5)))
-        for _ in range(150)
-    ]
+    pages = [draw.choices(stock, k=draw.randint(1, 5)) for _ in range(150)]
+    texts = ["\n".join(draw.choice(spellings)(line) for line in page) for page in pages]
     rows = list(enumerate(draw.choices(texts, k=400)))
     distinct = {(doc_id.bit_length(), text) for doc_id, text in rows}
     counts = Counter((host, k) for host, text in distinct for k in set(map(key, text.split("\n"))))

@@ -14,6 +14,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tests.llm.corpus import collect, documents, odd_rows, prose
 from tests.support import assert_same_rows, rows
+from waystation.llm import queries
 from waystation.llm.piece_model import load_piece_model
 from waystation.llm.sentence_pieces import decode, encode, encoded_length
 from waystation.llm.token_counts import length_histogram, length_profile
@@ -108,3 +109,21 @@ def test_length_profile(spark, model, library, n_rows):
         for limit in {0, 10, 5000, 10**7, *lengths}
     ]
     assert_same_rows(length_profile(histogram, [10, 5000, 10**7]), expected)
+
+
+def test_the_jobs_on_the_sample(spark, sample_dir, model_file, library):
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    ids = {doc["doc_id"]: library.encode(doc["text"] or "") for doc in docs}
+    encoded = queries.sentence_piece_ids(spark, sample_dir)
+    assert_same_rows(encoded, [(doc_id, own, len(own), True) for doc_id, own in ids.items()])
+    lengths = list(map(len, ids.values()))
+    profile = rows(queries.token_length_profile(spark, sample_dir, str(model_file)))
+    assert {row[0] for row in profile} >= set(lengths)
+    for limit, n_docs, _, n_kept, *_ in profile:
+        assert (n_docs, n_kept) == (lengths.count(limit), sum(min(n, limit) for n in lengths))
+
+
+def test_a_missing_model_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        load_piece_model()

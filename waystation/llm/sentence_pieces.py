@@ -45,6 +45,8 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     No ids, or null, spell the empty text, and so do start and end marks. A null id or one outside
     the vocabulary shows as the unknown piece, and bytes that form no character as U+FFFD.
+    Lists of any length are decoded whole and each by itself, so repeated rows get the same text. An
+    input column ``text`` is replaced, and no rows give no rows.
     """
     spelled = per_block(lambda block: model.decode(block), "binary", "token_ids")
     return encoded.withColumn("text", F.make_valid_utf8(spelled.cast("string")))
