@@ -63,10 +63,10 @@ def untimely_rows(name, requests):
 def riders_requests():
     draw = Random(0)
 
-    def some(n_requests, **choices):
+    def some(n_requests, **more):
         steps = (draw.randrange(12 * 24 * 12) for _ in range(n_requests))
         moments = [FIRST_DAY + step * WITHIN / 3 + draw.choice([0, 0, 1]) * TICK for step in steps]
-        return requests_at(draw, moments, rider_id=lambda _: draw.choice([1, 1, 2, None]), **choices)
+        return requests_at(draw, moments, rider_id=lambda _: draw.choice([1, 1, 2, None]), **more)
 
     lookups = some(2000, kind=lambda _: draw.choice(["span", "modes", None]))
     return {"journey_requests": some(2000), "lookup_requests": lookups}
@@ -175,7 +175,8 @@ def test_alerts_are_appended_on_the_way_and_survive_restarts(spark, tmp_path):
     moments = [FIRST_DAY + hour * HOUR + draw.choice([0, 1]) * (HOUR - TICK) for hour in hours]
     asked = requests_at(draw, moments, start_stop=names.__getitem__)
     counted = {r["request_id"]: (r["start_stop"], r["asked_at"]) for r in asked if is_timely(r)}
-    expected = expected_alerts(row for row in counted.values() if row[0] not in (None, "no station"))
+    stations = ("ash", "elm", "closed")
+    expected = expected_alerts(row for row in counted.values() if row[0] in stations)
     assert [row[2] for row in expected if row[0] == "closed"] == ["silence"]
 
     for days in [(0, 10.2), (10.2, 15)]:

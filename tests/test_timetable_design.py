@@ -91,7 +91,8 @@ class PlainTimetable:
 
     def slack(self, shifts):
         def total(route, shift):
-            return sum(wait for _, wait in self.waits(shifts | {route: shift}, self.stations[route]))
+            waits = self.waits(shifts | {route: shift}, self.stations[route])
+            return sum(wait for _, wait in waits)
 
         return sum(total(r, shifts[r]) - min(total(r, n) for n in range(-5, 6)) for r in shifts)
 

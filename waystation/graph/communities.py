@@ -85,6 +85,7 @@ def _wishes(state: DataFrame, arcs: DataFrame, total: float) -> DataFrame:
         .selectExpr("node", "target", "weight", "IF(node = next, 0, weight) AS pull")
         .union(state.selectExpr("node", "label", "0", "0"))
     )
+    share = f"weight - degree * (volume / {total}D)"
     value = f"pull - degree * ((volume - IF(target = label, degree, 0)) / {total}D)"
     elsewhere = f"struct({value} AS value, xxhash64(target), target)"
     return (
@@ -94,7 +95,7 @@ def _wishes(state: DataFrame, arcs: DataFrame, total: float) -> DataFrame:
         .join(state, "node")
         .groupBy(*state.columns)
         .agg(
-            F.expr(f"max(weight - degree * (volume / {total}D)) FILTER (WHERE target = label) share"),
+            F.expr(f"max({share}) FILTER (WHERE target = label) AS share"),
             F.expr(f"max({value}) FILTER (WHERE target = label) AS staying"),
             F.expr(f"max({elsewhere}) FILTER (WHERE target != label) AS best"),
         )

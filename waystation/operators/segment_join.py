@@ -89,7 +89,8 @@ def _cut(pieces: DataFrame, side: float) -> DataFrame:
     """Hand each piece to the parts of its cell that it passes through, column by column."""
 
     def parts(low: str, high: str, whole: str) -> str:
-        first = f"greatest(floor(({low} - {_MARGIN}D + {_HALF_WORLD}) / {side}D), {whole} * {_CUTS})"
+        first = f"floor(({low} - {_MARGIN}D + {_HALF_WORLD}) / {side}D)"
+        first = f"greatest({first}, {whole} * {_CUTS})"
         last = f"floor(({high} + {_MARGIN}D + {_HALF_WORLD}) / {side}D)"
         last = f"least({last}, ({whole} + 1) * {_CUTS} - 1)"
         return f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))"

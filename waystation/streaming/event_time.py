@@ -25,7 +25,7 @@ EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def instant(wall_clock: str) -> str:
-    """SQL for a wall-clock time as the instant that watermarks need, whatever the session's zone."""
+    """SQL for a wall-clock time as the instant that watermarks need, in any session zone."""
     return f"timestamp_seconds(CAST({wall_clock} - {EPOCH} AS DECIMAL(18, 6)))"
 
 

@@ -27,11 +27,13 @@ class Outcome(NamedTuple):
 def flow_into(target: int, edges: Iterable[tuple[int, int, int, int]], page_edges: int) -> Outcome:
     """Push unit flows from `SOURCE` to the target until no augmenting path is known.
 
-    An edge comes as its tail, its head, the tail's hops from the source and the number of all edges
-    into the head. Paths are sought backwards, so the last search ends with the *pocket*: the nodes
-    that could still send more to the target. If all edges into the pocket are known, those from
-    outside it are the minimum cut nearest to the target. Otherwise more are wanted, by preference
-    near the source, and the more the larger the search has grown.
+    An edge comes as its tail, its head, the tail's hops from the source, which are negative if no
+    edge leads into it, and the number of all edges into the head.
+
+    Paths are sought backwards, so the last search ends with the *pocket*: the nodes that could
+    still send more to the target. If all edges into the pocket are known, those from outside it are
+    the minimum cut nearest to the target. Otherwise more are wanted, by preference near the source,
+    and the more the larger the search has grown.
     """
     tails, hops, n_edges = defaultdict(list), {target: 0}, {}
     for tail, head, hops[tail], n_edges[head] in edges:
@@ -46,9 +48,9 @@ def flow_into(target: int, edges: Iterable[tuple[int, int, int, int]], page_edge
                 sends_to[node].add(onward[node])
             node = onward[node]
 
-    unfinished = sorted((hops[n], n) for n in onward if len(tails[n]) < n_edges.get(n, hops[n] >= 0))
+    unfinished = (node for node in onward if len(tails[node]) < n_edges.get(node, hops[node] >= 0))
     wanted = []
-    for _, node in unfinished[: _FIRST_PAGES + len(n_edges) // 2]:
+    for node in sorted(unfinished, key=hops.get)[: _FIRST_PAGES + len(n_edges) // 2]:
         n_known, n_pages = len(tails[node]) // page_edges, -(-n_edges.get(node, 1) // page_edges)
         wanted += [(node, page) for page in range(n_known, min(2 * n_known + 1, n_pages))]
     cut = [(tail, head) for head in onward for tail in tails[head] if tail not in onward]
