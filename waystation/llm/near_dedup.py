@@ -31,7 +31,7 @@ from waystation.operators.skew import per_key, salted_join
 from waystation.sources.scratch import Store, materialize, workspace
 
 _ROUNDING = 1e-9
-_FIRST_PIVOTS = 64
+_FIRST_PIVOTS = 16
 # A group is crowded if more members than this are outside its central class.
 _CROWD = 64
 _IS_DIVIDED = "min(label) < max(label) AS is_divided"
