@@ -3,6 +3,7 @@
 from waystation import ask
 from waystation.feed import Feed
 from waystation.functions.names import normalize_name
+from waystation.operators.itineraries import JourneyPlanner
 from waystation.schemas import FeedError
 from waystation.session import cluster_session, local_session
 from waystation.sources.csv_feed import load_feed
@@ -13,6 +14,7 @@ from waystation.sources.table_folder import read_feed, read_table
 __all__ = [
     "Feed",
     "FeedError",
+    "JourneyPlanner",
     "ask",
     "cluster_session",
     "load_feed",

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
-from waystation.operators import activity, departures, frequency, itineraries, schedule
+from waystation.operators import activity, departures, frequency, schedule
 from waystation.operators import connections as searches
+from waystation.operators.itineraries import JourneyPlanner
 from waystation.schemas import JOURNEY_REQUESTS, LOOKUP_REQUESTS, Layout
 from waystation.sources.csv_feed import FeedSource, as_feed
 
@@ -113,12 +114,19 @@ def next_departures(
 
 
 def plan_journey(
-    feed: FeedSource, start_stop: str, end_stop: str, travel_date: date, hour: int | None = None
+    feed: FeedSource | JourneyPlanner,
+    start_stop: str,
+    end_stop: str,
+    travel_date: date,
+    hour: int | None = None,
 ) -> DataFrame:
-    """The legs of each itinerary worth taking on a date, the one that arrives first on top."""
-    feed, ends = as_feed(feed), {"start_stop": start_stop, "end_stop": end_stop}
-    question = _question(feed, JOURNEY_REQUESTS, **ends, travel_date=travel_date, hour_filter=hour)
-    legs = itineraries.plan_itineraries(feed, question)
+    """The legs of each itinerary worth taking on a date, the one that arrives first on top.
+
+    To ask many times, give a `JourneyPlanner`, which prepares the feed's rides and walks only once.
+    """
+    planner = feed if isinstance(feed, JourneyPlanner) else JourneyPlanner(as_feed(feed))
+    journey = {"start_stop": start_stop, "end_stop": end_stop, "travel_date": travel_date}
+    legs = planner.plan(_question(planner.feed, JOURNEY_REQUESTS, **journey, hour_filter=hour))
     return legs.drop("request_id").orderBy("option_no", "leg_no")
 
 
