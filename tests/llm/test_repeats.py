@@ -109,6 +109,25 @@ def test_crowded_bytes_are_split_among_shards(spark, shares):
     assert len(shares) > 1 and max(shares) < 2 * 8000
 
 
+def test_long_texts_are_cut_into_pieces_without_losing_a_repeat(spark, monkeypatch):
+    longest, route = [], repeats._route
+
+    def measured(passages, *settings):
+        longest.append(passages.selectExpr("max(length(content))").first()[0])
+        return route(passages, *settings)
+
+    monkeypatch.setattr(repeats, "_route", measured)
+    # A repeat of exactly one window lies at every place around the border between two pieces.
+    letters = "".join(random.Random(0).choices("abcdefgh", k=40))
+    around = ["".join(random.Random(n).choices("stuvwxyz", k=955 + n)) for n in range(50)]
+    rows = [(n, text + letters + "!" * (n % 2)) for n, text in enumerate(around)]
+    rows += [(60, prose(8, 1500) + "é" + prose(8, 700)), (61, prose(8, 1000))]
+    cleaned = remove_repeated_bytes(documents(spark, rows), min_bytes=40, shard_bytes=2000)
+    found = collect(cleaned, "removed_spans", "kept_bytes", "kept_text")
+    assert_same_rows(found, expected_bytes(rows, 40))
+    assert max(longest) == 1000 + 39
+
+
 def test_colliding_hashes_and_shared_ids_change_nothing(spark, monkeypatch):
     def all_alike(texts, words):
         return np.ones(len(words.starts), np.uint64)

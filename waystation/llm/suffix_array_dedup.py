@@ -36,10 +36,10 @@ def remove_repeated_bytes(
     ``shard_bytes`` bytes, which is therefore highly repetitive. Equal strings are neighbours in
     the shard's suffix array, and all but the first go. The result is exact at any shard size.
 
-    A null or empty text, and a row without an id, stay as they are. A text longer than a shard is
-    spread over several. Repeated rows count as one document and get the same result, different
-    texts under one id count in the order of their hashes, and of equal texts the smallest id
-    stays. No rows give no rows.
+    A null or empty text, and a row without an id, stay as they are. A long text is worked through
+    in overlapping pieces of half a shard. Repeated rows count as one document and get the same
+    result, different texts under one id count in the order of their hashes, and of equal texts the
+    smallest id stays. No rows give no rows.
     """
     search = RepeatSearch(
         width=min_bytes,
@@ -51,7 +51,7 @@ def remove_repeated_bytes(
         find=lambda texts, tokens, doc_ids: _later_occurrences(texts, min_bytes),
     )
     rest = without(F.col("text"), F.col("removed_spans")).cast("binary")
-    marked = add_repeated_spans(docs, search).withColumn("kept_bytes", rest)
+    marked = add_repeated_spans(docs, search, shard_bytes // 2).withColumn("kept_bytes", rest)
     return marked.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
