@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from itertools import pairwise
 from zlib import crc32
 
@@ -12,7 +13,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, rows
-from waystation.llm import quality_classifier, queries
+from waystation.llm import quality_classifier, queries, toxicity
 from waystation.llm.crf import Tagger
 from waystation.llm.texts import Texts, Tokens, token_hashes
 from waystation.llm.toxicity import ToxicityModel, score_toxicity
@@ -83,6 +84,35 @@ def test_toxicity_of_whole_documents(spark):
     assert_same_rows(scored.select("doc_id", "score", "toxic_words"), expected)
 
 
+@pytest.fixture(scope="module")
+def random_field():
+    draw = np.random.default_rng(0)
+    weights = np.resize((draw.integers(-6, 6, 1009) / 4).astype(np.float16), 4 << 22)
+    return weights, np.array([[1.0, -1.5], [-2.0, 1.5]])
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 50, 1000])
+@pytest.mark.parametrize(
+    "text",
+    [*TEXTS[:4], "... " * 400, "x" * 3000, "ÄB " + prose(4, 300) + " ." * 700 + " süß" * 200],
+    ids=["null", "empty", "word", "signs", "no words", "one long word", "prose"],
+)
+def test_toxicity_piece_by_piece_equals_the_whole(random_field, text, piece_bytes):
+    block = pa.array([text], pa.string())
+    whole, cut = (toxicity._tag(block, *random_field, size) for size in (10**9, piece_bytes))
+    assert cut.spans.to_pylist() == whole.spans.to_pylist()
+    assert np.array(cut[:3]) == pytest.approx(np.array(whole[:3]), rel=1e-9)
+
+
+def test_tagging_a_long_text_takes_a_few_times_its_size(random_field):
+    block = pa.array([prose(5, 10_000) * 150])
+    tracemalloc.start()
+    toxicity._tag(block, *random_field)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 * block.nbytes
+
+
 @pytest.mark.parametrize("job", [queries.quality_scores, queries.toxicity_scores])
 def test_flipping_the_held_out_labels_changes_no_score(spark, sample_dir, tmp_path, job):
     labels = pq.read_table(f"{sample_dir}/labels.parquet")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +47,16 @@ def word_features(texts: Texts, words: Tokens) -> np.ndarray:
     return features
 
 
+def chain_features(pieces: Iterable[tuple[Texts, Tokens]]) -> Iterator[np.ndarray]:
+    """The `word_features` of one text, for each of its consecutive pieces that has a word."""
+    apart = (word_features(texts, words) for texts, words in pieces if len(words.starts))
+    for features, following in pairwise(chain(apart, [None])):
+        if following is not None:
+            following[2, 0] += features[0, -1]
+            features[3, -1] += following[0, 0]
+        yield features
+
+
 def pair_marginals(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """At ``[a, b, i]``, the probability that word i has tag b and the word before it tag a.
 
@@ -66,6 +78,34 @@ def pair_marginals(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndar
     return potentials
 
 
+def chain_marginals(pieces: list[np.ndarray], transitions: np.ndarray) -> np.ndarray:
+    """The exact probability of tag 1 for each word of one sequence whose scores come in pieces.
+
+    All that lies before a piece acts as a shift of its first word's score, and all that lies after
+    it as a shift of its last word's. One pass in each direction hands these log odds on.
+    """
+    steps, at_start = np.exp(transitions), transitions[0, 1] - transitions[0, 0]
+
+    def tags(scores: np.ndarray, before: float, after: float) -> np.ndarray:
+        shifted = scores.copy()
+        shifted[0] += before - at_start
+        shifted[-1] += after
+        return pair_marginals(shifted, np.array([0, len(scores)]), transitions).sum(axis=0)
+
+    def log_odds(weights: np.ndarray) -> float:
+        return np.log(weights[1] / weights[0])
+
+    befores = [at_start]
+    for scores in pieces[:-1]:
+        befores.append(log_odds(tags(scores, befores[-1], 0)[:, -1] @ steps))
+    marginals, after = np.empty(end := sum(map(len, pieces))), 0.0
+    for scores, before in zip(reversed(pieces), reversed(befores)):
+        both = tags(scores, before, after)
+        marginals[end - len(scores) : end] = both[1]
+        end, after = end - len(scores), log_odds(steps @ (both[:, 0] / [1, np.exp(before)]))
+    return marginals
+
+
 def fit_tagger(features: np.ndarray, tags: np.ndarray, offsets: np.ndarray) -> Tagger:
     """Maximise the penalised likelihood of the tags, a few hundred sequences at a step."""
     used = np.zeros(FEATURES_PER_WORD << _SLOT_BITS, bool)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -11,11 +12,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waystation.llm.arrays import chop, covered, owners, owners_at, runs
-from waystation.llm.crf import FEATURES_PER_WORD, Tagger, fit_tagger, pair_marginals, word_features
+from waystation.llm.crf import (
+    FEATURES_PER_WORD,
+    Tagger,
+    chain_features,
+    chain_marginals,
+    fit_tagger,
+    pair_marginals,
+    word_features,
+)
 from waystation.llm.frames import add_fields
 from waystation.llm.spans import SPANS
 from waystation.llm.texts import (
     ALPHANUMERIC,
+    BLOCK_BYTES,
     Texts,
     Tokens,
     lists,
@@ -23,6 +33,7 @@ from waystation.llm.texts import (
     per_block,
     records,
     split,
+    stretches,
     token_hashes,
     unnest,
 )
@@ -43,6 +54,15 @@ class ToxicityModel(NamedTuple):
     calibration: np.ndarray
 
 
+class _Findings(NamedTuple):
+    """Per text: its words, how many are expected to be toxic in all and in its worst passage."""
+
+    n_words: np.ndarray
+    total: np.ndarray
+    peak: np.ndarray
+    spans: pa.Array
+
+
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_snippets: int = 40_000
 ) -> ToxicityModel:
@@ -113,8 +133,7 @@ def calibrate(tagger: Tagger, examples: DataFrame) -> ToxicityModel:
     table = _share_weights(examples, tagger)
 
     def peaks(block: pa.Array) -> pa.Array:
-        _, words, marginals = _tag(block, table.value, tagger.transitions)
-        return pa.array(_sums(marginals, words.offsets)[1])
+        return pa.array(_tag(block, table.value, tagger.transitions).peak)
 
     found = examples.select("label", per_block(peaks, "double", "text")).toArrow()
     labels, peak = (column.to_numpy() for column in found.columns)
@@ -132,7 +151,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     words, so no amount of clean text hides a toxic passage.
 
     The result depends on the whole text and nothing else, so equal texts tie. A null text, or one
-    without words, scores 0 and has no spans. No rows give no rows.
+    without words, scores 0 and has no spans. A very long text is tagged piece by piece, with the
+    same result. No rows give no rows.
     """
     table, transitions = _share_weights(docs, model.tagger), model.tagger.transitions
     judge = partial(_judge, transitions=transitions, calibration=model.calibration)
@@ -203,12 +223,47 @@ def _snippets(block: pa.Array, toxic_spans: pa.Array) -> pa.Array:
 
 
 def _tag(
-    block: pa.Array, weight_table: np.ndarray, transitions: np.ndarray
-) -> tuple[Texts, Tokens, np.ndarray]:
-    """The words of some texts, and for each the probability that it is toxic."""
+    block: pa.Array,
+    weight_table: np.ndarray,
+    transitions: np.ndarray,
+    piece_bytes: int = BLOCK_BYTES,
+) -> _Findings:
+    def scores(features: np.ndarray) -> np.ndarray:
+        return weight_table.take(features).sum(axis=0, dtype=np.float64)
+
+    if len(block) == 1 and len(text := Texts.of(block).data) > piece_bytes:
+        features = chain_features(_read_pieces(text, piece_bytes))
+        marginals = chain_marginals(list(map(scores, features)), transitions)
+        return _sum_up(_read_pieces(text, piece_bytes), marginals)
     texts, words = _read(block)
-    scores = weight_table.take(word_features(texts, words)).sum(axis=0, dtype=np.float64)
-    return texts, words, pair_marginals(scores, words.offsets, transitions)[:, 1].sum(axis=0)
+    pairs = pair_marginals(scores(word_features(texts, words)), words.offsets, transitions)
+    marginals = pairs[:, 1].sum(axis=0)
+    spans = _spans(texts, words, marginals >= 0.5)
+    return _Findings(np.diff(words.offsets), *_sums(marginals, words.offsets), spans)
+
+
+def _read_pieces(text: np.ndarray, size: int) -> Iterator[tuple[Texts, Tokens]]:
+    """The bytes of one text in pieces that cut through no word."""
+    for start, end in stretches(text, ALPHANUMERIC, size):
+        piece = Texts(text[start:end], np.array([0, end - start]))
+        yield _read(piece.to_arrow().view(pa.large_string()))
+
+
+def _sum_up(pieces: Iterator[tuple[Texts, Tokens]], marginals: np.ndarray) -> _Findings:
+    """The findings of one text, from its pieces and the marginals of all its words."""
+    first, end = runs(marginals >= 0.5, np.array([0, len(marginals)]))
+    starts, ends, peak, n_words, n_characters = [], [], np.zeros(1), 0, 0
+    for texts, words in pieces:
+        characters, beyond = _characters(texts), n_words + len(words.starts)
+        for found, wanted, places in ((starts, first, words.starts), (ends, end - 1, words.ends)):
+            here = wanted[slice(*np.searchsorted(wanted, [n_words, beyond]))] - n_words
+            found.append(n_characters + np.searchsorted(characters, places[here]))
+        passages = marginals[n_words : beyond + _PASSAGE_WORDS]
+        peak = np.maximum(peak, _sums(passages, np.array([0, len(passages)]))[1])
+        n_words, n_characters = beyond, n_characters + len(characters)
+    spans = records(start=np.concatenate(starts), end=np.concatenate(ends))
+    total = marginals.sum(keepdims=True)
+    return _Findings(np.array([n_words]), total, peak, lists(np.array([0, len(spans)]), spans))
 
 
 def _sums(marginals: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -227,11 +282,10 @@ def _score_inputs(peak: np.ndarray) -> np.ndarray:
 def _judge(
     block: pa.Array, weight_table: np.ndarray, transitions: np.ndarray, calibration: np.ndarray
 ) -> pa.Array:
-    texts, words, marginals = _tag(block, weight_table, transitions)
-    total, peak = _sums(marginals, words.offsets)
+    found = _tag(block, weight_table, transitions)
     # Running sums differ in their last digits with a text's place in the block.
     return records(
-        score=sigmoid(_score_inputs(peak) @ calibration).round(6) * (np.diff(words.offsets) > 0),
-        toxic_words=total.round(6),
-        toxic_spans=_spans(texts, words, marginals >= 0.5),
+        score=sigmoid(_score_inputs(found.peak) @ calibration).round(6) * (found.n_words > 0),
+        toxic_words=found.total.round(6),
+        toxic_spans=found.spans,
     )
