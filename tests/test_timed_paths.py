@@ -10,6 +10,7 @@ import pytest
 from tests.brute_force import CHANGE_SECS
 from tests.support import table
 from waystation.graph.timed_paths import TimedNetwork
+from waystation.tasks.labels import CELL_BITS, LABEL
 
 DAY_SECS = 86_400
 NO_DEADLINE = 1 << 40
@@ -88,7 +89,7 @@ def test_options_in_linked_towns(compiling_spark, n_hubs, cell_asks):
     ends = [draw.sample(sorted(ways), 2) for _ in range(100)]
     ends += [("hub0", "13/5"), ("7/6", "hub0"), ("2/2", "islet"), ("nowhere", "hub0")]
     questions = [
-        (*pair, draw.randrange(-DAY_SECS, 4 * DAY_SECS), 2 * DAY_SECS if n % 9 == 0 else NO_DEADLINE)
+        (*pair, draw.randrange(-DAY_SECS, 4 * DAY_SECS), NO_DEADLINE if n % 9 else 2 * DAY_SECS)
         for n, pair in enumerate(ends)
     ]
     laid_out = network(compiling_spark, lines, hub_edges=15, cell_asks=cell_asks)
@@ -110,18 +111,13 @@ def test_options_in_linked_towns(compiling_spark, n_hubs, cell_asks):
 
 
 def test_searches_through_two_hubs_do_not_walk_their_links(compiling_spark):
-    def n_asks(n):
-        links = [("A", "B")] + [
-            link
-            for spoke in range(n)
-            for hub in "AB"
-            for link in ((hub, f"{hub}{spoke}"), (f"{hub}{spoke}", hub))
-        ]
-        laid_out = network(compiling_spark, [(*link, None, 60) for link in links], hub_edges=100)
-        questions = [(f"A{spoke}", f"B{spoke}", 0, NO_DEADLINE) for spoke in range(n)]
-        with laid_out.states(searches_of(compiling_spark, questions)) as states:
-            asks, hops = states.selectExpr("sum(size(asks))", "sum(size(hops))").first()
-        assert hops == 3 * n
-        return asks
-
-    assert n_asks(3000) < 30 * 3000
+    n = 3000
+    spokes = [(hub, f"{hub}{spoke}") for hub in "AB" for spoke in range(n)]
+    links = [("A", "B"), *spokes, *(link[::-1] for link in spokes)]
+    laid_out = network(compiling_spark, [(*link, None, 60) for link in links], hub_edges=100)
+    questions = [(f"A{spoke}", f"B{spoke}", 0, NO_DEADLINE) for spoke in range(n)]
+    with laid_out.states(searches_of(compiling_spark, questions)) as states:
+        n_hops, most_bytes = states.selectExpr("sum(size(hops))", "max(length(labels))").first()
+    assert n_hops == 3 * n
+    # No search holds much more than the one cell of its target.
+    assert most_bytes // LABEL.itemsize < 2**CELL_BITS + 10
