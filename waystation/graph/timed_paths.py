@@ -31,6 +31,7 @@ from waystation.graph.components import connected_components
 from waystation.graph.two_ended import HUB_EDGES
 from waystation.operators.boards import CLOCK_BITS
 from waystation.operators.skew import hot_keys, number_large_groups, per_key, spread
+from waystation.session import defaults
 from waystation.sources.scratch import Series, materialize
 from waystation.tasks.crossings import OFFER_TYPES, cross_pages
 from waystation.tasks.labels import CELL_BITS
@@ -93,7 +94,10 @@ class TimedNetwork:
         fresh = self._numbered(searches, "origin", "target").selectExpr(
             "search", *QUESTION, "true AS is_stale", "CAST(NULL AS binary) AS labels"
         )
-        with closing(Series(_take_turns(fresh))) as states:
+        # Most steps are small, and Spark's own default of 200 partitions would cost them dearly.
+        spark = searches.sparkSession
+        untuned = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with defaults(spark, untuned), closing(Series(_take_turns(fresh))) as states:
             self._pages.persist()
             try:
                 while (offers := self._offers(states.last)) is not None:
