@@ -1,6 +1,7 @@
 """Waystation: Spark jobs over public-transport timetables in the GTFS format."""
 
 from waystation import ask
+from waystation.catalog import register_feed
 from waystation.feed import Feed
 from waystation.functions.names import normalize_name
 from waystation.operators.itineraries import JourneyPlanner
@@ -24,4 +25,5 @@ __all__ = [
     "read_feed",
     "read_published_feed",
     "read_table",
+    "register_feed",
 ]
