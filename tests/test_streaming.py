@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the batching, redelivery and stops on the way."""
 
 import os
+import shutil
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_same_rows, run_sql, select, undo_last_commit
 from waystation import read_feed
-from waystation.plans import plain_sql
+from waystation.plans import jobs, plain_sql
 from waystation.sources import storage
 from waystation.sources.parted import PartedTables
 from waystation.streaming.feed_files import FeedIngest
@@ -72,6 +74,37 @@ def test_result_after_stops_and_redelivery(spark, odd_dir, tmp_path, name):
         assert_same_rows(stops, select(odd_dir, f"FROM release_stops {newest}"))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_connection_answers", "stream_station_demand", "stream_search_sessions"]
+)
+def test_forgotten_requests_never_count_twice(spark, odd_dir, tmp_path, name):
+    tables = shutil.copytree(odd_dir, tmp_path / "tables", ignore=shutil.ignore_patterns("*_req*"))
+    (inbox := tables / "journey_requests.parquet").mkdir()
+    in_order = pq.read_table(f"{odd_dir}/journey_requests.parquet").sort_by("received_at")
+    for number, delivery in enumerate([in_order[: len(in_order) // 2], in_order]):
+        pq.write_table(delivery, inbox / f"{number}.parquet")
+        with pytest.warns(match="out of order") if number else nullcontext():
+            result = jobs()[name](spark, str(tables), str(tmp_path / "out"), disorder_hours=1)
+    assert_same_rows(result, run_sql(odd_dir, plain_sql(name))[1])
+
+
+def test_only_requests_within_the_disorder_stay_in_the_state(spark, tiny, tmp_path):
+    job = ConnectionAnswers(tiny, str(tmp_path / "tables"), disorder=timedelta(hours=5))
+    (inbox := tmp_path / "inbox").mkdir()
+
+    def deliver(*hours):
+        times = {n: datetime(2025, 3, 8) + timedelta(hours=n) for n in hours}
+        asked = [{"request_id": n, "received_at": time} for n, time in times.items()]
+        pq.write_table(arrow_table("journey_requests", asked), inbox / f"{hours[0]}.parquet")
+        query = job.start(str(inbox), every=None)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    assert deliver(*range(24), 29) == 1
+    assert deliver(24, *range(20, 100)) == 6
+    assert_same_rows(job.result().select("request_id"), [(n,) for n in range(100)])
+
+
 def test_a_late_request_joins_two_sessions_while_the_job_runs(spark, tmp_path):
     def deliver(*minutes):
         asked = [{"request_id": n, "rider_id": 7, "asked_at": at(n)} for n in minutes]

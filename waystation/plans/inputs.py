@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,3 +27,8 @@ def read_lookups(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or else a fresh shared folder that lasts until the application ends."""
     return output_dir or scratch_path(spark, "output")
+
+
+def hours(number: float | None) -> timedelta | None:
+    """A number of hours as a duration, unless it was left out."""
+    return None if number is None else timedelta(hours=number)

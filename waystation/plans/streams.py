@@ -3,6 +3,8 @@
 Run again with the same ``output_dir``, each takes in only the files that are new. The jobs in event
 time then hold back what a later file could still change, until they are told that the input is
 ``final``. Without an ``output_dir`` there is no later run, so it always is.
+
+``disorder_hours`` bounds how far out of order requests are delivered, which lets a job forget them.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waystation.plans.inputs import output_root
+from waystation.plans.inputs import hours, output_root
 from waystation.sources.table_folder import read_feed, table_pattern
 from waystation.streaming.alerts import DemandAlerts
 from waystation.streaming.feed_files import FeedIngest
@@ -21,29 +23,38 @@ from waystation.streaming.stop_times import StationTotals, TripAssembly
 
 
 def stream_connection_answers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    disorder_hours: float | None = None,
 ) -> DataFrame:
     """Answer journey requests with direct routes as they arrive, each exactly once."""
     root = output_root(spark, output_dir)
-    job = ConnectionAnswers(read_feed(spark, data_dir), root)
+    job = ConnectionAnswers(read_feed(spark, data_dir), root, hours(disorder_hours))
     return job.catch_up(table_pattern(data_dir, "journey_requests"))
 
 
 def stream_station_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    disorder_hours: float | None = None,
 ) -> DataFrame:
     """Count journey requests per start station and hour as they arrive."""
     root = output_root(spark, output_dir)
-    job = StationDemand(read_feed(spark, data_dir), root)
+    job = StationDemand(read_feed(spark, data_dir), root, disorder=hours(disorder_hours))
     return job.catch_up(table_pattern(data_dir, "journey_requests"))
 
 
 def stream_search_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    disorder_hours: float | None = None,
 ) -> DataFrame:
     """Group each rider's journey requests into search sessions as they arrive."""
-    root = output_root(spark, output_dir)
-    return SearchSessions(spark, root).catch_up(table_pattern(data_dir, "journey_requests"))
+    job = SearchSessions(spark, output_root(spark, output_dir), hours(disorder_hours))
+    return job.catch_up(table_pattern(data_dir, "journey_requests"))
 
 
 def stream_journey_followups(

@@ -13,8 +13,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from waystation.feed import Feed
 from waystation.schemas import JOURNEY_REQUESTS
 from waystation.sources.scratch import materialize
-from waystation.streaming.event_time import END_OF_TIME, EPOCH, MAX_DELAY, Clock, await_catching_up
-from waystation.streaming.job import appending, arriving_files, start_query
+from waystation.streaming.event_time import END_OF_TIME, EPOCH, MAX_DELAY, Clock
+from waystation.streaming.job import appending, arriving_files, await_catching_up, start_query
 from waystation.tasks.demand_watch import ALERTS, STATE, AlertRules, watch_station
 
 _DEMAND = f"""station string, hour bigint, n_requests bigint,

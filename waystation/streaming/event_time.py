@@ -8,12 +8,10 @@ and no wrong clock can push the watermark ahead.
 
 from __future__ import annotations
 
-import warnings
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from waystation.schemas import Layout
 from waystation.streaming.job import arriving_files
@@ -29,6 +27,23 @@ def instant(wall_clock: str) -> str:
     return f"timestamp_seconds(CAST({wall_clock} - {EPOCH} AS DECIMAL(18, 6)))"
 
 
+def first_deliveries(requests: DataFrame, disorder: timedelta | None, *columns: str) -> DataFrame:
+    """Some columns of each arriving request, once however often it is delivered.
+
+    Without ``disorder`` any order of delivery is right, and every id stays in the state for ever.
+    With it, an id is forgotten once a request has come that was received more than that much later.
+    Whatever comes further behind is dropped, so a copy still never counts twice.
+    """
+    if disorder is None:
+        return requests.select("request_id", *columns).dropDuplicates(["request_id"])
+    return (
+        requests.select("request_id", *columns, F.expr(instant("received_at")).alias("moment"))
+        .withWatermark("moment", _patience(disorder))
+        .dropDuplicates(["request_id", "moment"])
+        .drop("moment")
+    )
+
+
 class Clock:
     """The event time of one job. Requests move it on, and so do the ticks stored in ``folder``.
 
@@ -45,8 +60,7 @@ class Clock:
         self._spark = spark
         self._folder = folder
         self._max_delay = max_delay
-        # Spark already drops a row that lies exactly on the watermark.
-        self._patience_secs = int((max_delay + disorder).total_seconds()) + 1
+        self._patience = _patience(max_delay + disorder)
 
     def requests(self, layout: Layout, source: str, files_per_batch: int | None) -> DataFrame:
         """Arriving requests with ``moment`` and ``is_timely``, and ticks, which have no id."""
@@ -57,7 +71,7 @@ class Clock:
         return (
             arriving.unionByName(ticks, allowMissingColumns=True)
             .withColumn("moment", F.when(is_timely, asked).otherwise(received))
-            .withWatermark("moment", f"{self._patience_secs} seconds")
+            .withWatermark("moment", self._patience)
             # A filter on the moment stays above the watermark, which so still sees every row.
             .withColumn("is_timely", F.col("moment").eqNullSafe(asked))
         )
@@ -71,9 +85,6 @@ class Clock:
         self._spark.range(0, 1, 1, 1).select(tick).write.mode("append").parquet(self._folder)
 
 
-def await_catching_up(query: StreamingQuery) -> None:
-    """Wait for a query to end, and warn if rows came after their time had been settled."""
-    query.awaitTermination()
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if n_dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        warnings.warn(f"{n_dropped} rows were delivered out of order and dropped", stacklevel=3)
+def _patience(delay: timedelta) -> str:
+    # Spark already drops a row that lies exactly on the watermark.
+    return f"{int(delay.total_seconds()) + 1} seconds"

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waystation.schemas import JOURNEY_REQUESTS, LOOKUP_REQUESTS
 from waystation.sources import storage
-from waystation.streaming.event_time import END_OF_TIME, MAX_DELAY, Clock, await_catching_up
-from waystation.streaming.job import appending, start_query
+from waystation.streaming.event_time import END_OF_TIME, MAX_DELAY, Clock
+from waystation.streaming.job import appending, await_catching_up, start_query
 
 WITHIN = timedelta(minutes=15)
 KIOSK_SHARES = 16

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import ClassVar
@@ -49,6 +50,14 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def await_catching_up(query: StreamingQuery) -> None:
+    """Wait for a query to end, and warn if rows came after their time had been settled."""
+    query.awaitTermination()
+    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
+    if n_dropped := sum(state.numRowsDroppedByWatermark for state in operators):
+        warnings.warn(f"{n_dropped} rows were delivered out of order and dropped", stacklevel=3)
+
+
 class StreamingJob(ABC):
     """Reads arriving Parquet files of one ``layout`` and changes the tables under ``root``."""
 
@@ -75,7 +84,7 @@ class StreamingJob(ABC):
 
     def catch_up(self, source: str, files_per_batch: int | None = None) -> DataFrame:
         """Take in every file that has arrived so far, and return the `result`."""
-        self.start(source, files_per_batch, every=None).awaitTermination()
+        await_catching_up(self.start(source, files_per_batch, every=None))
         return self.result()
 
 

@@ -1,7 +1,14 @@
-"""Jobs over arriving journey requests. A request that is delivered again counts once."""
+"""Jobs over arriving journey requests. A request that is delivered again counts once.
+
+By default a job takes requests in any order, and so must remember them all. ``disorder`` promises
+how far deliveries stray from the order of ``received_at``, and lets it forget older ones (see
+`first_deliveries`). A job that was started with such a bound must be resumed with one, and one that
+was started without must be resumed without.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +21,7 @@ from waystation.operators.skew import per_key
 from waystation.schemas import JOURNEY_REQUESTS
 from waystation.sources.parted import Change
 from waystation.sources.scratch import Store, materialize
+from waystation.streaming.event_time import first_deliveries
 from waystation.streaming.job import StreamingJob, UpsertingJob, appending
 
 SESSION_PAUSE = "30 minutes"
@@ -32,16 +40,17 @@ class ConnectionAnswers(StreamingJob):
 
     layout = JOURNEY_REQUESTS
 
-    def __init__(self, feed: Feed, root: str):
+    def __init__(self, feed: Feed, root: str, disorder: timedelta | None = None):
         super().__init__(feed.spark, root)
         self._feed = feed
+        self._disorder = disorder
 
     @cached_property
     def _offers(self) -> DataFrame:
         return materialize(direct_offers(legs(self._feed)))
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        asked = arriving.select("request_id", *PAIR, "hour_filter").dropDuplicates(["request_id"])
+        asked = first_deliveries(arriving, self._disorder, *PAIR, "hour_filter")
         answers = direct_routes(self._offers, asked, how="left").selectExpr(
             "request_id",
             "IF(route_id IS NULL, 'no_direct', 'direct') AS status",
@@ -65,10 +74,13 @@ class StationDemand(UpsertingJob):
 
     layout = JOURNEY_REQUESTS
 
-    def __init__(self, feed: Feed, root: str, late_after_minutes: int = 10):
+    def __init__(
+        self, feed: Feed, root: str, late_after_minutes: int = 10, disorder: timedelta | None = None
+    ):
         super().__init__(feed.stops.sparkSession, root, demand=_day("window_start"))
         self._feed = feed
         self._late_after_minutes = late_after_minutes
+        self._disorder = disorder
 
     @cached_property
     def _stations(self) -> DataFrame:
@@ -77,8 +89,7 @@ class StationDemand(UpsertingJob):
     def updates(self, arriving: DataFrame) -> DataFrame:
         is_late = f"received_at - asked_at > INTERVAL {self._late_after_minutes} MINUTES"
         return (
-            arriving.select("request_id", "start_stop", "asked_at", "received_at")
-            .dropDuplicates(["request_id"])
+            first_deliveries(arriving, self._disorder, "start_stop", "asked_at", "received_at")
             .groupBy(F.window("asked_at", "1 hour"), "start_stop")
             .agg(F.expr("count(*) AS n_requests"), F.expr(f"count_if({is_late}) AS n_late"))
             .selectExpr("window.start AS window_start", "* EXCEPT (window)")
@@ -103,14 +114,13 @@ class SearchSessions(UpsertingJob):
 
     layout = JOURNEY_REQUESTS
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, disorder: timedelta | None = None):
         super().__init__(spark, root, requests=_day("asked_at"), sessions=_day("session_end"))
+        self._disorder = disorder
 
     def updates(self, arriving: DataFrame) -> DataFrame:
         known = arriving.where("rider_id IS NOT NULL")
-        return known.select("request_id", "rider_id", "asked_at", *PAIR).dropDuplicates(
-            ["request_id"]
-        )
+        return first_deliveries(known, self._disorder, "rider_id", "asked_at", *PAIR)
 
     def changes(self, updated: DataFrame, store: Store) -> dict[str, Change]:
         key, requests = ["rider_id", "session_end"], updated
