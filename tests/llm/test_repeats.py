@@ -109,14 +109,37 @@ def test_crowded_bytes_are_split_among_shards(spark, shares):
     assert len(shares) > 1 and max(shares) < 2 * 8000
 
 
-def test_long_texts_are_cut_into_pieces_without_losing_a_repeat(spark, monkeypatch):
-    longest, route = [], repeats._route
+@pytest.fixture
+def longest(monkeypatch):
+    """The bytes of the longest passage that goes to Python in each pass."""
+    lengths, route = [], repeats._route
 
     def measured(passages, *settings):
-        longest.append(passages.selectExpr("max(length(content))").first()[0])
+        lengths.append(passages.selectExpr("max(length(content))").first()[0])
         return route(passages, *settings)
 
     monkeypatch.setattr(repeats, "_route", measured)
+    return lengths
+
+
+@pytest.mark.parametrize("width", [1, 5])
+def test_long_texts_are_cut_between_words_without_losing_a_repeat(spark, longest, width):
+    def own_words(n, numbers):
+        return "".join(f"é{n}ő{k}" + [" ", "\n\n", "\t "][k % 3] for k in numbers)
+
+    # A repeat of exactly one window lies at every place around the border between two pieces.
+    shared = own_words(99, range(width))
+    rows = [
+        (n, " " + own_words(n, range(n)) + shared + own_words(n, range(n, 200 + n % 3)).rstrip())
+        for n in range(40, 55)
+    ]
+    rows += [(60, " \n" * 1000), (61, own_words(61, range(150 - width)) + shared)]
+    cleaned = remove_repeated_passages(documents(spark, rows), min_words=width, shard_words=200)
+    assert_same_rows(collect(cleaned, "removed_spans", "kept_text"), expected_passages(rows, width))
+    assert max(longest) <= 11 * (50 + width - 1)
+
+
+def test_long_texts_are_cut_into_pieces_without_losing_a_repeat(spark, longest):
     # A repeat of exactly one window lies at every place around the border between two pieces.
     letters = "".join(random.Random(0).choices("abcdefgh", k=40))
     around = ["".join(random.Random(n).choices("stuvwxyz", k=955 + n)) for n in range(50)]

@@ -58,6 +58,9 @@ class RepeatSearch:
     anchor_width: int
     within_documents: bool
     shard_tokens: int
+    # Cuts each whole ``content`` into overlapping pieces with their ``start``, each window in
+    # exactly one, so that no Python worker holds a long text.
+    in_pieces: Callable[[DataFrame], DataFrame]
     split: Callable[[Texts], Tokens]
     values: Callable[[Texts, Tokens], np.ndarray]
     # Takes passages in corpus order with their ids, and flags the tokens at which a repeat starts.
@@ -73,22 +76,15 @@ class RepeatSearch:
         return self.shard_tokens // (4 * self.width)
 
 
-def add_repeated_spans(
-    docs: DataFrame, search: RepeatSearch, piece_windows: int | None = None
-) -> DataFrame:
-    """Add ``removed_spans``: the byte spans of ``text`` that repeated windows cover.
-
-    Where tokens are single bytes, ``piece_windows`` has Spark cut each text into overlapping pieces
-    of that many windows first, so that no Python worker holds a long text whole.
-    """
+def add_repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Add ``removed_spans``: the byte spans of ``text`` that repeated windows cover."""
     identity = {"doc_id": F.col("doc_id").cast("long"), "version": F.hash("text")}
     passages = docs.where("doc_id IS NOT NULL").select(
         *(column.alias(name) for name, column in identity.items()),
         F.lit(0).alias("start"),
         F.col("text").cast("binary").alias("content"),
     )
-    if piece_windows:
-        passages = _in_pieces(passages, search.width, piece_windows)
+    passages = search.in_pieces(passages)
     found = []
     for seed in count():
         with workspace(docs.sparkSession) as store:
@@ -109,13 +105,6 @@ def add_repeated_spans(
     return marked.withColumn("removed_spans", merged(F.col("removed_spans")))
 
 
-def _in_pieces(texts: DataFrame, width: int, n_windows: int) -> DataFrame:
-    """Passages such that each window of ``width`` bytes lies in exactly one."""
-    starts = f"explode(sequence(0, greatest(length(content) - {width}, 0), {n_windows}))"
-    piece = f"substring(content, start + 1, {n_windows + width - 1}) AS content"
-    return texts.withColumn("start", F.expr(starts)).selectExpr(*_PASSAGE, piece)
-
-
 def _route(passages: DataFrame, search: RepeatSearch, store: Store) -> DataFrame:
     """The parts of the passages that may hold a repeat, each with its ``home`` and ``size``."""
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waystation.llm.arrays import changes, chop, offsets_of, ranges, window_counts
 from waystation.llm.fm_index import FMIndex
+from waystation.llm.frames import let
 from waystation.llm.repeats import RepeatSearch, add_repeated_spans
 from waystation.llm.spans import without
 from waystation.llm.texts import NON_SPACE, Texts, Tokens, split, token_hashes
@@ -17,6 +18,9 @@ from waystation.llm.texts import NON_SPACE, Texts, Tokens, split, token_hashes
 # Passages are streamed in overlapping lanes of this many windows, all lanes at once.
 _LANE_WINDOWS = 48
 
+# Read like this, any bytes are a text with one character for each.
+_BYTEWISE = "ISO-8859-1"
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = 13, shard_words: int = 1 << 18
@@ -31,15 +35,17 @@ def remove_repeated_passages(
     ``shard_words`` words. They are streamed through the shard's FM-index, and the intervals whose
     matching statistics reach ``min_words`` are removed. The result is exact at any shard size.
 
-    A null or empty text, and a row without an id, stay as they are. A text longer than a shard is
-    spread over several. Rows with one id never remove words from each other, so repeated rows get
-    the same result, and of equal texts the smallest id stays. No rows give no rows.
+    A null or empty text, and a row without an id, stay as they are. A long text is worked through
+    in overlapping pieces of a quarter of a shard. Rows with one id never remove words from each
+    other, so repeated rows get the same result, and of equal texts the smallest id stays. No rows
+    give no rows.
     """
     search = RepeatSearch(
         width=min_words,
         anchor_width=max(1, min_words // 2),
         within_documents=False,
         shard_tokens=shard_words,
+        in_pieces=partial(_in_pieces, width=min_words, n_windows=shard_words // 4),
         split=partial(split, classes=NON_SPACE),
         values=token_hashes,
         find=partial(_match_earlier_documents, width=min_words),
@@ -48,6 +54,33 @@ def remove_repeated_passages(
     return marked.withColumn("kept_text", without(F.col("text"), F.col("removed_spans")))
 
 
+def _in_pieces(texts: DataFrame, width: int, n_windows: int) -> DataFrame:
+    """Cut long texts into runs of ``n_windows`` words, and complete each run's last windows."""
+
+    def words(n: int) -> str:
+        return rf"\G\s*+(?:\S++\s*+){{1,{n}}}+"
+
+    def pieces(runs: Column) -> Column:
+        def completed(run: Column, place: Column) -> Column:
+            overlap = F.regexp_extract(F.get(runs, place + 1), words(width - 1), 0)
+            return F.encode(F.concat_ws("", run, overlap) if width > 1 else run, _BYTEWISE)
+
+        borders = F.aggregate(
+            runs,
+            F.array(F.lit(0)),
+            lambda ends, run: F.array_append(ends, F.element_at(ends, -1) + F.length(run)),
+        )
+        return F.zip_with(F.slice(borders, 1, F.size(runs)), F.transform(runs, completed), piece)
+
+    def piece(start: Column, content: Column) -> Column:
+        return F.struct(start.alias("start"), content.alias("content"))
+
+    runs = F.regexp_extract_all(F.decode("content", _BYTEWISE), F.lit(words(n_windows)), 0)
+    whole = F.array(piece(F.lit(0), F.col("content")))
+    cut = F.when(F.length("content") > 8 * n_windows, let(runs, pieces)).otherwise(whole)
+    return texts.select(*texts.drop("start", "content").columns, F.inline(cut))
+
+
 def _match_earlier_documents(
     texts: Texts, words: Tokens, doc_ids: np.ndarray, width: int
 ) -> np.ndarray:

@@ -5,6 +5,8 @@ The construction is that of Boucher et al., "Prefix-free parsing for building bi
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +48,13 @@ def remove_repeated_bytes(
         anchor_width=max(1, min_bytes // 3 - 1),
         within_documents=True,
         shard_tokens=shard_bytes,
+        in_pieces=partial(_in_pieces, width=min_bytes, n_windows=shard_bytes // 2),
         split=_single_bytes,
         values=lambda texts, tokens: texts.data,
         find=lambda texts, tokens, doc_ids: _later_occurrences(texts, min_bytes),
     )
     rest = without(F.col("text"), F.col("removed_spans")).cast("binary")
-    marked = add_repeated_spans(docs, search, shard_bytes // 2).withColumn("kept_bytes", rest)
+    marked = add_repeated_spans(docs, search).withColumn("kept_bytes", rest)
     return marked.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
@@ -99,6 +102,12 @@ def _later_occurrences(texts: Texts, width: int) -> np.ndarray:
     return repeated[text != 0]
 
 
+def _in_pieces(texts: DataFrame, width: int, n_windows: int) -> DataFrame:
+    starts = f"explode(sequence(0, greatest(length(content) - {width}, 0), {n_windows}))"
+    piece = f"substring(content, start + 1, {n_windows + width - 1})"
+    return texts.withColumn("start", F.expr(starts)).withColumn("content", F.expr(piece))
+
+
 def _single_bytes(texts: Texts) -> Tokens:
     borders = np.arange(len(texts.data) + 1)
     return Tokens(borders[:-1], borders[1:], texts.offsets)
