@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -41,6 +41,14 @@ def test_any_text_gets_the_ids_of_the_library(model, library, texts):
     ids = model.encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
     assert model.decode(ids).to_pylist() == [text.replace("▁", " ").encode() for text in texts]
+    assert model.decode(ids, stretch_ids=7) == model.decode(ids)
+
+
+@settings(deadline=None, derandomize=True, max_examples=60)
+@given(st.text() | st.text(" ▁=-_aeiné.\n", max_size=80), st.integers(1, 12))
+@example(prose(1, 60) + "  ▁the▁end 🙂", 9)
+def test_a_long_text_gets_the_same_ids_in_stretches(model, library, text, size):
+    assert model.encode(pa.array([text]), size).to_pylist() == library.encode([text])
 
 
 def test_documents_and_every_piece_get_the_ids_of_the_library(model, library, sample_dir):

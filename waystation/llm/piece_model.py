@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from waystation.llm.suffixes import sort_suffixes
 from waystation.llm.texts import Texts, lists, octets, row_blocks, unnest
 
 _SPACE_MARK = "▁"
+_STRETCH_BYTES = 5 << 19
+_STRETCH_IDS = 1 << 18
 _INDEXED_BYTES = 1 << 18
 _REMEMBERED_PAIRS = 1 << 19
 _FEW_EDGES = 48
@@ -76,9 +79,51 @@ class PieceModel:
         self._holds_together = self._byte_pairs_within_pieces()
         self._admissible: dict[int, bool] = {}
 
-    def encode(self, block: pa.Array) -> pa.Array:
-        """The piece ids of each text. Each distinct word of the block is segmented once."""
-        parts = [self._words(block[rows]) for rows in row_blocks(block)]
+    def encode(self, block: pa.Array, stretch_bytes: int = _STRETCH_BYTES) -> pa.Array:
+        """The piece ids of each text. Each distinct word of the block is segmented once.
+
+        A block that is one text of over ``stretch_bytes`` is encoded in stretches of about that
+        size. They end where no piece can span the cut, so the ids are the same.
+        """
+        if len(block) != 1 or len(data := Texts.of(block).data) <= stretch_bytes:
+            return self._encode(block, self._adds_space)
+        parts = []
+        for start, end in self._stretches(data, stretch_bytes):
+            stretch = Texts(data, np.array([start, end])).to_arrow()
+            parts.append(self._encode(stretch, self._adds_space and start == 0).flatten())
+        ids = pa.concat_arrays(parts)
+        return lists(np.array([0, len(ids)]), ids)
+
+    def decode(self, block: pa.Array, stretch_ids: int = _STRETCH_IDS) -> pa.Array:
+        """The bytes that each list of ids spells. A null or unlisted id is the unknown piece."""
+        offsets, all_ids = unnest(block)
+        spelled, borders = bytearray(), np.zeros(len(offsets), np.int64)
+        for start in range(0, len(all_ids), stretch_ids):
+            ids = all_ids.slice(start, stretch_ids).fill_null(-1).to_numpy()
+            ids = np.where((ids >= 0) & (ids < len(self._lengths)), ids, self._unknown_id)
+            pieces = Texts.of(self._surfaces.to_arrow().take(ids))
+            spelled += pieces.data.tobytes()
+            borders += pieces.offsets[np.clip(offsets - start, 0, len(ids))]
+        texts = Texts(np.frombuffer(spelled, np.uint8), borders).to_arrow()
+        if not self._adds_space:
+            return texts
+        after_first_byte = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), after_first_byte, texts)
+
+    def _stretches(self, data: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+        """Ranges of at least ``size`` bytes that part neither a piece nor the mark for a space."""
+        inseparable, mark = self._holds_together.copy(), _SPACE_MARK.encode()
+        inseparable[:, mark[0]] = inseparable[mark[-1], :] = True
+        start = 0
+        while start < len(data):
+            end = min(start + size, len(data))
+            while end < len(data) and inseparable[data[end - 1], data[end]]:
+                end += 1
+            yield start, end
+            start = end
+
+    def _encode(self, block: pa.Array, adds_space: bool) -> pa.Array:
+        parts = [self._words(block[rows], adds_space) for rows in row_blocks(block)]
         words = pa.concat_arrays([part.flatten() for part in parts]).dictionary_encode()
         distinct = words.dictionary
         segmented = pa.concat_arrays(
@@ -92,22 +137,10 @@ class PieceModel:
         n_words = np.concatenate([part.value_lengths() for part in parts])
         return lists(id_offsets[offsets_of(n_words)], ids)
 
-    def decode(self, block: pa.Array) -> pa.Array:
-        """The bytes that each list of ids spells. A null or unlisted id is the unknown piece."""
-        offsets, ids = unnest(block)
-        ids = ids.fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._lengths)), ids, self._unknown_id)
-        pieces = Texts.of(self._surfaces.to_arrow().take(ids))
-        texts = Texts(pieces.data, pieces.offsets[offsets]).to_arrow()
-        if not self._adds_space:
-            return texts
-        after_first_byte = pc.binary_replace_slice(texts, 0, 1, "")
-        return pc.if_else(pc.starts_with(texts, " "), after_first_byte, texts)
-
-    def _words(self, block: pa.Array) -> pa.Array:
+    def _words(self, block: pa.Array, adds_space: bool) -> pa.Array:
         """Each text, cut wherever no piece could span the cut."""
         data, offsets = Texts.of(pc.replace_substring(block, _SPACE_MARK, " "))
-        if self._adds_space:
+        if adds_space:
             filled = np.diff(offsets) > 0
             data = np.insert(data, offsets[:-1][filled], ord(" "))
             offsets = offsets + offsets_of(filled)
