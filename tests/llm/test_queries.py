@@ -2,9 +2,11 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table
 from waystation.llm import queries
+from waystation.llm.frames import count_words, single_spaced
 
 STATED = [
     queries.repeated_passages,
@@ -26,3 +28,11 @@ def test_job_matches_its_sql(compiling_spark, sample_dir, job):
         result = job(compiling_spark, sample_dir)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
+
+
+def test_words_are_joined_and_counted_without_a_list(spark):
+    texts = [None, "", " ", "\n", "a", " a\tb \r\n c  d\x0b", "\x0cé\u00a0ő e\n"]
+    words = [(text or "").encode().split() for text in texts]
+    spaced = single_spaced(F.col("text"))
+    found = table(spark, "text string", list(zip(texts))).select(spaced, count_words(spaced))
+    assert_same_rows(found, [(b" ".join(own).decode(), len(own)) for own in words])

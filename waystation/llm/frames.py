@@ -44,6 +44,17 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def single_spaced(text: Column) -> Column:
+    """The `words_of` a text joined by one space, without the memory that a list of them takes."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s(?:\s++|(?<! ))", " "))
+
+
+def count_words(spaced: Column) -> Column:
+    """The number of words in a `single_spaced` text."""
+    n_spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+    return F.when(spaced == "", 0).otherwise(n_spaces + 1).cast("long")
+
+
 def spare_prefix(rows: DataFrame) -> str:
     """A name with which no column of the table begins."""
     prefix = "added_"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from waystation.llm.collocations import mine_collocations
 from waystation.llm.decontamination import mark_contamination
 from waystation.llm.exact_dedup import mark_exact_duplicates, without_white_space
-from waystation.llm.frames import words_of
+from waystation.llm.frames import count_words, single_spaced
 from waystation.llm.near_dedup import group_near_duplicates
 from waystation.llm.piece_model import load_piece_model
 from waystation.llm.quality_classifier import fit_quality_model, score_quality
@@ -57,15 +57,13 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, model: str | None = N
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to runs of 13 words that an earlier document has."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return cleaned.select(
+    texts = {name: single_spaced(F.col(name)) for name in ("text", "kept_text")}
+    n_words, n_kept = (count_words(F.col(name)) for name in texts)
+    return cleaned.withColumns(texts).select(
         "doc_id",
-        F.size(words_of(F.col("text"))).cast("long").alias("n_words"),
-        words_of(F.col("kept_text")).alias("kept"),
-    ).selectExpr(
-        "doc_id",
-        "n_words",
-        "n_words - size(kept) AS n_removed",
-        "sha2(concat_ws(' ', kept), 256) AS kept_sha256",
+        n_words.alias("n_words"),
+        (n_words - n_kept).alias("n_removed"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
     )
 
 
