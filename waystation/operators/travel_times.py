@@ -12,13 +12,14 @@ from waystation.feed import Feed
 from waystation.functions.clock import CLOCK_SECS, DAY_SECS, clock_text
 from waystation.graph.iteration import settle
 from waystation.operators.boards import (
-    arrival_of,
     ride_boards,
+    rides_where,
     serves_from,
     timed_rides,
     timed_trips,
     with_first_ride,
 )
+from waystation.operators.bundles import arrival_of, departure_of, packed
 from waystation.operators.departures import MIN_CHANGE_SECS
 from waystation.operators.frequency import PEAK_END_HOUR, PEAK_START_HOUR
 from waystation.operators.network import LINK
@@ -26,6 +27,8 @@ from waystation.operators.reachability import chosen_station
 from waystation.operators.skew import per_key, spread
 from waystation.sources.scratch import Latest, materialize
 
+_LEAVES, _ARRIVES = departure_of("ride"), arrival_of("ride")
+
 
 def earliest_arrivals(
     feed: Feed, service_date: date, start_secs: int = 8 * 3600, origin: str | None = None
@@ -51,11 +54,11 @@ def last_departures(
     This is `earliest_arrivals` with every ride reversed and the clock running backwards.
     """
     rides, end = _rides_on(feed, service_date, destination)
+    backwards = packed(f"{CLOCK_SECS} - {_ARRIVES}", f"{CLOCK_SECS} - {_LEAVES}")
     mirrored = rides.selectExpr(
         "to_station AS from_station",
         "from_station AS to_station",
-        f"{CLOCK_SECS} - arrival AS departure",
-        f"{CLOCK_SECS} - departure AS arrival",
+        f"transform(rides, ride -> {backwards}) AS rides",
     )
     return _search_outward(mirrored, end, CLOCK_SECS - deadline_secs).select(
         "stop_name_normal", clock_text(f"{CLOCK_SECS} - arrival").alias("last_departure"), "n_rides"
@@ -77,14 +80,18 @@ def station_accessibility(
     """
     trips, longest = timed_trips(feed), 60 * max(minutes)
     rides = materialize(
-        timed_rides(_running_on(feed, trips, service_date))
-        .where(f"from_station != to_station AND arrival - departure <= {longest}")
-        .where(f"departure >= {3600 * start_hour} AND arrival < {3600 * end_hour + longest}")
-        .groupBy(*LINK, "departure")
-        .agg(F.expr("min(arrival) AS arrival"))
+        rides_where(
+            timed_rides(_running_on(feed, trips, service_date)).where("from_station != to_station"),
+            f"""{_LEAVES} >= {3600 * start_hour} AND {_ARRIVES} < {3600 * end_hour + longest}
+                AND {_ARRIVES} - {_LEAVES} <= {longest}""",
+        )
     )
     boards = materialize(ride_boards(rides)).withColumnsRenamed(dict(zip(LINK, ("via", "next"))))
-    first_rides = rides.where(f"departure < {3600 * end_hour}").selectExpr("*", "true AS is_new")
+    first_rides = (
+        rides.selectExpr(*LINK, "explode(rides) AS ride")
+        .selectExpr(*LINK, f"int({_LEAVES}) departure", f"int({_ARRIVES}) arrival", "true is_new")
+        .where(f"departure < {3600 * end_hour}")
+    )
     store = Latest()
     journeys = store(_unbeaten(first_rides))
     while not (new := journeys.where("is_new")).isEmpty():
@@ -124,8 +131,8 @@ def _running_on(feed: Feed, trips: DataFrame, service_date: date) -> DataFrame:
 def _rides_on(feed: Feed, service_date: date, station: str | None) -> tuple[DataFrame, DataFrame]:
     """The rides of one date, and a table with the given station or else the hub."""
     trips = timed_trips(feed)
-    chosen = chosen_station(trips.selectExpr("halts.station AS stations", "1 AS n_trips"), station)
-    return timed_rides(_running_on(feed, trips, service_date)), chosen
+    stopping = trips.selectExpr("halts.station AS stations", "size(trip_ids) AS n_trips")
+    return timed_rides(_running_on(feed, trips, service_date)), chosen_station(stopping, station)
 
 
 def _search_outward(rides: DataFrame, origin: DataFrame, start_secs: int) -> DataFrame:
