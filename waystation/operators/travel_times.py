@@ -138,19 +138,21 @@ def _rides_on(feed: Feed, service_date: date, station: str | None) -> tuple[Data
 def _search_outward(rides: DataFrame, origin: DataFrame, start_secs: int) -> DataFrame:
     """The earliest ``arrival`` and its ``n_rides`` at every other station that can be reached.
 
-    Each step takes one more ride from the stations whose arrival has just improved.
+    Each step takes one more ride from the stations whose arrival has just improved. The boards
+    are laid out by station once and stay there, so a step shuffles only arrivals.
     """
-    boards = ride_boards(rides.where("from_station != to_station"))
-    boards = materialize(boards.select(*LINK, "board"))
+    usable = rides_where(rides.where("from_station != to_station"), f"{_LEAVES} >= {start_secs}")
+    boards = materialize(ride_boards(usable).select(*LINK, "board"))
     stations = per_key(boards.selectExpr("explode(array(from_station, to_station)) node"), ["node"])
     arcs = boards.toDF("node", "next", "board").union(stations.selectExpr("node", "node", "NULL"))
+    arcs = spread(arcs, "node").sortWithinPartitions("node")
     ready = f"best.arrival + IF(best.n_rides = 0, 0, {MIN_CHANGE_SECS})"
     ridden = f"named_struct('arrival', {arrival_of('ride')}, 'n_rides', best.n_rides + 1)"
 
     def step(reached: DataFrame) -> DataFrame:
         offers = (
             reached.selectExpr("*", f"{ready} AS ready")
-            .join(arcs, "node")
+            .join(arcs.hint("merge"), "node")
             .where("is_new OR board IS NULL")
             .transform(with_first_ride, "ready")
             .selectExpr("next", "board IS NULL AS stays", f"IF(stays, best, {ridden}) AS offer")
@@ -165,5 +167,9 @@ def _search_outward(rides: DataFrame, origin: DataFrame, start_secs: int) -> Dat
         return chosen.where("best IS NOT NULL")
 
     start = f"named_struct('arrival', bigint({start_secs}), 'n_rides', 0) AS best"
-    reached = settle(origin.selectExpr("station AS node", start, "true AS is_new"), step)
+    arcs.persist()
+    try:
+        reached = settle(origin.selectExpr("station AS node", start, "true AS is_new"), step)
+    finally:
+        arcs.unpersist()
     return reached.selectExpr("node AS stop_name_normal", "best.*").where("n_rides > 0")
