@@ -6,6 +6,7 @@ from tests import brute_force
 from tests.support import rows, table
 from tests.volume import shuffled
 from waystation.graph.betweenness import betweenness
+from waystation.graph.pagerank import pagerank
 
 
 def test_betweenness_shuffles_no_row_per_source_and_node(spark):
@@ -17,3 +18,14 @@ def test_betweenness_shuffles_no_row_per_source_and_node(spark):
         found = dict(rows(betweenness(*graph)))
     assert found == pytest.approx(brute_force.betweenness(nodes, arcs))
     assert volume.rows < len(nodes) ** 2 / 2
+
+
+def test_pagerank_shuffles_no_row_per_earlier_step(spark):
+    n = 200
+    arcs = [arc for leaf in range(1, n + 1) for arc in ((0, leaf, 1), (leaf, 0, 1))]
+    graph = table(spark, "node int", zip(range(n + 1))), table(spark, "a int, b int, w int", arcs)
+    with shuffled(spark) as volume:
+        found = dict(rows(pagerank(*graph)))
+    hub = (1 + 0.85 * n) / (1.85 * (n + 1))
+    assert found == pytest.approx(dict.fromkeys(range(1, n + 1), (1 - hub) / n) | {0: hub})
+    assert volume.rows < 100 * n

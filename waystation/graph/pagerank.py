@@ -47,18 +47,16 @@ def pagerank(
 
 def _push_errors(estimate: DataFrame, arcs: DataFrame) -> DataFrame:
     """Each node's ``x``, and its ``errors`` before and after each plain step of one cycle."""
-    values = estimate.selectExpr("node", "stack(2, 1, x, 0, error) AS (age, value)")
-    for _ in range(_STEPS_PER_CYCLE):
-        values = (
-            values.join(arcs, "node")
-            .where("age = 0 OR stays")
-            .groupBy(F.expr("next AS node"), F.expr("IF(stays, age + 1, 0) AS age"))
-            .agg(F.expr("sum(share * value) AS value"))
+    state = estimate.withColumnRenamed("error", "error_0")
+    for step in range(_STEPS_PER_CYCLE):
+        # A node's earlier values stay in its one row, and only the newest error moves.
+        kept = (F.expr(f"sum(IF(stays, {name}, 0)) AS {name}") for name in state.columns[1:])
+        state = (
+            state.join(arcs, "node")
+            .groupBy(F.expr("next AS node"))
+            .agg(*kept, F.expr(f"sum(IF(stays, 0, share * error_{step})) AS error_{step + 1}"))
         )
-    x, *errors = (f"sum(IF(age = {age}, value, 0))" for age in range(_STEPS_PER_CYCLE + 1, -1, -1))
-    return values.groupBy("node").agg(
-        F.expr(f"{x} AS x"), F.expr(f"array({', '.join(errors)}) AS errors")
-    )
+    return state.select("node", "x", F.array(*state.columns[2:]).alias("errors"))
 
 
 def _least_error_mix(cycle: DataFrame) -> np.ndarray:
