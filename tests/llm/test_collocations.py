@@ -62,7 +62,7 @@ def expected_collocations(records, min_count, max_words=5, top_n=2000, covered_p
 
 @pytest.mark.parametrize(
     ("broadcast_bytes", "shuffled_lengths"),
-    [(64 << 20, [1]), (250_000, [1, 3, 4, 5]), (0, [1, 2, 3, 4, 5])],
+    [(64 << 20, [1]), (250_000, [1]), (0, [1, 2, 3, 4, 5])],
 )
 def test_rows_are_the_same_with_and_without_tries(
     spark, monkeypatch, broadcast_bytes, shuffled_lengths
@@ -84,6 +84,25 @@ def test_rows_are_the_same_with_and_without_tries(
     assert lengths == shuffled_lengths
 
 
+def test_candidates_too_many_for_one_trie_are_dealt_into_several(spark, monkeypatch):
+    tries, build = [], frequent_phrases.build_trie
+
+    def watched(*arguments):
+        tries.append(build(*arguments))
+        return tries[-1]
+
+    monkeypatch.setattr(frequent_phrases, "build_trie", watched)
+    words = random.Random(1).choices([f"w{n}" for n in range(60)], k=2500)
+    records = [("en", " ".join(words))] * 2
+    options = {"min_count": 2, "max_words": 3, "top_n": 10_000}
+    found = mine_collocations(as_table(spark, records), **options, broadcast_bytes=25_000)
+    assert_same_rows(found, expected_collocations(records, **options))
+    built = [trie for trie in tries if trie is not None]
+    n_tries = Counter(trie.depth for trie in built)
+    assert n_tries[2] > 1 and n_tries[3] > 1
+    assert max(trie.base.nbytes + trie.check.nbytes for trie in built) <= 25_000
+
+
 def test_other_parameters(spark):
     options = {"min_count": 12, "max_words": 3, "top_n": 15, "covered_percent": 40}
     found = mine_collocations(as_table(spark, corpus()), **options)

@@ -2,12 +2,15 @@
 
 Words are counted first, and the corpus is stored as the numbers of its frequent words. For each
 length, a double-array trie of the candidates is then broadcast. Every task advances the states of
-all its positions at once and bincounts the accepting ones, and Spark sums the tasks' counts.
+all its positions at once and counts the accepting ones, and Spark sums the tasks' counts.
 
 The same pass finds the candidates of the next length. By the Apriori rule, a frequent phrase
 begins and ends with frequent phrases one word shorter. Joining those would pair every word before
 "the" with every word after it, so tasks instead tally what really follows each candidate, by
 *bands* of a few words. A band's total bounds the count of each of its phrases from above.
+
+Candidates stay in a table. Those too many for one broadcast are dealt into several tries, each of
+which takes one pass over the stored corpus.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from waystation.llm.double_array import DEAD, DoubleArrayTrie, build_trie
 from waystation.llm.texts import (
     Texts,
     byte_classes,
+    lists,
     lower_case,
     per_partition,
     row_blocks,
@@ -45,6 +49,7 @@ _ROW_WORDS = 1024
 _BAND_WORDS = 4
 _SYMBOL_BYTES = 4
 _COUNTED = "entry binary, count long"
+_TOTALS = "key array<int>, band int, count long"
 
 
 def frequent_phrases(
@@ -55,9 +60,9 @@ def frequent_phrases(
     One more row per language, with a null phrase, counts all its other words. Words and pieces are
     as `waystation.llm.collocations.mine_collocations` describes them.
 
-    The vocabulary and each trie are measured against ``broadcast_bytes`` before they are collected
-    or broadcast. From the length at which one is larger, windows of words are counted by a
-    shuffle instead, which gives the same rows.
+    The vocabulary and each trie are measured against ``broadcast_bytes`` before they are broadcast,
+    and a length gets as many tries as its candidates need. If the vocabulary or the trie of a
+    single phrase is larger, windows of words are counted by a shuffle, which gives the same rows.
     """
     texts = docs.selectExpr("binary(nvl(lang, 'und')) AS lang", "nvl(text, '') || '.' AS text")
     is_frequent = F.col("count") >= min_count
@@ -77,34 +82,76 @@ def frequent_phrases(
 def _count_in_tries(
     texts: DataFrame, words: DataFrame, min_count: int, max_words: int, max_bytes: int, store: Store
 ) -> Iterator[DataFrame]:
-    """The frequent phrases of two words, of three and so on, for as long as their tries fit."""
+    """The frequent phrases of two words, of three and so on, for as long as tries can hold them."""
     vocabulary = _vocabulary(words.dropna(), max_bytes)
     if vocabulary is None or max_words < 2:
         return
     with _broadcast(texts, vocabulary) as entries:
         encode = partial(_encode, entries=entries, overlap=max_words - 1)
         corpus = store(per_partition(texts, encode, "symbols binary"))
-        candidates = np.arange(1, len(vocabulary) + 1, dtype=np.int32)[:, None]
-        while (trie := build_trie(candidates, len(vocabulary), max_bytes)) is not None:
-            with _broadcast(texts, trie) as shared:
-                tally = partial(_tally, shared=shared, max_words=max_words)
-                totals = store(
-                    per_partition(corpus, tally, "state int, band int, count long")
-                    .groupBy("state", "band")
-                    .agg(F.sum("count").alias("count"))
-                    .where(F.col("count") >= min_count)
-                )
-                if trie.depth > 1:
-                    spell = partial(_spell, shared=shared, entries=entries)
-                    spelled = per_partition(totals.where("band < 0"), spell, _COUNTED)
-                    yield materialize(_with_language(spelled, trie.depth))
-            n_symbols = totals.count() * _BAND_WORDS * (trie.depth + 1)
-            if trie.depth == max_words or n_symbols * _SYMBOL_BYTES > max_bytes:
-                return
-            candidates = _longer_candidates(trie, totals.drop("count").toArrow())
-            if not len(candidates):
+        n_symbols = len(vocabulary)
+        candidates = texts.sparkSession.range(n_symbols).selectExpr("array(int(id) + 1) AS key")
+        for length in range(1, max_words + 1):
+            if not (n_candidates := candidates.count()):
                 yield words.limit(0)
                 return
+            parts = []
+            for keys in _portions(candidates, n_candidates, length, max_bytes):
+                for trie, n_keys in _tries(keys, n_symbols, max_bytes):
+                    if trie is None:
+                        return
+                    is_whole = n_keys == n_candidates
+                    parts.append(_totals(corpus, trie, is_whole, min_count, max_words, store))
+            totals = reduce(DataFrame.union, parts)
+            if length > 1:
+                spell = partial(_spell, entries=entries, length=length)
+                spelled = per_partition(totals.where("band < 0"), spell, _COUNTED)
+                yield materialize(_with_language(spelled, length))
+            if length < max_words:
+                candidates = store(_longer_candidates(totals))
+
+
+def _portions(
+    candidates: DataFrame, n_candidates: int, length: int, max_bytes: int
+) -> Iterator[np.ndarray]:
+    """The candidates' keys in sorted arrays of about ``max_bytes`` at most, one at a time."""
+    n_portions = -(-n_candidates * length * _SYMBOL_BYTES // max_bytes)
+    for portion in range(n_portions):
+        own = candidates.where(f"pmod(xxhash64(key), {n_portions}) = {portion}").toArrow()
+        if len(own):
+            keys = pc.list_flatten(own["key"]).to_numpy().reshape(-1, length)
+            yield keys[np.lexsort(keys.T[::-1])]
+
+
+def _tries(
+    keys: np.ndarray, n_symbols: int, max_bytes: int
+) -> Iterator[tuple[DoubleArrayTrie | None, int]]:
+    """Tries that share the keys, each with its number of them. None if a lone key is too large."""
+    if (trie := build_trie(keys, n_symbols, max_bytes)) is not None or len(keys) == 1:
+        yield trie, len(keys)
+    else:
+        for half in np.array_split(keys, 2):
+            yield from _tries(half, n_symbols, max_bytes)
+
+
+def _totals(
+    corpus: DataFrame,
+    trie: DoubleArrayTrie,
+    is_whole: bool,
+    min_count: int,
+    max_words: int,
+    store: Store,
+) -> DataFrame:
+    """The sums of the tasks' `_tally` that reach ``min_count``, by ``key`` and ``band``."""
+    with _broadcast(corpus, trie) as shared:
+        tally = partial(_tally, shared=shared, max_words=max_words, is_whole=is_whole)
+        totals = (
+            per_partition(corpus, tally, "state int, band int, count long")
+            .groupBy("state", "band")
+            .agg(F.sum("count").alias("count"))
+            .where(F.col("count") >= min_count)
+        )
+        return store(per_partition(totals, partial(_with_keys, shared=shared), _TOTALS))
 
 
 @contextmanager
@@ -195,9 +242,12 @@ def _encode(
 
 
 def _tally(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, max_words: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, max_words: int, is_whole: bool
 ) -> Iterator[pa.RecordBatch]:
-    """The ``count`` of each accepting ``state``: in all, as ``band`` -1, and before each band."""
+    """The ``count`` of each accepting ``state``: in all, as ``band`` -1, and before each band.
+
+    Only a trie that ``is_whole``, with all candidates of its length, rules out what it lacks.
+    """
     trie = shared.value
     counts = np.zeros(len(trie.base) - trie.first_accepting, np.int64)
     for batch in batches:
@@ -206,11 +256,11 @@ def _tally(
             shape = -1, _ROW_WORDS + max_words - 1
             states = trie.match(symbols).reshape(shape)
             own, after = states[:, :_ROW_WORDS], states[:, 1 : _ROW_WORDS + 1]
-            counts += np.bincount(own[own != DEAD] - trie.first_accepting, minlength=len(counts))
+            np.add.at(counts, own[own != DEAD] - trie.first_accepting, 1)
             if trie.depth < max_words:
-                is_safe = (own != DEAD) & (after != DEAD)
-                upcoming = symbols.reshape(shape)[:, trie.depth : trie.depth + _ROW_WORDS][is_safe]
-                pairs = own[is_safe].astype(np.int64) << 32 | upcoming // _BAND_WORDS
+                upcoming = symbols.reshape(shape)[:, trie.depth : trie.depth + _ROW_WORDS]
+                is_safe = (own != DEAD) & (after != DEAD if is_whole else upcoming > 0)
+                pairs = own[is_safe].astype(np.int64) << 32 | upcoming[is_safe] // _BAND_WORDS
                 pairs, n_pairs = np.unique(pairs, return_counts=True)
                 yield _tallies(pairs >> 32, pairs & 0xFFFFFFFF, n_pairs)
     seen = np.flatnonzero(counts)
@@ -223,22 +273,30 @@ def _tallies(states: np.ndarray, bands: np.ndarray, counts: np.ndarray) -> pa.Re
     )
 
 
-def _longer_candidates(trie: DoubleArrayTrie, totals: pa.Table) -> np.ndarray:
-    """The phrases of the frequent bands that begin and end with a frequent key of the trie."""
-    states, bands = totals["state"].to_numpy(), totals["band"].to_numpy()
-    is_frequent = np.zeros(len(trie.base), bool)
-    is_frequent[states[bands < 0]] = True
-    states, bands = states[bands >= 0], bands[bands >= 0]
-    last_words = (bands[:, None] * _BAND_WORDS + np.arange(_BAND_WORDS, dtype=np.int32)).ravel()
-    longer = np.column_stack((np.repeat(trie.spell(states), _BAND_WORDS, axis=0), last_words))
-    return longer[is_frequent[trie.match(longer[:, 1:].ravel())[:: trie.depth]]]
+def _with_keys(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        symbols = shared.value.spell(batch["state"].to_numpy())
+        keys = lists(np.arange(len(batch) + 1) * shared.value.depth, symbols.ravel())
+        yield pa.record_batch({"key": keys, "band": batch["band"], "count": batch["count"]})
+
+
+def _longer_candidates(totals: DataFrame) -> DataFrame:
+    """The phrases of the frequent bands that begin and end with a frequent key."""
+    last_words = f"sequence(band * {_BAND_WORDS}, (band + 1) * {_BAND_WORDS} - 1)"
+    return (
+        totals.where("band >= 0")
+        .selectExpr("key AS start", f"explode({last_words}) AS word")
+        .selectExpr("concat(start, array(word)) AS key", "slice(key, 2, size(start)) AS ending")
+        .join(totals.where("band < 0").selectExpr("key AS ending"), "ending", "left_semi")
+        .select("key")
+    )
 
 
 def _spell(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, entries: Broadcast
+    batches: Iterator[pa.RecordBatch], entries: Broadcast, length: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        symbols = shared.value.spell(batch["state"].to_numpy())
+        symbols = batch["key"].flatten().to_numpy().reshape(-1, length)
         *leading, last = (entries.value.take(column - 1) for column in symbols.T)
         words = (pc.list_element(pc.split_pattern(own, " ", max_splits=1), 0) for own in leading)
         spelled = _joined(*words, last).cast(pa.binary())
