@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from waystation.feed import Feed
 from waystation.functions.clock import CLOCK_SECS, DAY_SECS, clock_text
 from waystation.graph.iteration import settle
+from waystation.graph.reach_counts import reach_counts
+from waystation.graph.two_ended import HUB_EDGES
 from waystation.operators.boards import (
     ride_boards,
     rides_where,
-    serves_from,
     timed_rides,
     timed_trips,
     with_first_ride,
@@ -25,7 +26,7 @@ from waystation.operators.frequency import PEAK_END_HOUR, PEAK_START_HOUR
 from waystation.operators.network import LINK
 from waystation.operators.reachability import chosen_station
 from waystation.operators.skew import per_key, spread
-from waystation.sources.scratch import Latest, materialize
+from waystation.sources.scratch import materialize
 
 _LEAVES, _ARRIVES = departure_of("ride"), arrival_of("ride")
 
@@ -71,56 +72,31 @@ def station_accessibility(
     start_hour: int = PEAK_START_HOUR,
     end_hour: int = PEAK_END_HOUR,
     minutes: Sequence[int] = (15, 30, 45),
+    hub_edges: int = HUB_EDGES,
 ) -> DataFrame:
     """For each station, how many others some journey from it reaches within so many ``minutes``.
 
     A journey sets off from ``start_hour`` up to ``end_hour`` and lasts from that departure to its
-    last arrival. All stations and departures are searched together, one more ride at each step. Of
-    the journeys between two stations, only those go on that no later one arrives as early as.
+    last arrival. The counts are exact. What lies beyond a station with over ``hub_edges`` links is
+    searched once for all origins, and never paired with them row by row.
     """
-    trips, longest = timed_trips(feed), 60 * max(minutes)
-    rides = materialize(
-        rides_where(
-            timed_rides(_running_on(feed, trips, service_date)).where("from_station != to_station"),
-            f"""{_LEAVES} >= {3600 * start_hour} AND {_ARRIVES} < {3600 * end_hour + longest}
-                AND {_ARRIVES} - {_LEAVES} <= {longest}""",
-        )
-    )
-    boards = materialize(ride_boards(rides)).withColumnsRenamed(dict(zip(LINK, ("via", "next"))))
-    first_rides = (
-        rides.selectExpr(*LINK, "explode(rides) AS ride")
-        .selectExpr(*LINK, f"int({_LEAVES}) departure", f"int({_ARRIVES}) arrival", "true is_new")
-        .where(f"departure < {3600 * end_hour}")
+    numbers, limits = feed.station_numbers, [60 * limit for limit in minutes]
+    trips, end_secs, longest = timed_trips(feed, numbers), 3600 * end_hour, max(limits)
+    rides = rides_where(
+        timed_rides(_running_on(feed, trips, service_date)),
+        f"""{_LEAVES} >= {3600 * start_hour} AND {_ARRIVES} < {end_secs + longest}
+            AND {_ARRIVES} - {_LEAVES} <= {longest}""",
+    ).selectExpr("*", "explode(array(true, false)) AS is_early")
+    boards = ride_boards(rides_where(rides, f"({_LEAVES} < {end_secs}) = is_early"), "is_early")
+    boards = materialize(boards).withColumnsRenamed(dict(zip(LINK, ("node", "next"))))
+    counts = reach_counts(boards, limits, end_secs, MIN_CHANGE_SECS, hub_edges)
+    within = (f"nvl(counts[{n}], 0) AS n_within_{limit}" for n, limit in enumerate(minutes))
+    return (
+        per_key(trips.selectExpr("explode(halts.station) AS station"), ["station"])
+        .join(numbers, "station")
+        .join(counts.withColumnRenamed("node", "station"), "station", "left")
+        .selectExpr("stop_name_normal", *within)
     )
-    store = Latest()
-    journeys = store(_unbeaten(first_rides))
-    while not (new := journeys.where("is_new")).isEmpty():
-        onward = (
-            spread(new, "from_station")
-            .selectExpr("*", "to_station AS via", f"arrival + {MIN_CHANGE_SECS} AS ready")
-            .join(boards, "via")
-            .where(f"ready + fastest <= departure + {longest} AND {serves_from('ready')}")
-            .where("next != from_station")
-            .transform(with_first_ride, "ready")
-            .groupBy("from_station", "next", "departure")
-            .agg(F.expr(f"int(min({arrival_of('ride')})) AS arrival"))
-            .where(f"arrival <= departure + {longest}")
-            .withColumn("is_new", F.lit(True))
-        )
-        journeys = store(_unbeaten(journeys.withColumn("is_new", F.lit(False)).union(onward)))
-    quickest = journeys.groupBy(*LINK).agg(F.expr("min(arrival - departure) AS secs"))
-    within = (F.expr(f"count_if(secs <= {60 * limit}) AS n_within_{limit}") for limit in minutes)
-    stations = per_key(trips.selectExpr("explode(halts.station) from_station"), ["from_station"])
-    scored = stations.join(per_key(quickest, ["from_station"], *within), "from_station", "left")
-    return scored.fillna(0).withColumnRenamed("from_station", "stop_name_normal")
-
-
-def _unbeaten(journeys: DataFrame) -> DataFrame:
-    """Drop the journeys that another matches or beats at both ends. Of equals, an old one stays."""
-    rivals = f"""PARTITION BY {', '.join(LINK)} ORDER BY departure DESC, arrival, is_new
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    marked = journeys.selectExpr("*", f"min(arrival) OVER ({rivals}) <= arrival AS is_beaten")
-    return marked.where("is_beaten IS NOT TRUE").drop("is_beaten")
 
 
 def _running_on(feed: Feed, trips: DataFrame, service_date: date) -> DataFrame:
