@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from waystation.feed import Feed
 from waystation.graph.chains import chain_ends
 from waystation.operators.calendar import for_each_date, running_dates_by
+from waystation.operators.skew import hot_keys, spread
 from waystation.sources.scratch import materialize
+from waystation.tasks.duties import chain_duties
 
 MIN_LAYOVER_SECS = 300
 
-_STAND = ["fleet", "service_date", "station"]
+# A fleet with more runs than this on one date has them chained by many tasks.
+CROWDED_RUNS = 1_000_000
+
+_DAY = ["fleet", "service_date"]
+_STAND = [*_DAY, "station"]
 
 
 def vehicle_blocks(feed: Feed, min_layover_secs: int = MIN_LAYOVER_SECS) -> DataFrame:
@@ -25,7 +31,7 @@ def vehicle_blocks(feed: Feed, min_layover_secs: int = MIN_LAYOVER_SECS) -> Data
     a new one. Trips without a valid start and a later valid end are left out.
     """
     trips = materialize(
-        feed.trip_calls("arrival_secs", "departure_secs")
+        feed.trip_calls("arrival_secs", "departure_secs", numbers=feed.station_numbers)
         .selectExpr(
             "trip_id",
             "service_id",
@@ -35,8 +41,7 @@ def vehicle_blocks(feed: Feed, min_layover_secs: int = MIN_LAYOVER_SECS) -> Data
             "element_at(halts, -1).station AS terminus",
             "element_at(halts, -1).arrival_secs AS end_secs",
         )
-        .where("start_secs < end_secs")
-    )
+    ).where("start_secs < end_secs")
     running = running_dates_by("fleet", trips, feed.running_dates)
     return for_each_date(trips, running, partial(_chain, layover=min_layover_secs)).select(
         "service_date", "trip_id", "fleet.*", "block_id", "position", "layover_secs"
@@ -44,6 +49,24 @@ def vehicle_blocks(feed: Feed, min_layover_secs: int = MIN_LAYOVER_SECS) -> Data
 
 
 def _chain(dated: DataFrame, layover: int) -> DataFrame:
+    """Chain each fleet's day within a task, or by joins where it has too many runs for one."""
+    dated = dated.select(*_DAY, "trip_id", "origin", "start_secs", "terminus", "end_secs")
+    sizes = dated.groupBy(*_DAY).agg(F.expr("count(*) AS n_rows"))
+    crowded = F.broadcast(materialize(hot_keys(sizes, CROWDED_RUNS)))
+    types = f"""fleet {dict(dated.dtypes)['fleet']}, service_date date, trip_id string,
+                block_id string, position int, layover_secs int"""
+    duties = (
+        spread(dated.join(crowded, _DAY, "left_anti"), *_DAY)
+        .groupBy(*_DAY)
+        .applyInArrow(lambda runs: chain_duties(runs, layover), types)
+    )
+    if crowded.isEmpty():
+        return duties
+    joined = _chain_by_joins(dated.join(crowded, _DAY, "left_semi"), layover)
+    return duties.union(joined.select(duties.columns))
+
+
+def _chain_by_joins(dated: DataFrame, layover: int) -> DataFrame:
     runs = materialize(dated.withColumn("run", F.monotonically_increasing_id()))
     handovers = materialize(_handovers(runs, layover))
     duties = chain_ends(handovers.select("run", "previous")).toDF("run", "first_run", "n_before")
