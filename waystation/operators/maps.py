@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from waystation.feed import Feed, rows_by_trip
 from waystation.functions.geo import is_positioned
 from waystation.operators.schedule import LINE, representative_trips
-from waystation.operators.segment_join import TESTS_PER_SEGMENT, crossing_segments
-from waystation.operators.skew import per_key, salted_join
+from waystation.operators.segment_join import TESTS_PER_SEGMENT, crossing_owners
+from waystation.operators.skew import per_key
 from waystation.sources.scratch import materialize
 from waystation.tasks.simplification import significance_of_points
 
@@ -21,6 +21,7 @@ TILE_PIXELS = 256
 _POINT = "struct(stop_lon AS lon, stop_lat AS lat)"
 _ENDS = ["x1", "y1", "x2", "y2"]
 _PAIR = ["route_a", "route_b"]
+_SEGMENT_ROUTES = 64
 
 
 def route_lines(feed: Feed) -> DataFrame:
@@ -66,35 +67,38 @@ def route_crossings(feed: Feed, tests_per_segment: int = TESTS_PER_SEGMENT) -> D
     A route's segments join the consecutive positioned calls of any of its trips. ``n_crossings``
     counts the crossing pairs of segments, and ``lon`` and ``lat`` are the westernmost crossing.
 
-    A segment that several routes share is tested once. Each route belongs to the clan of its
-    busiest station, and since the routes of a clan share that station, their segments need no test
-    against each other. The routes of a hub are therefore never paired up.
+    Each route belongs to the clan of its busiest station, and since the routes of a clan share that
+    station, their segments need no test against each other. The routes of a hub are therefore never
+    paired up. A segment that several routes of a clan share is tested once.
     """
     steps = materialize(_route_steps(feed))
     visits = materialize(steps.select("route_id", "station").distinct())
     sizes = per_key(visits, ["station"], F.expr("count(*) AS n_routes"))
-    busiest = F.expr("max(struct(n_routes, station)).station AS clan")
-    clans = per_key(visits.join(sizes, "station"), ["route_id"], busiest)
-    runs = materialize(steps.drop("station").dropna().distinct().join(clans, "route_id"))
-    # A segment of several clans is a clan of its own.
+    sizes = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
+    busiest = F.expr("max(struct(n_routes, number)).number AS clan")
+    clans = materialize(per_key(visits.join(sizes, "station"), ["route_id"], busiest))
+    rank = f"row_number() OVER (PARTITION BY {', '.join(_ENDS)}, clan ORDER BY route_id)"
     segments = materialize(
-        per_key(runs, _ENDS, F.expr("IF(min(clan) = max(clan), min(clan), NULL) AS station"))
+        steps.drop("station")
+        .dropna()
+        .distinct()
+        .join(clans, "route_id")
+        .selectExpr("*", f"({rank} - 1) DIV {_SEGMENT_ROUTES} AS part")
+        .groupBy(*_ENDS, "clan", "part")
+        .agg(F.expr("collect_list(route_id) AS owners"))
         .withColumn("segment", F.monotonically_increasing_id())
-        .selectExpr(*_ENDS, "segment", "struct(station, nvl2(station, 0, segment) AS own) AS clan")
-    )
-    users = runs.join(segments.drop("clan"), _ENDS).select("segment", "route_id", "clan")
-    crossings = crossing_segments(segments, tests_per_segment)
-    for end in "ab":
-        crossings = salted_join(users.toDF(end, f"route_{end}", f"clan_{end}"), crossings, [end])
-    pairs = materialize(
-        crossings.where("clan_a != clan_b")
-        .groupBy(F.least(*_PAIR).alias("route_a"), F.greatest(*_PAIR).alias("route_b"))
-        .agg(F.expr("count(*) AS n_crossings"), F.expr("min(struct(x AS lon, y AS lat)) AS spot"))
     )
-    meeting = pairs.join(visits.toDF("route_a", "station"), "route_a").join(
-        visits.toDF("route_b", "station"), ["route_b", "station"], "left_semi"
+    pairs = crossing_owners(segments, tests_per_segment).toDF(*_PAIR, "n_crossings", "lon", "lat")
+    # Routes of two clans can only meet at a station where several clans call.
+    is_mixed = F.expr("min(clan) < max(clan) AS is_mixed")
+    mixed = per_key(visits.join(clans, "route_id"), ["station"], is_mixed).where("is_mixed")
+    shared = materialize(visits.join(mixed, "station").select("route_id", "station"))
+    meeting = (
+        pairs.join(shared.toDF("route_b", "station"), "route_b", "left_semi")
+        .join(shared.toDF("route_a", "station"), "route_a")
+        .join(shared.toDF("route_b", "station"), ["route_b", "station"], "left_semi")
     )
-    return pairs.join(meeting, _PAIR, "left_anti").select(*_PAIR, "n_crossings", "spot.*")
+    return pairs.join(materialize(meeting.select(*_PAIR).distinct()), _PAIR, "left_anti")
 
 
 def _route_steps(feed: Feed) -> DataFrame:

@@ -2,21 +2,26 @@
 
 The whole plane starts as one cell. A cell in which too many pairs would have to be tested is cut
 into smaller ones, and a segment goes only to those that it passes through. A segment across half
-the world therefore has a few large cells, and small ones only where it passes a town.
+the world therefore has a few large cells, and small ones only where it passes a town. A task
+gets bounded lists of a cell's segments, and tallies their crossings before anything is shuffled.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waystation.operators.skew import per_key, salted_join
+from waystation.operators.skew import per_key, spread
 from waystation.sources.scratch import Store, materialize, workspace
+from waystation.tasks.segment_tests import tally_crossings
 
-TESTS_PER_SEGMENT = 256
+# A segment's most rivals in a cell. Its task rules out all but a few by their bounding boxes.
+TESTS_PER_SEGMENT = 8192
+
+_LIST_SEGMENTS = 16_384
 
 # The first cell reaches this many degrees from the origin each way.
 _HALF_WORLD = 256
@@ -26,33 +31,71 @@ _SMALLEST_SIDE = 1e-6
 _MARGIN = 1e-10
 
 _CELL = ["level", "column", "row"]
-_SEGMENT = ["segment", "clan", "x1", "y1", "x2", "y2"]
+_SEGMENT = ["segment", "clan", "x1", "y1", "x2", "y2", "owners"]
 
 
 def crossing_segments(segments: DataFrame, tests_per_segment: int = TESTS_PER_SEGMENT) -> DataFrame:
     """Each pair ``a`` < ``b`` of different clans with one common point ``x``, ``y`` inside both.
 
-    ``segments`` has a unique ``segment``, a ``clan``, and ends ``x1``, ``y1`` and ``x2``, ``y2`` in
-    degrees, the first not right of the second. Segments of one clan are never tested against each
-    other, so a star of them around a hub costs nothing, though no grid can part it.
+    ``segments`` has a unique ``segment`` number, a ``clan`` number, and ends ``x1``, ``y1`` and
+    ``x2``, ``y2`` in degrees, the first not right of the second. Segments of one clan are never
+    paired, so a star of them around a hub costs nothing, though no grid can part it.
+    """
+    return crossing_owners(_self_owned(segments), tests_per_segment).select("x", "y", "a", "b")
+
+
+def crossing_owners(segments: DataFrame, tests_per_segment: int = TESTS_PER_SEGMENT) -> DataFrame:
+    """The `crossing_segments` tallied by their ``owners``, a short list with each segment.
+
+    Owners ``a`` < ``b`` have ``n_crossings``, of which ``x``, ``y`` is the westernmost.
     """
+    owner = segments.schema["owners"].dataType.elementType.simpleString()
+    types = f"a {owner}, b {owner}, n long, x double, y double"
     with workspace(segments.sparkSession) as store:
-        pairs = candidate_pairs(segments, tests_per_segment, store)
-        return materialize(_crossings(pairs).distinct())
+        return materialize(
+            _blocks(segments, tests_per_segment, store)
+            .mapInArrow(partial(tally_crossings, margin=_MARGIN), types)
+            .groupBy("a", "b")
+            .agg(F.expr("sum(n) AS n_crossings"), F.expr("min(struct(x, y)) AS spot"))
+            .select("a", "b", "n_crossings", "spot.*")
+        )
 
 
 def candidate_pairs(segments: DataFrame, tests_per_segment: int, store: Store) -> DataFrame:
-    """The segments ``a`` and ``b`` that are tested, once for each final cell that they share."""
-    pieces = _final_cells(segments, tests_per_segment, store)
-    pieces = pieces.select(*_CELL, F.struct(*_SEGMENT).alias("one"), "is_main")
-    minority = pieces.where("NOT is_main").drop("is_main").withColumnRenamed("one", "other")
+    """The segments ``a`` and ``b`` that may be tested, once for each final cell that they share."""
     return (
-        salted_join(pieces, minority, _CELL)
-        .where("is_main OR one.clan < other.clan")
+        _blocks(_self_owned(segments), tests_per_segment, store)
+        .selectExpr("explode(ones) AS one", "others")
+        .selectExpr("one", "explode(others) AS other")
+        .where("one.is_main OR one.clan < other.clan")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
     )
 
 
+def _self_owned(segments: DataFrame) -> DataFrame:
+    return segments.withColumn("owners", F.array("segment"))
+
+
+def _blocks(segments: DataFrame, tests_per_segment: int, store: Store) -> DataFrame:
+    """Each list of a cell's segments (``ones``) with each list of those outside its main clan."""
+    pieces = _final_cells(segments, tests_per_segment, store)
+
+    def lists(rows: DataFrame, size: str, name: str) -> DataFrame:
+        share = f"pmod(xxhash64(segment), ceil({size} / {_LIST_SEGMENTS})) AS share_of_{name}"
+        listed = F.collect_list(F.struct(*_SEGMENT, "is_main")).alias(name)
+        return rows.groupBy(*_CELL, F.expr(share)).agg(listed)
+
+    others = lists(pieces.where("NOT is_main"), "n_others", "others")
+    blocks = lists(pieces, "n", "ones").join(others.hint("merge"), _CELL)
+    return spread(blocks, *_CELL, "share_of_ones", "share_of_others").selectExpr(
+        f"{2 * _HALF_WORLD} / pow({_CUTS}, level) AS side",
+        f"column * side - {_HALF_WORLD} AS west",
+        f"row * side - {_HALF_WORLD} AS south",
+        "ones",
+        "others",
+    )
+
+
 def _final_cells(segments: DataFrame, tests_per_segment: int, store: Store) -> DataFrame:
     """The segments of each cell with several clans, and whether theirs ``is_main``: the largest."""
     pieces = segments.selectExpr(
@@ -72,11 +115,12 @@ def _final_cells(segments: DataFrame, tests_per_segment: int, store: Store) -> D
                 clans,
                 [*_CELL, "allowance"],
                 F.expr("sum(n) AS n"),
+                F.expr("sum(n) - max(n) AS n_others"),
                 F.expr("double(sum(n)) * (sum(n) - max(n)) AS n_tests"),
                 F.expr("max(struct(n, clan)).clan AS main"),
             )
             .where("n_tests > 0")
-            .selectExpr(*_CELL, "n_tests", "main", f"{is_cut} AS is_cut")
+            .selectExpr(*_CELL, "n", "n_others", "n_tests", "main", f"{is_cut} AS is_cut")
         )
         judged = pieces.join(cells, _CELL)
         final.append(judged.where("NOT is_cut").selectExpr("*", "clan = main AS is_main"))
@@ -108,23 +152,3 @@ def _cut(pieces: DataFrame, side: float) -> DataFrame:
         .selectExpr(*_SEGMENT, "level + 1", "new_column", "new_row", "2 * n_tests")
         .toDF(*_SEGMENT, *_CELL, "allowance")
     )
-
-
-def _crossings(pairs: DataFrame) -> DataFrame:
-    """The pairs in which each segment has the other's ends strictly on different sides."""
-
-    def side(line: str, other: str, end: int) -> str:
-        return f"""(({line}.x2 - {line}.x1) * ({other}.y{end} - {line}.y1)
-                    - ({line}.y2 - {line}.y1) * ({other}.x{end} - {line}.x1))"""
-
-    def separates(line: str, other: str) -> str:
-        return f"""signum({side(line, other, 1)}) * signum({side(line, other, 2)}) < 0
-                   AND {line}.x1 <= {other}.x2
-                   AND least({line}.y1, {line}.y2) <= greatest({other}.y1, {other}.y2)"""
-
-    along = f"{side('b', 'a', 1)} / ({side('b', 'a', 1)} - {side('b', 'a', 2)})"
-    return pairs.where(f"{separates('a', 'b')} AND {separates('b', 'a')}").selectExpr(
-        *(f"a.{axis}1 + {along} * (a.{axis}2 - a.{axis}1) AS {axis}" for axis in "xy"),
-        "a.segment AS a",
-        "b.segment AS b",
-    )
