@@ -13,14 +13,8 @@ from waystation.functions.clock import CLOCK_SECS, DAY_SECS, clock_text
 from waystation.graph.iteration import settle
 from waystation.graph.reach_counts import reach_counts
 from waystation.graph.two_ended import HUB_EDGES
-from waystation.operators.boards import (
-    ride_boards,
-    rides_where,
-    timed_rides,
-    timed_trips,
-    with_first_ride,
-)
-from waystation.operators.bundles import arrival_of, departure_of, packed
+from waystation.operators.boards import ride_boards, rides_where, timed_rides, timed_trips
+from waystation.operators.bundles import arrival_of, departure_of
 from waystation.operators.departures import MIN_CHANGE_SECS
 from waystation.operators.frequency import PEAK_END_HOUR, PEAK_START_HOUR
 from waystation.operators.network import LINK
@@ -38,8 +32,8 @@ def earliest_arrivals(
 
     Any number of rides may be chained; ``n_rides`` is the fewest that achieve that arrival.
     """
-    rides, start = _rides_on(feed, service_date, origin)
-    return _search_outward(rides, start, start_secs).select(
+    trips, start = _trips_on(feed, service_date, origin)
+    return _search_outward(trips, start, start_secs).select(
         "stop_name_normal",
         clock_text("arrival").alias("arrival"),
         F.expr(f"int(arrival - {start_secs}) AS travel_secs"),
@@ -52,15 +46,14 @@ def last_departures(
 ) -> DataFrame:
     """The last moment to leave every station and reach ``destination``, by default the hub.
 
-    This is `earliest_arrivals` with every ride reversed and the clock running backwards.
+    This is `earliest_arrivals` with every trip reversed and the clock running backwards.
     """
-    rides, end = _rides_on(feed, service_date, destination)
-    backwards = packed(f"{CLOCK_SECS} - {_ARRIVES}", f"{CLOCK_SECS} - {_LEAVES}")
-    mirrored = rides.selectExpr(
-        "to_station AS from_station",
-        "from_station AS to_station",
-        f"transform(rides, ride -> {backwards}) AS rides",
-    )
+    trips, end = _trips_on(feed, service_date, destination)
+    backwards = f"""transform(reverse(halts), halt -> named_struct(
+        'station', halt.station,
+        'arrivals', transform(halt.departures, secs -> {CLOCK_SECS} - secs),
+        'departures', transform(halt.arrivals, secs -> {CLOCK_SECS} - secs)))"""
+    mirrored = trips.withColumn("halts", F.expr(backwards))
     return _search_outward(mirrored, end, CLOCK_SECS - deadline_secs).select(
         "stop_name_normal", clock_text(f"{CLOCK_SECS} - arrival").alias("last_departure"), "n_rides"
     )
@@ -104,34 +97,42 @@ def _running_on(feed: Feed, trips: DataFrame, service_date: date) -> DataFrame:
     return trips.join(services, "service_id", "left_semi")
 
 
-def _rides_on(feed: Feed, service_date: date, station: str | None) -> tuple[DataFrame, DataFrame]:
-    """The rides of one date, and a table with the given station or else the hub."""
+def _trips_on(feed: Feed, service_date: date, station: str | None) -> tuple[DataFrame, DataFrame]:
+    """The bundles of one date, and a table with the given station or else the hub."""
     trips = timed_trips(feed)
     stopping = trips.selectExpr("halts.station AS stations", "size(trip_ids) AS n_trips")
-    return timed_rides(_running_on(feed, trips, service_date)), chosen_station(stopping, station)
+    return _running_on(feed, trips, service_date), chosen_station(stopping, station)
 
 
-def _search_outward(rides: DataFrame, origin: DataFrame, start_secs: int) -> DataFrame:
+def _search_outward(trips: DataFrame, origin: DataFrame, start_secs: int) -> DataFrame:
     """The earliest ``arrival`` and its ``n_rides`` at every other station that can be reached.
 
-    Each step takes one more ride from the stations whose arrival has just improved. The boards
-    are laid out by station once and stay there, so a step shuffles only arrivals.
+    Each step boards the bundles that leave the stations whose arrival has just improved. Bundles
+    are laid out once and stay there, so a step shuffles only arrivals, and no ride is ever listed.
     """
-    usable = rides_where(rides.where("from_station != to_station"), f"{_LEAVES} >= {start_secs}")
-    boards = materialize(ride_boards(usable).select(*LINK, "board"))
-    stations = per_key(boards.selectExpr("explode(array(from_station, to_station)) node"), ["node"])
-    arcs = boards.toDF("node", "next", "board").union(stations.selectExpr("node", "node", "NULL"))
-    arcs = spread(arcs, "node").sortWithinPartitions("node")
+    bundles = spread(trips.select("bundle", "halts"), "bundle").sortWithinPartitions("bundle")
+    places = trips.selectExpr("bundle", "posexplode(halts.station) AS (place, node)")
+    # A station's own row stays by a negative number, which no bundle has.
+    loops = per_key(places, ["node"]).selectExpr("~abs(bigint(hash(node)))", "NULL", "node")
+    places = spread(places.union(loops), "node").sortWithinPartitions("node")
     ready = f"best.arrival + IF(best.n_rides = 0, 0, {MIN_CHANGE_SECS})"
-    ridden = f"named_struct('arrival', {arrival_of('ride')}, 'n_rides', best.n_rides + 1)"
+    arrivals = """zip_with(departures, there.arrivals,
+                           (leaves, arrives) -> IF(ready <= leaves AND leaves <= arrives,
+                                                   bigint(arrives), NULL))"""
+    ridden = f"named_struct('arrival', array_min({arrivals}), 'n_rides', best.n_rides + 1)"
 
     def step(reached: DataFrame) -> DataFrame:
         offers = (
-            reached.selectExpr("*", f"{ready} AS ready")
-            .join(arcs.hint("merge"), "node")
-            .where("is_new OR board IS NULL")
-            .transform(with_first_ride, "ready")
-            .selectExpr("next", "board IS NULL AS stays", f"IF(stays, best, {ridden}) AS offer")
+            reached.join(places.hint("merge"), "node")
+            .where("is_new OR bundle < 0")
+            .join(bundles.hint("merge"), "bundle", "left")
+            .selectExpr("*", f"{ready} AS ready", "halts[place].departures AS departures")
+            .selectExpr("*", "explode_outer(slice(halts, place + 2, size(halts))) AS there")
+            .selectExpr(
+                "nvl(there.station, node) AS next",
+                "bundle < 0 AS stays",
+                f"IF(stays, best, {ridden}) AS offer",
+            )
         )
         best = "min(offer) FILTER (WHERE offer.arrival IS NOT NULL)"
         chosen = per_key(
@@ -143,9 +144,11 @@ def _search_outward(rides: DataFrame, origin: DataFrame, start_secs: int) -> Dat
         return chosen.where("best IS NOT NULL")
 
     start = f"named_struct('arrival', bigint({start_secs}), 'n_rides', 0) AS best"
-    arcs.persist()
+    places.persist()
+    bundles.persist()
     try:
         reached = settle(origin.selectExpr("station AS node", start, "true AS is_new"), step)
     finally:
-        arcs.unpersist()
+        places.unpersist()
+        bundles.unpersist()
     return reached.selectExpr("node AS stop_name_normal", "best.*").where("n_rides > 0")
