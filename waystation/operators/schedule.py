@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
-from waystation.functions.clock import clock_text
+from waystation.functions.clock import CLOCK_SECS, clock_text
+from waystation.functions.hours import admits_hour, merge_hours
 from waystation.functions.modes import mode_name
+from waystation.operators.boardings import boarding_hours
 from waystation.operators.requests import distinct_requests, match_at_station
 from waystation.operators.skew import hot_keys, number_large_groups, per_key, unfold_copies
 from waystation.sources.csv_feed import FeedSource, as_feed
@@ -25,6 +27,8 @@ LINE = ["route_number", "direction_id"]
 # A station with more stop times than this has its timetable numbered by many tasks.
 HOT_STATION_ROWS = 250_000
 
+_LAST_HOUR = CLOCK_SECS // 3600 - 1
+
 
 def first_in_file() -> Column:
     """Aggregate: the id of the trip with the lowest ``trip_ord``, or without that the lowest id."""
@@ -73,9 +77,20 @@ def stop_modes_network(feed: FeedSource) -> DataFrame:
 def stop_modes(feed: FeedSource, requests: DataFrame) -> DataFrame:
     """The routes that call at each request's ``stop_name``, within any ``hour_filter``."""
     asked = distinct_requests(requests, "stop_name AS stop_name_normal", "hour_filter")
-    served = as_feed(feed).call_counts("departure_hour")
+    feed = as_feed(feed).at_stations(requests.select("stop_name"))
+    halts = "inline(arrays_zip(from_json(stops, 'array<string>'), hours)) AS (stop_id, hours)"
+    served = (
+        boarding_hours(feed)
+        .selectExpr("route_id", halts)
+        .join(feed.named_stops, "stop_id")
+        .groupBy("stop_name_normal", "route_id")
+        .agg(merge_hours("hours").alias("hours"))
+        .selectExpr("*", f"explode(array(NULL) || sequence(0, {_LAST_HOUR})) AS departure_hour")
+        .where(admits_hour("hours", "departure_hour"))
+    )
     matched = match_at_station(served, asked, {"hour_filter": "departure_hour"})
-    return _routes_serving(matched, "request_id")
+    found = matched.select("request_id", "route_id").distinct().join(feed.routes, "route_id")
+    return _routes_serving(found, "request_id")
 
 
 def timetable_network(feed: FeedSource, hot_rows: int = HOT_STATION_ROWS) -> DataFrame:
