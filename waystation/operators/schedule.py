@@ -7,13 +7,14 @@ names in questions must be normalised already. All service days are pooled.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
 from waystation.functions.clock import CLOCK_SECS, clock_text
-from waystation.functions.hours import admits_hour, merge_hours
+from waystation.functions.hours import admits_hour, collect_hours, merge_hours
 from waystation.functions.modes import mode_name
 from waystation.operators.boardings import boarding_hours
 from waystation.operators.requests import distinct_requests, match_at_station
@@ -28,6 +29,7 @@ LINE = ["route_number", "direction_id"]
 HOT_STATION_ROWS = 250_000
 
 _LAST_HOUR = CLOCK_SECS // 3600 - 1
+_LISTED_TIMES = 1024
 
 
 def first_in_file() -> Column:
@@ -111,11 +113,9 @@ def timetable(feed: FeedSource, requests: DataFrame, hot_rows: int = HOT_STATION
         "string(route_number) AS route_number",
         "hour_filter",
     )
-    filters = {"route_number": "route_short_name", "hour_filter": "departure_hour"}
     feed = as_feed(feed).at_stations(requests.select("stop_name"))
-    return _numbered_departures(
-        feed, "request_id", lambda part: match_at_station(part.calls, asked, filters), hot_rows
-    )
+    departures = partial(_asked_departures, lists=_departure_lists(feed), asked=asked)
+    return _numbered_departures(feed, "request_id", departures, hot_rows)
 
 
 def representative_trips(feed: Feed) -> DataFrame:
@@ -167,6 +167,52 @@ def _routes_serving(rows: DataFrame, key: str) -> DataFrame:
     ).distinct()
 
 
+def _departure_lists(feed: Feed) -> DataFrame:
+    """One stored row per short ``list`` of the ``times`` of a stop, route number and headsign.
+
+    Repeats are kept, and -1 stands for an untimed call. Stop times only ever move as numbers.
+    """
+    trips = feed.trips.selectExpr("trip_id", "struct(route_id, trip_headsign) AS variant")
+    labels = materialize(
+        trips.selectExpr("variant", "variant.*")
+        .distinct()
+        .join(feed.routes.select("route_id", "route_short_name"), "route_id")
+        .withColumn("label", F.monotonically_increasing_id())
+    )
+    rank = "row_number() OVER (PARTITION BY label, stop_id ORDER BY secs)"
+    return materialize(
+        feed.stop_times.where("stop_id IS NOT NULL")
+        .join(trips.join(labels, "variant").select("trip_id", "label"), "trip_id")
+        .selectExpr("label", "stop_id", "nvl(departure_secs, -1) AS secs")
+        .selectExpr("*", f"{rank} DIV {_LISTED_TIMES} AS part")
+        .groupBy("label", "stop_id", "part")
+        .agg(
+            F.expr("collect_list(secs) AS times"),
+            collect_hours("int(nullif(secs, -1) DIV 3600)").alias("hours"),
+        )
+        .join(labels.select("label", "route_short_name", "trip_headsign"), "label")
+        .selectExpr("* EXCEPT (label, part)", "monotonically_increasing_id() AS list")
+    )
+
+
+def _asked_departures(feed: Feed, lists: DataFrame, asked: DataFrame) -> DataFrame:
+    """The calls at the feed's stops that each request shows. Lists are matched without times."""
+    question = F.struct("stop_name_normal", "route_number", "hour_filter")
+    asked = asked.where(f"nvl(hour_filter, 0) BETWEEN 0 AND {_LAST_HOUR}")
+    asked = asked.withColumn("question", question)
+    at_stations = lists.drop("times").join(feed.named_stops, "stop_id")
+    questions = asked.drop("request_id").distinct()
+    return (
+        match_at_station(at_stations, questions, {"route_number": "route_short_name"})
+        .where(admits_hour("hours", "hour_filter"))
+        .join(asked.select("request_id", "question"), "question")
+        .join(lists.select("list", "times").hint("merge"), "list")
+        .selectExpr("*", "explode(times) AS secs")
+        .selectExpr("*", "nullif(secs, -1) AS departure_secs")
+        .where("hour_filter IS NULL OR departure_secs DIV 3600 = hour_filter")
+    )
+
+
 def _numbered_departures(
     feed: Feed, key: str, departures: Callable[[Feed], DataFrame], hot_rows: int
 ) -> DataFrame:
