@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.feed import Feed
-from waystation.operators.network import LINK, timed_hops
+from waystation.operators.network import LINK, hops_of
+from waystation.operators.skew import hot_keys, spread
 from waystation.sources.scratch import materialize
 
+# A route with more trips than this on one service is swept by many tasks.
+CROWDED_TRIPS = 20_000
+
+_LINE = ["route_id", "service_id"]
+
 
 def overtaken_trips(feed: Feed) -> DataFrame:
     """The trips that a later trip of their route and service passes between two stations.
@@ -16,10 +22,33 @@ def overtaken_trips(feed: Feed) -> DataFrame:
     Vehicles of one route rarely pass each other, so this mostly shows a mistyped time.
     ``n_hops`` counts where it happens, and ``worst_secs`` is the most by which the later trip
     arrives first. Trips are never paired: a sweep over each link's distinct departure times finds
-    the earliest arrival of everything that leaves later.
+    the earliest arrival of everything that leaves later. They move to their route's task whole.
     """
-    link = ["route_id", "service_id", *LINK]
-    hops = materialize(timed_hops(feed).where("service_id IS NOT NULL AND arrival >= departure"))
+    sizes = feed.trips.groupBy(*_LINE).agg(F.expr("count(*) AS n_rows")).dropna()
+    crowded = F.broadcast(materialize(hot_keys(sizes, CROWDED_TRIPS)))
+    trips = feed.trip_calls("arrival_secs", "departure_secs", numbers=feed.station_numbers)
+    fields = ["station", "arrival_secs", "departure_secs"]
+    trips = trips.where("service_id IS NOT NULL")
+    # Lists of plain numbers take half the room of a list of records.
+    quiet = trips.join(crowded, _LINE, "left_anti")
+    quiet = spread(quiet.select("trip_id", *_LINE, *(f"halts.{name}" for name in fields)), *_LINE)
+    later = f"""PARTITION BY {', '.join([*_LINE, *LINK])} ORDER BY departure DESC
+                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    hops = hops_of(quiet.withColumn("halts", F.arrays_zip(*fields))).where("arrival >= departure")
+    hops = hops.selectExpr("*", f"min(arrival) OVER ({later}) AS rival_arrival")
+    if not crowded.isEmpty():
+        busy = hops_of(trips.join(crowded, _LINE, "left_semi")).where("arrival >= departure")
+        hops = hops.unionByName(_with_rivals(materialize(busy)))
+    return (
+        hops.where("rival_arrival < arrival")
+        .groupBy("trip_id", "route_id")
+        .agg(F.expr("count(*) AS n_hops"), F.expr("max(arrival - rival_arrival) AS worst_secs"))
+    )
+
+
+def _with_rivals(hops: DataFrame) -> DataFrame:
+    """The hops that may be passed with their ``rival_arrival``, by groups that the clock bounds."""
+    link = [*_LINE, *LINK]
     later = f"""PARTITION BY {', '.join(link)} ORDER BY departure DESC
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     passed = (
@@ -28,12 +57,7 @@ def overtaken_trips(feed: Feed) -> DataFrame:
         .selectExpr("*", f"min(earliest) OVER ({later}) AS rival_arrival")
         .where("rival_arrival < latest")
     )
-    return (
-        hops.join(materialize(passed), [*link, "departure"])
-        .where("rival_arrival < arrival")
-        .groupBy("trip_id", "route_id")
-        .agg(F.expr("count(*) AS n_hops"), F.expr("max(arrival - rival_arrival) AS worst_secs"))
-    )
+    return hops.join(materialize(passed.drop("earliest", "latest")), [*link, "departure"])
 
 
 def service_drops(feed: Feed, below_share: float = 0.5) -> DataFrame:

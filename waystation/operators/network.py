@@ -18,9 +18,13 @@ def trips_by_route(feed: Feed) -> DataFrame:
 
 def timed_hops(feed: Feed) -> DataFrame:
     """Each trip's steps between different stations, with their ``departure`` and ``arrival``."""
+    return hops_of(trips_by_route(feed))
+
+
+def hops_of(trips: DataFrame) -> DataFrame:
+    """The `timed_hops` of some trips with timed ``halts``."""
     return (
-        trips_by_route(feed)
-        .selectExpr("*", "posexplode(halts) AS (place, here)")
+        trips.selectExpr("*", "posexplode(halts) AS (place, here)")
         .selectExpr("*", "get(halts, place + 1) AS next")
         .where("here.station != next.station")
         .selectExpr(
