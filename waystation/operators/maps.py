@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waystation.feed import Feed, rows_by_trip
+from waystation.feed import Feed, rows_by_trip, scattered_rows_by_trip
 from waystation.functions.geo import is_positioned
 from waystation.operators.schedule import LINE, representative_trips
 from waystation.operators.segment_join import TESTS_PER_SEGMENT, crossing_owners
@@ -34,7 +34,7 @@ def route_lines(feed: Feed) -> DataFrame:
     halts = feed.stop_times.join(trips, "trip_id", "left_semi").join(places, "stop_id")
     points = "filter(halts.point, (point, n) -> NOT point <=> get(halts, n - 1).point)"
     return (
-        rows_by_trip(halts, "point")
+        scattered_rows_by_trip(halts, "point")
         .join(trips, "trip_id")
         .selectExpr(*LINE, f"{points} AS points")
         .where("size(points) > 1")

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waystation.feed import Feed, rows_by_trip
+from waystation.feed import Feed, scattered_rows_by_trip
 from waystation.functions.clock import clock_secs, clock_text
 from waystation.schemas import STOP_TIMES
 from waystation.sources.parted import Change
@@ -73,7 +73,7 @@ class TripAssembly(UpsertingJob):
         super().__init__(spark, root, trips=f"pmod(hash(trip_id), {n_parts})")
 
     def updates(self, arriving: DataFrame) -> DataFrame:
-        return rows_by_trip(_timed(arriving), "stop_id", "departure_secs").select(
+        return scattered_rows_by_trip(_timed(arriving), "stop_id", "departure_secs").select(
             "trip_id",
             F.expr("bigint(size(halts)) AS n_calls"),
             F.expr("array_join(halts.stop_id, '>', '?') AS stop_ids"),
