@@ -75,8 +75,7 @@ def connections(feed: FeedSource, requests: DataFrame, prefer: str = "direct") -
     if prefer not in ("direct", "transfer"):
         raise ValueError(f"prefer must be 'direct' or 'transfer', not {prefer!r}")
     journeys, pages = _numbered(as_feed(feed), requests)
-    asked_legs = pages.legs.join(per_key(journeys, PAIR), F.expr(_SAME_ENDS), "left_semi")
-    direct = materialize(direct_offers(asked_legs))
+    direct = materialize(_direct_on_pages(pages, journeys))
     may_change = direct_routes(direct, journeys, "left_anti") if prefer == "direct" else journeys
     direct = direct.selectExpr(
         "from_station AS start_stop",
@@ -220,6 +219,18 @@ def _numbered(feed: Feed, requests: DataFrame) -> tuple[DataFrame, LegPages]:
     return journeys, LegPages(materialize(legs(feed, numbers=numbers)), journeys)
 
 
+def _direct_on_pages(pages: LegPages, journeys: DataFrame) -> DataFrame:
+    """The `direct_offers` between the asked pairs."""
+    pairs = pages.sized(journeys.select(*PAIR).distinct(), "start_stop")
+    asked = pairs.withColumn("page", F.expr(page_of("start_stop", "end_stop")))
+    found = (
+        with_page(asked, pages.legs_at("start_stop").drop("to_name"), "start_stop", "legs")
+        .selectExpr(*PAIR, "inline(legs)")
+        .where("via = end_stop")
+    )
+    return direct_offers(found.withColumnsRenamed(dict(zip(PAIR, LINK))))
+
+
 def _meetings(pages: LegPages, pairs: DataFrame) -> DataFrame:
     """Repeat pairs with lists of ``firsts`` and ``seconds``: legs that meet at their ``via``.
 

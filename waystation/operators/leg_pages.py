@@ -29,7 +29,7 @@ class LegPages:
     """
 
     def __init__(self, legs: DataFrame, journeys: DataFrame):
-        self.legs = legs
+        self._legs = legs
         self._n_tasks = legs.count() // _TASK_LEGS
         sizes = (
             legs.selectExpr(f"explode(array({', '.join(LINK)})) AS station", "true AS is_leg")
@@ -68,7 +68,7 @@ class LegPages:
 
     def _seen_from(self, end: str) -> DataFrame:
         names = [end, "via"] if end == "start_stop" else ["via", end]
-        return self.legs.withColumnsRenamed(dict(zip(LINK, names)))
+        return self._legs.withColumnsRenamed(dict(zip(LINK, names)))
 
 
 def page_of(end: str, via: str) -> str:
