@@ -53,9 +53,9 @@ def hops_between(pairs: DataFrame, edges: DataFrame, hub_edges: int = HUB_EDGES)
         for end in edges.columns:
             edges = edges.join(hubs, F.col(end) == F.col("hub"), "left_anti")
     to_beat = searches.join(by_hub, "search", "left").selectExpr(
-        *searches.columns, "0L AS ready", f"bigint(nvl(hops - 1, {2**31 - 1})) AS deadline"
+        *searches.columns, "hops - 1 AS most_hops"
     )
-    with TwoEndedSearch(edges, _count_hop, hub_edges) as search:
+    with TwoEndedSearch(edges, hub_edges) as search:
         found = search.hops(to_beat).union(by_hub)
     fewest = found.groupBy("search").agg(F.expr("min(hops) AS hops"))
     return searches.join(fewest, "search").select("origin", "target", "hops")
@@ -67,7 +67,3 @@ def _hops_by_hub(searches: DataFrame, hubs: DataFrame, edges: DataFrame) -> Data
     outward = hops_from(each, edges).toDF("target", "hub", "n_outward")
     ways = searches.join(inward, "origin").join(outward, ["target", "hub"])
     return ways.groupBy("search").agg(F.expr("min(n_inward + n_outward) AS hops"))
-
-
-def _count_hop(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("clock", F.col("clock") + 1)
