@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waystation.feed import Feed
+from waystation.feed import STOP_LIST, Feed, beside_trips, stations_along, trip_pieces
 from waystation.functions.clock import CLOCK_SECS, clock_text
 from waystation.functions.hours import admits_hour, collect_hours, merge_hours
 from waystation.functions.modes import mode_name
@@ -40,17 +40,42 @@ def first_in_file() -> Column:
 def joined_stop_times(feed: FeedSource) -> DataFrame:
     """The feed as one flat table: every stop time whose trip, route and stop exist.
 
-    ``is_first_trip`` marks the trip that the file lists first for its route and direction.
+    ``is_first_trip`` marks the trip that the file lists first for its route and direction. Stop
+    times move as `trip_pieces`, and stops are looked up once per distinct list of them.
     """
     feed = as_feed(feed)
     first_trips = (
         feed.trips.groupBy("route_id", "direction_id")
         .agg(first_in_file().alias("trip_id"))
-        .selectExpr("trip_id", "true AS is_first")
+        .groupBy("route_id")
+        .agg(F.expr("collect_list(trip_id) AS first_trips"))
     )
+    trips = feed.trips.join(feed.routes.join(first_trips, "route_id"), "route_id").selectExpr(
+        "trip_id",
+        """struct(route_id, route_short_name, route_type, route_desc, service_id, trip_headsign,
+                  direction_id, array_contains(first_trips, trip_id) AS is_first) AS trip""",
+    )
+    # Where a trip is cut depends on how it is read, so both uses of the pieces get stored ones.
+    pieces = materialize(
+        trip_pieces(feed.stop_times, "stop_id", "departure_secs", distinct=False)
+        .selectExpr("*", "to_json(stop_id) AS stops", "array_min(departure_secs) AS start")
+        .selectExpr("*", "transform(departure_secs, secs -> secs - start) AS elapsed")
+        .drop("stop_id", "departure_secs")
+    )
+    stops = feed.stops.selectExpr("stop_id", "struct(stop_id, stop_name, stop_name_normal) station")
     return (
-        feed.stop_times.join(feed.stops, "stop_id")
-        .join(feed.routed_trips.join(first_trips, "trip_id", "left"), "trip_id")
+        beside_trips(pieces.selectExpr("* EXCEPT (stops)", STOP_LIST), trips)
+        .withColumn("trip", F.expr("collect_list(trip) OVER (PARTITION BY trip_id)"))
+        .join(stations_along(pieces, stops), "stop_list")
+        .selectExpr("*", "inline(trip)")
+        .selectExpr("*", "explode(arrays_zip(stop_sequence, stations, elapsed)) AS halt")
+        .where("halt.stations IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (stop_sequence)",
+            "halt.stop_sequence",
+            "halt.stations.*",
+            "start + halt.elapsed AS departure_secs",
+        )
         .select(
             "trip_id",
             "stop_sequence",
