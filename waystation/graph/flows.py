@@ -8,12 +8,14 @@ as it has seen all of its cut's near side, so its size follows that and the way
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystation.graph.paths import hops_from
 from waystation.operators.skew import number_large_groups, per_key, spread
-from waystation.sources.scratch import Latest, materialize
+from waystation.sources.scratch import Series, materialize
 from waystation.tasks.augmenting_paths import SOURCE, flow_outcome
 
 PAGE_EDGES = 32
@@ -33,56 +35,77 @@ def minimum_cuts(source: DataFrame, edges: DataFrame, page_edges: int = PAGE_EDG
     """
     edges = edges.toDF("tail", "head")
     ends = edges.selectExpr("stack(2, tail, 0, head, 1) AS (node, n_edges)")
-    nodes = materialize(
+    names = materialize(
         per_key(ends, ["node"], F.expr("sum(n_edges) AS n_edges"))
-        .join(hops_from(source, edges), "node", "left")
-        .selectExpr(
-            "node",
+        .join(source.toDF("node").selectExpr("node", f"{SOURCE}L AS number"), "node", "left")
+        .withColumn("number", F.coalesce("number", F.monotonically_increasing_id()))
+    )
+    edges = materialize(_translated(edges, names.select("node", "number"), "tail", "head"))
+    reached = hops_from(names.where(f"number = {SOURCE}").select("number"), edges)
+    nodes = materialize(
+        names.join(reached.toDF("number", "hops"), "number", "left").selectExpr(
+            "number",
             "n_edges",
-            f"IF(hops = 0, {SOURCE}, monotonically_increasing_id()) AS number",
             # Negative hops tell a search that there are no edges to ask for.
             f"nvl(hops, IF(n_edges = 0, -1, {_UNREACHED})) AS hops",
         )
     )
     pages = materialize(_pages(edges, nodes, page_edges))
     targets = nodes.where(f"hops BETWEEN 1 AND {_UNREACHED - 1}").selectExpr("number AS target")
-    names = nodes.select("number", "node")
     cuts = _search(targets, pages, page_edges).selectExpr(
         "target", "size(cut) AS n_edges", "pocket_size", "inline(cut)"
     )
-    for end in ("target", "tail", "head"):
-        cuts = cuts.join(names.toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
+    cuts = _translated(cuts, names.select("number", "node"), "target", "tail", "head")
     return cuts.select("target", "n_edges", "tail", "head", "pocket_size")
 
 
+def _translated(rows: DataFrame, pairs: DataFrame, *columns: str) -> DataFrame:
+    """Replace the values of some columns by their partners in a two-column table."""
+    for column in columns:
+        rows = rows.join(pairs.toDF(column, "partner"), column).drop(column)
+        rows = rows.withColumnRenamed("partner", column)
+    return rows
+
+
 def _pages(edges: DataFrame, nodes: DataFrame, page_edges: int) -> DataFrame:
     """The ``known`` edges on each ``page`` of each ``head``, in the form that searches hold."""
-    tails = nodes.selectExpr("node AS tail", "number AS tail_number", "hops")
-    heads = nodes.where("hops != 0").selectExpr("node AS head", "number", "n_edges")
-    numbered = edges.join(tails, "tail").join(heads, "head").drop("tail", "head")
-    nearest_first = [F.expr("hops < 0"), F.col("hops"), F.col("tail_number")]
+    tails = nodes.selectExpr("number AS tail", "hops")
+    heads = nodes.where("hops != 0").selectExpr("number AS head", "n_edges")
+    nearest_first = [F.expr("hops < 0"), F.col("hops"), F.col("tail")]
     return (
-        number_large_groups(numbered, ["number"], nearest_first)
-        .groupBy(F.expr("number AS head"), F.expr(f"(position - 1) DIV {page_edges} AS page"))
-        .agg(F.expr("flatten(collect_list(array(tail_number, number, hops, n_edges))) AS known"))
+        number_large_groups(edges.join(tails, "tail").join(heads, "head"), ["head"], nearest_first)
+        .groupBy("head", F.expr(f"(position - 1) DIV {page_edges} AS page"))
+        .agg(F.expr("flatten(collect_list(array(tail, head, hops, n_edges))) AS known"))
     )
 
 
 def _search(targets: DataFrame, pages: DataFrame, page_edges: int) -> DataFrame:
-    """Each ``target`` with its ``cut`` and ``pocket_size``."""
-    searches, store = None, Latest()
-    wanted = targets.selectExpr("target", "target AS head", "0L AS page")
-    held = wanted.join(pages, ["head", "page"]).select("target", "known")
-    while True:
-        advanced = (
-            spread(held, "target")
+    """Each ``target`` with its ``cut`` and ``pocket_size``.
+
+    The pages are shuffled once and kept, and a search is stored only until it ends. A pass thus
+    moves nothing but the searches that are still open.
+    """
+    key = ["head", "page"]
+    pages = spread(pages, *key).sortWithinPartitions(*key).persist()
+
+    def advance(searches: DataFrame) -> DataFrame:
+        fetched = searches.selectExpr("target", "inline(wanted)").join(pages, key).drop(*key)
+        parts = searches.select("target", "held").unionByName(fetched, allowMissingColumns=True)
+        return (
+            spread(parts, "target")
             .groupBy("target")
-            .agg(F.expr("flatten(collect_list(known)) AS known"))
-            .withColumn("outcome", flow_outcome("target", "known", page_edges))
-            .selectExpr("target", "outcome.*", "IF(size(outcome.wanted) > 0, known, NULL) AS known")
+            .agg(F.expr("max(held) AS held"), F.expr("flatten(collect_list(known)) AS known"))
+            .withColumn("outcome", flow_outcome("target", "held", "known", page_edges))
+            .select("target", "outcome.*")
         )
-        searches = store(advanced.union(searches.where("known IS NULL")) if searches else advanced)
-        if (still_open := searches.where("known IS NOT NULL")).isEmpty():
-            return searches
-        fetched = still_open.selectExpr("target", "inline(wanted)").join(pages, ["head", "page"])
-        held = still_open.select("target", "known").union(fetched.select("target", "known"))
+
+    fresh = targets.selectExpr(
+        "target", "binary(NULL) AS held", "array(struct(target AS head, 0L AS page)) AS wanted"
+    )
+    try:
+        with closing(Series(advance(fresh))) as passes:
+            while not (still_open := passes.last.where("held IS NOT NULL")).isEmpty():
+                passes.add(advance(still_open))
+            return materialize(passes.all().where("held IS NULL").drop("wanted", "held"))
+    finally:
+        pages.unpersist()

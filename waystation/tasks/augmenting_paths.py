@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 SOURCE = -1
 
 _FIRST_PAGES = 24
+_EDGE_BYTES = 32
 
 
 class Outcome(NamedTuple):
@@ -70,13 +73,33 @@ def _search_back(target: int, tails: dict, sends_to: dict) -> dict[int, int]:
     return onward
 
 
-def flow_outcome(target: str, edges: str, page_edges: int) -> Column:
-    """`flow_into` for columns of targets and of their edges' numbers, laid end to end."""
+def flow_outcome(target: str, held: str, fetched: str, page_edges: int) -> Column:
+    """`flow_into` for a column of targets, whose ``fetched`` edges' numbers are laid end to end.
 
-    def outcomes(targets: pd.Series, known: pd.Series) -> pd.DataFrame:
-        rows = (numbers.reshape(-1, 4).tolist() for numbers in known)
-        return pd.DataFrame([flow_into(*search, page_edges) for search in zip(targets, rows)])
+    While a search wants more, its outcome has all its edges packed as ``held``, for the next call.
+    """
+
+    def advance(target: int, held: bytes | None, fetched: np.ndarray) -> tuple:
+        edges = fetched.reshape(-1, 4)
+        if held is not None:
+            edges = np.concatenate((_unpacked(held), edges))
+        outcome = flow_into(target, edges.tolist(), page_edges)
+        return *outcome, _packed(edges) if outcome.wanted else None
+
+    def outcomes(targets: pd.Series, held: pd.Series, fetched: pd.Series) -> pd.DataFrame:
+        rows = map(advance, targets, held, fetched)
+        return pd.DataFrame(rows, columns=[*Outcome._fields, "held"])
 
     fields = """wanted array<struct<head: long, page: long>>,
-                cut array<struct<tail: long, head: long>>, pocket_size long"""
-    return F.pandas_udf(outcomes, fields)(target, edges)
+                cut array<struct<tail: long, head: long>>, pocket_size long, held binary"""
+    return F.pandas_udf(outcomes, fields)(target, held, fetched)
+
+
+def _packed(edges: np.ndarray) -> bytes:
+    """Compress the first bytes of all edges, then the second and so on, as most never vary."""
+    return zlib.compress(edges.astype("<i8").view(np.uint8).T.tobytes())
+
+
+def _unpacked(held: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(held), np.uint8).reshape(_EDGE_BYTES, -1)
+    return planes.T.copy().view("<i8")
