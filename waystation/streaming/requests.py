@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waystation.feed import Feed
-from waystation.operators.connections import PAIR, direct_offers, direct_routes, legs
+from waystation.operators.connections import PAIR, direct_routes, legs
 from waystation.operators.skew import per_key
 from waystation.schemas import JOURNEY_REQUESTS
 from waystation.sources.parted import Change
@@ -47,7 +47,7 @@ class ConnectionAnswers(StreamingJob):
 
     @cached_property
     def _offers(self) -> DataFrame:
-        return materialize(direct_offers(legs(self._feed)))
+        return materialize(legs(self._feed, spelt=False))
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         asked = first_deliveries(arriving, self._disorder, *PAIR, "hour_filter")
