@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waystation.feed import Feed, rows_by_trip
+from waystation.feed import Feed, scattered_rows_by_trip
 from waystation.models.holdout import is_held_out
 from waystation.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ _LENGTH_BAND = "int(floor(log2(metres) / 2)) AS band"
 def measured_hops(feed: Feed) -> DataFrame:
     """Steps between consecutive stop times: their ``secs``, ``metres`` and departure ``hour``."""
     return (
-        rows_by_trip(feed.stop_times, "arrival_secs", "departure_secs", "shape_dist_traveled")
+        scattered_rows_by_trip(feed.stop_times, "arrival_secs", "departure_secs", "shape_dist_traveled")
         .join(feed.routed_trips, "trip_id")
         .selectExpr("*", "posexplode(halts) AS (place, here)")
         .selectExpr("*", "get(halts, place + 1) AS next")

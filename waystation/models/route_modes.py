@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waystation.feed import Feed, rows_by_trip
+from waystation.feed import Feed, scattered_rows_by_trip
 from waystation.functions.geo import distance_m
 from waystation.models.holdout import is_held_out
 from waystation.operators.skew import gather
@@ -26,7 +26,7 @@ def route_features(feed: Feed) -> DataFrame:
     """
     halt = ["stop_id", "arrival_secs", "departure_secs", "shape_dist_traveled AS m"]
     links = (
-        gather(rows_by_trip(feed.stop_times, *halt).join(feed.trips, "trip_id"), "route_id")
+        gather(scattered_rows_by_trip(feed.stop_times, *halt).join(feed.trips, "trip_id"), "route_id")
         .selectExpr("*", "posexplode(halts) AS (place, here)")
         .selectExpr("*", "get(halts, place + 1) AS next")
         .selectExpr("*", "next.arrival_secs - here.departure_secs AS secs")

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waystation.feed import Feed
+from waystation.feed import Feed, scattered_rows_by_trip
 from waystation.sources.scratch import materialize
 
 _HOURS = range(24)
@@ -16,7 +16,7 @@ _HOURS = range(24)
 def day_profiles(feed: Feed, min_departures: int = 20) -> DataFrame:
     """Each busy enough station's ``profile``: the fraction of its departures in each clock hour."""
     counts = (
-        feed.distinct_calls("departure_hour")
+        feed.distinct_calls("departure_hour", gather=scattered_rows_by_trip)
         .where("departure_hour IS NOT NULL")
         .groupBy("stop_name_normal", F.expr("departure_hour % 24 AS hour"))
         .count()
