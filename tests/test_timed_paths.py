@@ -3,12 +3,14 @@
 import math
 import random
 from collections import defaultdict
+from itertools import pairwise, permutations, product
 
 import pyarrow as pa
 import pytest
 
 from tests.brute_force import CHANGE_SECS
 from tests.support import table
+from tests.volume import shuffled
 from waystation.graph.timed_paths import TimedNetwork
 from waystation.tasks.labels import CELL_BITS, LABEL
 
@@ -121,3 +123,40 @@ def test_searches_through_two_hubs_do_not_walk_their_links(compiling_spark):
     assert n_hops == 3 * n
     # No search holds much more than the one cell of its target.
     assert most_bytes // LABEL.itemsize < 2**CELL_BITS + 10
+
+
+def test_labels_are_not_shuffled_one_by_one(compiling_spark):
+    n, width = 500, 60
+    layers = [["start"], *([f"{layer}/{k}" for k in range(width)] for layer in range(3)), ["end"]]
+    links = [link for tails, heads in pairwise(layers) for link in product(tails, heads)]
+    laid_out = network(compiling_spark, [(*link, None, 60) for link in links])
+    questions = [("start", "end", ready, NO_DEADLINE) for ready in range(n)]
+    with shuffled(compiling_spark) as volume:
+        hops = laid_out.options(searches_of(compiling_spark, questions))
+    assert sorted(map(tuple, hops.select("search", "leg_no", "clock").collect())) == [
+        (ready, leg + 1, ready + leg * (60 + CHANGE_SECS)) for ready in range(n) for leg in range(4)
+    ]
+    # Every search goes on from every node of the three layers.
+    assert volume.rows < 3 * width * n / 5
+
+
+def test_long_rides_on_several_pages_for_scattered_search_ids(compiling_spark):
+    draw, ways, lines = random.Random(7), defaultdict(lambda: defaultdict(list)), []
+    stops = [f"stop{n}" for n in range(50)]
+    for (tail, head), service in product(permutations(stops, 2), ("daily", "rare")):
+        start = draw.randrange(2 * DAY_SECS)
+        lines.append((tail, head, service, [(start, start + draw.choice([0, 900, 70_000]))]))
+        ways[tail][head].append(lines[-1][2:])
+    questions = {
+        draw.randrange(-(1 << 50), 1 << 50): (*draw.sample(stops, 2), ready, NO_DEADLINE)
+        for ready in range(-DAY_SECS, 5 * DAY_SECS, 20_000)
+    }
+    types = "search bigint, origin string, target string, ready bigint, deadline bigint"
+    searches = table(compiling_spark, types, [(n, *asked) for n, asked in questions.items()])
+    found = defaultdict(dict)
+    for hop in sorted(network(compiling_spark, lines).options(searches).collect()):
+        arrival = clock_after(ways[hop.tail][hop.head], hop.clock)
+        found[hop.search][hop.option_no] = hop.leg_no, arrival
+    assert found.keys() == questions.keys()
+    for search, question in questions.items():
+        assert list(found[search].values()) == plain_options(ways, *question)
